@@ -84,4 +84,4 @@ def exceeds_three_deviations(tf: ColumnOrName) -> Column:
     rest = excess % 3
     third = ((excess - rest) / 3).cast("decimal(19,0)")
     exactly = 9 * (_spread() - third * third) < rest * (6 * third + rest)
-    return F.when(F.abs(score - 3) > 1e-9, score > 3).otherwise(has_spread() & exactly)
+    return has_spread() & F.when(F.abs(score - 3) > 1e-9, score > 3).otherwise(exactly)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.vectors import is_finite
-from corpus_stats.plans.dense import collect_sum
+from corpus_stats.plans.dense import sum_over_batches
 
 
 class Clustering(NamedTuple):
@@ -31,16 +31,14 @@ def _distances_to(centres: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.nd
 
 def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     measure = _distances_to(centres)
-    shape = len(centres), centres.shape[1] + 1
+    clusters, width = centres.shape
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for coordinates, distances in map(measure, batches):
-            membership = np.eye(shape[0])[distances.argmin(axis=1)]
-            sums += np.column_stack([membership.sum(axis=0), membership.T @ coordinates])
-        yield pa.record_batch({"cells": [sums.ravel()]})
+    def add_up(batch: pa.RecordBatch) -> np.ndarray:
+        coordinates, distances = measure(batch)
+        membership = np.eye(clusters)[distances.argmin(axis=1)]
+        return np.column_stack([membership.sum(axis=0), membership.T @ coordinates])
 
-    totals = collect_sum(points.select("vec").mapInArrow(add_up, "cells ARRAY<DOUBLE>"), shape)
+    totals = sum_over_batches(points.select("vec"), (clusters, 1 + width), add_up)
     members, sums = totals[:, :1], totals[:, 1:]
     return np.divide(sums, members, out=centres.copy(), where=members > 0)
 

@@ -1,6 +1,11 @@
-"""Tall, narrow matrices: one row per key, each a short vector. Tasks do the arithmetic in NumPy."""
+"""Tall, narrow matrices: one row per key, each a short vector. Tasks do the sums in NumPy.
 
-from collections.abc import Iterator
+Code that runs in tasks is written as closures, which Spark ships by value. Executors therefore
+need NumPy and Arrow, but not this package.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,28 +14,46 @@ from pyspark.sql import functions as F
 
 from corpus_stats.functions.columns import ColumnOrName
 
+# A task's sum is shuffled in pieces of this many cells, so that no reducer receives all of it.
+_PIECE = 16
+
+
+def sum_over_batches(
+    rows: DataFrame, shape: tuple[int, ...], term: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """Add up an array of a fixed ``shape`` that ``term`` computes from each batch of rows."""
+    size, piece = math.prod(shape), _PIECE
+    pieces = math.ceil(size / piece)
 
-def collect_sum(partial_sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the flattened arrays of one fixed ``shape`` that tasks have emitted as ``cells``."""
-    cells = partial_sums.select(F.posexplode("cells").alias("pos", "cell"))
-    totals = cells.groupBy("pos").agg(F.sum("cell").alias("total")).toArrow()
-    result = np.zeros(shape)
-    result.flat[totals["pos"].to_numpy()] = totals["total"].to_numpy()
-    return result
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(pieces * piece)
+        for batch in batches:
+            total[:size] += term(batch).ravel()
+        bounds = np.arange(pieces + 1, dtype=np.int32)
+        cells = pa.ListArray.from_arrays(bounds * piece, total)
+        yield pa.record_batch({"piece": bounds[:-1], "cells": cells})
+
+    sums = ", ".join(f"sum(cells[{n}])" for n in range(piece))
+    totals = (
+        rows.mapInArrow(add_up, "piece INT, cells ARRAY<DOUBLE>")
+        .groupBy("piece")
+        .agg(F.expr(f"array({sums}) AS cells"))
+        .toArrow()
+    )
+    result = np.zeros((pieces, piece))
+    cells = totals["cells"].combine_chunks().flatten().to_numpy()
+    result[totals["piece"].to_numpy()] = cells.reshape(-1, piece)
+    return result.ravel()[:size].reshape(shape)
 
 
-def gram_matrix(rows: DataFrame, vector: ColumnOrName, width: int) -> np.ndarray:
+def gram_matrix(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
     """The ``width`` x ``width`` dot products between the positions of a vector column."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
-        for batch in batches:
-            strip = batch[0].flatten().to_numpy().reshape(-1, width)
-            products += strip.T @ strip
-        yield pa.record_batch({"cells": [products.ravel()]})
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        strip = batch["vec"].flatten().to_numpy().reshape(-1, width)
+        return strip.T @ strip
 
-    partial_sums = rows.select(vector).mapInArrow(multiply, "cells ARRAY<DOUBLE>")
-    return collect_sum(partial_sums, (width, width))
+    return sum_over_batches(rows.select(vector.alias("vec")), (width, width), products)
 
 
 def times_matrix(vector: ColumnOrName, matrix: np.ndarray) -> Column:

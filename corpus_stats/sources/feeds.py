@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from corpus_stats.session import cores
-from corpus_stats.sources.filesystem import escape_glob
 from corpus_stats.sources.text_files import describe_lines
 
 # A batch takes at most so much input per core, which bounds its shuffles even after an outage.
@@ -21,14 +20,14 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folders: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below ``folder``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(escape_glob(folder))
+    """The rows of the Parquet files that land below a folder, or below a glob of folders."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(folders)
 
 
 def watch_text_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folders: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the text files that land anywhere below ``folder``, as in ``read_lines``."""
-    return describe_lines(_reader(spark, files_per_batch).text(escape_glob(folder)))
+    """The lines of the text files that land below a folder or glob, as in ``read_lines``."""
+    return describe_lines(_reader(spark, files_per_batch).text(folders))

@@ -59,11 +59,11 @@ class StreamJob(ABC):
         with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
             return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived and return. A failure reaches the caller."""
+    def run(self, feed: DataFrame, every: str | None = None) -> None:
+        """Like ``start``, but wait for the job to end. A failure reaches the caller."""
         spark = feed.sparkSession
         with default_settings(spark, listing_settings(spark)):
-            self.start(feed).awaitTermination()
+            self.start(feed, every).awaitTermination()
 
     def _upsert(self, batch: DataFrame, batch_no: int) -> None:
         if self.store.is_applied(_FEED, batch_no):
