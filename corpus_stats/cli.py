@@ -18,7 +18,7 @@ from corpus_stats.queries.catalog import all_queries, stores_output
 from corpus_stats.session import build_session
 from corpus_stats.sources.feeds import watch_table, watch_text_files
 from corpus_stats.sources.filesystem import require_new, split_path_list
-from corpus_stats.sources.tables import save_stats_table, save_table, spread_over_cores
+from corpus_stats.sources.tables import save_stats_table, spread_over_cores, write_table
 from corpus_stats.streaming import monitoring, word_stats
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -83,7 +83,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.store and not stores_output(query):
         raise ValueError(f"{args.name} stores nothing besides its result")
     options = {"output": args.store} if args.store else {}
-    save_table(query(spark, args.data_dir, **options), args.output)
+    write_table(query(spark, args.data_dir, **options), args.output)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -91,11 +91,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job_class, schema, standing_table = _STREAM_JOBS[args.job]
     if standing_table and not args.table:
         raise ValueError(f"{args.job} needs --table with {standing_table}")
-    job = job_class(spark, args.store, *([spark.read.parquet(args.table)] if standing_table else []))
+    tables = [spark.read.parquet(args.table)] if standing_table else []
+    job = job_class(spark, args.store, *tables)
     feed = watch_table(spark, args.feed, schema) if schema else watch_text_files(spark, args.feed)
     job.run(feed, args.every)
     if args.export:
-        save_table(job.result(), args.export)
+        write_table(job.result(), args.export)
 
 
 def _positive(text: str) -> int:

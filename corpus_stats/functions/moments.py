@@ -85,3 +85,10 @@ def exceeds_three_deviations(tf: ColumnOrName) -> Column:
     third = ((excess - rest) / 3).cast("decimal(19,0)")
     exactly = 9 * (_spread() - third * third) < rest * (6 * third + rest)
     return has_spread() & F.when(F.abs(score - 3) > 1e-9, score > 3).otherwise(exactly)
+
+
+def least_unusual_count() -> Column:
+    """The smallest count that ``exceeds_three_deviations``; null if no paragraph could hold it."""
+    deviation = F.sqrt(_spread().cast("double")) / F.col("doc_count")
+    nearest = F.rint(mean() + 3 * deviation).try_cast("int").cast("long")
+    return F.when(exceeds_three_deviations(nearest), nearest).otherwise(nearest + 1)

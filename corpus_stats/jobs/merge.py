@@ -19,7 +19,7 @@ from corpus_stats.operators.summaries import (
     screen_summary,
 )
 from corpus_stats.sources.filesystem import qualify, require_new
-from corpus_stats.sources.tables import save_table
+from corpus_stats.sources.tables import save_table, write_table
 from corpus_stats.sources.text_files import Inputs, read_lines
 from corpus_stats.sources.text_output import write_stats_text
 
@@ -42,7 +42,7 @@ def merge_stats_folders(
     if strict:
         screened.require_clean()
     else:
-        save_table(screened.refused, quarantine or f"{qualify(spark, output)}-quarantine")
+        write_table(screened.refused, quarantine or f"{qualify(spark, output)}-quarantine")
     write_stats_text(merge_summaries(screened.accepted), output, num_files)
 
 
@@ -53,7 +53,7 @@ def merge_summary_tables(summaries: Sequence[DataFrame], output: str) -> DataFra
     require_new(summaries[0].sparkSession, output)
     accepted, refused = zip(*map(screen_summary, summaries))
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    save_table(reduce(union, refused), f"{output}/quarantine")
+    write_table(reduce(union, refused), f"{output}/quarantine")
     return save_table(merge_summaries(*accepted), f"{output}/stats")
 
 
@@ -65,7 +65,7 @@ def merge_newest_runs(runs: DataFrame, lines: DataFrame, output: str) -> DataFra
     require_new(runs.sparkSession, output)
     chosen = save_table(newest_runs(runs).drop("recency"), f"{output}/runs")
     merged, refused = merge_runs(lines, chosen)
-    save_table(refused, f"{output}/quarantine")
+    write_table(refused, f"{output}/quarantine")
     return save_table(merged, f"{output}/stats")
 
 
@@ -76,5 +76,5 @@ def extend_stored_summary(stored: DataFrame, paragraphs: DataFrame, output: str)
     """
     require_new(stored.sparkSession, output)
     usable, refused = screen_summary(stored)
-    save_table(refused, f"{output}/quarantine")
+    write_table(refused, f"{output}/quarantine")
     return save_table(extend_summary(usable, word_moments(paragraphs)), f"{output}/stats")

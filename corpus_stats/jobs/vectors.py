@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from corpus_stats.operators.vectors import sum_vectors
 from corpus_stats.sources.filesystem import require_new
-from corpus_stats.sources.tables import save_table
+from corpus_stats.sources.tables import save_table, write_table
 from corpus_stats.sources.text_output import screen_for_text, write_vectors_text
 
 
@@ -12,7 +12,7 @@ def store_vector_sums(vectors: DataFrame, output: str, strict: bool = False) ->
     """Sum ``vec`` per ``vec_key`` into ``<output>/sums`` and ``<output>/quarantine``."""
     require_new(vectors.sparkSession, output)
     sums, refused = sum_vectors(vectors, strict=strict)
-    save_table(refused, f"{output}/quarantine")
+    write_table(refused, f"{output}/quarantine")
     return save_table(sums, f"{output}/sums")
 
 
@@ -20,6 +20,6 @@ def export_vectors(vectors: DataFrame, output: str, num_files: int | None = None
     """Write ``<output>/quarantine`` and the text folder ``<output>/lines``; return the latter."""
     require_new(vectors.sparkSession, output)
     writable, refused = screen_for_text(vectors)
-    save_table(refused, f"{output}/quarantine")
+    write_table(refused, f"{output}/quarantine")
     write_vectors_text(writable, f"{output}/lines", num_files)
     return f"{output}/lines"

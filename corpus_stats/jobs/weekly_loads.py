@@ -51,7 +51,7 @@ class WeeklyStatsTable:
         if not weeks:
             return []
         moments = word_moments(distinct_paragraphs(pending, "week"), by=["week"])
-        staged = save_table(moments, scratch_path(feed.sparkSession, "loads"), partition_by=["week"])
+        staged = save_table(moments, scratch_path(self.store.spark, "loads"), partition_by=["week"])
         for monday in weeks:
             rows = staged.where(week == monday).withColumns({"first_load": week, "last_load": week})
             self.store.upsert({"stats": rows.drop("week")}, load=monday.isoformat())

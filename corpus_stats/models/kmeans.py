@@ -52,7 +52,7 @@ def _assign(points: DataFrame, key: str, centres: np.ndarray) -> DataFrame:
             columns = [batch[key], distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
             yield pa.record_batch(columns, names=[key, "cluster_no", "squared_distance"])
 
-    schema = points.select(key).schema.add("cluster_no", "integer").add("squared_distance", "double")
+    schema = f"{points.schema[key].simpleString()}, cluster_no: int, squared_distance: double"
     return points.mapInArrow(nearest, schema)
 
 

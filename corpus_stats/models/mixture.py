@@ -1,8 +1,11 @@
 """A two-Poisson model of each word: a background rate, and a higher one where it is the topic."""
 
-import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.operators.counting import term_counts
@@ -11,37 +14,22 @@ INITIAL_SHARE = 0.1
 MIN_RATE = 1e-9
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _improve(fit: Column) -> Column:
-    """One step of expectation-maximisation over a word's ``histogram`` of counts."""
-
-    def split(bar: Column) -> Column:
-        # In logarithms, because a Poisson probability underflows for counts in the hundreds.
-        log_odds = (
-            F.ln(fit.share)
-            - F.ln(fit.rest)
-            + bar.tf * F.ln(fit.burst_rate / fit.base_rate)
-            - (fit.burst_rate - fit.base_rate)
-        )
-        burst, base = (bar.paragraphs / (1 + F.exp(sign * log_odds)) for sign in (-1, 1))
-        return F.array(burst, burst * bar.tf, base, base * bar.tf)
-
-    def refit(sums: Column) -> Column:
-        burst, base = (F.greatest(sums[n], F.lit(sys.float_info.min)) for n in (0, 2))
-        return _struct(
-            share=burst / F.col("all_paragraphs"),
-            rest=base / F.col("all_paragraphs"),
-            base_rate=F.greatest(sums[3] / base, F.lit(MIN_RATE)),
-            burst_rate=F.greatest(sums[1] / burst, F.lit(MIN_RATE)),
+def _histograms(paragraphs: DataFrame, min_paragraphs: int) -> DataFrame:
+    """Per word, ``bars`` of how many ``paragraphs`` have each count ``tf``, zero included."""
+    without_word = paragraphs.agg(F.count("*")).scalar() - F.col("doc_count")
+    zero_bar = F.struct(F.lit(0).cast("long").alias("tf"), without_word.alias("paragraphs"))
+    return (
+        term_counts(paragraphs)
+        .groupBy("word", "tf")
+        .agg(F.count("*").alias("paragraphs"))
+        .groupBy("word")
+        .agg(
+            F.sum("paragraphs").alias("doc_count"),
+            F.collect_list(F.struct("tf", "paragraphs")).alias("bars"),
         )
-
-    def add(sums: Column, bar: Column) -> Column:
-        return F.zip_with(sums, split(bar), lambda total, term: total + term)
-
-    return F.aggregate("histogram", F.lit([0.0] * 4), add, refit)
+        .where(F.col("doc_count") >= min_paragraphs)
+        .select("word", F.array_prepend(F.sort_array("bars"), zero_bar).alias("bars"))
+    )
 
 
 def fit_count_mixtures(
@@ -49,32 +37,30 @@ def fit_count_mixtures(
 ) -> DataFrame:
     """``share`` of topical paragraphs, ``base_rate`` and ``burst_rate`` of each common word.
 
-    The fit depends only on the histogram of a word's counts, which has fewer than sqrt(2n) bars
-    for n occurrences. All iterations therefore run inside the word's row, after a single pass.
+    Expectation-maximisation needs only the histogram of a word's counts, which has fewer than
+    sqrt(2n) bars for n occurrences. All iterations therefore follow a single pass over the text.
     """
-    doc_count, total, everywhere = F.col("doc_count"), F.col("total_count"), F.col("all_paragraphs")
-    absent = _struct(tf=F.lit(0).cast("long"), paragraphs=everywhere - doc_count)
-    histograms = (
-        term_counts(paragraphs)
-        .groupBy("word", "tf")
-        .agg(F.count("*").alias("paragraphs"))
-        .groupBy("word")
-        .agg(
-            F.sum("paragraphs").alias("doc_count"),
-            F.sum(F.col("paragraphs") * F.col("tf")).alias("total_count"),
-            F.sort_array(F.collect_list(F.struct("tf", "paragraphs"))).alias("histogram"),
-        )
-        .where(doc_count >= min_paragraphs)
-        .withColumn("all_paragraphs", paragraphs.agg(F.count("*")).scalar())
-        .withColumn("histogram", F.array_prepend("histogram", absent))
-    )
-    start = _struct(
-        share=F.lit(INITIAL_SHARE),
-        rest=F.lit(1 - INITIAL_SHARE),
-        base_rate=total / (2 * everywhere),
-        burst_rate=total / doc_count,
-    )
-    steps = F.array_repeat(F.lit(0), iterations)
-    fit = F.aggregate(steps, start, lambda fit, _: _improve(fit))
-    fitted = histograms.select("word", F.inline(F.array(fit)))
-    return fitted.select("word", "share", "base_rate", "burst_rate")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = pc.list_parent_indices(batch["bars"]).to_numpy()
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            tf, heights = (field.to_numpy() for field in batch["bars"].flatten().flatten())
+            everywhere, containing, total = np.add.reduceat(
+                [heights, heights * (tf > 0), heights * tf], starts, axis=1
+            )
+            # The first row is the topical component and the second the background.
+            shares = np.outer([INITIAL_SHARE, 1 - INITIAL_SHARE], np.ones(len(starts)))
+            rates = np.array([total / containing, total / (2 * everywhere)])
+            for _ in range(iterations):
+                # In logarithms, since a Poisson probability underflows for counts in the hundreds.
+                odds = (np.log(shares) - rates)[:, word] + tf * np.log(rates)[:, word]
+                claimed = heights * np.exp(odds - np.logaddexp(*odds))
+                sizes = np.add.reduceat(claimed, starts, axis=1).clip(np.finfo(float).tiny)
+                shares = sizes / everywhere
+                rates = (np.add.reduceat(claimed * tf, starts, axis=1) / sizes).clip(MIN_RATE)
+            fitted = {"share": shares[0], "base_rate": rates[1], "burst_rate": rates[0]}
+            yield pa.record_batch({"word": batch["word"], **fitted})
+
+    schema = "word STRING, share DOUBLE, base_rate DOUBLE, burst_rate DOUBLE"
+    return _histograms(paragraphs, min_paragraphs).mapInArrow(fit, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_stats.plans.lineage import materialize
 from corpus_stats.plans.lookup import Lookup
 from corpus_stats.sources.filesystem import escape_glob, require_new
-from corpus_stats.sources.tables import save_table
+from corpus_stats.sources.tables import write_table
 
 # Every book is scored for every genre, with the list of genres held by each task. A column with
 # more labels than this is not a genre, and is refused.
@@ -52,8 +52,8 @@ class GenreModel:
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
         require_new(self.genres.sparkSession, path)
-        save_table(self.words, f"{path}/words")
-        save_table(self.genres, f"{path}/genres")
+        write_table(self.words, f"{path}/words")
+        write_table(self.genres, f"{path}/genres")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -89,8 +89,8 @@ def count_correlations(paragraphs: DataFrame, word_limit: int = 200) -> DataFram
     vocabulary = [row.word for row in widespread.collect()]
     pairs = term_products(paragraphs.select(words("text").alias("words")), "words", vocabulary)
     for side in "ab":
-        # At most word_limit rows.
-        pairs = pairs.join(F.broadcast(widespread.toDF(side, f"sum_{side}", f"squares_{side}")), side)
+        of_side = widespread.toDF(side, f"sum_{side}", f"squares_{side}")
+        pairs = pairs.join(F.broadcast(of_side), side)  # At most word_limit rows.
 
     def comoment(products: str, first_sum: str, second_sum: str) -> Column:
         """N squared times a covariance. Its terms nearly cancel, so they are kept exact."""
@@ -98,11 +98,11 @@ def count_correlations(paragraphs: DataFrame, word_limit: int = 200) -> DataFram
         return exact.cast("double")
 
     together = comoment("product", "sum_a", "sum_b")
-    spread = F.sqrt(comoment("squares_a", "sum_a", "sum_a") * comoment("squares_b", "sum_b", "sum_b"))
+    spread_a, spread_b = (comoment(f"squares_{s}", f"sum_{s}", f"sum_{s}") for s in "ab")
     return pairs.withColumn("paragraphs", paragraphs.agg(F.count("*")).scalar()).select(
         F.col("a").alias("word_a"),
         F.col("b").alias("word_b"),
         F.col("shared_rows").alias("shared_paragraphs"),
         (together / F.pow("paragraphs", 2)).alias("covariance"),
-        F.try_divide(together, spread).alias("correlation"),
+        F.try_divide(together, F.sqrt(spread_a * spread_b)).alias("correlation"),
     )

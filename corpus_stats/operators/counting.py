@@ -72,7 +72,8 @@ def term_moments(counts: DataFrame) -> DataFrame:
 
 def word_totals(paragraphs: DataFrame, by: Sequence[str] = (), text: str = "text") -> DataFrame:
     """Each word's ``total_count`` per group, for uses that do not need paragraph boundaries."""
-    return tokenize(paragraphs, by, text).groupBy(*by, "word").agg(F.count("*").alias("total_count"))
+    tokens = tokenize(paragraphs, by, text)
+    return tokens.groupBy(*by, "word").agg(F.count("*").alias("total_count"))
 
 
 def word_moments(paragraphs: DataFrame, by: Sequence[str] = (), text: str = "text") -> DataFrame:

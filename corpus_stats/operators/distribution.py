@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from corpus_stats.functions.dates import utc_date
 from corpus_stats.functions.moments import MOMENTS, mean, summed_moments, variance
 from corpus_stats.functions.text import words
-from corpus_stats.operators.counting import term_counts, with_mean_and_variance, word_moments
+from corpus_stats.operators.counting import (
+    term_counts,
+    tokenize,
+    with_mean_and_variance,
+    word_moments,
+)
 from corpus_stats.plans.lookup import Lookup
 
 # A book is searched for gaps in sections of this many lines, so that a huge one is shared out.
@@ -86,7 +91,8 @@ def count_percentiles(
 
 def word_percentiles(paragraphs: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles and maximum of each word's count in the paragraphs that contain it."""
-    return count_percentiles(term_counts(paragraphs), "word", "tf", sorted({*percents, 100})).select(
+    percentiles = count_percentiles(term_counts(paragraphs), "word", "tf", sorted({*percents, 100}))
+    return percentiles.select(
         "word",
         F.col("rows").alias("doc_count"),
         *(F.col(f"p{percent}").alias(f"tf_p{percent}") for percent in percents),
@@ -117,32 +123,33 @@ def recurrence_gaps(paragraphs: DataFrame, section_lines: int = SECTION_LINES) -
     Gaps are measured inside each section of a book, and then between neighbouring sections from
     their first and last lines alone.
     """
+    placed = paragraphs.withColumn("section", F.expr(f"line_no DIV {section_lines}"))
+    is_long = (F.min("section") < F.max("section")).alias("is_long")
+    long_books = Lookup(placed.groupBy("book_id").agg(is_long).where("is_long"), "book_id")
+
     lines = F.col("lines")
-    inner_gaps = F.zip_with(F.slice(lines, 2, F.size(lines)), lines, lambda late, early: late - early)
+    inner_gaps = F.zip_with(F.slice(lines, 2, F.size(lines)), lines, lambda b, a: b - a)
     sections = (
-        paragraphs.select(
-            "book_id",
-            "line_no",
-            F.expr(f"line_no DIV {section_lines} AS section"),
-            F.explode(words("text")).alias("word"),
-        )
-        .groupBy("book_id", "word", "section")
+        tokenize(long_books.join(placed, "left"), ["book_id", "is_long", "section", "line_no"])
+        .groupBy("word", "book_id", "is_long", "section")
         .agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+        # Most words occur on one line of a one-section book. They have no gap and stop here.
+        .where(F.col("is_long") | (F.size(lines) > 1))
         .select(
-            "book_id",
             "word",
+            "book_id",
             F.array_min(lines).alias("first"),
             F.array_max(lines).alias("last"),
             (F.size(lines) - 1).alias("inner_count"),
             F.array_max(inner_gaps).alias("inner_max"),
         )
     )
-    in_book = Window.partitionBy("book_id", "word").orderBy("first")
-    bridge = F.col("bridge")
+    in_book = Window.partitionBy("word", "book_id").orderBy("first")
+    first, last, bridge = F.col("first"), F.col("last"), F.col("bridge")
     gap_count = F.sum("inner_count") + F.count(bridge)
-    gap_lines = F.sum((F.col("last") - F.col("first")).cast("double") + F.coalesce(bridge, F.lit(0)))
+    gap_lines = F.sum((last - first).cast("double") + F.coalesce(bridge, F.lit(0)))
     return (
-        sections.withColumn("bridge", F.col("first") - F.lag("last").over(in_book))
+        sections.withColumn("bridge", first - F.lag(last).over(in_book))
         .where(bridge.isNotNull() | (F.col("inner_count") > 0))
         .groupBy("word")
         .agg(

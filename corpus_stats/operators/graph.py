@@ -45,7 +45,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.col("word_a").alias("low"), F.col("word_b").alias("high"))
     # No step adds an edge, so this bounds every table that is looked up below.
-    edges, graph = materialize_and_measure(edges, bytes=2 * F.count("*") * F.max(bytes_per_row(edges)))
+    worst_case = 2 * F.count("*") * F.max(bytes_per_row(edges))
+    edges, graph = materialize_and_measure(edges, bytes=worst_case)
     bound = graph["bytes"] or 0
     low, high, lowest = F.col("low"), F.col("high"), F.col("lowest")
 

@@ -51,7 +51,7 @@ def split_keys(keyed: DataFrame, line: str = "line", separator: str = KEY_SEPARA
 def distinct_paragraphs(feed: DataFrame, *columns: str) -> DataFrame:
     """``para_id``, ``text`` and ``columns`` of a feed that may deliver a row more than once.
 
-    Deliveries of one ``para_id`` are exact copies, so grouping on all columns is enough. That is
-    a hash aggregation which drops copies before the shuffle, however many there are.
+    Deliveries of one ``para_id`` are exact copies. Every task drops the copies it holds before
+    the shuffle, however many there are, and the result is partitioned by ``para_id``.
     """
-    return feed.select("para_id", "text", *columns).distinct()
+    return feed.select("para_id", "text", *columns).dropDuplicates(["para_id"])

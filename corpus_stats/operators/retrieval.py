@@ -4,41 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
-from corpus_stats.operators.counting import count_terms, term_counts, word_totals
+from corpus_stats.operators.counting import count_terms, tally_words, term_counts, word_totals
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
 from corpus_stats.plans.lookup import Lookup
-from corpus_stats.plans.ordering import (
-    RANGE_NO,
-    quantile_ranges,
-    top_per_group,
-    with_position_in_group,
-)
+from corpus_stats.plans.ordering import RANGE_NO, top_per_group, with_offsets, with_quantile_ranges
 
 # The usual BM25 parameters: saturation of a word's count, and the weight of paragraph length.
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# Scores that agree to so many decimals are tied, so that their last bits never decide a rank.
+KEYWORD_DECIMALS = 9
+SEARCH_DECIMALS = 6
 
-def rows_per_word(counts: DataFrame, name: str) -> Lookup:
-    """A lookup from each word to its number of rows in ``counts``, as the column ``name``."""
-    return Lookup(counts.groupBy("word").agg(F.count("*").alias(name)), "word", frequency=name)
+# A word's postings travel as arrays that each cover ids differing only in so many low bits.
+_SPAN_BITS = 16
 
 
-def tf_idf(paragraphs: DataFrame, key: str = "para_id") -> DataFrame:
-    """A unit-length vector of tf x (1 + ln(N / doc_count)) for each paragraph; ``key`` is unique."""
-    terms, corpus = materialize_and_measure(
-        count_terms(paragraphs, words("text"), [key]).drop("paragraph_length"),
-        paragraphs=F.count_if("ends_paragraph"),
-    )
-    counts = terms.where(F.col("word").isNotNull())
+def tf_idf(paragraphs: DataFrame) -> DataFrame:
+    """A unit-length vector of tf x (1 + ln(N / doc_count)) for each unique ``para_id``.
+
+    The text is tokenised twice, which costs less than storing its (paragraph, word) pairs.
+    """
+    tallies = tally_words(paragraphs).select("word", "doc_count", "paragraphs_ended")
+    doc_counts = Lookup(tallies, "word", frequency="doc_count")
+    paragraph_count = doc_counts.table.agg(F.sum("paragraphs_ended")).scalar()
     raw = F.col("raw")
     # The window holds the distinct words of one paragraph, which all came out of a single row.
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("para_id")))
     return (
-        rows_per_word(counts, "doc_count")
-        .join(counts)
-        .withColumn("raw", F.col("tf") * (1 + F.ln(corpus["paragraphs"] / F.col("doc_count"))))
-        .select(key, "word", "tf", "doc_count", (raw / length).alias("weight"))
+        doc_counts.join(term_counts(paragraphs, ["para_id"]))
+        .withColumn("raw", F.col("tf") * (1 + F.ln(paragraph_count / F.col("doc_count"))))
+        .select("para_id", "word", "tf", "doc_count", (raw / length).alias("weight"))
     )
 
 
@@ -46,28 +43,51 @@ def book_word_counts(paragraphs: DataFrame) -> DataFrame:
     """``total_count`` per book and word, with the word's ``book_count`` and ``idf``."""
     counts = materialize(word_totals(paragraphs, by=["book_id"]))
     books = counts.agg(F.count_distinct("book_id")).scalar()
-    with_books = rows_per_word(counts, "book_count").join(counts)
+    per_word = counts.groupBy("word").agg(F.count("*").alias("book_count"))
+    with_books = Lookup(per_word, "word", frequency="book_count").join(counts)
     return with_books.withColumn("idf", F.ln(books / F.col("book_count")))
 
 
 def keywords(paragraphs: DataFrame, limit: int = 10) -> DataFrame:
     """The words most characteristic of each book, by occurrences times inverse book frequency."""
     scored = book_word_counts(paragraphs).withColumn("score", F.col("total_count") * F.col("idf"))
-    # Scores that are equal on paper can differ in their last bits, which must not break a tie.
-    order = [F.round("score", 9).desc(), "word"]
+    order = [F.round("score", KEYWORD_DECIMALS).desc(), "word"]
     top = top_per_group(scored, ["book_id"], order, limit, "word_rank")
     return top.select("book_id", "word", "word_rank", "total_count", "book_count", "score")
 
 
 def posting_blocks(paragraphs: DataFrame, block_size: int = 1000) -> DataFrame:
-    """Each word's paragraphs in ``para_id`` order, with its counts, cut into numbered blocks."""
-    ranged = quantile_ranges(paragraphs, "para_id").transform(paragraphs)
-    postings = materialize(term_counts(ranged, keep=["para_id", RANGE_NO]))
+    """Each word's paragraphs in ``para_id`` order, with its counts, cut into numbered blocks.
+
+    Postings are gathered per word and narrow span of ids, which bounds every array. The sizes of
+    a word's earlier spans then say where in its list a span starts, and so where to cut it.
+    """
+    ranged = with_quantile_ranges(paragraphs, "para_id")
+    # One long per posting: the id's low bits above the count, so that it sorts by id.
+    posting = F.expr(f"shiftleft(para_id & {(1 << _SPAN_BITS) - 1}, 32) | tf")
+    spans = materialize(
+        term_counts(ranged, keep=["para_id", RANGE_NO])
+        .groupBy("word", RANGE_NO, F.shiftright("para_id", _SPAN_BITS).alias("span"))
+        .agg(F.sort_array(F.collect_list(posting)).alias("postings"), F.count("*").alias("size"))
+    )
+    blocks_touched = f"sequence(offset DIV {block_size}, (offset + size - 1) DIV {block_size})"
+    block_start = F.col("block_no") * block_size - F.col("offset")
+    skipped = F.greatest(block_start, F.lit(0))
+    cut = F.slice(
+        "postings", (skipped + 1).cast("int"), (block_start + block_size - skipped).cast("int")
+    )
+    part = F.struct(
+        "span",
+        F.expr(f"transform(cut, p -> shiftleft(span, {_SPAN_BITS}) | shiftright(p, 32)) AS ids"),
+        F.expr(f"transform(cut, p -> p & {(1 << 32) - 1}) AS tfs"),
+    )
     return (
-        with_position_in_group(postings, group="word", order="para_id", position="position")
-        .groupBy("word", F.expr(f"position DIV {block_size} AS block_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("para_id", "tf"))).alias("block"))
-        .selectExpr("word", "block_no", "block.para_id AS para_ids", "block.tf AS tfs")
+        with_offsets(spans, group="word", order="span", size="size")
+        .withColumn("block_no", F.explode(F.expr(blocks_touched)))
+        .withColumn("cut", cut)
+        .groupBy("word", "block_no")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .selectExpr("word", "block_no", "flatten(parts.ids) para_ids", "flatten(parts.tfs) tfs")
     )
 
 
@@ -77,27 +97,64 @@ def postings_of(index: DataFrame, word: str) -> DataFrame:
     return blocks.select(F.inline(F.arrays_zip("para_ids", "tfs")).alias("para_id", "tf"))
 
 
-def search(paragraphs: DataFrame, searches: DataFrame, limit: int = 10) -> DataFrame:
-    """The best paragraphs for each search's ``phrase`` by BM25; ``para_id`` is unique."""
-    terms, corpus = materialize_and_measure(
-        count_terms(paragraphs, words("text"), ["para_id"]),
-        paragraphs=F.count_if("ends_paragraph"),
-        mean_length=F.avg(F.when(F.col("ends_paragraph"), F.col("paragraph_length"))),
+def _sought_postings(paragraphs: DataFrame, search_words: DataFrame) -> tuple[DataFrame, int]:
+    """The BM25 ``strength`` of each sought word in each paragraph, and the paragraph count."""
+    tf, ends_paragraph, length = F.col("tf"), F.col("ends_paragraph"), F.col("paragraph_length")
+    sought = Lookup(search_words.select("word", F.lit(True).alias("is_sought")).distinct(), "word")
+    terms = sought.join(count_terms(paragraphs, words("text"), ["para_id"]), "left")
+    kept, corpus = materialize_and_measure(
+        terms.where(F.col("is_sought") | ends_paragraph),
+        paragraphs=F.count_if(ends_paragraph),
+        mean_length=F.avg(F.when(ends_paragraph, length)),
+    )
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.try_divide(length, F.lit(corpus["mean_length"])))
+    strength = ((BM25_K1 + 1) * tf / (tf + damping)).alias("strength")
+    return kept.where("is_sought").select("para_id", "word", strength), corpus["paragraphs"]
+
+
+def _with_quotas(
+    search_words: DataFrame, postings: DataFrame, paragraph_count: int, limit: int
+) -> DataFrame:
+    """Add each search word's ``idf``, and its ``quota`` of the score that a hit must reach.
+
+    Any one word already gives ``limit`` paragraphs a certain score, so no hit scores less. That
+    score is split over the search's words, with most of it going to the commonest.
+    """
+    doc_count, idf = F.col("doc_count"), F.col("idf")
+    strongest = top_per_group(postings, ["word"], [F.desc("strength")], limit, "place")
+    per_word = (
+        postings.groupBy("word")
+        .agg(F.count("*").alias("doc_count"))
+        .withColumn("idf", F.ln(1 + (paragraph_count - doc_count + 0.5) / (doc_count + 0.5)))
+        .join(strongest.where(F.col("place") == limit), "word", "left")
     )
-    search_words = term_counts(searches, ["search_id"], "phrase").drop("tf")
-    sought = Lookup(search_words.select("word").distinct(), "word")
-    doc_counts = sought.join(terms, "semi").groupBy("word").agg(F.count("*").alias("doc_count"))
-    weighted_words = Lookup(search_words.join(doc_counts, "word"), "word", frequency="doc_count")
-
-    tf, doc_count = F.col("tf"), F.col("doc_count")
-    idf = F.ln(1 + (corpus["paragraphs"] - doc_count + 0.5) / (doc_count + 0.5))
-    relative_length = F.try_divide("paragraph_length", F.lit(corpus["mean_length"]))
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * relative_length)
+    phrase = Window.partitionBy("search_id")
+    assured = F.coalesce(F.max(idf * F.col("strength")).over(phrase), F.lit(0.0))
+    quota = (assured - 2 * 10**-SEARCH_DECIMALS) * doc_count / F.sum(doc_count).over(phrase)
+    weighted = search_words.join(per_word, "word")
+    return weighted.select("search_id", "word", doc_count, idf, quota.alias("quota"))
+
+
+def search(paragraphs: DataFrame, searches: DataFrame, limit: int = 10) -> DataFrame:
+    """The best paragraphs for each search's ``phrase`` by BM25; ``para_id`` is unique.
+
+    A paragraph in which every word stays below its quota cannot be a hit and is never scored. The
+    ranking is exact, yet a common word does not bring most of the corpus into the shuffle.
+    """
+    search_words = term_counts(searches, ["search_id"], "phrase")
+    postings, paragraph_count = _sought_postings(paragraphs, search_words)
+    quotas = _with_quotas(search_words, postings, paragraph_count, limit)
+    by_word = Lookup(quotas, "word", frequency="doc_count")
+    by_search = Lookup(by_word.table, "search_id", at_most_bytes=by_word.bytes)
+
+    contribution = F.col("idf") * F.col("strength")
+    promising = by_word.join(postings).where(contribution >= F.col("quota"))
     scores = (
-        weighted_words.join(terms)
+        by_search.join(promising.select("search_id", "para_id").distinct())
+        .join(postings.hint("merge"), ["para_id", "word"])
         .groupBy("search_id", "para_id")
-        .agg(F.sum(idf * (BM25_K1 + 1) * tf / (tf + damping)).alias("score"))
+        .agg(F.sum(contribution).alias("score"))
     )
-    order = [F.round("score", 6).desc(), "para_id"]
+    order = [F.round("score", SEARCH_DECIMALS).desc(), "para_id"]
     top = top_per_group(scores, ["search_id"], order, limit, "hit_rank")
     return top.select("search_id", "para_id", "hit_rank", "score")

@@ -19,7 +19,9 @@ class Screened(NamedTuple):
     @classmethod
     def by_reason(cls, rows: DataFrame, reason: Column) -> Self:
         """Accept the rows for which ``reason`` is null and refuse the others."""
-        checked = rows.withColumn("reason", reason)
+        # Spark would push the filters below into the scan, repeating every step that ``reason``
+        # is built from wherever it is used. It does not push them through an explode.
+        checked = rows.withColumn("reason", F.explode(F.array(reason)))
         usable = F.col("reason").isNull()
         return cls(checked.where(usable).drop("reason"), checked.where(~usable))
 

@@ -17,6 +17,8 @@ from corpus_stats.plans.lineage import materialize_and_measure
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 VOCABULARY_SKETCH_BITS = 14
+# Lets a task keep 64 MB of sketches. By default it sorts all its words once it has 128 groups.
+VOCABULARY_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 _SAMPLE_RESOLUTION = 1 << 32
 

@@ -135,7 +135,7 @@ def audit_records(records: DataFrame) -> DataFrame:
         .when(~readable, "bad_stats")
         .when(drift > STALE_TOLERANCE * (squares / paragraphs), "stale")
     )
-    return records.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return Screened.by_reason(records, problem).refused.withColumnRenamed("reason", "problem")
 
 
 def flatten_records(records: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def sum_all_vectors(vectors: DataFrame, vec: str = "vec", strict: bool = False)
     screened = Screened.by_reason(vectors, vector_fault(vec))
     if strict:
         screened.require_clean()
-    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", _final_total(vectors, vec).alias("sum")))
+    position_sum = _final_total(vectors, vec).alias("sum")
+    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", position_sum))
     total = F.when(
         F.min("width") != F.max("width"), F.raise_error("cannot sum vectors of mixed_lengths")
     ).otherwise(F.sort_array(F.collect_list(cell))["sum"])

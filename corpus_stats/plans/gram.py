@@ -66,7 +66,7 @@ def column_products(
     column_sizes = cells.groupBy(column).count()
     column_count, cell_count = column_sizes.agg(F.count("*"), F.sum("count")).first()
     tiles = max(1, math.ceil(column_count / columns_per_tile))
-    buckets = max(cores(cells.sparkSession), math.ceil((cell_count or 0) / _CELLS_PER_TASK))
+    buckets = max(4 * cores(cells.sparkSession), math.ceil((cell_count or 0) / _CELLS_PER_TASK))
 
     def multiply(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         row_index, _ = pd.factorize(part["row"], use_na_sentinel=False)

@@ -120,6 +120,7 @@ class Lookup:
             table, measured = materialize_and_measure(table, bytes=F.sum(bytes_per_row(table)))
             at_most_bytes = measured["bytes"] or 0
         self.table = table
+        self.bytes = at_most_bytes
         self._key = list(key)
         self._frequency = frequency
         self._broadcast = at_most_bytes <= limit

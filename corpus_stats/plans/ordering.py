@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.columns import ColumnOrName
@@ -34,7 +34,8 @@ def with_running_totals(
     The table is cut into ranges of ``order``. Each range is summed on its own, starting from the
     total of the ranges before it. Only one row per range is collected.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(RANGE_NO, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    ranged = materialize(ranges.withColumn(RANGE_NO, F.spark_partition_id()))
     sums = ranged.groupBy(RANGE_NO).agg(*(F.sum(term).alias(name) for name, term in totals.items()))
     by_range = {row[RANGE_NO]: row for row in sums.collect()}
     so_far = (
@@ -51,31 +52,35 @@ def with_running_totals(
     return ranged.withColumns({name: running(name) for name in totals}).drop(RANGE_NO)
 
 
-def quantile_ranges(rows: DataFrame, column: str) -> Bucketizer:
-    """A transformer that adds ``RANGE_NO``, cutting a numeric column into equally full ranges."""
+def with_quantile_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``RANGE_NO``, which cuts a numeric column into ascending, about equally full ranges."""
     ranges = shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(column, [n / ranges for n in range(1, ranges + 1)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=RANGE_NO)
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE_NO).transform(rows)
+    # Spark normalises floating-point keys, which would keep it from reusing a partitioning.
+    return ranged.withColumn(RANGE_NO, F.col(RANGE_NO).cast("int"))
 
 
-def with_position_in_group(rows: DataFrame, group: str, order: str, position: str) -> DataFrame:
-    """Number the rows of each group from 0, given ``RANGE_NO`` from ``quantile_ranges(order)``.
+def with_offsets(rows: DataFrame, group: str, order: str, size: str) -> DataFrame:
+    """Add ``offset``, the summed ``size`` of a group's earlier rows by ``RANGE_NO`` and ``order``.
 
-    Rows are numbered within one group and range, which is at most a partition's worth, and then
-    shifted by the group's rows in earlier ranges.
+    Sizes are summed within one group and range, which is at most a partition's worth, and then
+    shifted by the totals of the group's earlier ranges.
     """
     piece = [group, RANGE_NO]
-    earlier = Window.partitionBy(group).orderBy(RANGE_NO)
+
+    def size_before(window: WindowSpec) -> Column:
+        return F.sum(size).over(window) - F.col(size)
+
     starts = (
         rows.groupBy(*piece)
-        .count()
-        .select(*piece, (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
+        .agg(F.sum(size).alias(size))
+        .select(*piece, size_before(Window.partitionBy(group).orderBy(RANGE_NO)).alias("_start"))
     )
-    within = F.row_number().over(Window.partitionBy(*piece).orderBy(order)) - 1
     return (
-        rows.withColumn(position, within)
+        rows.withColumn("offset", size_before(Window.partitionBy(*piece).orderBy(order)))
         .join(starts.hint("merge"), piece)
-        .withColumn(position, F.col("_start") + F.col(position))
+        .withColumn("offset", F.col("_start") + F.col("offset"))
         .drop("_start", RANGE_NO)
     )

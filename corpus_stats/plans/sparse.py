@@ -40,8 +40,9 @@ class SparseMatrix:
 
     def join(self, values: DataFrame) -> DataFrame:
         """Every cell beside the row that ``values`` has for its source."""
-        # Without hot keys the partitions of ``values`` are even, so hashing them is safe.
-        return self._cells.join(self._hot.replicate(values).hint("shuffle_hash"), self._hot.join_key)
+        # With one row per key the partitions of ``values`` are even, so hashing them is safe.
+        replicated = self._hot.replicate(values).hint("shuffle_hash")
+        return self._cells.join(replicated, self._hot.join_key)
 
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """Per target, the weighted sum of the ``vec`` of its sources."""

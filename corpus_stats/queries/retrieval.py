@@ -50,8 +50,9 @@ def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None
 
     The table is sorted by word, so Parquet's statistics lead a lookup to the few pages it needs.
     """
-    blocks = retrieval.posting_blocks(distinct_paragraphs(read_table(spark, data_dir, "paragraphs")))
-    return save_table(blocks.orderBy("word", "block_no"), output or scratch_path(spark, "index"))
+    paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"))
+    index = retrieval.posting_blocks(paragraphs).orderBy("word", "block_no")
+    return save_table(index, output or scratch_path(spark, "index"))
 
 
 SEARCH_PARAGRAPHS_SQL = f"""

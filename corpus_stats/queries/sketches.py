@@ -6,19 +6,20 @@ from corpus_stats.functions.dates import utc_date
 from corpus_stats.operators import sketches
 from corpus_stats.operators.counting import tokenize
 from corpus_stats.plans.lineage import scratch_path
+from corpus_stats.session import default_settings
 from corpus_stats.sources.tables import read_table, read_text_table, save_table
 
 
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct words per corpus and day of arrival, per corpus and overall, from stored sketches."""
+    """Distinct words per corpus and day of arrival, per corpus and overall, from sketches."""
     groups = ["corpus", "day"]
     paragraphs = read_text_table(spark, data_dir, "paragraphs")
-    daily = sketches.vocabulary_sketches(
-        paragraphs.withColumn("day", utc_date("received_at")), groups
-    )
-    stored = save_table(daily, output or scratch_path(spark, "vocabulary-sketches"))
+    dated = paragraphs.withColumn("day", utc_date("received_at"))
+    with default_settings(spark, sketches.VOCABULARY_SKETCH_SETTINGS):
+        daily = sketches.vocabulary_sketches(dated, groups)
+        stored = save_table(daily, output or scratch_path(spark, "vocabulary-sketches"))
     return sketches.roll_up_vocabulary(stored, groups)
 
 

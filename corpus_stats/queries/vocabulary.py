@@ -8,7 +8,8 @@ from corpus_stats.sources.tables import read_text_table
 
 TOP_WORDS_PER_CORPUS_SQL = f"""
     SELECT corpus, word,
-           row_number() OVER (PARTITION BY corpus ORDER BY total_count DESC, word)::INT AS word_rank,
+           row_number() OVER (PARTITION BY corpus ORDER BY total_count DESC, word)::INT
+               AS word_rank,
            * EXCLUDE (corpus, word)
     FROM ({sql.stats("paragraphs", "corpus")}) QUALIFY word_rank <= 50"""
 

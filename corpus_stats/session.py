@@ -5,10 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording the Python line behind every column expression doubles the time to build a plan.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "corpus-stats") -> SparkSession:
     """The session of the command line. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def cores(spark: SparkSession) -> int:

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_stats.sources import filesystem
+from corpus_stats.sources.tables import write_table
 
 # So many folders that each hold the same number of loads are rewritten as one. After n loads a
 # table has O(log n) folders and a row has been rewritten O(log n) times.
@@ -132,7 +133,6 @@ class TableStore:
             loads *= FOLDERS_PER_REWRITE
         definition = self._tables[table]
         name = f"{manifest.version:012d}-{uuid.uuid4().hex}"
-        definition.combine(rows).write.parquet(
-            f"{self.path}/{table}/{name}", partitionBy=list(definition.partition_by) or None
-        )
+        path = f"{self.path}/{table}/{name}"
+        write_table(definition.combine(rows), path, definition.partition_by)
         return [*folders, _Folder(name, loads)]

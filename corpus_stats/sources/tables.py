@@ -40,12 +40,19 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, name))
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new Parquet folder."""
+    require_new(rows.sparkSession, path)
+    if partition_by:
+        # Few files per folder; Spark still splits a hot folder's rows over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new Parquet folder and return the stored copy."""
-    spark = rows.sparkSession
-    require_new(spark, path)
-    rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    write_table(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def _require_stats_schema(table: DataFrame, description: str) -> None:
@@ -59,7 +66,7 @@ def save_stats_table(stats: DataFrame, path: str) -> None:
     """Save word statistics, without loss, to a new folder."""
     stats = stats.select("word", *STATISTICS)
     _require_stats_schema(stats, "the table to save")
-    save_table(stats, path)
+    write_table(stats, path)
 
 
 def load_stats_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.dates import DAY_SECONDS, HOUR_SECONDS, is_late, period_start
-from corpus_stats.functions.moments import exceeds_three_deviations, has_spread, z_score
+from corpus_stats.functions.moments import has_spread, least_unusual_count, z_score
 from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms, term_counts, word_totals
 from corpus_stats.operators.summaries import add_moments, screen_summary
@@ -129,8 +129,9 @@ class TrendingWords(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         # Words are counted per slide; only those counts are copied into the overlapping windows.
         slides = batch.withColumn("slide", period_start("received_at", self.slide_seconds))
-        window = F.window("slide", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
-        counts = word_totals(slides, by=["slide"]).withColumn("window_start", window.start)
+        length, step = f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
+        start = F.window("slide", length, step).start
+        counts = word_totals(slides, by=["slide"]).withColumn("window_start", start)
         return {"window_counts": counts.drop("slide")}
 
     def result(self) -> DataFrame:
@@ -145,9 +146,8 @@ class TrendingWords(StreamJob):
             .withColumn("previous_count", F.coalesce(F.sum(now).over(window_before), F.lit(0)))
             .withColumn("growth", (now + self.smoothing) / (before + self.smoothing))
         )
-        top = top_per_group(
-            growths, ["window_start"], [F.desc("growth"), "word"], self.words_per_window, "word_rank"
-        )
+        order = [F.desc("growth"), "word"]
+        top = top_per_group(growths, ["window_start"], order, self.words_per_window, "word_rank")
         return top.select("window_start", "word", "word_rank", now, before, "growth")
 
 
@@ -162,12 +162,12 @@ class UnusualCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, summary: DataFrame) -> None:
         super().__init__(spark, path)
         usual = add_moments(screen_summary(summary).accepted).where(has_spread())
-        self._usual = Lookup(usual, "word")
+        self._usual = Lookup(usual.withColumn("unusual_from", least_unusual_count()), "word")
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         alerts = (
             self._usual.join(term_counts(batch, ["para_id"]))
-            .where(exceeds_three_deviations("tf"))
+            .where(F.col("tf") >= F.col("unusual_from"))
             .select("para_id", "word", "tf", z_score("tf").alias("z_score"))
             .distinct()
         )

@@ -18,6 +18,10 @@ from corpus_stats.sources.store import Table
 from corpus_stats.streaming.base import StreamJob
 
 
+def _moments_by(group: str, group_type: str) -> Table:
+    return Table(f"{group} {group_type}, {schemas.WORD_MOMENTS}", partial(add_moments, by=[group]))
+
+
 class _StatsJob(StreamJob):
     """A job whose result is its ``stats`` table of moments, with mean and variance added."""
 
@@ -28,9 +32,7 @@ class _StatsJob(StreamJob):
 class FolderWordStats(_StatsJob):
     """Statistics per ``folder`` and word, from the lines of ``watch_text_files``."""
 
-    tables = {
-        "stats": Table(f"folder STRING, {schemas.WORD_MOMENTS}", partial(add_moments, by=["folder"]))
-    }
+    tables = {"stats": _moments_by("folder", "STRING")}
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         return {"stats": word_moments(batch, by=["folder"])}
@@ -56,7 +58,7 @@ class DailyWordStats(_StatsJob):
     """
 
     tables = {
-        "stats": Table(f"day DATE, {schemas.WORD_MOMENTS}", partial(add_moments, by=["day"])),
+        "stats": _moments_by("day", "DATE"),
         "set_aside": Table(f"{schemas.PARAGRAPHS}, reason STRING"),
     }
 

@@ -94,7 +94,7 @@ _RECORDS = [
     ("vast", ([MAX_LONG, MAX_LONG, MAX_LONG], [1.0])),
     (None, ([1, 1, 1], [1.0, 0.0])),
     ("w1", None),
-    *(("w2", (counts, [1.0, 0.0])) for counts in (None, [], [1, 1], [1] * 4, [1, None, 1], [0] * 3)),
+    *(("w2", (bad, [1.0, 0.0])) for bad in (None, [], [1, 1], [1] * 4, [1, None, 1], [0] * 3)),
 ]
 
 _VECTOR_FAULTS = [("k", None), ("k", [1, None]), ("empty", []), ("mixed", [1]), ("mixed", [])]
@@ -145,12 +145,13 @@ def _embeddings() -> list[tuple]:
     return [(100 + n, vector, n % 3 or None) for n, vector in enumerate(rows)]
 
 
-GENRES = ["tale", "Tale", None]
+_PHRASES = [None, "", "?", "the", "The THE cat", "the", "absent", "x w3 absent", "the dog w0 w9"]
+_GENRES = ["tale", "Tale", None]
 
 ROWS = {
     "paragraphs": _paragraphs(),
     "books": [
-        *((n, f"title {n % 3}", ["qaa", None][n % 2], GENRES[n % 3]) for n in range(9)),
+        *((n, f"title {n % 3}", ["qaa", None][n % 2], _GENRES[n % 3]) for n in range(9)),
         (51, None, "qab", "only wordless"),
         (60, "no paragraphs", None, "unused"),
     ],
@@ -171,7 +172,7 @@ ROWS = {
     ],
     "text_files": [(n, *file) for n, file in enumerate(_FILES)],
     "keyed_lines": [(n, f"file-{n % 3}", line) for n, line in enumerate(_KEYED_LINES)],
-    "searches": list(enumerate([None, "", "?", "the", "The THE cat", "the", "absent", "x w3 absent"])),
+    "searches": list(enumerate(_PHRASES)),
     "stats_runs": [
         (1, 10, at(0), at(5)),
         (2, 10, at(0), at(5)),
@@ -191,13 +192,15 @@ ROWS = {
     "long_vectors": [
         *_VECTOR_FAULTS,
         *[("k", [1, -2])] * 20,
-        *(("K", [2**53 + 1]), ("K", [2]), ("k ", [5]), ("", [0]), ("tab\tkey", [1]), ("\ufeff", [1])),
+        *(("K", [2**53 + 1]), ("K", [2]), ("k ", [5]), ("", [0])),
+        *(("tab\tkey", [1]), ("\ufeff", [1])),
         *(("cancels", [term]) for term in (MAX_LONG, MAX_LONG, -MAX_LONG - 1)),
     ],
     "double_vectors": [
         *_VECTOR_FAULTS,
         *(("k", [0.5, 1.25]), ("k", [1.5, -0.25]), ("line\nend", [1.0])),
-        *(("odd", [NAN, INF, INF, -0.0, 5e-324, 1e300]), ("odd", [1.0, 1.0, -INF, -0.0, 0.1, 1e300])),
+        ("odd", [NAN, INF, INF, -0.0, 5e-324, 1e300]),
+        ("odd", [1.0, 1.0, -INF, -0.0, 0.1, 1e300]),
     ],
     "vector_snapshots": [
         *(

@@ -139,7 +139,8 @@ def test_a_named_query_saves_its_result_and_keeps_its_tables(spark, odd_dir, tmp
 
 
 def test_watch_exports_its_result(spark, corpus, tmp_path):
-    assert main(["watch", "new-words", corpus, f"{tmp_path}/store"]) == 1
-    assert main(["watch", "folder-stats", corpus, f"{tmp_path}/s", "--export", f"{tmp_path}/o"]) == 0
-    second = spark.read.parquet(f"{tmp_path}/o").where("folder = 'second'").drop("folder")
+    store, export = f"{tmp_path}/store", f"{tmp_path}/export"
+    assert main(["watch", "new-words", corpus, store]) == 1
+    assert main(["watch", "folder-stats", corpus, store, "--export", export]) == 0
+    second = spark.read.parquet(export).where("folder = 'second'").drop("folder")
     assert by_key(second) == plain_stats(["the dog? Dog!"])

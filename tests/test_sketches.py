@@ -14,7 +14,8 @@ from tests.helpers import by_key, plain_words, rows_of, table_rows, texts_frame
 
 
 def exact_totals(data_dir):
-    return Counter(w for row in table_rows(data_dir, "paragraphs") for w in plain_words(row["text"]))
+    rows = table_rows(data_dir, "paragraphs")
+    return Counter(word for row in rows for word in plain_words(row["text"]))
 
 
 def test_vocabulary_sizes_at_every_grain(spark, data_dir):

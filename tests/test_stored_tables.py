@@ -86,9 +86,8 @@ def test_edits_may_come_in_any_order_and_again(spark, tmp_path, order):
     paragraphs = texts_frame(spark, ["old old kept", "withdrawn kept", "kept kept"])
     table = EditableStatsTable(spark, str(tmp_path))
     table.create(paragraphs)
-    batches = [
-        spark.createDataFrame(EDIT_BATCHES[n], schemas.INPUT_TABLES["paragraph_edits"]) for n in order
-    ]
+    schema = schemas.INPUT_TABLES["paragraph_edits"]
+    batches = [spark.createDataFrame(EDIT_BATCHES[n], schema) for n in order]
     # Recounting the untouched paragraph would now bring in words that it never had.
     text = F.when(F.col("para_id") == 2, "never counted").otherwise(F.col("text"))
     for batch in batches:

@@ -30,7 +30,8 @@ def test_line_ends_marks_and_malformed_bytes(spark, tmp_path):
 
 
 def test_folders_are_read_to_any_depth_without_hidden_files(spark, tmp_path):
-    files = {"a/b/c": "deep", "z.gz": gzip.compress(b"zipped"), "_x": "no", "_k=v": "no", ".y": "no"}
+    hidden = dict.fromkeys(["_x", "_k=v", ".y"], "hidden")
+    files = {"a/b/c": "deep", "z.gz": gzip.compress(b"zipped"), **hidden}
     assert texts_in(spark, write_files(tmp_path, files)) == ["deep", "zipped"]
 
 
