@@ -1,5 +1,6 @@
 """The main jobs: from text files to a folder of statistics lines."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,8 @@ from corpus_stats.sources.filesystem import require_new
 from corpus_stats.sources.text_files import Inputs, read_keyed_lines, read_lines
 from corpus_stats.sources.text_output import sort_into_files, stats_value, write_sorted_lines
 
+_log = logging.getLogger(__name__)
+
 
 class Counters(NamedTuple):
     """The totals that reconcile a run: lines read, (line, word) pairs and distinct words."""
@@ -28,7 +31,9 @@ def write_word_stats(paragraphs: DataFrame, output: str, num_files: int | None =
     tallies = sort_into_files(tally_words(paragraphs), "word", num_files)
     moments = tallies.observe(observation, *counters()).where(F.col("word").isNotNull())
     write_sorted_lines(with_mean_and_variance(moments), "word", stats_value(), output)
-    return Counters(**observation.get)
+    totals = Counters(**observation.get)
+    _log.info("wrote %s: %s", output, totals)
+    return totals
 
 
 def count_text_files(

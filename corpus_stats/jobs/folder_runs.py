@@ -11,11 +11,21 @@ from corpus_stats.functions.moments import summed_moments
 from corpus_stats.jobs.count_files import Counters, count_text_files
 from corpus_stats.operators.counting import with_mean_and_variance
 from corpus_stats.session import default_settings
-from corpus_stats.sources.filesystem import escape_glob, exists, is_complete, subfolders
-from corpus_stats.sources.tables import save_table
+from corpus_stats.sources.filesystem import (
+    draft_of,
+    escape_glob,
+    exists,
+    is_complete,
+    publish,
+    require_new,
+    subfolders,
+)
+from corpus_stats.sources.tables import write_table
 from corpus_stats.sources.text_files import listing_settings
 from corpus_stats.sources.text_output import read_stats_text
 
+_MERGED = f"word STRING, folder_count BIGINT, {schemas.STATISTIC_FIELDS}"
+
 
 class FolderRuns:
     """One statistics output under ``work_dir`` for each folder directly under ``input_root``.
@@ -51,6 +61,7 @@ class FolderRuns:
 
     def merge(self, output: str) -> DataFrame:
         """Merge the folder outputs into a new table; ``folder_count`` says how many have a word."""
+        require_new(self.spark, output)
         outputs = self.outputs()
         if missing := [folder for folder, path in outputs.items() if not path]:
             raise RuntimeError(f"cannot merge before these folders are counted: {missing}")
@@ -59,7 +70,11 @@ class FolderRuns:
         else:
             stats = self.spark.createDataFrame([], schemas.WORD_STATS)
         merged = stats.groupBy("word").agg(F.count("*").alias("folder_count"), *summed_moments())
-        return save_table(with_mean_and_variance(merged), output)
+        # Written under another name first, so that a stop here leaves the path free for a restart.
+        draft = draft_of(self.spark, output)
+        write_table(with_mean_and_variance(merged), draft)
+        publish(self.spark, draft, output)
+        return self.spark.read.schema(_MERGED).parquet(escape_glob(output))
 
     def _attempts(self, folder: str) -> list[str]:
         parent = f"{self.work_dir}/{folder}"

@@ -1,7 +1,5 @@
 """Spherical k-means on books. Centres span the whole vocabulary, so they stay a table."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +27,11 @@ def _compare_with_centres(space: BookSpace, books: DataFrame, clusters: int) ->
     own, dots = F.col("cluster_no"), F.col("vec")
     products = space.to_words_and_back(_memberships(books, clusters), clusters)
     # A centre's squared length is the sum of its members' dot products with it.
-    compared, squares = materialize_and_measure(
-        books.select("book_id", own).join(products, "book_id"),
-        **{str(n): F.expr(f"sum(if(cluster_no = {n}, vec[{n}], 0))") for n in range(clusters)},
+    per_centre = (F.expr(f"sqrt(sum(if(cluster_no = {n}, vec[{n}], 0)))") for n in range(clusters))
+    compared, centres = materialize_and_measure(
+        books.select("book_id", own).join(products, "book_id"), lengths=F.array(*per_centre)
     )
-    lengths = F.lit([math.sqrt(squares[str(n)] or 0) for n in range(clusters)])
+    lengths = F.lit(centres["lengths"])
     cosines = F.col("cosines")
     return compared.withColumn("cosines", F.zip_with(dots, lengths, lambda x, y: x / y)).select(
         "book_id",
@@ -78,8 +76,9 @@ def group_books(paragraphs: DataFrame, clusters: int = 8) -> Clustering:
     ``cluster_no`` and ``similarity``; centres have a ``weight`` per ``cluster_no`` and ``word``.
     """
     with BookSpace(paragraphs) as space:
-        clusters = max(1, min(clusters, space.books.count()))
-        numbered = with_running_totals(space.books, ["book_id"], {"turn": F.lit(1)})
+        book_ids = space.books.select("book_id")
+        clusters = max(1, min(clusters, book_ids.count()))
+        numbered = with_running_totals(book_ids, ["book_id"], {"turn": F.lit(1)})
         dealt = numbered.withColumn("cluster_no", ((F.col("turn") - 1) % clusters).cast("int"))
         books = _settle(space, dealt, clusters)
         centres = materialize(space.to_words(_memberships(books, clusters), clusters))

@@ -15,6 +15,7 @@ from corpus_stats.plans.lineage import materialize
 
 # Trial vectors beyond the wanted axes; they speed up convergence where singular values are close.
 EXTRA_VECTORS = 6
+MIN_ITERATIONS = 4
 MAX_ITERATIONS = 30
 
 # Directions whose squared length is this far below the largest are numerical noise.
@@ -32,18 +33,34 @@ def _strongest_directions(
     return values[::-1], orthonormal @ rotation[:, ::-1]
 
 
-def _next_trial_vectors(gram: np.ndarray, axes: int, tolerance: float) -> np.ndarray | None:
-    """How to mix basis and image into the unit residuals G u - value u, or None if converged."""
+def _best_axes(gram: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest singular values within reach, and the mixes w whose A' basis w are their axes."""
+    # For v = A' basis w, v'v is w' (basis' image) w and |Av|^2 is w' (image' image) w.
+    size = len(gram) // 2
+    squares, mixes = _strongest_directions(gram[:size, size:], gram[size:, size:])
+    return np.sqrt(squares[:axes].clip(0)), mixes[:, :axes]
+
+
+def _next_trial_vectors(gram: np.ndarray, count: int) -> np.ndarray:
+    """How to mix basis and image into unit residuals G u - value u; none if all have vanished."""
     size = len(gram) // 2
     values, mixes = _strongest_directions(gram[:size, :size], gram[:size, size:])
-    kept = min(axes + EXTRA_VECTORS, np.sum(values > _NEGLIGIBLE * values.max(initial=0.0)))
-    values, mixes = values[:kept], mixes[:, :kept]
-    residuals = np.vstack([-mixes * values, mixes])
-    squares = np.einsum("ij,ik,kj->j", residuals, gram, residuals)
-    unsettled = squares > _NEGLIGIBLE * values.max(initial=0.0) ** 2
-    if not np.any((unsettled & (squares > (tolerance * values) ** 2))[:axes]):
-        return None
-    return residuals[:, unsettled] / np.sqrt(squares[unsettled])
+    residuals = np.vstack([-mixes * values, mixes])[:, :count]
+    squares = np.sum(residuals * (gram @ residuals), axis=0)
+    real = squares > _NEGLIGIBLE * values.max(initial=0.0) ** 2
+    return residuals[:, real] / np.sqrt(squares[real])
+
+
+def _has_settled(history: list[np.ndarray], tolerance: float) -> bool:
+    """Whether the latest singular values are within ``tolerance`` of where they are heading.
+
+    At its slowest the error falls with the square of the iteration number. What remains is then
+    the last step times half that number; the whole number is used for safety.
+    """
+    if len(history) < MIN_ITERATIONS or len(history[-1]) != len(history[-2]):
+        return False
+    remaining = len(history) * np.abs(history[-1] - history[-2])
+    return bool(np.all(remaining <= tolerance * history[-1]))
 
 
 def _random_start(books: DataFrame, width: int, seed: int) -> DataFrame:
@@ -63,35 +80,32 @@ def _extend(space: BookSpace, books: DataFrame, width: int) -> DataFrame:
 
 
 def word_vectors(
-    paragraphs: DataFrame, axes: int = 10, tolerance: float = 0.05, seed: int = 0
+    paragraphs: DataFrame, axes: int = 10, tolerance: float = 0.02, seed: int = 0
 ) -> tuple[DataFrame, list[float]]:
     """Every word's loadings on the strongest axes as ``vec``, and the axes' singular values.
 
-    The axes are orthonormal; there are fewer if the matrix has a lower rank. Iteration ends when
-    each axis has a relative residual below ``tolerance``; singular values are then far closer.
+    The axes are orthonormal, and fewer if the matrix has a lower rank. ``tolerance`` is the
+    relative error allowed in a singular value.
     """
+    both = F.concat("basis", "image")
+    size = width = axes + EXTRA_VECTORS
+    history = []
     with BookSpace(paragraphs) as space:
-        size = width = axes + EXTRA_VECTORS
         books = _random_start(space.books, width, seed)
-        both = F.concat("basis", "image")
         for _ in range(MAX_ITERATIONS):
             books = materialize(_extend(space, books, width))
             gram = gram_matrix(books, both, 2 * size)
-            trials = _next_trial_vectors(gram, axes, tolerance)
-            if trials is None:
-                break
-            books = books.withColumn("vec", times_matrix(both, trials))
+            singular_values, mixes = _best_axes(gram, axes)
+            history.append(singular_values)
+            trials = _next_trial_vectors(gram, axes + EXTRA_VECTORS)
             width = trials.shape[1]
+            if width == 0 or _has_settled(history, tolerance):
+                mixed = books.select("book_id", times_matrix("basis", mixes).alias("vec"))
+                vectors = space.to_words(mixed, len(singular_values))
+                return materialize(vectors), singular_values.tolist()
+            books = books.withColumn("vec", times_matrix(both, trials))
             size += width
-        else:
-            raise RuntimeError(f"the axes did not settle in {MAX_ITERATIONS} iterations")
-
-        # For v = A' basis w, v'v is w' (basis' image) w and |Av|^2 is w' (image' image) w.
-        squares, mixes = _strongest_directions(gram[:size, size:], gram[size:, size:])
-        found = min(axes, len(squares))
-        mixed = books.select("book_id", times_matrix("basis", mixes[:, :found]).alias("vec"))
-        vectors = materialize(space.to_words(mixed, found))
-    return vectors, np.sqrt(squares[:found].clip(0)).tolist()
+    raise RuntimeError(f"the axes did not settle in {MAX_ITERATIONS} iterations")
 
 
 def loadings(vectors: DataFrame, singular_values: list[float]) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
@@ -41,14 +41,14 @@ class Topics(NamedTuple):
     paragraph_mixes: DataFrame
 
 
-def _damped_counts(sequences: DataFrame, *keep: str) -> DataFrame:
-    counts = count_terms(sequences, F.col("words"), keep).where(F.col("word").isNotNull())
+def _damped_counts(rows: DataFrame, terms: Column, *keep: str) -> DataFrame:
+    counts = count_terms(rows, terms, keep).where(F.col("word").isNotNull())
     return counts.select(*keep, "word", (1 + F.ln("tf")).alias("mass"))
 
 
-def _list_words(sequences: DataFrame, min_paragraphs: int) -> pa.Table:
+def _list_words(paragraphs: DataFrame, min_paragraphs: int) -> pa.Table:
     return (
-        _damped_counts(sequences)
+        _damped_counts(paragraphs, words("text"))
         .where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
         .groupBy("word")
         .agg(F.count("*").alias("doc_count"), F.sum("mass").alias("mass"))
@@ -59,21 +59,31 @@ def _list_words(sequences: DataFrame, min_paragraphs: int) -> pa.Table:
     )
 
 
-def _encode(sequences: DataFrame, listed: pa.Array) -> DataFrame:
-    """Add the ``ids`` of a paragraph's listed words and their damped counts, ``masses``."""
+def _encode(paragraphs: DataFrame, listed: pa.Array) -> DataFrame:
+    """Per paragraph, the ``ids`` and damped ``masses`` of listed words, and its ``other_words``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pc.index_in(batch["words"].flatten(), listed).fill_null(-1).to_numpy()
+            batch = batch.filter(pc.greater(pc.list_value_length(batch["words"]), 0))
+            tokens = batch["words"].flatten()
+            ids = pc.index_in(tokens, listed).fill_null(-1).to_numpy()
             rows = pc.list_parent_indices(batch["words"]).to_numpy()
             cells, counts = np.unique((rows << 32 | ids)[ids >= 0], return_counts=True)
-            bounds = np.searchsorted(cells >> 32, np.arange(batch.num_rows + 1)).astype(np.int32)
-            for name, values in (("ids", cells.astype(np.int32)), ("masses", 1 + np.log(counts))):
-                batch = batch.append_column(name, pa.ListArray.from_arrays(bounds, values))
-            yield batch
-
-    schema = "para_id BIGINT, words ARRAY<STRING>, ids ARRAY<INT>, masses ARRAY<DOUBLE>"
-    return sequences.mapInArrow(encode, schema)
+            cell_bounds, other_bounds = (
+                np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
+                for owners in (cells >> 32, rows[ids < 0])
+            )
+            yield pa.record_batch(
+                {
+                    "para_id": batch["para_id"],
+                    "ids": pa.ListArray.from_arrays(cell_bounds, cells.astype(np.int32)),
+                    "masses": pa.ListArray.from_arrays(cell_bounds, np.float32(1 + np.log(counts))),
+                    "other_words": pa.ListArray.from_arrays(other_bounds, tokens.filter(ids < 0)),
+                }
+            )
+
+    schema = "para_id BIGINT, ids ARRAY<INT>, masses ARRAY<FLOAT>, other_words ARRAY<STRING>"
+    return paragraphs.select("para_id", words("text").alias("words")).mapInArrow(encode, schema)
 
 
 def _explainer(
@@ -81,21 +91,22 @@ def _explainer(
 ) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
     """A function from a batch to its topic mixes, and the mass it gives each topic and word."""
     smoothed = topic_masses + _SMOOTHING
-    topical = (1 - BACKGROUND_SHARE) * smoothed / smoothed.sum(axis=1, keepdims=True)
+    topical = np.float32((1 - BACKGROUND_SHARE) * smoothed / smoothed.sum(axis=1, keepdims=True))
+    common = np.float32(BACKGROUND_SHARE * background)
     topics, listed = topical.shape
 
     def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids, masses = (batch[name].flatten().to_numpy() for name in ("ids", "masses"))
-        rows = pc.list_parent_indices(batch["ids"]).to_numpy()
         lengths = pc.list_value_length(batch["ids"]).to_numpy()
-        by_topic, by_background = topical.take(ids, axis=1), BACKGROUND_SHARE * background[ids]
-        mixes = np.full((topics, batch.num_rows), 1 / topics)
+        starts = (lengths.cumsum() - lengths)[lengths > 0]
+        by_topic, by_background = topical.take(ids, axis=1), common[ids]
+        mixes = np.full((topics, batch.num_rows), 1 / topics, np.float32)
         for _ in range(_MIX_ITERATIONS):
             claims = mixes.repeat(lengths, axis=1)
             claims *= by_topic
             claims *= masses / (claims.sum(axis=0) + by_background)
-            mixes = np.array([np.bincount(rows, claim, batch.num_rows) for claim in claims])
-            mixes = (mixes + _SMOOTHING) / (mixes + _SMOOTHING).sum(axis=0)
+            mixes[:, lengths > 0] = np.add.reduceat(claims, starts, axis=1) + _SMOOTHING
+            mixes /= mixes.sum(axis=0)
         return mixes, np.array([np.bincount(ids, claim, listed) for claim in claims])
 
     return explain
@@ -103,38 +114,35 @@ def _explainer(
 
 def _improve(encoded: DataFrame, background: np.ndarray, masses: np.ndarray) -> np.ndarray:
     explain = _explainer(background, masses)
-    return sum_over_batches(encoded, masses.shape, lambda batch: explain(batch)[1])
+    rows = encoded.select("ids", "masses")
+    return sum_over_batches(rows, masses.shape, lambda batch: explain(batch)[1])
 
 
-def _mix(encoded: DataFrame, background: np.ndarray, masses: np.ndarray) -> DataFrame:
+def _with_mixes(encoded: DataFrame, background: np.ndarray, masses: np.ndarray) -> DataFrame:
     explain = _explainer(background, masses)
 
-    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mixes = pa.array(list(explain(batch)[0].T), pa.list_(pa.float64()))
-            yield batch.select(["para_id", "words"]).append_column("mix", mixes)
+    @F.arrow_udf("array<double>")
+    def mix(ids: pa.Array, masses: pa.Array) -> pa.Array:
+        mixes = np.float64(explain(pa.record_batch({"ids": ids, "masses": masses}))[0])
+        return pa.array(list((mixes / mixes.sum(axis=0)).T), pa.list_(pa.float64()))
 
-    mixed = encoded.mapInArrow(mix, "para_id BIGINT, words ARRAY<STRING>, mix ARRAY<DOUBLE>")
-    return mixed.where(F.size("words") > 0)
+    return encoded.select("para_id", "other_words", mix("ids", "masses").alias("mix"))
 
 
 def _word_weights(mixed: DataFrame, listed: pa.Array, masses: np.ndarray) -> DataFrame:
     topics = range(len(masses))
-    learnt = mixed.sparkSession.createDataFrame(
-        pa.table({"word": listed, "learnt": pa.array(list(masses.T), pa.list_(pa.float64()))})
-    )
-    inherited = (F.sum((1 - BACKGROUND_SHARE) * F.col("mass") * F.col("mix")[n]) for n in topics)
+    learnt = pa.table({"word": listed, "masses": pa.array(list(masses.T), pa.list_(pa.float64()))})
+    inherited = (F.expr(f"{1 - BACKGROUND_SHARE} * sum(mass * mix[{n}])") for n in topics)
     by_word, totals = materialize_and_measure(
-        _damped_counts(mixed, "mix")
+        _damped_counts(mixed, F.col("other_words"), "mix")
         .groupBy("word")
-        .agg(F.array(*inherited).alias("inherited"))
-        .join(F.broadcast(learnt), "word", "left")
-        .select("word", F.coalesce("learnt", "inherited").alias("masses")),
-        **{str(n): F.sum(F.col("masses")[n]) for n in topics},
+        .agg(F.array(*inherited).alias("masses"))
+        .unionByName(mixed.sparkSession.createDataFrame(learnt)),
+        masses=F.array(*(F.expr(f"sum(masses[{n}])") for n in topics)),
     )
-    weights = F.array(*(F.col("masses")[n] / totals[str(n)] for n in topics))
-    cells = by_word.select("word", F.posexplode(weights).alias("topic_no", "weight"))
-    return cells.select("topic_no", "word", "weight")
+    weight = F.col("mass") / F.lit(totals["masses"])[F.col("topic_no")]
+    cells = by_word.select("word", F.posexplode("masses").alias("topic_no", "mass"))
+    return cells.select("topic_no", "word", weight.alias("weight"))
 
 
 def learn_topics(
@@ -148,18 +156,16 @@ def learn_topics(
 
     Only a word found in ``min_paragraphs`` can be listed, but every word gets weights.
     """
-    sequences = materialize(paragraphs.select("para_id", words("text").alias("words")))
-    word_list = _list_words(sequences, min_paragraphs)
+    word_list = _list_words(paragraphs, min_paragraphs)
     listed, word_masses = word_list["word"].combine_chunks(), word_list["mass"].to_numpy()
+    encoded = materialize(_encode(paragraphs, listed))
+
     background = word_masses / word_masses.sum()
     masses = word_masses * np.random.default_rng(seed).gamma(4.0, size=(topics, len(listed)))
-
-    encoded = _encode(sequences, listed)
-    training = materialize(encoded.select("ids", "masses"))
     for _ in range(iterations):
-        masses = _improve(training, background, masses)
+        masses = _improve(encoded, background, masses)
 
-    mixed = materialize(_mix(encoded, background, masses))
+    mixed = materialize(_with_mixes(encoded, background, masses))
     return Topics(
         word_weights=_word_weights(mixed, listed, masses),
         paragraph_mixes=mixed.select("para_id", F.posexplode("mix").alias("topic_no", "share")),

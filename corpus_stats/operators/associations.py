@@ -8,7 +8,7 @@ from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms, with_mean_and_variance, word_moments
 from corpus_stats.plans.gram import term_products
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
-from corpus_stats.plans.lookup import Lookup, bytes_per_row
+from corpus_stats.plans.lookup import Lookup
 
 
 def consecutive_pair_stats(paragraphs: DataFrame) -> DataFrame:
@@ -52,12 +52,14 @@ def nearby_pairs(paragraphs: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def with_pair_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``total_a`` and ``total_b`` to word pairs, from a table of (word, total)."""
-    totals, size = materialize_and_measure(totals, bytes=F.sum(bytes_per_row(totals)))
+def with_word_values(
+    pairs: DataFrame, per_word: DataFrame, value: str, frequency: str | None = None
+) -> DataFrame:
+    """Look up a column for both words of each pair, as ``<value>_a`` and ``<value>_b``."""
+    lookup = Lookup(per_word, "word", frequency=frequency)
     for side in "ab":
-        word, total = f"word_{side}", f"total_{side}"
-        pairs = Lookup(totals.toDF(word, total), word, at_most_bytes=size["bytes"] or 0).join(pairs)
+        found = lookup.join(pairs.withColumn("word", F.col(f"word_{side}")))
+        pairs = found.select(*pairs.columns, F.col(value).alias(f"{value}_{side}"))
     return pairs
 
 
@@ -72,10 +74,10 @@ def cooccurrence_lift(paragraphs: DataFrame, reach: int = 5, min_meetings: int =
         .agg(F.sum("pair_count").alias("meetings"))
         .where(F.col("meetings") >= min_meetings)
     )
-    expected = F.col("total_a").cast("double") * F.col("total_b") / corpus["pair_ends"]
-    frequent = with_pair_totals(pairs.where(F.col("pair_count") >= min_meetings), per_word)
+    expected = F.col("meetings_a").cast("double") * F.col("meetings_b") / corpus["pair_ends"]
+    frequent = pairs.where(F.col("pair_count") >= min_meetings)
     lift = (F.col("pair_count") / expected).alias("lift")
-    return frequent.select("word_a", "word_b", "pair_count", lift)
+    return with_word_values(frequent, per_word, "meetings").select(*frequent.columns, lift)
 
 
 def count_correlations(paragraphs: DataFrame, word_limit: int = 200) -> DataFrame:

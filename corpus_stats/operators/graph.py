@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.operators.associations import nearby_pairs, with_pair_totals
+from corpus_stats.operators.associations import nearby_pairs, with_word_values
 from corpus_stats.operators.counting import word_totals
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
 from corpus_stats.plans.lookup import Lookup, bytes_per_row
@@ -14,27 +14,33 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 def centrality(paragraphs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of every linked word: its ``strength`` of links and its ``score``."""
-    links, graph = materialize_and_measure(nearby_pairs(paragraphs, reach=1), links=F.count("*"))
-    arcs = links.select(
-        F.stack(F.lit(2), "word_a", "word_b", "word_b", "word_a").alias("word", "neighbour"),
-        F.col("pair_count").alias("weight"),
-    )
+    links = materialize(nearby_pairs(paragraphs, reach=1).withColumnRenamed("pair_count", "weight"))
     weight, strength = F.col("weight"), F.sum("weight").alias("strength")
-    nodes, size = materialize_and_measure(arcs.groupBy("word").agg(strength), words=F.count("*"))
-    even_share = 1 / max(size["words"], 1)
+    # Words are numbered once, so that the iterations hash and shuffle integers.
+    nodes, size = materialize_and_measure(
+        links.select(F.explode(F.array("word_a", "word_b")).alias("word"), weight)
+        .groupBy("word")
+        .agg(strength, F.count("*").alias("cells"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        words=F.count("*"),
+    )
+    arcs = with_word_values(links, nodes, "node", frequency="cells").select(
+        F.stack(F.lit(2), "node_a", "node_b", "node_b", "node_a").alias("node", "neighbour"), weight
+    )
 
-    scores = nodes.withColumn("score", F.lit(even_share))
+    even_share = 1 / max(size["words"], 1)
+    scores = nodes.select("node", "strength", F.lit(even_share).alias("score"))
     outflow = (F.col("score") / F.col("strength")).alias("outflow")
     score = (1 - damping) * even_share + damping * F.sum(weight * F.col("outflow"))
-    with SparseMatrix(arcs, "word", "neighbour", 2 * graph["links"]) as matrix:
+    with SparseMatrix(arcs, "node", "neighbour", sources=nodes) as matrix:
         for iteration in range(1, iterations + 1):
             # Links are symmetric, so the weights arriving at a word add up to its own strength.
-            inflows = matrix.join(scores.select("word", outflow))
-            by_word = inflows.groupBy(F.col("neighbour").alias("word"))
-            scores = by_word.agg(strength, score.alias("score"))
+            inflows = matrix.join(scores.select("node", outflow))
+            by_node = inflows.groupBy(F.col("neighbour").alias("node"))
+            scores = by_node.agg(strength, score.alias("score"))
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return scores
+    return nodes.select("node", "word").join(scores.hint("shuffle_hash"), "node").drop("node")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -84,5 +90,6 @@ def phrase_groups(paragraphs: DataFrame, min_count: int = 3, rarity: int = 10) -
     pairs = nearby_pairs(paragraphs, reach=1).where(count >= min_count)
     # An occurrence has two neighbours, so a rarer word cannot be in any of these pairs.
     totals = word_totals(paragraphs).where(2 * F.col("total_count") >= min_count)
-    strong = rarity * count >= F.col("total_a") + F.col("total_b")
-    return connected_groups(with_pair_totals(materialize(pairs), totals).where(strong))
+    strong = rarity * count >= F.col("total_count_a") + F.col("total_count_b")
+    links = with_word_values(materialize(pairs), totals, "total_count").where(strong)
+    return connected_groups(links)

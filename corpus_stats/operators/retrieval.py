@@ -39,18 +39,18 @@ def tf_idf(paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def book_word_counts(paragraphs: DataFrame) -> DataFrame:
-    """``total_count`` per book and word, with the word's ``book_count`` and ``idf``."""
-    counts = materialize(word_totals(paragraphs, by=["book_id"]))
-    books = counts.agg(F.count_distinct("book_id")).scalar()
-    per_word = counts.groupBy("word").agg(F.count("*").alias("book_count"))
-    with_books = Lookup(per_word, "word", frequency="book_count").join(counts)
-    return with_books.withColumn("idf", F.ln(books / F.col("book_count")))
+def book_frequencies(book_words: DataFrame) -> DataFrame:
+    """Each word's ``book_count`` and ``idf``, from a table with one row per book and word."""
+    books = book_words.agg(F.count_distinct("book_id")).scalar()
+    per_word = book_words.groupBy("word").agg(F.count("*").alias("book_count"))
+    return per_word.withColumn("idf", F.ln(books / F.col("book_count")))
 
 
 def keywords(paragraphs: DataFrame, limit: int = 10) -> DataFrame:
     """The words most characteristic of each book, by occurrences times inverse book frequency."""
-    scored = book_word_counts(paragraphs).withColumn("score", F.col("total_count") * F.col("idf"))
+    book_words = materialize(word_totals(paragraphs, by=["book_id"]))
+    frequencies = Lookup(book_frequencies(book_words), "word", frequency="book_count")
+    scored = frequencies.join(book_words).withColumn("score", F.col("total_count") * F.col("idf"))
     order = [F.round("score", KEYWORD_DECIMALS).desc(), "word"]
     top = top_per_group(scored, ["book_id"], order, limit, "word_rank")
     return top.select("book_id", "word", "word_rank", "total_count", "book_count", "score")

@@ -8,7 +8,6 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -68,24 +67,26 @@ def column_products(
     tiles = max(1, math.ceil(column_count / columns_per_tile))
     buckets = max(4 * cores(cells.sparkSession), math.ceil((cell_count or 0) / _CELLS_PER_TASK))
 
-    def multiply(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        row_index, _ = pd.factorize(part["row"], use_na_sentinel=False)
-        column_index, labels = pd.factorize(part["column"], sort=True)
-        left, right = (np.unique(column_index[part["tile"] == tile]) for tile in key[:2])
+    def multiply(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        labels = part["column"].unique().sort()
+        column_no = pc.index_in(part["column"], labels).to_numpy()
+        row_no = pc.index_in(part["row"], part["row"].unique()).to_numpy()
+        tile, values = part["tile"].to_numpy(), part["value"].to_numpy()
+        left, right = (np.unique(column_no[tile == side.as_py()]) for side in key[:2])
         shared, product = np.zeros((2, len(left), len(right)))
-        strip_no, strip_row = np.divmod(row_index, _ROWS_PER_STRIP)
+        strip_no, strip_row = np.divmod(row_no, _ROWS_PER_STRIP)
         for number in range(strip_no.max() + 1):
             inside = strip_no == number
             strip = np.zeros((strip_row[inside].max() + 1, len(labels)))
-            strip[strip_row[inside], column_index[inside]] = part["value"][inside]
+            strip[strip_row[inside], column_no[inside]] = values[inside]
             shared += np.sign(strip[:, left]).T @ np.sign(strip[:, right])
             product += strip[:, left].T @ strip[:, right]
         a, b = np.meshgrid(left, right, indexing="ij")
         wanted = (a < b) | (key[0] != key[1])
-        return pd.DataFrame(
+        return pa.table(
             {
-                "a": labels[np.minimum(a, b)[wanted]],
-                "b": labels[np.maximum(a, b)[wanted]],
+                "a": labels.take(np.minimum(a, b)[wanted]),
+                "b": labels.take(np.maximum(a, b)[wanted]),
                 "shared_rows": shared[wanted].astype(np.int64),
                 "product": product[wanted],
             }
@@ -104,6 +105,6 @@ def column_products(
             F.greatest("tile", "partner"),
             F.pmod(F.xxhash64("row"), F.lit(buckets)),
         )
-        .applyInPandas(multiply, _PRODUCTS)
+        .applyInArrow(multiply, _PRODUCTS)
     )
     return _add_partial_products(partial)

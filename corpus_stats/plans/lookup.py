@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
 from corpus_stats.session import shuffle_partitions
@@ -19,6 +19,7 @@ from corpus_stats.session import shuffle_partitions
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 16
 _SALT = "_salt"
 
 
@@ -27,8 +28,9 @@ class HotKeys:
     """The keys that would overfill a shuffle partition, and how many ways to split them."""
 
     key: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    total_rows: int
+    hashes: Sequence[int] = ()
+    salts: int = 1
 
     @classmethod
     def find(cls, sizes: DataFrame, key: Sequence[str], rows: str) -> "HotKeys":
@@ -37,18 +39,13 @@ class HotKeys:
         A key is hot if it exceeds the average partition, so there are fewer hot keys than
         partitions. Only their hashes are collected; a collision merely salts one more key.
         """
-        partition_rows = sizes.agg(F.sum(rows)).scalar() / shuffle_partitions(sizes.sparkSession)
-        hot = (
-            sizes.select(
-                F.xxhash64(*key).alias("hash"),
-                F.try_divide(rows, partition_rows).alias("partitions"),
-            )
-            .where(F.col("partitions") > 1)
-            .collect()
-        )
+        total, largest = (n or 0 for n in sizes.agg(F.sum(rows), F.max(rows)).first())
+        partition_rows = total / shuffle_partitions(sizes.sparkSession)
+        if largest <= partition_rows:
+            return cls(key, total)
+        hot = sizes.where(F.col(rows) > partition_rows).select(F.xxhash64(*key)).collect()
         # Four salts per partition's worth of rows keep the load even when salts collide.
-        salts = max((math.ceil(4 * row.partitions) for row in hot), default=1)
-        return cls(key, [row.hash for row in hot], salts)
+        return cls(key, total, [row[0] for row in hot], math.ceil(4 * largest / partition_rows))
 
     @classmethod
     def count(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
@@ -81,13 +78,12 @@ class HotKeys:
 
 
 def _field_bytes(field: StructField) -> Column:
-    column = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        content = 16 * F.size(column) + F.octet_length(column.cast("string"))
-        return 24 + F.coalesce(content, F.lit(0))
-    return F.lit(16)
+    if isinstance(field.dataType, (NumericType, BooleanType)):
+        return F.lit(_FIELD_BYTES)
+    as_text = F.octet_length(F.col(field.name).cast("string")).cast("long")
+    # In a nested value, an element printed as "1, " still takes a whole 8-byte slot.
+    padding = 1 if isinstance(field.dataType, StringType) else 3
+    return _FIELD_BYTES + padding * F.coalesce(as_text, F.lit(0))
 
 
 def bytes_per_row(table: DataFrame) -> Column:

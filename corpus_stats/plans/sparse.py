@@ -16,33 +16,38 @@ _MIN_CELLS_PER_PARTITION = 200_000
 class SparseMatrix:
     """Cells (``source``, ``target``, ``weight``), shuffled once and cached by their source.
 
-    A product then moves only vectors and partial sums. Hot sources are split over partitions. Pass
-    materialised cells, so that a partition lost with its executor is cheap to rebuild, and leave
-    the ``with`` block only once the results are materialised too.
+    A product then moves only vectors and partial sums. ``sources`` gives the number of ``cells``
+    of each source, from which the hot ones are found and split over partitions.
+
+    Pass materialised cells, so that a partition lost with its executor is cheap to rebuild, and
+    leave the ``with`` block only once the results are materialised too.
     """
 
-    def __init__(self, cells: DataFrame, source: str, target: str, cell_count: int) -> None:
+    def __init__(self, cells: DataFrame, source: str, target: str, sources: DataFrame) -> None:
         spark = cells.sparkSession
-        wanted = max(cores(spark), math.ceil(cell_count / _MIN_CELLS_PER_PARTITION))
         self._target = target
-        self._hot = HotKeys.count(cells, [source])
-        self._cells = (
+        self._hot = HotKeys.find(sources, [source], "cells")
+        wanted = max(cores(spark), math.ceil(self._hot.total_rows / _MIN_CELLS_PER_PARTITION))
+        self._cached = (
             self._hot.scatter(cells.select(source, target, "weight"))
             .repartition(min(wanted, shuffle_partitions(spark)), *self._hot.join_key)
+            # Sums are kept in a hash table by target, which this order visits one entry at a time.
+            .sortWithinPartitions(target)
             .persist()
         )
+        self.cells = self._cached.select(source, target, "weight")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._cells.unpersist()
+        self._cached.unpersist()
 
     def join(self, values: DataFrame) -> DataFrame:
         """Every cell beside the row that ``values`` has for its source."""
         # With one row per key the partitions of ``values`` are even, so hashing them is safe.
         replicated = self._hot.replicate(values).hint("shuffle_hash")
-        return self._cells.join(replicated, self._hot.join_key)
+        return self._cached.join(replicated, self._hot.join_key)
 
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """Per target, the weighted sum of the ``vec`` of its sources."""

@@ -1,8 +1,9 @@
 """Declared schemas of the result tables and of the input tables in a data folder."""
 
 MOMENT_FIELDS = "doc_count BIGINT, total_count BIGINT, sum_squares BIGINT"
+STATISTIC_FIELDS = f"{MOMENT_FIELDS}, mean DOUBLE, variance DOUBLE"
 WORD_MOMENTS = f"word STRING, {MOMENT_FIELDS}"
-WORD_STATS = f"{WORD_MOMENTS}, mean DOUBLE, variance DOUBLE"
+WORD_STATS = f"word STRING, {STATISTIC_FIELDS}"
 
 PARAGRAPHS = (
     "para_id BIGINT, book_id BIGINT, line_no BIGINT, corpus STRING, text STRING, "

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -87,32 +88,35 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a metadata file."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def draft_of(spark: SparkSession, path: str) -> str:
+    """An unused path beside ``path``, to write to before calling ``publish``."""
+    return f"{qualify(spark, path)}.{uuid.uuid4().hex}.draft"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    require_new(spark, path)
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"cannot rename {draft} to {path}")
 
 
 def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a metadata file that readers see either whole or not at all."""
-    filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
-    try:
+    draft = draft_of(spark, path)
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"another writer created {path}")
+    publish(spark, draft, path)
 
 
-def parquet_row_groups(spark: SparkSession, file: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can share it."""
+def parquet_layout(spark: SparkSession, file: str) -> tuple[int, int]:
+    """The size of a Parquet file in bytes, and its number of row groups."""
     filesystem, location = _locate(spark, file)
     reader_class = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = reader_class.open(filesystem.getConf(), location)
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
+    with closing(reader_class.open(filesystem.getConf(), location)) as reader:
+        return filesystem.getFileStatus(location).getLen(), reader.getRowGroups().size()

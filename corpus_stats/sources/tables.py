@@ -1,5 +1,6 @@
 """Parquet tables: the inputs in a data folder and results saved for later jobs."""
 
+import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -9,7 +10,10 @@ from pyspark.sql.types import StructType
 from corpus_stats import schemas
 from corpus_stats.functions.moments import STATISTICS
 from corpus_stats.session import cores
-from corpus_stats.sources.filesystem import escape_glob, parquet_row_groups, require_new
+from corpus_stats.sources.filesystem import escape_glob, parquet_layout, require_new
+
+# Spark splits a file neither inside a row group nor, by default, into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,10 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(table: DataFrame) -> DataFrame:
-    """Repartition a Parquet scan only if it has too few row groups to occupy half the cores.
+    """Repartition a Parquet scan only if it cannot occupy more than half the cores.
 
     Tokenising costs far more than reading, so a small table is worth one shuffle. A large table
-    has row groups enough and is left exactly as it is scanned.
+    has splits enough and is left exactly as it is scanned.
     """
     spark = table.sparkSession
     enough = cores(spark) // 2 + 1
@@ -30,9 +34,9 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
     files = table._jdf.inputFiles()
     if not 0 < len(files) < enough:
         return table
-    if len(files) * parquet_row_groups(spark, unquote(files[0])) >= enough:
-        return table
-    return table.repartition(cores(spark))
+    size, row_groups = parquet_layout(spark, unquote(files[0]))
+    busy_tasks = len(files) * min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    return table if busy_tasks >= enough else table.repartition(cores(spark))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,10 +15,15 @@ from corpus_stats.plans.lookup import Lookup
 from corpus_stats.plans.ordering import top_per_group
 from corpus_stats.sources.store import Table
 from corpus_stats.streaming.base import StreamJob
+from corpus_stats.streaming.deliveries import first_deliveries
 
 _HOURLY_COUNTERS = ("input_documents", "output_words", "input_words", "late_rows")
 
 
+def _sql_list(numbers: list[int]) -> str:
+    return ", ".join(map(str, numbers)) or "NULL"
+
+
 def _add_counters(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOURLY_COUNTERS))
 
@@ -35,7 +40,9 @@ class IngestCounters(StreamJob):
             ", ".join(["hour_start TIMESTAMP", *(f"{name} BIGINT" for name in _HOURLY_COUNTERS)]),
             _add_counters,
         ),
-        "hour_words": Table("hour_no BIGINT, word STRING"),
+        "hour_words": Table(
+            "hour_no BIGINT, word STRING", lambda rows: rows.sortWithinPartitions("hour_no")
+        ),
     }
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
@@ -54,9 +61,9 @@ class IngestCounters(StreamJob):
                 F.count_if(ends_row & F.col("is_late")).alias("late_rows"),
             )
         )
-        # Literal bounds let the Parquet reader skip the hours that this batch does not touch.
-        first_hour, last_hour = rows.agg(F.min(hour_no), F.max(hour_no)).first()
-        seen = self.store.read("hour_words").where(hour_no.between(first_hour, last_hour))
+        # The files are sorted by hour, so naming this batch's hours lets the reader skip the rest.
+        hours = [row.hour_no for row in rows.select(hour_no).distinct().collect()]
+        seen = self.store.read("hour_words").where(f"hour_no IN ({_sql_list(hours)})")
         is_new = F.col("word").isNotNull() & F.col("seen").isNull()
         tallies = materialize(
             tallies.join(seen.withColumn("seen", F.lit(True)), ["hour_no", "word"], "left")
@@ -164,15 +171,13 @@ class UnusualCounts(StreamJob):
         usual = add_moments(screen_summary(summary).accepted).where(has_spread())
         self._usual = Lookup(usual.withColumn("unusual_from", least_unusual_count()), "word")
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return first_deliveries(feed)
+
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        alerts = (
-            self._usual.join(term_counts(batch, ["para_id"]))
-            .where(F.col("tf") >= F.col("unusual_from"))
-            .select("para_id", "word", "tf", z_score("tf").alias("z_score"))
-            .distinct()
-        )
-        # A repeated paragraph raises the same alerts, so the alert table is all the state needed.
-        return {"alerts": alerts.join(self.store.read("alerts"), ["para_id", "word"], "anti")}
+        counts = self._usual.join(term_counts(batch, ["para_id"]))
+        unusual = counts.where(F.col("tf") >= F.col("unusual_from"))
+        return {"alerts": unusual.select("para_id", "word", "tf", z_score("tf").alias("z_score"))}
 
     def result(self) -> DataFrame:
         return self.store.read("alerts")

@@ -16,6 +16,7 @@ from corpus_stats.operators.summaries import add_moments, parse_stats_lines
 from corpus_stats.plans.lookup import Lookup
 from corpus_stats.sources.store import Table
 from corpus_stats.streaming.base import StreamJob
+from corpus_stats.streaming.deliveries import first_deliveries
 
 
 def _moments_by(group: str, group_type: str) -> Table:
@@ -44,7 +45,7 @@ class RunningWordStats(_StatsJob):
     tables = {"stats": Table(schemas.WORD_MOMENTS, add_moments)}
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("para_id", "text").dropDuplicates(["para_id"])
+        return first_deliveries(feed)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         return {"stats": word_moments(batch)}

@@ -58,7 +58,8 @@ def test_no_task_of_a_salted_join_gets_the_whole_hot_key(spark, skewed, keyed, w
 def test_a_product_with_a_hot_source_equals_a_plain_join(skewed, keyed):
     cells = skewed.selectExpr("key", "id % 7 AS target", "double(id % 5) AS weight")
     expected = cells.join(keyed, "key").groupBy("target").agg(F.expr("array(sum(weight * value))"))
-    with SparseMatrix(cells, "key", "target", ROWS) as matrix:
+    sources = cells.groupBy("key").agg(F.count("*").alias("cells"))
+    with SparseMatrix(cells, "key", "target", sources) as matrix:
         product = matrix.times(keyed.select("key", F.array("value").alias("vec")), width=1)
         assert rows_of(product) == rows_of(expected)
 

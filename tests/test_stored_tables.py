@@ -1,6 +1,5 @@
 """Tables that are updated in place: by loads, by edits and by source."""
 
-import shutil
 from datetime import date
 from itertools import permutations
 
@@ -27,11 +26,10 @@ def test_many_loads_are_folded_into_few_folders(spark, tmp_path):
         assert store.upsert({"stats": row}, "feed", batch)
     assert not store.upsert({"stats": row}, "feed", 3)
 
-    unused = store.unused_folders()
+    stats, unused = store.read("stats"), store.unused_folders()
+    assert rows_of(stats) == [("a", 18, 36, 72)]
     assert len(unused) == 15
-    for folder in unused:
-        shutil.rmtree(folder)
-    assert rows_of(store.read("stats")) == [("a", 18, 36, 72)]
+    assert not any(folder in file for folder in unused for file in stats.inputFiles())
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
