@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
-from corpus_stats.session import shuffle_partitions
+from corpus_stats.session import cores, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
+# With fewer rows, a partition costs more to schedule than to join.
+_MIN_ROWS_PER_PARTITION = 200_000
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 _SALT = "_salt"
@@ -25,10 +28,10 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overfill a shuffle partition, and how many ways to split them."""
+    """The keys that would overfill one of so many ``partitions``, and how to split them."""
 
     key: Sequence[str]
-    total_rows: int
+    partitions: int
     hashes: Sequence[int] = ()
     salts: int = 1
 
@@ -39,13 +42,17 @@ class HotKeys:
         A key is hot if it exceeds the average partition, so there are fewer hot keys than
         partitions. Only their hashes are collected; a collision merely salts one more key.
         """
+        spark = sizes.sparkSession
         total, largest = (n or 0 for n in sizes.agg(F.sum(rows), F.max(rows)).first())
-        partition_rows = total / shuffle_partitions(sizes.sparkSession)
+        worthwhile = max(cores(spark), math.ceil(total / _MIN_ROWS_PER_PARTITION))
+        partitions = min(worthwhile, shuffle_partitions(spark))
+        partition_rows = total / partitions
         if largest <= partition_rows:
-            return cls(key, total)
+            return cls(key, partitions)
         hot = sizes.where(F.col(rows) > partition_rows).select(F.xxhash64(*key)).collect()
         # Four salts per partition's worth of rows keep the load even when salts collide.
-        return cls(key, total, [row[0] for row in hot], math.ceil(4 * largest / partition_rows))
+        salts = math.ceil(4 * largest / partition_rows)
+        return cls(key, partitions, [row[0] for row in hot], salts)
 
     @classmethod
     def count(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":

@@ -19,8 +19,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle (``WindowGroupLimit``), so a hot
-    group sends at most ``limit`` rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle (``WindowGroupLimit``),
+    so a hot group sends at most ``limit`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
@@ -47,7 +47,8 @@ def with_running_totals(
     def running(name: str) -> Column:
         earlier = range(max(by_range, default=0))
         starts = accumulate((by_range[n][name] if n in by_range else 0 for n in earlier), initial=0)
-        return F.lit(list(starts))[F.col(RANGE_NO)] + F.sum(totals[name]).over(so_far)
+        start = F.expr(f"array({', '.join(map(str, starts))})[{RANGE_NO}]")
+        return start + F.sum(totals[name]).over(so_far)
 
     return ranged.withColumns({name: running(name) for name in totals}).drop(RANGE_NO)
 

@@ -1,16 +1,11 @@
 """A sparse matrix that is multiplied again and again, with neither dimension bounded."""
 
-import math
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.plans.lookup import HotKeys
-from corpus_stats.session import cores, shuffle_partitions
-
-# Below this many cells, a partition costs more to schedule than to multiply.
-_MIN_CELLS_PER_PARTITION = 200_000
 
 
 class SparseMatrix:
@@ -24,18 +19,17 @@ class SparseMatrix:
     """
 
     def __init__(self, cells: DataFrame, source: str, target: str, sources: DataFrame) -> None:
-        spark = cells.sparkSession
         self._target = target
         self._hot = HotKeys.find(sources, [source], "cells")
-        wanted = max(cores(spark), math.ceil(self._hot.total_rows / _MIN_CELLS_PER_PARTITION))
         self._cached = (
             self._hot.scatter(cells.select(source, target, "weight"))
-            .repartition(min(wanted, shuffle_partitions(spark)), *self._hot.join_key)
+            .repartition(self._hot.partitions, *self._hot.join_key)
             # Sums are kept in a hash table by target, which this order visits one entry at a time.
             .sortWithinPartitions(target)
             .persist()
         )
-        self.cells = self._cached.select(source, target, "weight")
+        # Filled now, or every product in the first plan would start filling it at the same time.
+        self._cached.write.format("noop").mode("append").save()
 
     def __enter__(self) -> Self:
         return self

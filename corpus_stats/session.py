@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording the Python line behind every column expression doubles the time to build a plan.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Text is costly per byte, so even a small partition of it is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
 
@@ -17,6 +19,11 @@ def build_session(app_name: str = "corpus-stats") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpus_stats.session import default_settings
+from corpus_stats.session import cores, default_settings, is_local
 from corpus_stats.sources.store import Table, TableStore
 from corpus_stats.sources.text_files import listing_settings
 
@@ -21,6 +21,14 @@ _STATE_SETTINGS = {
 _FEED = "feed"
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = _STATE_SETTINGS | listing_settings(spark)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
+    return settings
+
+
 class StreamJob(ABC):
     """A stream whose batches are upserted into the tables of a store under ``path``.
 
@@ -56,7 +64,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.path}/_checkpoint")
             .trigger(**trigger)
         )
-        with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
+        with default_settings(spark, _stream_settings(spark)):
             return writer.start()
 
     def run(self, feed: DataFrame, every: str | None = None) -> None:

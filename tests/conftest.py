@@ -6,8 +6,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from corpus_stats.session import SESSION_SETTINGS
 from tests import odd_tables
 
+# A Turkish locale lowercases "I" differently. The other flags suit many very short jobs.
+JVM_OPTIONS = (
+    "-Duser.language=tr -Duser.country=TR "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,9 +23,10 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
