@@ -54,41 +54,3 @@ def variance(
 def wide(count: ColumnOrName) -> Column:
     """A 64-bit count as a decimal, in which the product of two counts is still exact."""
     return as_column(count).cast("decimal(19,0)")
-
-
-def _spread() -> Column:
-    """doc_count squared times the variance, as an exact integer."""
-    return wide("doc_count") * wide("sum_squares") - wide("total_count") * wide("total_count")
-
-
-def _excess(tf: ColumnOrName) -> Column:
-    """doc_count times the distance of a count above the mean, as an exact integer."""
-    return wide("doc_count") * wide(tf) - wide("total_count")
-
-
-def has_spread() -> Column:
-    """Whether the variance of a row of moments is positive, judged exactly."""
-    return _spread() > 0
-
-
-def z_score(tf: ColumnOrName) -> Column:
-    """How many standard deviations a count lies above the mean of a row of moments."""
-    return F.try_divide(_excess(tf).cast("double"), F.sqrt(_spread().cast("double")))
-
-
-def exceeds_three_deviations(tf: ColumnOrName) -> Column:
-    """Whether ``z_score(tf) > 3``, judged exactly for any 64-bit moments."""
-    # Only near 3 can doubles be wrong. There the test is excess^2 > 9 spread, which would pass 38
-    # digits, so it is rearranged with excess = 3 third + rest.
-    excess, score = _excess(tf), z_score(tf)
-    rest = excess % 3
-    third = ((excess - rest) / 3).cast("decimal(19,0)")
-    exactly = 9 * (_spread() - third * third) < rest * (6 * third + rest)
-    return has_spread() & F.when(F.abs(score - 3) > 1e-9, score > 3).otherwise(exactly)
-
-
-def least_unusual_count() -> Column:
-    """The smallest count that ``exceeds_three_deviations``; null if no paragraph could hold it."""
-    deviation = F.sqrt(_spread().cast("double")) / F.col("doc_count")
-    nearest = F.rint(mean() + 3 * deviation).try_cast("int").cast("long")
-    return F.when(exceeds_three_deviations(nearest), nearest).otherwise(nearest + 1)

@@ -54,7 +54,8 @@ class EditableStatsTable:
         first_edits = Lookup(changes.where(F.col("applied").isNull()).select("para_id"), "para_id")
         originals = distinct_paragraphs(first_edits.join(paragraphs, "semi"))
         old_texts = originals.select("text").unionByName(changes.select("applied.text"))
-        correction = word_moments(changes).unionByName(retracted(word_moments(old_texts)))
+        added, taken_back = word_moments(changes), retracted(word_moments(old_texts))
+        correction = net_moments(added.unionByName(taken_back))
         return self.store.upsert({"stats": correction, "edits": changes.drop("applied")})
 
     def read(self) -> DataFrame:

@@ -15,6 +15,8 @@ from corpus_stats.sources.store import Table, TableStore
 # apart from the empty string and bounds the number of files however many sources there are.
 SOURCE_FOLDERS = 64
 
+_GROUP = ("folder", "source")
+
 
 def _folder_of(source: Column) -> Column:
     return F.pmod(F.xxhash64(source), F.lit(SOURCE_FOLDERS)).cast("int")
@@ -26,7 +28,7 @@ class SourceSummaries:
     def __init__(self, spark: SparkSession, path: str) -> None:
         moments = Table(
             schema=f"source STRING, {schemas.WORD_MOMENTS}, folder INT",
-            combine=partial(net_moments, by=["folder", "source"]),
+            combine=partial(net_moments, by=_GROUP),
             partition_by=["folder"],
         )
         self.store = TableStore(spark, path, {"moments": moments})
@@ -38,7 +40,8 @@ class SourceSummaries:
     def replace(self, source: str | None, paragraphs: DataFrame) -> None:
         """Make one source's summary that of ``paragraphs``, in a single step."""
         new = self._summarize(paragraphs.withColumn("source", F.lit(source).cast("string")))
-        self.store.upsert({"moments": new.unionByName(retracted(self._stored([source])))})
+        difference = net_moments(new.unionByName(retracted(self._stored([source]))), by=_GROUP)
+        self.store.upsert({"moments": difference})
 
     def read(self, sources: Sequence[str | None] | None = None) -> DataFrame:
         """The summaries of the given sources, or of all."""
@@ -54,4 +57,4 @@ class SourceSummaries:
     @staticmethod
     def _summarize(paragraphs: DataFrame) -> DataFrame:
         placed = paragraphs.withColumn("folder", _folder_of(F.col("source")))
-        return word_moments(placed, by=["folder", "source"])
+        return word_moments(placed, by=_GROUP)

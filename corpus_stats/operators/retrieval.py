@@ -1,101 +1,21 @@
-"""Word weights, keywords, an inverted index and search, all from the same counts."""
+"""Rank paragraphs for a batch of searches by BM25."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
-from corpus_stats.operators.counting import count_terms, tally_words, term_counts, word_totals
-from corpus_stats.plans.lineage import materialize, materialize_and_measure
+from corpus_stats.operators.counting import count_terms, term_counts
+from corpus_stats.plans.lineage import materialize_and_measure
 from corpus_stats.plans.lookup import Lookup
-from corpus_stats.plans.ordering import RANGE_NO, top_per_group, with_offsets, with_quantile_ranges
+from corpus_stats.plans.ordering import top_per_group
 
 # The usual BM25 parameters: saturation of a word's count, and the weight of paragraph length.
 BM25_K1 = 1.2
 BM25_B = 0.75
 
 # Scores that agree to so many decimals are tied, so that their last bits never decide a rank.
-KEYWORD_DECIMALS = 9
 SEARCH_DECIMALS = 6
 
-# A word's postings travel as arrays that each cover ids differing only in so many low bits.
-_SPAN_BITS = 16
-
-
-def tf_idf(paragraphs: DataFrame) -> DataFrame:
-    """A unit-length vector of tf x (1 + ln(N / doc_count)) for each unique ``para_id``.
-
-    The text is tokenised twice, which costs less than storing its (paragraph, word) pairs.
-    """
-    tallies = tally_words(paragraphs).select("word", "doc_count", "paragraphs_ended")
-    doc_counts = Lookup(tallies, "word", frequency="doc_count")
-    paragraph_count = doc_counts.table.agg(F.sum("paragraphs_ended")).scalar()
-    raw = F.col("raw")
-    # The window holds the distinct words of one paragraph, which all came out of a single row.
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("para_id")))
-    return (
-        doc_counts.join(term_counts(paragraphs, ["para_id"]))
-        .withColumn("raw", F.col("tf") * (1 + F.ln(paragraph_count / F.col("doc_count"))))
-        .select("para_id", "word", "tf", "doc_count", (raw / length).alias("weight"))
-    )
-
-
-def book_frequencies(book_words: DataFrame) -> DataFrame:
-    """Each word's ``book_count`` and ``idf``, from a table with one row per book and word."""
-    books = book_words.agg(F.count_distinct("book_id")).scalar()
-    per_word = book_words.groupBy("word").agg(F.count("*").alias("book_count"))
-    return per_word.withColumn("idf", F.ln(books / F.col("book_count")))
-
-
-def keywords(paragraphs: DataFrame, limit: int = 10) -> DataFrame:
-    """The words most characteristic of each book, by occurrences times inverse book frequency."""
-    book_words = materialize(word_totals(paragraphs, by=["book_id"]))
-    frequencies = Lookup(book_frequencies(book_words), "word", frequency="book_count")
-    scored = frequencies.join(book_words).withColumn("score", F.col("total_count") * F.col("idf"))
-    order = [F.round("score", KEYWORD_DECIMALS).desc(), "word"]
-    top = top_per_group(scored, ["book_id"], order, limit, "word_rank")
-    return top.select("book_id", "word", "word_rank", "total_count", "book_count", "score")
-
-
-def posting_blocks(paragraphs: DataFrame, block_size: int = 1000) -> DataFrame:
-    """Each word's paragraphs in ``para_id`` order, with its counts, cut into numbered blocks.
-
-    Postings are gathered per word and narrow span of ids, which bounds every array. The sizes of
-    a word's earlier spans then say where in its list a span starts, and so where to cut it.
-    """
-    ranged = with_quantile_ranges(paragraphs, "para_id")
-    # One long per posting: the id's low bits above the count, so that it sorts by id.
-    posting = F.expr(f"shiftleft(para_id & {(1 << _SPAN_BITS) - 1}, 32) | tf")
-    spans = materialize(
-        term_counts(ranged, keep=["para_id", RANGE_NO])
-        .groupBy("word", RANGE_NO, F.shiftright("para_id", _SPAN_BITS).alias("span"))
-        .agg(F.sort_array(F.collect_list(posting)).alias("postings"), F.count("*").alias("size"))
-    )
-    blocks_touched = f"sequence(offset DIV {block_size}, (offset + size - 1) DIV {block_size})"
-    block_start = F.col("block_no") * block_size - F.col("offset")
-    skipped = F.greatest(block_start, F.lit(0))
-    cut = F.slice(
-        "postings", (skipped + 1).cast("int"), (block_start + block_size - skipped).cast("int")
-    )
-    part = F.struct(
-        "span",
-        F.expr(f"transform(cut, p -> shiftleft(span, {_SPAN_BITS}) | shiftright(p, 32)) AS ids"),
-        F.expr(f"transform(cut, p -> p & {(1 << 32) - 1}) AS tfs"),
-    )
-    return (
-        with_offsets(spans, group="word", order="span", size="size")
-        .withColumn("block_no", F.explode(F.expr(blocks_touched)))
-        .withColumn("cut", cut)
-        .groupBy("word", "block_no")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .selectExpr("word", "block_no", "flatten(parts.ids) para_ids", "flatten(parts.tfs) tfs")
-    )
-
-
-def postings_of(index: DataFrame, word: str) -> DataFrame:
-    """``para_id`` and ``tf`` of the paragraphs that contain a word, from ``posting_blocks``."""
-    blocks = index.where(F.col("word") == word)
-    return blocks.select(F.inline(F.arrays_zip("para_ids", "tfs")).alias("para_id", "tf"))
-
 
 def _sought_postings(paragraphs: DataFrame, search_words: DataFrame) -> tuple[DataFrame, int]:
     """The BM25 ``strength`` of each sought word in each paragraph, and the paragraph count."""

@@ -8,6 +8,7 @@ in which the rows of each hot key are dealt over many tasks.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, sizes: DataFrame, key: Sequence[str], rows: str) -> "HotKeys":
+    def find(cls, sizes: DataFrame, key: Sequence[str], rows: str) -> Self:
         """Find hot keys in a table that gives each key's number of ``rows``.
 
         A key is hot if it exceeds the average partition, so there are fewer hot keys than
@@ -55,7 +56,7 @@ class HotKeys:
         return cls(key, partitions, [row[0] for row in hot], salts)
 
     @classmethod
-    def count(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+    def count(cls, rows: DataFrame, key: Sequence[str]) -> Self:
         """Find hot keys by counting the rows themselves."""
         return cls.find(materialize(rows.groupBy(*key).count()), key, "count")
 

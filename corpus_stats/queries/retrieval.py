@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpus_stats.operators import retrieval
+from corpus_stats.operators import index, retrieval, weights
 from corpus_stats.operators.paragraphs import distinct_paragraphs
 from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.queries import sql
@@ -18,7 +18,7 @@ TF_IDF_WEIGHTS_SQL = f"""
 
 def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit-length vector of word weights for every paragraph."""
-    return retrieval.tf_idf(distinct_paragraphs(read_table(spark, data_dir, "paragraphs")))
+    return weights.tf_idf(distinct_paragraphs(read_table(spark, data_dir, "paragraphs")))
 
 
 BOOK_KEYWORDS_SQL = f"""
@@ -34,7 +34,7 @@ BOOK_KEYWORDS_SQL = f"""
 
 def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words most characteristic of each book."""
-    return retrieval.keywords(read_text_table(spark, data_dir, "paragraphs"))
+    return weights.keywords(read_text_table(spark, data_dir, "paragraphs"))
 
 
 INVERTED_INDEX_SQL = f"""
@@ -51,8 +51,8 @@ def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None
     The table is sorted by word, so Parquet's statistics lead a lookup to the few pages it needs.
     """
     paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"))
-    index = retrieval.posting_blocks(paragraphs).orderBy("word", "block_no")
-    return save_table(index, output or scratch_path(spark, "index"))
+    blocks = index.posting_blocks(paragraphs).orderBy("word", "block_no")
+    return save_table(blocks, output or scratch_path(spark, "index"))
 
 
 SEARCH_PARAGRAPHS_SQL = f"""

@@ -85,8 +85,8 @@ class TableStore:
     ) -> bool:
         """Combine rows with the stored rows of their keys and insert the rest, all or nothing.
 
-        A named load is recorded, and replaying it changes nothing and returns False. The batches
-        of one load must come in ascending order.
+        ``changes`` has at most one row per key for each table. A named load is recorded, and
+        replaying it changes nothing and returns False. A load's batches come in ascending order.
         """
         manifest = self._manifest()
         if load is not None:
@@ -132,7 +132,8 @@ class TableStore:
                 rows = rows.unionByName(self._scan(table, folders.pop()))
             loads *= FOLDERS_PER_REWRITE
         definition = self._tables[table]
+        if loads > 1:
+            rows = definition.combine(rows)
         name = f"{manifest.version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.path}/{table}/{name}"
-        write_table(definition.combine(rows), path, definition.partition_by)
+        write_table(rows, f"{self.path}/{table}/{name}", definition.partition_by)
         return [*folders, _Folder(name, loads)]

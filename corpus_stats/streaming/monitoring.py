@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.dates import DAY_SECONDS, HOUR_SECONDS, is_late, period_start
-from corpus_stats.functions.moments import has_spread, least_unusual_count, z_score
+from corpus_stats.functions.outliers import has_spread, least_unusual_count, z_score
 from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms, term_counts, word_totals
 from corpus_stats.operators.summaries import add_moments, screen_summary
@@ -24,6 +24,10 @@ def _sql_list(numbers: list[int]) -> str:
     return ", ".join(map(str, numbers)) or "NULL"
 
 
+def _sorted_by_hour(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("hour_no")
+
+
 def _add_counters(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOURLY_COUNTERS))
 
@@ -40,9 +44,7 @@ class IngestCounters(StreamJob):
             ", ".join(["hour_start TIMESTAMP", *(f"{name} BIGINT" for name in _HOURLY_COUNTERS)]),
             _add_counters,
         ),
-        "hour_words": Table(
-            "hour_no BIGINT, word STRING", lambda rows: rows.sortWithinPartitions("hour_no")
-        ),
+        "hour_words": Table("hour_no BIGINT, word STRING", _sorted_by_hour),
     }
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
@@ -75,8 +77,8 @@ class IngestCounters(StreamJob):
             }
         )
         return {
-            "counters": counters.select("hour_start", *_HOURLY_COUNTERS),
-            "hour_words": tallies.where(is_new).select("hour_no", "word"),
+            "counters": _add_counters(counters),
+            "hour_words": _sorted_by_hour(tallies.where(is_new).select("hour_no", "word")),
         }
 
     def result(self) -> DataFrame:
@@ -139,7 +141,7 @@ class TrendingWords(StreamJob):
         length, step = f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
         start = F.window("slide", length, step).start
         counts = word_totals(slides, by=["slide"]).withColumn("window_start", start)
-        return {"window_counts": counts.drop("slide")}
+        return {"window_counts": _add_window_counts(counts)}
 
     def result(self) -> DataFrame:
         window_before = (

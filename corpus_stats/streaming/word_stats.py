@@ -102,6 +102,6 @@ class MasterStats(_StatsJob):
         counted, refused = Screened.by_reason(parsed, reason)
         one_line = F.lit(1).cast("long").alias("line_count")
         return {
-            "stats": counted.select("word", one_line, *MOMENTS),
+            "stats": _add_lines(counted.select("word", one_line, *MOMENTS)),
             "quarantine": refused.select(*batch.columns, "reason"),
         }

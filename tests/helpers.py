@@ -5,13 +5,27 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    """Tuples as an Arrow table with a schema given in Spark's notation."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """Tuples as a DataFrame, in order. The coalesce makes tasks, not the optimizer, evaluate it."""
+    return spark.createDataFrame(arrow_table(rows, ddl)).coalesce(3)
 
 
 def texts_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """One paragraph per text, numbered from 0 in ``para_id``."""
-    return spark.createDataFrame(list(enumerate(texts)), "para_id BIGINT, text STRING")
+    return frame_of(spark, enumerate(texts), "para_id BIGINT, text STRING")
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -5,12 +5,10 @@ from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from corpus_stats.schemas import INPUT_TABLES
+from tests.helpers import arrow_table
 
 NAN, INF = float("nan"), float("inf")
 MAX_LONG = 2**63 - 1
@@ -218,7 +216,5 @@ ROWS = {
 def write(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
     """Write a data folder with the given rows; the other tables are empty."""
     for name, ddl in INPUT_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)

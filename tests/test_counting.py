@@ -11,7 +11,7 @@ from corpus_stats import document_word_stats, merge_summaries, term_counts, word
 from corpus_stats.operators.counting import corpus_counters, word_moments
 from corpus_stats.operators.paragraphs import split_lines
 from corpus_stats.sources.tables import read_table, spread_over_cores
-from tests.helpers import by_key, physical_plan, plain_stats, texts_frame
+from tests.helpers import by_key, frame_of, physical_plan, plain_stats, texts_frame
 
 CORPUS = ["The cat, the hat.", "THE dog--the cat; the end[1]", "", "the dog? Dog!"]
 
@@ -30,7 +30,7 @@ def test_counters_include_blank_lines(spark):
 
 
 def test_every_line_of_a_named_column_is_a_paragraph(spark):
-    documents = spark.createDataFrame([("a a\na a", "ignored")], "body STRING, word STRING")
+    documents = frame_of(spark, [("a a\na a", "ignored")], "body STRING, word STRING")
     assert by_key(document_word_stats(documents, "body")) == {"a": (2, 4, 8, 2.0, 0.0)}
 
 

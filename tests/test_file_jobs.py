@@ -11,7 +11,7 @@ from corpus_stats.jobs.count_files import count_text_files
 from corpus_stats.jobs.folder_runs import FolderRuns
 from corpus_stats.sources.tables import load_stats_table
 from corpus_stats.sources.text_output import read_stats_text
-from tests.helpers import by_key, part_files, plain_stats, rows_of, snapshot, write_files
+from tests.helpers import by_key, frame_of, part_files, plain_stats, rows_of, snapshot, write_files
 
 FILES = {
     "first/a.txt": "The cat, the hat.\nTHE dog--the cat; the end[1]\n",
@@ -121,7 +121,7 @@ def test_a_restart_keeps_complete_folders_and_redoes_unfinished_ones(spark, corp
 def test_tables_are_counted_and_merged(spark, tmp_path):
     counted = []
     for n, body in enumerate(FILES.values()):
-        spark.createDataFrame([(body,)], "body STRING").write.parquet(f"{tmp_path}/table-{n}")
+        frame_of(spark, [(body,)], "body STRING").write.parquet(f"{tmp_path}/table-{n}")
         counted.append(f"{tmp_path}/stats-{n}")
         main(["count-table", f"{tmp_path}/table-{n}", counted[-1], "--text-column", "body"])
     assert main(["merge-tables", *counted, f"{tmp_path}/out"]) == 0

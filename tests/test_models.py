@@ -13,7 +13,7 @@ from corpus_stats.models.naive_bayes import GenreModel
 from corpus_stats.models.topics import learn_topics
 from corpus_stats.operators.counting import word_totals
 from corpus_stats.queries import models
-from tests.helpers import by_key, plain_words, table_rows, texts_frame
+from tests.helpers import by_key, frame_of, plain_words, table_rows, texts_frame
 
 
 def books_frame(spark, texts):
@@ -151,7 +151,7 @@ def test_held_out_books_get_their_genres(spark):
     texts, themes = themed_texts(60, 3)
     book_words = word_totals(books_frame(spark, [*texts, "unseen"]), by=["book_id"])
     labels = [(book, str(theme)) for book, theme in enumerate(themes[:30])]
-    model = GenreModel.train(book_words, spark.createDataFrame(labels, ["book_id", "genre"]))
+    model = GenreModel.train(book_words, frame_of(spark, labels, "book_id BIGINT, genre STRING"))
     predicted = by_key(model.predict(book_words))
     assert [int(predicted[book][0]) for book in range(30, 60)] == themes[30:]
     commonest, books = min(Counter(themes[:30]).items(), key=lambda item: (-item[1], item[0]))
@@ -160,7 +160,7 @@ def test_held_out_books_get_their_genres(spark):
 
 def test_nothing_is_predicted_without_training_books(spark):
     book_words = word_totals(books_frame(spark, ["a b"]), by=["book_id"])
-    books = spark.createDataFrame([(0, None)], "book_id BIGINT, genre STRING")
+    books = frame_of(spark, [(0, None)], "book_id BIGINT, genre STRING")
     assert GenreModel.train(book_words, books).predict(book_words).isEmpty()
 
 

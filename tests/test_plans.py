@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_stats.operators.graph import connected_groups
-from corpus_stats.operators.retrieval import posting_blocks, postings_of
+from corpus_stats.operators.index import posting_blocks, postings_of
 from corpus_stats.plans import lookup
 from corpus_stats.plans.gram import column_products
 from corpus_stats.plans.lineage import shared_folder
@@ -17,7 +17,7 @@ from corpus_stats.plans.lookup import HotKeys, Lookup
 from corpus_stats.plans.ordering import top_per_group, with_running_totals
 from corpus_stats.plans.sparse import SparseMatrix
 from corpus_stats.session import default_settings
-from tests.helpers import by_key, physical_plan, rows_of, texts_frame
+from tests.helpers import by_key, frame_of, physical_plan, rows_of, texts_frame
 
 ROWS = 24_000
 
@@ -93,7 +93,7 @@ def test_column_products_do_not_depend_on_the_tiling(spark, columns_per_tile):
     rng = np.random.default_rng(3)
     matrix = rng.integers(1, 9, (40, 10)) * (rng.random((40, 10)) < 0.2)
     cells = [(f"r{r}", f"c{c}", int(matrix[r, c])) for r, c in zip(*matrix.nonzero())]
-    frame = spark.createDataFrame(cells, "r STRING, c STRING, n BIGINT")
+    frame = frame_of(spark, cells, "r STRING, c STRING, n BIGINT")
     present = np.sign(matrix)
     assert rows_of(column_products(frame, "r", "c", "n", columns_per_tile)) == [
         (f"c{a}", f"c{b}", present[:, a] @ present[:, b], matrix[:, a] @ matrix[:, b])
@@ -106,7 +106,7 @@ def test_a_long_chain_and_a_ring_are_two_groups(spark):
     random.Random(5).shuffle(chain)
     ring = ["z", "x", "y", "é", "z"]
     links = [sorted(pair) for path in (chain, ring) for pair in zip(path, path[1:])]
-    groups = connected_groups(spark.createDataFrame(links, "word_a STRING, word_b STRING"))
+    groups = connected_groups(frame_of(spark, links, "word_a STRING, word_b STRING"))
     assert by_key(groups) == dict.fromkeys(chain, ("c0000", 600)) | dict.fromkeys(ring, ("x", 4))
 
 

@@ -13,7 +13,15 @@ from corpus_stats.jobs.weekly_loads import WeeklyStatsTable
 from corpus_stats.operators.summaries import add_moments
 from corpus_stats.sources import filesystem
 from corpus_stats.sources.store import Table, TableStore
-from tests.helpers import by_key, physical_plan, plain_stats, rows_of, snapshot, texts_frame
+from tests.helpers import (
+    by_key,
+    frame_of,
+    physical_plan,
+    plain_stats,
+    rows_of,
+    snapshot,
+    texts_frame,
+)
 from tests.odd_tables import at
 from tests.stops import Stopped, stopping_before_commit
 
@@ -21,7 +29,7 @@ from tests.stops import Stopped, stopping_before_commit
 def test_many_loads_are_folded_into_few_folders(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), {"stats": Table(schemas.WORD_MOMENTS, add_moments)})
     assert store.read("stats").isEmpty()
-    row = spark.createDataFrame([("a", 1, 2, 4)], schemas.WORD_MOMENTS).coalesce(1)
+    row = frame_of(spark, [("a", 1, 2, 4)], schemas.WORD_MOMENTS).coalesce(1)
     for batch in range(18):
         assert store.upsert({"stats": row}, "feed", batch)
     assert not store.upsert({"stats": row}, "feed", 3)
@@ -48,7 +56,7 @@ ALL_WEEKS = {
 
 
 def feed_frame(spark, rows):
-    return spark.createDataFrame(rows, "para_id BIGINT, text STRING, received_at TIMESTAMP")
+    return frame_of(spark, rows, "para_id BIGINT, text STRING, received_at TIMESTAMP")
 
 
 def test_weekly_loads_may_come_in_any_order_and_again(spark, tmp_path):
@@ -85,7 +93,7 @@ def test_edits_may_come_in_any_order_and_again(spark, tmp_path, order):
     table = EditableStatsTable(spark, str(tmp_path))
     table.create(paragraphs)
     schema = schemas.INPUT_TABLES["paragraph_edits"]
-    batches = [spark.createDataFrame(EDIT_BATCHES[n], schema) for n in order]
+    batches = [frame_of(spark, EDIT_BATCHES[n], schema) for n in order]
     # Recounting the untouched paragraph would now bring in words that it never had.
     text = F.when(F.col("para_id") == 2, "never counted").otherwise(F.col("text"))
     for batch in batches:
@@ -98,7 +106,7 @@ def test_edits_may_come_in_any_order_and_again(spark, tmp_path, order):
 def test_one_source_is_read_and_replaced_alone(spark, tmp_path):
     rows = [("s", "old shared"), ("", "empty shared"), (None, "null shared")]
     summaries = SourceSummaries(spark, str(tmp_path))
-    summaries.add(spark.createDataFrame(rows, "source STRING, text STRING"))
+    summaries.add(frame_of(spark, rows, "source STRING, text STRING"))
     summaries.replace("s", texts_frame(spark, ["new shared shared"]))
     summaries.replace("", texts_frame(spark, []))
 

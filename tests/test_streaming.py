@@ -13,7 +13,7 @@ from corpus_stats.streaming.word_stats import (
     MasterStats,
     RunningWordStats,
 )
-from tests.helpers import by_key, plain_stats, rows_of, write_files
+from tests.helpers import by_key, frame_of, plain_stats, rows_of, write_files
 from tests.odd_tables import at
 from tests.stops import stopping_after_commit, stopping_before_commit
 
@@ -34,7 +34,7 @@ def run_with_stops(spark, tmp_path, new_job, deliveries=DELIVERIES, schema=schem
     """Land three deliveries; the job is lost before one commit and right after another."""
     stops = [None, stopping_before_commit(), stopping_after_commit()]
     for n, (rows, stop) in enumerate(zip(deliveries, stops, strict=True)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/feed/{n}")
+        frame_of(spark, rows, schema).coalesce(1).write.parquet(f"{tmp_path}/feed/{n}")
         feed = watch_table(spark, f"{tmp_path}/feed", schema, files_per_batch=1)
         if stop:
             with stop, pytest.raises(StreamingQueryException):
@@ -78,7 +78,7 @@ def test_a_word_is_distinct_in_its_hour_across_batches(spark, tmp_path):
 
 
 def test_an_earlier_sighting_corrects_a_stored_one(spark, tmp_path):
-    known = spark.createDataFrame([("b",), ("LATE",), (None,)], "word STRING")
+    known = frame_of(spark, [("b",), ("LATE",), (None,)], "word STRING")
     sightings = run_with_stops(spark, tmp_path, lambda *place: NewWords(*place, known)).result()
     assert rows_of(sightings.withColumn("first_seen", hours("first_seen"))) == [
         ("a", 0, 5, 105),
@@ -99,7 +99,7 @@ def test_growth_compares_a_window_with_the_day_before(spark, tmp_path):
 
 def test_an_alert_is_raised_once_and_only_above_three_deviations(spark, tmp_path):
     # Both words have mean 1.1. A count of 2 is exactly three deviations above it for "b".
-    summary = spark.createDataFrame([("a", 100, 110, 125), ("b", 10, 11, 13)], schemas.WORD_MOMENTS)
+    summary = frame_of(spark, [("a", 100, 110, 125), ("b", 10, 11, 13)], schemas.WORD_MOMENTS)
     deliveries = [*DELIVERIES[:2], [REPEATED, paragraph(6, "b b", at(0), at(0))]]
     job = run_with_stops(spark, tmp_path, lambda *place: UnusualCounts(*place, summary), deliveries)
     assert rows_of(job.result()) == [(1, "a", 2, 4.5), (3, "a", 2, 4.5)]
@@ -107,7 +107,7 @@ def test_an_alert_is_raised_once_and_only_above_three_deviations(spark, tmp_path
 
 def test_only_valid_lines_of_finished_runs_are_merged(spark, tmp_path):
     runs = [(1, 1, at(0), at(1)), (2, 1, at(0), None)]
-    log = spark.createDataFrame(runs, schemas.INPUT_TABLES["stats_runs"])
+    log = frame_of(spark, runs, schemas.INPUT_TABLES["stats_runs"])
     # The broken line is made up for the test.
     deliveries = [
         [(1, 1, 0, "w\t1,2,4"), (2, 2, 0, "w\t1,1,1")],

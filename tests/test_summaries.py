@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corpus_stats import schemas, word_stats
-from corpus_stats.functions.moments import exceeds_three_deviations
+from corpus_stats.functions.outliers import exceeds_three_deviations
 from corpus_stats.jobs.merge import merge_summary_tables
 from corpus_stats.operators.counting import word_moments
 from corpus_stats.operators.summaries import (
@@ -20,7 +20,7 @@ from corpus_stats.operators.summaries import (
     parse_stats_lines,
 )
 from corpus_stats.sources.tables import load_stats_table, save_stats_table
-from tests.helpers import by_key, plain_stats, rows_of, texts_frame
+from tests.helpers import by_key, frame_of, plain_stats, rows_of, texts_frame
 
 
 def exact_count(field):
@@ -38,7 +38,7 @@ _SPELLINGS = st.from_regex(r"-?[0019]{0,21}(\.[009]{0,21})?(E[012]{0,2})?", full
 @settings(max_examples=10, deadline=None)
 @given(st.lists(_SPELLINGS, min_size=40, max_size=40))
 def test_counts_are_parsed_as_exact_fractions_would_be(spark, fields):
-    lines = spark.createDataFrame([(f"w\t1,{field},1",) for field in fields], "line STRING")
+    lines = frame_of(spark, [(f"w\t1,{field},1",) for field in fields], "line STRING")
     parsed = [row.reason or row.total_count for row in parse_stats_lines(lines).collect()]
     assert parsed == [exact_count(field) for field in fields]
 
@@ -54,13 +54,13 @@ def test_a_line_gets_the_first_reason_that_applies(spark, either_ansi_mode):
         f"w\t1,1,{2**63}": "out_of_range",
         "w\t1,1,1,x,": None,
     }
-    lines = spark.createDataFrame([(line,) for line in cases], "line STRING")
+    lines = frame_of(spark, [(line,) for line in cases], "line STRING")
     assert {row.line: row.reason for row in parse_stats_lines(lines).collect()} == cases
 
 
 def test_flat_and_nested_summaries_merge_by_counts_not_means(spark, tmp_path):
     texts = ["the the", "the the the", "the cat", "cat cat"]
-    unusable = spark.createDataFrame([("cat", 0, 1, 1), (None, 1, 1, 1)], schemas.WORD_MOMENTS)
+    unusable = frame_of(spark, [("cat", 0, 1, 1), (None, 1, 1, 1)], schemas.WORD_MOMENTS)
     summaries = [
         word_stats(texts_frame(spark, texts[:2])).withColumn("mean", F.lit(99.0)),
         word_moments(texts_frame(spark, texts[2:3])).union(unusable),
@@ -109,6 +109,6 @@ def test_three_deviations_are_judged_exactly_at_the_boundary(spark):
         for total, tf in ((n + n // 10, 2), (n + 1, 2), (n + isqrt(n), 3)):
             boundary = ((n * tf - total) ** 2 + 9 * total**2) // (9 * n)
             rows += [(n, total, q, tf) for q in range(boundary - 1, boundary + 2) if q < 2**63]
-    frame = spark.createDataFrame(rows, f"{schemas.MOMENT_FIELDS}, tf BIGINT")
+    frame = frame_of(spark, rows, f"{schemas.MOMENT_FIELDS}, tf BIGINT")
     judged = [row[0] for row in frame.select(exceeds_three_deviations("tf")).collect()]
     assert judged == [0 < 9 * (n * q - s * s) < (n * tf - s) ** 2 for n, s, q, tf in rows]

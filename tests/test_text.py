@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from corpus_stats.functions import text
 from corpus_stats.operators.paragraphs import split_keys
-from tests.helpers import plain_words
+from tests.helpers import frame_of, plain_words
 
 
 def evaluate(spark, function, values, data_type="STRING"):
-    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    frame = frame_of(spark, [(value,) for value in values], f"value {data_type}")
     return [row[0] for row in frame.select(function(F.col("value"))).collect()]
 
 
@@ -72,7 +72,7 @@ def test_bare_words_keep_inner_punctuation(spark):
 @pytest.mark.parametrize("separator", ["\t", "|", " :: "])
 def test_keys_end_at_the_first_separator(spark, separator):
     lines = [line.replace("\t", separator) for line in ("k\tred\tgreen", "all key", "\tblue", "")]
-    frame = spark.createDataFrame([(line,) for line in lines], "line STRING")
+    frame = frame_of(spark, [(line,) for line in lines], "line STRING")
     assert [tuple(row[1:]) for row in split_keys(frame, separator=separator).collect()] == [
         ("k", f"red{separator}green", True),
         ("all key", "", False),

@@ -11,7 +11,15 @@ from corpus_stats.session import default_settings
 from corpus_stats.sources.filesystem import split_path_list
 from corpus_stats.sources.text_files import read_lines, read_numbered_lines
 from corpus_stats.sources.text_output import read_stats_text, read_vectors_text, write_stats_text
-from tests.helpers import by_key, part_files, physical_plan, rows_of, texts_frame, write_files
+from tests.helpers import (
+    by_key,
+    frame_of,
+    part_files,
+    physical_plan,
+    rows_of,
+    texts_frame,
+    write_files,
+)
 
 
 def texts_in(spark, inputs):
@@ -91,7 +99,7 @@ def test_exported_doubles_parse_back_unchanged_and_refused_rows_are_kept(spark,
     writable = [("", []), ("k", doubles), ("k", doubles)]
     refused = [("a\tb", [1.0], "unwritable_key"), ("k", None, "null_vector")]
     rows = writable + [row[:2] for row in refused]
-    vectors = spark.createDataFrame(rows, "vec_key STRING, vec ARRAY<DOUBLE>")
+    vectors = frame_of(spark, rows, "vec_key STRING, vec ARRAY<DOUBLE>")
     lines = export_vectors(vectors, f"{tmp_path}/out")
     assert repr(rows_of(read_vectors_text(spark, lines, "double"))) == repr(writable)
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == refused

@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from corpus_stats.jobs.vectors import store_vector_sums
 from corpus_stats.operators.screening import InvalidInputError
 from corpus_stats.operators.vectors import compare_vector_tables, sum_all_vectors, sum_vectors
-from tests.helpers import rows_of
+from tests.helpers import frame_of, rows_of
 
 
 def vectors_frame(spark, vectors, element_type="BIGINT"):
     rows = [("k", vector) for vector in vectors]
-    return spark.createDataFrame(rows, f"vec_key STRING, vec ARRAY<{element_type}>")
+    return frame_of(spark, rows, f"vec_key STRING, vec ARRAY<{element_type}>")
 
 
 def test_refused_rows_are_quarantined_with_their_reasons(spark, tmp_path):
@@ -24,7 +24,7 @@ def test_refused_rows_are_quarantined_with_their_reasons(spark, tmp_path):
         ("m", [], "mixed_lengths"),
     ]
     rows = [("k", [1, 2]), ("k", [1, 3]), *(row[:2] for row in refused)]
-    vectors = spark.createDataFrame(rows, "vec_key STRING, vec ARRAY<BIGINT>")
+    vectors = frame_of(spark, rows, "vec_key STRING, vec ARRAY<BIGINT>")
     sums = store_vector_sums(vectors, f"{tmp_path}/out")
     assert rows_of(sums) == [("k", 0, 2, 2), ("k", 1, 5, 2)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == refused
