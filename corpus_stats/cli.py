@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from corpus_stats import schemas
 from corpus_stats.functions.text import KEY_SEPARATOR
-from corpus_stats.jobs.count_files import count_keyed_files, count_text_files
+from corpus_stats.jobs.count_files import count_keyed_files, count_text_files, count_wrapped_files
 from corpus_stats.jobs.folder_runs import FolderRuns
 from corpus_stats.jobs.merge import merge_stats_folders, merge_summary_tables
+from corpus_stats.jobs.vectors import export_vectors, store_vector_sums
 from corpus_stats.operators.counting import document_word_stats
 from corpus_stats.queries.catalog import all_queries, stores_output
 from corpus_stats.session import build_session
@@ -49,6 +50,11 @@ def _count_keyed(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(counters._asdict()))
 
 
+def _count_blocks(spark: SparkSession, args: Namespace) -> None:
+    """Word statistics of hard-wrapped text files, in which blank lines end paragraphs."""
+    count_wrapped_files(spark, args.inputs, args.output, args.files)
+
+
 def _count_table(spark: SparkSession, args: Namespace) -> None:
     """Word statistics of a Parquet table's column of multi-line texts."""
     documents = spread_over_cores(spark.read.parquet(args.table))
@@ -76,6 +82,16 @@ def _merge_tables(spark: SparkSession, args: Namespace) -> None:
     merge_summary_tables([spark.read.parquet(path) for path in args.tables], args.output)
 
 
+def _sum_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Sum the vec column of a Parquet table position by position within each vec_key."""
+    store_vector_sums(spark.read.parquet(args.table), args.output, args.strict)
+
+
+def _export_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Write the vec_key and vec columns of a Parquet table as key<TAB>v1,v2,... lines."""
+    export_vectors(spark.read.parquet(args.inputs), args.output, args.files)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report over a data folder and save its result as Parquet."""
     require_new(spark, args.output)
@@ -115,19 +131,21 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def add_text_job(name: str, run: Command, inputs: str | None = None) -> ArgumentParser:
+    def add_text_job(name: str, run: Command, **inputs: str) -> ArgumentParser:
         command = add(name, run)
-        command.add_argument("inputs", nargs=inputs, help="comma-separated files, folders or globs")
+        command.add_argument("inputs", **inputs)
         command.add_argument("output", help="a new folder")
         command.add_argument("--files", type=_positive, help="the number of output files")
         return command
 
-    add_text_job("count", _count)
+    path_list = "comma-separated files, folders or globs"
+    add_text_job("count", _count, help=path_list)
+    add_text_job("count-blocks", _count_blocks, help="a file, folder or glob")
 
-    keyed = add_text_job("count-keyed", _count_keyed)
+    keyed = add_text_job("count-keyed", _count_keyed, help=path_list)
     keyed.add_argument("--separator", default=KEY_SEPARATOR, help="default: a tab")
 
-    merge = add_text_job("merge", _merge, inputs="+")
+    merge = add_text_job("merge", _merge, nargs="+", help=path_list)
     merge.add_argument("--quarantine", help="folder for invalid lines; default: OUTPUT-quarantine")
     merge.add_argument("--strict", action="store_true", help="fail on any invalid line")
 
@@ -146,6 +164,12 @@ def build_parser() -> ArgumentParser:
     tables.add_argument("tables", nargs="+", help="Parquet files or folders")
     tables.add_argument("output", help="a new folder")
 
+    sums = add("sum-vectors", _sum_vectors)
+    sums.add_argument("table", help="a Parquet file or folder")
+    sums.add_argument("output", help="a new folder")
+    sums.add_argument("--strict", action="store_true", help="fail on any unusable vector")
+    add_text_job("export-vectors", _export_vectors, help="a Parquet file or folder")
+
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")

@@ -19,7 +19,8 @@ WORD_DELIMITERS = " \t\n\r\f"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 KEY_SEPARATOR = "\t"
 
-_BLANK_LINES = r"\n(?:[ \t]*+\n)++"
+_BLANK_CHARACTERS = " \t"
+_BLANK_LINES = f"\n(?:[{_BLANK_CHARACTERS}]*+\n)++"
 _WORD_CORE = r"(?s)[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?"
 
 
@@ -97,6 +98,11 @@ def blocks(text: ColumnOrName) -> Column:
     return F.split(_with_line_feeds(as_column(text)), _BLANK_LINES)
 
 
+def is_blank(line: ColumnOrName) -> Column:
+    """Whether a line holds only spaces and tabs, and so separates two blocks."""
+    return F.btrim(line, F.lit(_BLANK_CHARACTERS)) == ""
+
+
 def key_and_text(line: ColumnOrName, separator: str = KEY_SEPARATOR) -> Column:
     """A line split at its first separator: two elements, or one if it has no separator."""
     if not separator:

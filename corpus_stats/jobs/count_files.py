@@ -7,10 +7,26 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import KEY_SEPARATOR
-from corpus_stats.operators.counting import counters, tally_words, with_mean_and_variance
+from corpus_stats.operators.counting import (
+    counters,
+    scattered_word_stats,
+    tally_words,
+    with_mean_and_variance,
+)
+from corpus_stats.operators.paragraphs import number_blocks
 from corpus_stats.sources.filesystem import require_new
-from corpus_stats.sources.text_files import Inputs, read_keyed_lines, read_lines
-from corpus_stats.sources.text_output import sort_into_files, stats_value, write_sorted_lines
+from corpus_stats.sources.text_files import (
+    Inputs,
+    read_keyed_lines,
+    read_lines,
+    read_numbered_lines,
+)
+from corpus_stats.sources.text_output import (
+    sort_into_files,
+    stats_value,
+    write_sorted_lines,
+    write_stats_text,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -57,3 +73,12 @@ def count_keyed_files(
     """
     require_new(spark, output)
     return write_word_stats(read_keyed_lines(spark, inputs, separator), output, num_files)
+
+
+def count_wrapped_files(
+    spark: SparkSession, path: str, output: str, num_files: int | None = None
+) -> None:
+    """Write the word statistics of hard-wrapped files, in which blank lines end paragraphs."""
+    require_new(spark, output)
+    lines = number_blocks(read_numbered_lines(spark, path))
+    write_stats_text(scattered_word_stats(lines, ["file_path", "block_no"]), output, num_files)

@@ -7,10 +7,14 @@ from corpus_stats.functions.text import (
     KEY_SEPARATOR,
     blocks,
     decode_file,
+    is_blank,
     is_hidden_file,
     key_and_text,
     lines,
 )
+from corpus_stats.plans.ordering import RANGE_NO, with_offsets
+
+_LINES_PER_RANGE = 1 << 16
 
 
 def split_lines(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -26,6 +30,21 @@ def split_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn(text, F.explode(blocks(text)))
 
 
+def number_blocks(numbered_lines: DataFrame, file: str = "file_path") -> DataFrame:
+    """Add ``block_no`` to lines with a ``line_no``: the blank lines before them in their file.
+
+    Unlike ``split_blocks`` it needs neither a file nor a block to fit in one row.
+    """
+    marked = numbered_lines.withColumns(
+        {
+            RANGE_NO: F.expr(f"line_no DIV {_LINES_PER_RANGE}"),
+            "_blank": is_blank("text").cast("int"),
+        }
+    )
+    counted = with_offsets(marked, group=file, order="line_no", size="_blank")
+    return counted.withColumnRenamed("offset", "block_no").drop("_blank")
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Turn rows of ``file_name`` and binary ``content`` into ``text``, skipping hidden files."""
     visible = files.where(~is_hidden_file("file_name"))

@@ -98,14 +98,8 @@ def daily_growth(paragraphs: DataFrame) -> DataFrame:
             F.count_if("is_new").alias("new_words"),
         )
     )
-    # One row per calendar day is left, whatever the size of the corpus.
-    so_far = Window.orderBy(day)
-    return daily.withColumns(
-        {
-            "running_tokens": F.sum("token_count").over(so_far),
-            "vocabulary_size": F.sum("new_words").over(so_far),
-        }
-    )
+    totals = {"running_tokens": F.col("token_count"), "vocabulary_size": F.col("new_words")}
+    return with_running_totals(daily, [day], totals)
 
 
 def overlaps(paragraphs: DataFrame, group: str = "corpus") -> DataFrame:

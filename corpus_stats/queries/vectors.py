@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_stats.functions.moments import MOMENTS
 from corpus_stats.jobs.vectors import export_vectors, store_vector_sums
 from corpus_stats.operators import vectors
+from corpus_stats.operators.summaries import screen_summary
 from corpus_stats.plans.lineage import scratch_path
+from corpus_stats.queries import sql
 from corpus_stats.sources.filesystem import escape_glob
 from corpus_stats.sources.tables import read_table
 from corpus_stats.sources.text_files import read_lines
@@ -35,6 +38,19 @@ def vector_sum_double(spark: SparkSession, data_dir: str, output: str | None = N
     return store_vector_sums(table, output or scratch_path(spark, "double-sums"))
 
 
+STORED_MOMENT_TOTALS_SQL = f"""
+    SELECT (generate_subscripts(totals, 1) - 1)::INT AS pos, unnest(totals)::BIGINT AS total
+    FROM (SELECT [sum(doc_count), sum(total_count), sum(sum_squares)] AS totals
+          FROM {sql.USABLE_RECORDS} HAVING count(*) > 0)"""
+
+
+def stored_moment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of the count vectors of all usable records, which any merge of them must keep."""
+    records = screen_summary(read_table(spark, data_dir, "stats_records")).accepted
+    total = vectors.sum_all_vectors(records.select(F.array(*MOMENTS).alias("vec"))).accepted
+    return total.select(F.posexplode("vec").alias("pos", "total"))
+
+
 WRITE_VECTORS_TEXT_SQL = r"""
     SELECT concat(vec_key, chr(9), array_to_string(vec, ',')) AS line
     FROM long_vectors

@@ -26,7 +26,6 @@ def spark() -> SparkSession:
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
         .config(map=SESSION_SETTINGS)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

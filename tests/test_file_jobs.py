@@ -74,6 +74,13 @@ def test_keys_yield_no_words_and_do_not_join_lines(spark, tmp_path, separator, o
     }
 
 
+def test_blocks_may_run_across_ranges_of_lines(spark, tmp_path):
+    blocks = ["a a\nb", "a\n" * 70_000 + "b", "a"]
+    inputs = write_files(tmp_path / "in", {"long": "\n \t\n".join(blocks), "short": "a\r\na"})
+    assert main(["count-blocks", inputs, f"{tmp_path}/out"]) == 0
+    assert by_key(read_stats_text(spark, f"{tmp_path}/out")) == plain_stats([*blocks, "a a"])
+
+
 def test_merging_runs_in_stages_equals_one_run(spark, corpus, tmp_path):
     for name in ("first", "second"):
         main(["count", f"{corpus}/{name}", f"{tmp_path}/{name}"])
@@ -128,6 +135,17 @@ def test_tables_are_counted_and_merged(spark, tmp_path):
     assert by_key(load_stats_table(spark, f"{tmp_path}/out/stats")) == EXPECTED
 
 
+def test_vector_tables_are_summed_and_exported(spark, tmp_path):
+    table = f"{tmp_path}/vectors"
+    rows = [("k", [1, -2]), ("k", [3, 4]), ("k", None)]
+    frame_of(spark, rows, "vec_key STRING, vec ARRAY<INT>").write.parquet(table)
+    assert main(["sum-vectors", table, f"{tmp_path}/out", "--strict"]) == 1
+    assert main(["sum-vectors", table, f"{tmp_path}/out"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/sums")) == [("k", 0, 4, 2), ("k", 1, 2, 2)]
+    assert main(["export-vectors", table, f"{tmp_path}/text", "--files", "1"]) == 0
+    assert sorted(*part_files(tmp_path / "text" / "lines")) == ["k\t1,-2", "k\t3,4"]
+
+
 def test_a_named_query_saves_its_result_and_keeps_its_tables(spark, odd_dir, tmp_path):
     output = [f"{tmp_path}/out", "--store", f"{tmp_path}/store"]
     assert main(["query", "tokenize", odd_dir, *output]) == 1
