@@ -22,6 +22,7 @@ from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms
 from corpus_stats.plans.dense import sum_over_batches
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
+from corpus_stats.plans.ordering import top_by_count
 
 BACKGROUND_SHARE = 0.5
 MAX_LISTED_WORDS = 1 << 16
@@ -47,16 +48,14 @@ def _damped_counts(rows: DataFrame, terms: Column, *keep: str) -> DataFrame:
 
 
 def _list_words(paragraphs: DataFrame, min_paragraphs: int) -> pa.Table:
-    return (
+    eligible = (
         _damped_counts(paragraphs, words("text"))
         .where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
         .groupBy("word")
         .agg(F.count("*").alias("doc_count"), F.sum("mass").alias("mass"))
         .where(F.col("doc_count") >= min_paragraphs)
-        .orderBy(F.desc("doc_count"), "word")
-        .limit(MAX_LISTED_WORDS)
-        .toArrow()
     )
+    return top_by_count(eligible, "doc_count", "word", MAX_LISTED_WORDS).toArrow()
 
 
 def _encode(paragraphs: DataFrame, listed: pa.Array) -> DataFrame:

@@ -141,7 +141,7 @@ def merge_latest_runs(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the output lines of the newest finished run of each input."""
     return merge.merge_newest_runs(
         runs=read_table(spark, data_dir, "stats_runs"),
-        lines=read_table(spark, data_dir, "stats_lines"),
+        lines=read_text_table(spark, data_dir, "stats_lines"),
         output=output or scratch_path(spark, "merged-runs"),
     )
 
@@ -161,7 +161,7 @@ DIFF_STATS_RUNS_SQL = f"""
 
 def diff_stats_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that changed between the two newest finished runs of each input."""
-    lines = read_table(spark, data_dir, "stats_lines")
+    lines = read_text_table(spark, data_dir, "stats_lines")
     return diff_newest_runs(lines, read_table(spark, data_dir, "stats_runs"))
 
 
@@ -174,7 +174,7 @@ def validate_stats_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the output lines that a merge would refuse, and list them with their reasons."""
-    refused = screen_stats_lines(read_table(spark, data_dir, "stats_lines")).refused
+    refused = screen_stats_lines(read_text_table(spark, data_dir, "stats_lines")).refused
     stored = save_table(refused, output or scratch_path(spark, "refused-lines"))
     return stored.select("line_id", "run_id", "reason")
 

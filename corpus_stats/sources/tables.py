@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpus_stats import schemas
@@ -40,7 +41,7 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table whose rows are about to be tokenised."""
+    """Read an input table whose text is about to be tokenised or parsed."""
     return spread_over_cores(read_table(spark, data_dir, name))
 
 
@@ -48,8 +49,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write rows to a new Parquet folder."""
     require_new(rows.sparkSession, path)
     if partition_by:
-        # Few files per folder; Spark still splits a hot folder's rows over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
+        # Ranges give every folder few files, yet share a hot folder's rows among many tasks.
+        rows = rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
     rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
 
 
