@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _PLAIN_COUNT = r"\A[1-9][0-9]{0,17}\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?(E[0-9]+)?\z"
+_TRAILING_ZEROS = r"(?<!0)0++\z"
 _MOST_TRAILING_ZEROS = 18
 
 # Faults are negative and the gravest is lowest, so the minimum over a line's fields is the
@@ -21,7 +22,7 @@ def count_or_fault(field: Column) -> Column:
     """The positive 64-bit count that a field spells, or a negative code for ``fault_name``."""
     mantissa = F.substring_index(field, "E", 1)
     exponent = F.concat(F.lit("0"), F.split_part(field, F.lit("E"), F.lit(2))).cast("double")
-    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    digits = F.regexp_replace(F.replace(mantissa, F.lit(".")), _TRAILING_ZEROS, "")
     zeros = exponent + F.length(F.substring_index(mantissa, ".", 1)) - F.length(digits)
     count = F.concat(digits, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("long")
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_stats.operators import distribution
+from corpus_stats.operators.recurrence import recurrence_gaps
 from corpus_stats.queries import sql
 from corpus_stats.sources.tables import read_table, read_text_table
 
@@ -88,7 +89,7 @@ WORD_RECURRENCE_GAPS_SQL = f"""
 
 def word_recurrence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines pass before each word comes back within a book."""
-    return distribution.recurrence_gaps(read_text_table(spark, data_dir, "paragraphs"))
+    return recurrence_gaps(read_text_table(spark, data_dir, "paragraphs"))
 
 
 COMPARE_CORPORA_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_stats.operators.graph import connected_groups
 from corpus_stats.operators.index import posting_blocks, postings_of
+from corpus_stats.operators.recurrence import recurrence_gaps
 from corpus_stats.plans import lookup
 from corpus_stats.plans.gram import column_products
 from corpus_stats.plans.lineage import shared_folder
@@ -108,6 +109,19 @@ def test_column_products_do_not_depend_on_the_tiling(spark, columns_per_tile):
     ]
 
 
+def test_gaps_are_measured_within_and_across_sections(spark):
+    rng = random.Random(9)
+    lines = {
+        f"w{n}": sorted(rng.sample(range(-reach, reach), rng.randint(2, 12)))
+        for n, reach in enumerate([8, 64, 70, 5000, 2**19, 2**40] * 10)
+    } | {"ends": [0, 4095], "neighbours": [4095, 4096], "full": list(range(64))}
+    rows = [(n % 2, line, word) for n, word in enumerate(lines) for line in lines[word] * 2]
+    paragraphs = frame_of(spark, rows, "book_id BIGINT, line_no BIGINT, text STRING")
+    gaps = {word: np.diff(numbers) for word, numbers in lines.items()}
+    expected = {word: (len(gap), gap.mean(), gap.max()) for word, gap in gaps.items()}
+    assert by_key(recurrence_gaps(paragraphs)) == expected
+
+
 def test_a_long_chain_and_a_ring_are_two_groups(spark):
     chain = [f"c{n:04}" for n in range(600)]
     random.Random(5).shuffle(chain)
