@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
 from corpus_stats.session import cores, shuffle_partitions
 
+# Higher than Spark's default, which applies to compressed or estimated sizes, not measured ones.
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 # With fewer rows, a partition costs more to schedule than to join.
@@ -99,9 +100,11 @@ def bytes_per_row(table: DataFrame) -> Column:
     return sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
-    return -1 if switched_off else BROADCAST_LIMIT_BYTES
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold if the user has set one, and otherwise our own."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_LIMIT_BYTES
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class Lookup:
@@ -119,7 +122,7 @@ class Lookup:
         frequency: str | None = None,
         at_most_bytes: float = math.inf,
     ) -> None:
-        limit = _broadcast_limit(table)
+        limit = _broadcast_limit(table.sparkSession)
         if at_most_bytes > limit:
             table, measured = materialize_and_measure(table, bytes=F.sum(bytes_per_row(table)))
             at_most_bytes = measured["bytes"] or 0

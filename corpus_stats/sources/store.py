@@ -6,7 +6,7 @@ previous state, so a stopped job leaves nothing half applied. Rows that share a
 on reading, and for good whenever several folders are rewritten as one.
 
 A store has one writer at a time. It deletes nothing, because a reader may still be using an
-older state; ``unused_folders`` lists what a retention job may remove.
+older state; ``unused_folders`` lists what a retention job may remove, besides old manifests.
 """
 
 import json

@@ -22,6 +22,9 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "8")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")

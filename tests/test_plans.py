@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from corpus_stats.operators.graph import connected_groups
 from corpus_stats.operators.index import posting_blocks, postings_of
 from corpus_stats.operators.recurrence import recurrence_gaps
-from corpus_stats.plans import lookup
 from corpus_stats.plans.gram import column_products
 from corpus_stats.plans.lineage import shared_folder
 from corpus_stats.plans.lookup import HotKeys, Lookup
@@ -41,10 +40,10 @@ def test_a_salted_join_equals_a_plain_one(skewed, keyed, without_broadcasts, how
     assert rows_of(joined) == rows_of(skewed.join(keyed, "key", how))
 
 
-def test_a_table_is_broadcast_only_below_the_size_limit(skewed, keyed, monkeypatch):
+def test_a_table_is_broadcast_only_below_the_size_limit(spark, skewed, keyed):
     assert "BroadcastHashJoin" in physical_plan(Lookup(keyed, "key").join(skewed))
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1000)
-    assert "Broadcast" not in physical_plan(Lookup(keyed, "key").join(skewed))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        assert "Broadcast" not in physical_plan(Lookup(keyed, "key").join(skewed))
 
 
 def test_no_task_of_a_salted_join_gets_the_whole_hot_key(spark, skewed, keyed, without_broadcasts):
