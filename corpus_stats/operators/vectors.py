@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from corpus_stats.functions.moments import or_overflow, wide
 from corpus_stats.functions.vectors import is_finite, vector_fault, vectors_equal
@@ -21,32 +21,28 @@ from corpus_stats.plans.lookup import Lookup
 _HUGE_DOUBLE = 2.0**512
 
 
+def _sum_of(element: Column, element_type: DataType) -> Column:
+    """A sum that cannot overflow on the way to a total that fits, whatever the row order."""
+    if isinstance(element_type, IntegralType):
+        return or_overflow(F.sum(wide(element)).try_cast("long"), "a vector position")
+    if isinstance(element_type, DecimalType):
+        return F.sum(element)
+    huge = F.abs(element) >= _HUGE_DOUBLE
+    scaled = F.sum(F.when(huge, element / _HUGE_DOUBLE).otherwise(0.0))
+    return scaled * _HUGE_DOUBLE + F.sum(F.when(huge, 0.0).otherwise(element))
+
+
 def _position_sums(vectors: DataFrame, key: Sequence[str], vec: str) -> DataFrame:
-    """Sums per key, vector width and position. Empty vectors have a null position."""
-    element = F.col("element")
-    if _holds_integers(vectors, vec):
-        total = F.sum(wide(element))
-    else:
-        huge = F.abs(element) >= _HUGE_DOUBLE
-        total = F.sum(F.when(huge, element / _HUGE_DOUBLE).otherwise(0.0)) * _HUGE_DOUBLE
-        total += F.sum(F.when(huge, 0.0).otherwise(element))
+    """Sums per key, vector width and position. Empty vectors have a null position and total."""
+    total = _sum_of(F.col("element"), vectors.schema[vec].dataType.elementType)
     cells = vectors.select(
         *key, F.size(vec).alias("width"), F.posexplode_outer(vec).alias("pos", "element")
     )
     return cells.groupBy(*key, "width", "pos").agg(
-        total.alias("total"), F.count("*").alias("vector_count")
+        F.when(F.col("pos").isNotNull(), total).alias("total"), F.count("*").alias("vector_count")
     )
 
 
-def _holds_integers(vectors: DataFrame, vec: str) -> bool:
-    return isinstance(vectors.schema[vec].dataType.elementType, IntegralType)
-
-
-def _final_total(vectors: DataFrame, vec: str) -> Column:
-    total = F.col("total")
-    return or_overflow(total.try_cast("long"), vec) if _holds_integers(vectors, vec) else total
-
-
 def screen_vectors(vectors: DataFrame, key: str = "vec_key", vec: str = "vec") -> Screened:
     """Refuse null vectors, vectors with a null element and all vectors of a key of mixed widths."""
     fault = vector_fault(vec)
@@ -73,8 +69,7 @@ def sum_vectors(
     if strict:
         screened.require_clean()
     sums = _position_sums(screened.accepted, [key], vec).where(F.col("pos").isNotNull())
-    total = _final_total(vectors, vec).alias("total")
-    return Screened(sums.select(key, "pos", total, "vector_count"), screened.refused)
+    return Screened(sums.drop("width"), screened.refused)
 
 
 def sum_all_vectors(vectors: DataFrame, vec: str = "vec", strict: bool = False) -> Screened:
@@ -86,11 +81,10 @@ def sum_all_vectors(vectors: DataFrame, vec: str = "vec", strict: bool = False)
     screened = Screened.by_reason(vectors, vector_fault(vec))
     if strict:
         screened.require_clean()
-    position_sum = _final_total(vectors, vec).alias("sum")
-    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", position_sum))
+    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", "total"))
     total = F.when(
         F.min("width") != F.max("width"), F.raise_error("cannot sum vectors of mixed_lengths")
-    ).otherwise(F.sort_array(F.collect_list(cell))["sum"])
+    ).otherwise(F.sort_array(F.collect_list(cell))["total"])
     sums = _position_sums(screened.accepted, [], vec)
     return Screened(sums.agg(total.alias(vec)), screened.refused)
 

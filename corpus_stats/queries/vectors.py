@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_stats.functions.moments import MOMENTS
+from corpus_stats.functions.moments import MOMENTS, wide
 from corpus_stats.jobs.vectors import export_vectors, store_vector_sums
 from corpus_stats.operators import vectors
 from corpus_stats.operators.summaries import screen_summary
@@ -39,7 +39,8 @@ def vector_sum_double(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 STORED_MOMENT_TOTALS_SQL = f"""
-    SELECT (generate_subscripts(totals, 1) - 1)::INT AS pos, unnest(totals)::BIGINT AS total
+    SELECT (generate_subscripts(totals, 1) - 1)::INT AS pos,
+           unnest(totals)::DECIMAL(29, 0) AS total
     FROM (SELECT [sum(doc_count), sum(total_count), sum(sum_squares)] AS totals
           FROM {sql.USABLE_RECORDS} HAVING count(*) > 0)"""
 
@@ -47,7 +48,9 @@ STORED_MOMENT_TOTALS_SQL = f"""
 def stored_moment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the count vectors of all usable records, which any merge of them must keep."""
     records = screen_summary(read_table(spark, data_dir, "stats_records")).accepted
-    total = vectors.sum_all_vectors(records.select(F.array(*MOMENTS).alias("vec"))).accepted
+    # As decimals, because the total over all words may pass 64 bits even if no word's does.
+    counts = records.select(F.array(*map(wide, MOMENTS)).alias("vec"))
+    total = vectors.sum_all_vectors(counts).accepted
     return total.select(F.posexplode("vec").alias("pos", "total"))
 
 
