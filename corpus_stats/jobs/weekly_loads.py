@@ -51,7 +51,9 @@ class WeeklyStatsTable:
         if not weeks:
             return []
         moments = word_moments(distinct_paragraphs(pending, "week"), by=["week"])
-        staged = save_table(moments, scratch_path(self.store.spark, "loads"), partition_by=["week"])
+        # Sorted by week, so that each load below reads only its own pages of the files.
+        by_week = moments.sortWithinPartitions(week)
+        staged = save_table(by_week, scratch_path(self.store.spark, "loads"))
         for monday in weeks:
             rows = staged.where(week == monday).withColumns({"first_load": week, "last_load": week})
             self.store.upsert({"stats": rows.drop("week")}, load=monday.isoformat())

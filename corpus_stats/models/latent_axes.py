@@ -1,8 +1,8 @@
 """Latent semantic analysis: the strongest singular vectors of the book-by-word matrix A.
 
-Block Lanczos iteration on G = A A'. Every book's row holds its coordinates in a few trial vectors
-(``basis``) and in their products with G (``image``). Only the dot products between those columns
-are collected, so neither the books nor the vocabulary need fit on one machine.
+Restarted block Lanczos iteration on G = A A'. Every book's row holds its coordinates in a few trial
+vectors (``basis``) and in their products with G (``image``). Only the dot products between those
+columns are collected, so neither the books nor the vocabulary need fit on one machine.
 """
 
 import numpy as np
@@ -18,6 +18,8 @@ EXTRA_VECTORS = 6
 MIN_ITERATIONS = 4
 MAX_ITERATIONS = 30
 
+_BLOCKS_KEPT = 3
+
 # Directions whose squared length is this far below the largest are numerical noise.
 _NEGLIGIBLE = 1e-12
 
@@ -41,14 +43,18 @@ def _best_axes(gram: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(squares[:axes].clip(0)), mixes[:, :axes]
 
 
-def _next_trial_vectors(gram: np.ndarray, count: int) -> np.ndarray:
-    """How to mix basis and image into unit residuals G u - value u; none if all have vanished."""
+def _next_step(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mixes of the basis for its best vectors u, and of basis and image for ``count`` trials.
+
+    Keeping the u as the new basis bounds its width, and stops a strong axis from drowning weak
+    ones in the dot products. The trials are the unit residuals G u - value u that are not noise.
+    """
     size = len(gram) // 2
     values, mixes = _strongest_directions(gram[:size, :size], gram[:size, size:])
     residuals = np.vstack([-mixes * values, mixes])[:, :count]
     squares = np.sum(residuals * (gram @ residuals), axis=0)
-    real = squares > _NEGLIGIBLE * values.max(initial=0.0) ** 2
-    return residuals[:, real] / np.sqrt(squares[real])
+    real = squares > _NEGLIGIBLE * (gram.diagonal() @ residuals**2)
+    return mixes[:, : _BLOCKS_KEPT * count], residuals[:, real] / np.sqrt(squares[real])
 
 
 def _has_settled(history: list[np.ndarray], tolerance: float) -> bool:
@@ -97,14 +103,19 @@ def word_vectors(
             gram = gram_matrix(books, both, 2 * size)
             singular_values, mixes = _best_axes(gram, axes)
             history.append(singular_values)
-            trials = _next_trial_vectors(gram, axes + EXTRA_VECTORS)
-            width = trials.shape[1]
-            if width == 0 or _has_settled(history, tolerance):
+            if _has_settled(history, tolerance):
                 mixed = books.select("book_id", times_matrix("basis", mixes).alias("vec"))
                 vectors = space.to_words(mixed, len(singular_values))
                 return materialize(vectors), singular_values.tolist()
-            books = books.withColumn("vec", times_matrix(both, trials))
-            size += width
+            best, trials = _next_step(gram, axes + EXTRA_VECTORS)
+            books = books.select(
+                "book_id",
+                times_matrix("basis", best).alias("basis"),
+                times_matrix("image", best).alias("image"),
+                times_matrix(both, trials).alias("vec"),
+            )
+            width = trials.shape[1]
+            size = best.shape[1] + width
     raise RuntimeError(f"the axes did not settle in {MAX_ITERATIONS} iterations")
 
 

@@ -50,7 +50,7 @@ def gram_matrix(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
     """The ``width`` x ``width`` dot products between the positions of a vector column."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        strip = batch["vec"].flatten().to_numpy().reshape(-1, width)
+        strip = batch["vec"].flatten().to_numpy().reshape(batch.num_rows, width)
         return strip.T @ strip
 
     return sum_over_batches(rows.select(vector.alias("vec")), (width, width), products)
@@ -62,7 +62,7 @@ def times_matrix(vector: ColumnOrName, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        product = vectors.flatten().to_numpy().reshape(-1, width) @ matrix
+        product = vectors.flatten().to_numpy().reshape(len(vectors), width) @ matrix
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * new_width
         return pa.ListArray.from_arrays(offsets, product.ravel())
 

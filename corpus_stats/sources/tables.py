@@ -54,9 +54,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return the stored copy."""
-    write_table(rows, path, partition_by)
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -147,6 +147,15 @@ def test_there_are_no_more_axes_than_the_rank(spark):
     assert values == pytest.approx([5.0, 4.0])
 
 
+def test_weak_axes_are_found_beside_a_dominant_one(spark):
+    rare = np.arange(1, 31) ** 2 // 30 + 1
+    texts = ["x " * 50_000 + f"w{book} " * count for book, count in enumerate(rare)]
+    matrix = np.column_stack([np.full(30, 50_000), np.diag(rare * (1 + np.log(30)))])
+    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), compute_uv=False)
+    _, values = word_vectors(books_frame(spark, texts))
+    assert values == pytest.approx(exact[:10].tolist(), rel=0.02)
+
+
 def test_held_out_books_get_their_genres(spark):
     texts, themes = themed_texts(60, 3)
     book_words = word_totals(books_frame(spark, [*texts, "unseen"]), by=["book_id"])

@@ -55,6 +55,17 @@ def test_no_task_of_a_salted_join_gets_the_whole_hot_key(spark, skewed, keyed, w
     assert max(sizes) < ROWS / 4
 
 
+def test_a_salted_join_survives_losing_its_shuffle_midway(spark, skewed, keyed, without_broadcasts):
+    context = spark.sparkContext
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = Lookup(keyed, "key").join(skewed.distinct()).rdd
+    early = context.runJob(joined, list, range(4))
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    late = context.runJob(joined, list, range(4, 8))
+    assert sorted(early + late) == sorted(skewed.join(keyed, "key").collect())
+
+
 def test_a_product_with_a_hot_source_equals_a_plain_join(skewed, keyed):
     cells = skewed.selectExpr("key", "id % 7 AS target", "double(id % 5) AS weight")
     expected = cells.join(keyed, "key").groupBy("target").agg(F.expr("array(sum(weight * value))"))
