@@ -30,12 +30,15 @@ FOLDERS_PER_REWRITE = 4
 class Table:
     """A table of a store. ``combine`` folds rows that share a key; without it rows accumulate.
 
-    ``combine`` must give the same rows whether it is applied once or in stages.
+    ``combine`` must give the same rows whether it is applied once or in stages. Where it can
+    fail, ``rewrite_on_upsert`` makes it fail the load that is to blame rather than later readers,
+    at the price of rewriting the whole table for every load.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: Sequence[str] = ()
+    rewrite_on_upsert: bool = False
 
 
 class _Folder(NamedTuple):
@@ -56,6 +59,15 @@ class _Manifest:
         return [_Folder(*folder) for folder in self.folders.get(table, [])]
 
 
+def _due_for_rewrite(folders: list[_Folder]) -> list[_Folder]:
+    """The newest folders that one more load would complete into a folder of the next size up."""
+    peers = FOLDERS_PER_REWRITE - 1
+    kept, loads = folders, 1
+    while [folder.loads for folder in kept[-peers:]] == [loads] * peers:
+        kept, loads = kept[:-peers], loads * FOLDERS_PER_REWRITE
+    return folders[len(kept) :]
+
+
 class TableStore:
     """Named tables under one path that change together."""
 
@@ -69,7 +81,7 @@ class TableStore:
         folders = self._manifest().folders_of(table)
         if not folders:
             return self.spark.createDataFrame([], self._tables[table].schema).limit(0)
-        rows = reduce(DataFrame.unionByName, (self._scan(table, folder) for folder in folders))
+        rows = self._scan(table, folders)
         return rows if len(folders) == 1 else self._tables[table].combine(rows)
 
     def applied_loads(self) -> list[str]:
@@ -118,22 +130,19 @@ class TableStore:
             return _Manifest()
         return _Manifest(**json.loads(filesystem.read_small_file(self.spark, newest)))
 
-    def _scan(self, table: str, folder: _Folder) -> DataFrame:
-        path = filesystem.escape_glob(f"{self.path}/{table}/{folder.name}")
-        return self.spark.read.schema(self._tables[table].schema).parquet(path)
+    def _scan(self, table: str, folders: Sequence[_Folder]) -> DataFrame:
+        # One scan each, because Spark cannot read several partitioned folders as one.
+        paths = (filesystem.escape_glob(f"{self.path}/{table}/{name}") for name, _ in folders)
+        scans = (self.spark.read.schema(self._tables[table].schema).parquet(path) for path in paths)
+        return reduce(DataFrame.unionByName, scans)
 
     def _write(self, table: str, rows: DataFrame, manifest: _Manifest) -> list[_Folder]:
         """Write a load's rows, with any folders due for a rewrite, and return the live folders."""
-        folders = manifest.folders_of(table)
-        peers = FOLDERS_PER_REWRITE - 1
-        loads = 1
-        while [folder.loads for folder in folders[-peers:]] == [loads] * peers:
-            for _ in range(peers):
-                rows = rows.unionByName(self._scan(table, folders.pop()))
-            loads *= FOLDERS_PER_REWRITE
-        definition = self._tables[table]
-        if loads > 1:
-            rows = definition.combine(rows)
+        definition, folders = self._tables[table], manifest.folders_of(table)
+        due = folders if definition.rewrite_on_upsert else _due_for_rewrite(folders)
+        if due:
+            rows = definition.combine(self._scan(table, due).unionByName(rows))
         name = f"{manifest.version:012d}-{uuid.uuid4().hex}"
         write_table(rows, f"{self.path}/{table}/{name}", definition.partition_by)
-        return [*folders, _Folder(name, loads)]
+        kept = [folder for folder in folders if folder not in due]
+        return [*kept, _Folder(name, 1 + sum(folder.loads for folder in due))]

@@ -1,6 +1,7 @@
 """Watch a paragraph feed: its volume, its new and rising words, and its outliers."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _HOURLY_COUNTERS = ("input_documents", "output_words", "input_words", "late_rows
 
 
 def _sql_list(numbers: list[int]) -> str:
+    """A list for SQL's IN, which unlike ``isin`` needs no call to the JVM for every element."""
     return ", ".join(map(str, numbers)) or "NULL"
 
 
@@ -144,17 +146,24 @@ class TrendingWords(StreamJob):
         return {"window_counts": _add_window_counts(counts)}
 
     def result(self) -> DataFrame:
+        return self._rank(self.store.read("window_counts"))
+
+    def result_since(self, since: datetime) -> DataFrame:
+        """The result for the windows starting at or after ``since``, without ranking the rest."""
+        start, earliest = F.col("window_start"), since.timestamp() - self.window_seconds
+        needed = start >= F.timestamp_seconds(F.lit(earliest))
+        return self._rank(self.store.read("window_counts").where(needed)).where(start >= since)
+
+    def _rank(self, window_counts: DataFrame) -> DataFrame:
         window_before = (
             Window.partitionBy("word")
             .orderBy(F.unix_seconds("window_start"))
             .rangeBetween(-self.window_seconds, -self.window_seconds)
         )
         now, before = F.col("total_count"), F.col("previous_count")
-        growths = (
-            self.store.read("window_counts")
-            .withColumn("previous_count", F.coalesce(F.sum(now).over(window_before), F.lit(0)))
-            .withColumn("growth", (now + self.smoothing) / (before + self.smoothing))
-        )
+        previous_count = F.coalesce(F.sum(now).over(window_before), F.lit(0))
+        compared = window_counts.withColumn("previous_count", previous_count)
+        growths = compared.withColumn("growth", (now + self.smoothing) / (before + self.smoothing))
         order = [F.desc("growth"), "word"]
         top = top_per_group(growths, ["window_start"], order, self.words_per_window, "word_rank")
         return top.select("window_start", "word", "word_rank", now, before, "growth")

@@ -78,11 +78,16 @@ def _add_lines(rows: DataFrame) -> DataFrame:
 class MasterStats(_StatsJob):
     """One table folded from the statistics lines of the runs that ``runs`` lists as finished.
 
-    Invalid lines and the lines of unfinished or unlisted runs go to ``quarantine``.
+    Invalid lines and the lines of unfinished or unlisted runs go to ``quarantine``. A batch that
+    would take a sum beyond 64 bits fails, and the table stays as it was.
     """
 
     tables = {
-        "stats": Table(f"word STRING, line_count BIGINT, {schemas.MOMENT_FIELDS}", _add_lines),
+        "stats": Table(
+            f"word STRING, line_count BIGINT, {schemas.MOMENT_FIELDS}",
+            _add_lines,
+            rewrite_on_upsert=True,
+        ),
         "quarantine": Table(f"{schemas.STATS_LINES}, reason STRING"),
     }
 

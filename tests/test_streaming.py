@@ -87,7 +87,9 @@ def test_an_earlier_sighting_corrects_a_stored_one(spark, tmp_path):
 
 
 def test_growth_compares_a_window_with_the_day_before(spark, tmp_path):
-    trends = run_with_stops(spark, tmp_path, TrendingWords).result()
+    job = run_with_stops(spark, tmp_path, TrendingWords)
+    trends = job.result()
+    assert rows_of(job.result_since(at(6))) == rows_of(trends.where(hours("window_start") >= 6))
     assert rows_of(trends.where(hours("window_start") == 6).drop("window_start")) == [
         ("a", 1, 8, 1, 18 / 11),
         ("b", 2, 4, 1, 14 / 11),
@@ -125,6 +127,25 @@ def test_only_valid_lines_of_finished_runs_are_merged(spark, tmp_path):
     ]
 
 
+def test_an_overflowing_batch_fails_and_leaves_the_master_table_readable(spark, tmp_path):
+    log = frame_of(spark, [(1, 1, at(0), at(1))], schemas.INPUT_TABLES["stats_runs"])
+    job = MasterStats(spark, f"{tmp_path}/store", log)
+    line = frame_of(spark, [(1, 1, 0, f"w\t1,1,{2**62}")], schemas.STATS_LINES)
+    line.write.parquet(f"{tmp_path}/feed/1")
+    feed = watch_table(spark, f"{tmp_path}/feed", schemas.STATS_LINES)
+    job.run(feed)
+    line.write.parquet(f"{tmp_path}/feed/2")
+    with pytest.raises(StreamingQueryException, match="does not fit in 64 bits"):
+        job.run(feed)
+    assert by_key(job.store.read("stats")) == {"w": (1, 1, 1, 2**62)}
+
+
+def test_an_empty_summary_raises_no_alerts(spark, tmp_path):
+    summary = frame_of(spark, [], schemas.WORD_MOMENTS)
+    job = run_with_stops(spark, tmp_path, lambda *place: UnusualCounts(*place, summary))
+    assert job.result().isEmpty()
+
+
 def test_text_files_are_counted_once_as_they_land(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"old notes/1": "a a\n", "old notes/_draft": "no"})
     job = FolderWordStats(spark, f"{tmp_path}/store")
