@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from corpus_stats.operators.associations import nearby_pairs, with_word_values
 from corpus_stats.operators.counting import word_totals
+from corpus_stats.plans.components import component_stars
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
-from corpus_stats.plans.lookup import Lookup, bytes_per_row
+from corpus_stats.plans.lookup import Lookup
 from corpus_stats.plans.sparse import SparseMatrix
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -44,38 +45,11 @@ def centrality(paragraphs: DataFrame, iterations: int = 20, damping: float = 0.8
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """``group_word`` and ``group_size`` for every word in links ``word_a < word_b``.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until every group is a
-    star around its first word. That takes few iterations even for a very long chain.
-    """
-    edges = links.select(F.col("word_a").alias("low"), F.col("word_b").alias("high"))
-    # No step adds an edge, so this bounds every table that is looked up below.
-    worst_case = 2 * F.count("*") * F.max(bytes_per_row(edges))
-    edges, graph = materialize_and_measure(edges, bytes=worst_case)
-    bound = graph["bytes"] or 0
-    low, high, lowest = F.col("low"), F.col("high"), F.col("lowest")
-
-    def with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-        per_word = edges.groupBy(high.alias(end)).agg(F.min(low).alias("lowest"))
-        return Lookup(per_word, end, at_most_bytes=bound).join(edges, "left")
-
-    moving = True
-    while moving:
-        large_star = with_lowest_neighbour(edges, "low").select(
-            F.coalesce(lowest, low).alias("low"), high, lowest.isNotNull().alias("moved")
-        )
-        small_star = (
-            with_lowest_neighbour(large_star, "high")
-            .groupBy(lowest.alias("low"), F.when(low == lowest, high).otherwise(low).alias("high"))
-            .agg(F.some(F.col("moved") | (low != lowest)).alias("moved"))
-        )
-        edges, step = materialize_and_measure(small_star, moved=F.some("moved"))
-        moving = step["moved"]
-
-    members = edges.select(high.alias("word"), low.alias("group_word"))
+    """``group_word`` and ``group_size`` for every word in links ``word_a < word_b``."""
+    stars = component_stars(links.select("word_a", "word_b").toDF("low", "high"))
+    members = stars.select("high", "low").toDF("word", "group_word")
     sizes = members.groupBy("group_word").agg((F.count("*") + 1).alias("group_size"))
-    sized = Lookup(sizes, "group_word", frequency="group_size", at_most_bytes=bound).join(members)
+    sized = Lookup(sizes, "group_word", frequency="group_size").join(members)
     first_words = sizes.select(F.col("group_word").alias("word"), "*")
     return first_words.unionByName(sized)
 
