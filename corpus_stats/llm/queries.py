@@ -8,12 +8,27 @@ from pyspark.sql import functions as F
 
 from corpus_stats.llm.bpe import ByteBpe, encode_documents
 from corpus_stats.llm.corpus import read_documents, read_input, whole_text
+from corpus_stats.llm.decontamination import find_contamination
 from corpus_stats.llm.exact_duplicates import DigestIndex, find_exact_duplicates
+from corpus_stats.llm.identifiers import KINDS
+from corpus_stats.llm.language import identify_languages, train_language_model
+from corpus_stats.llm.near_duplicates import find_near_duplicates
+from corpus_stats.llm.personal_data import find_personal_data
+from corpus_stats.llm.repeated_passages import remove_repeated_passages
 from corpus_stats.llm.secret_scan import SECRET_KINDS, find_secrets
 from corpus_stats.llm.sharding import read_directory, write_shards
+from corpus_stats.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
 from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.plans.lookup import Lookup
 
+SITE_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def _span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
@@ -33,6 +48,36 @@ def _span_report(spans: Column, base: Column, kinds: list[str]) -> list[Column]:
     ]
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes or more, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by sharing 75% of their five-word shingles."""
+    found = find_near_duplicates(read_documents(spark, data_dir))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. The quarter ``held_out`` takes no part in training."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
 def hash_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards of bounded size, and list where each one was stored."""
     path = output or scratch_path(spark, "shards")
@@ -55,6 +100,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *_span_report(findings, plain, SECRET_KINDS), "complete")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of ``SITE_RULES``, or of trees trained on the URLs they cover."""
+    pages = read_input(spark, data_dir, "pages")
+    return judge_urls(pages, SITE_RULES, train_url_model(label_by_rules(pages, SITE_RULES)))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document. Counts and digest cover the identifiers of known form."""
+
+    def by_kind(span: Column) -> Column:
+        kind_no = F.array_position(F.lit(KINDS), span.kind).alias("kind_no")
+        return F.struct(kind_no, *(span[name].alias(name) for name in ("start", "end", "kind")))
+
+    both = F.concat(F.transform("seeds", by_kind), F.transform("discovered", by_kind))
+    return find_personal_data(read_documents(spark, data_dir)).documents.select(
+        "doc_id",
+        *_span_report(F.sort_array(both), F.col("seeds"), KINDS),
+        F.size("discovered").cast("long").alias("n_discovered"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = ByteBpe.from_file(ranks_file)
@@ -86,3 +152,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = No
     return find_exact_duplicates(read_documents(spark, data_dir), index).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and which comes closest."""
+    items = read_input(spark, data_dir, "benchmark")
+    closest = F.get("matches", 0)
+    return find_contamination(read_documents(spark, data_dir), items).select(
+        "doc_id",
+        closest.isNotNull().alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        closest["distance"].alias("distance"),
+    )
