@@ -3,8 +3,15 @@
 Restarted block Lanczos iteration on G = A A'. Every book's row holds its coordinates in a few trial
 vectors (``basis``) and in their products with G (``image``). Only the dot products between those
 columns are collected, so neither the books nor the vocabulary need fit on one machine.
+
+G squares the singular values, so an axis far weaker than the first drowns in rounding. Such axes
+are found by solving again with the axes so far projected out of every vector of words.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +23,15 @@ from corpus_stats.plans.lineage import materialize
 # Trial vectors beyond the wanted axes; they speed up convergence where singular values are close.
 EXTRA_VECTORS = 6
 MIN_ITERATIONS = 4
-MAX_ITERATIONS = 30
 
 _BLOCKS_KEPT = 3
 
 # Directions whose squared length is this far below the largest are numerical noise.
 _NEGLIGIBLE = 1e-12
+# One solve is trusted with squared values down to this share of its rounding scale.
+_TRUSTED = 1e-8
+# A singular value this far below the first cannot be told from the rounding of the products.
+_RANK_TOLERANCE = 1e-13
 
 
 def _strongest_directions(
@@ -43,29 +53,30 @@ def _best_axes(gram: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(squares[:axes].clip(0)), mixes[:, :axes]
 
 
-def _next_step(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mixes of the basis for its best vectors u, and of basis and image for ``count`` trials.
+def _next_step(gram: np.ndarray, trials: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mixes of the basis for its best vectors u, and of basis and image for the ``trials``.
 
     Keeping the u as the new basis bounds its width, and stops a strong axis from drowning weak
     ones in the dot products. The trials are the unit residuals G u - value u that are not noise.
     """
     size = len(gram) // 2
     values, mixes = _strongest_directions(gram[:size, :size], gram[:size, size:])
-    residuals = np.vstack([-mixes * values, mixes])[:, :count]
+    residuals = np.vstack([-mixes * values, mixes])[:, :trials]
     squares = np.sum(residuals * (gram @ residuals), axis=0)
     real = squares > _NEGLIGIBLE * (gram.diagonal() @ residuals**2)
-    return mixes[:, : _BLOCKS_KEPT * count], residuals[:, real] / np.sqrt(squares[real])
+    return mixes[:, : _BLOCKS_KEPT * trials], residuals[:, real] / np.sqrt(squares[real])
 
 
 def _has_settled(history: list[np.ndarray], tolerance: float) -> bool:
     """Whether the latest singular values are within ``tolerance`` of where they are heading.
 
     At its slowest the error falls with the square of the iteration number. What remains is then
-    the last step times half that number; the whole number is used for safety.
+    the last gain times half that number; the whole number is used for safety. The gains add up to
+    no more than the true values, so this holds after finitely many iterations for any matrix.
     """
-    if len(history) < MIN_ITERATIONS or len(history[-1]) != len(history[-2]):
+    if len(history) < MIN_ITERATIONS:
         return False
-    remaining = len(history) * np.abs(history[-1] - history[-2])
+    remaining = len(history) * (history[-1] - np.max(history[:-1], axis=0))
     return bool(np.all(remaining <= tolerance * history[-1]))
 
 
@@ -75,14 +86,69 @@ def _random_start(books: DataFrame, width: int, seed: int) -> DataFrame:
     return books.withColumns({"basis": nothing, "image": nothing, "vec": F.expr(f"array({draws})")})
 
 
-def _extend(space: BookSpace, books: DataFrame, width: int) -> DataFrame:
-    """Append the trial vectors in ``vec`` to the basis, and their products to the image."""
-    products = space.to_words_and_back(books.select("book_id", "vec"), width)
-    return books.join(products.withColumnRenamed("vec", "product"), "book_id").select(
-        "book_id",
-        F.concat("basis", "vec").alias("basis"),
-        F.concat("image", "product").alias("image"),
-    )
+def _beyond(
+    space: BookSpace, found: DataFrame | None, rank: int, books: DataFrame, width: int
+) -> DataFrame:
+    """Mix the books by their ``vec``, and take out what lies along the ``rank`` axes ``found``."""
+    words = space.mix_books(books.select("book_id", "vec"), width)
+    if not rank:
+        return words
+    both = F.concat("axes", "vec")
+    words = materialize(words.join(found.withColumnRenamed("vec", "axes"), "word_no"))
+    # The first pass leaves rounding errors along the axes, which would outweigh a weak remainder.
+    for _ in range(2):
+        gram = gram_matrix(words, both, rank + width)
+        along = np.linalg.solve(gram[:rank, :rank], gram[:rank, rank:])
+        words = words.withColumn("vec", times_matrix(both, np.vstack([-along, np.eye(width)])))
+    return words.drop("axes")
+
+
+def _solve(
+    space: BookSpace,
+    to_words: Callable[[DataFrame, int], DataFrame],
+    books: DataFrame,
+    axes: int,
+    first_value: float | None,
+    tolerance: float,
+) -> tuple[DataFrame, list[float]]:
+    """From the trial vectors in ``books``, up to ``axes`` strongest axes: all that are accurate."""
+    both = F.concat("basis", "image")
+    size = width = axes + EXTRA_VECTORS
+    history = []
+    while True:
+        products = space.score_books(to_words(books, width), width).toDF("book_id", "product")
+        books = materialize(
+            books.join(products, "book_id").select(
+                "book_id",
+                F.concat("basis", "vec").alias("basis"),
+                F.concat("image", "product").alias("image"),
+            )
+        )
+        gram = gram_matrix(books, both, 2 * size)
+        values, mixes = _best_axes(gram, axes)
+        top = values.max(initial=0.0)
+        values = values[values**2 >= top * min(top, _TRUSTED * (first_value or top))]
+        history.append(np.pad(values, (0, axes - len(values))))
+        if _has_settled(history, tolerance):
+            mixed = books.withColumn("vec", times_matrix("basis", mixes[:, : len(values)]))
+            return materialize(to_words(mixed, len(values))), values.tolist()
+        best, trials = _next_step(gram, axes + EXTRA_VECTORS)
+        books = books.select(
+            "book_id",
+            times_matrix("basis", best).alias("basis"),
+            times_matrix("image", best).alias("image"),
+            times_matrix(both, trials).alias("vec"),
+        )
+        width = trials.shape[1]
+        size = best.shape[1] + width
+
+
+def _append_axes(found: DataFrame, weaker: DataFrame, width: int) -> DataFrame:
+    """Weak axes have their length only from small products, so it is measured and corrected."""
+    correction = np.linalg.inv(np.linalg.cholesky(gram_matrix(weaker, F.col("vec"), width))).T
+    unit = weaker.select("word_no", times_matrix("vec", correction).alias("more"))
+    joined = found.join(unit, "word_no")
+    return materialize(joined.select("word_no", F.concat("vec", "more").alias("vec")))
 
 
 def word_vectors(
@@ -90,33 +156,26 @@ def word_vectors(
 ) -> tuple[DataFrame, list[float]]:
     """Every word's loadings on the strongest axes as ``vec``, and the axes' singular values.
 
-    The axes are orthonormal, and fewer if the matrix has a lower rank. ``tolerance`` is the
-    relative error allowed in a singular value.
+    The axes are orthonormal, and fewer only if the matrix has a lower rank at machine precision.
+    ``tolerance`` is the relative error allowed in a singular value.
     """
-    both = F.concat("basis", "image")
-    size = width = axes + EXTRA_VECTORS
-    history = []
+    seeds = count(seed)
     with BookSpace(paragraphs) as space:
-        books = _random_start(space.books, width, seed)
-        for _ in range(MAX_ITERATIONS):
-            books = materialize(_extend(space, books, width))
-            gram = gram_matrix(books, both, 2 * size)
-            singular_values, mixes = _best_axes(gram, axes)
-            history.append(singular_values)
-            if _has_settled(history, tolerance):
-                mixed = books.select("book_id", times_matrix("basis", mixes).alias("vec"))
-                vectors = space.to_words(mixed, len(singular_values))
-                return materialize(vectors), singular_values.tolist()
-            best, trials = _next_step(gram, axes + EXTRA_VECTORS)
-            books = books.select(
-                "book_id",
-                times_matrix("basis", best).alias("basis"),
-                times_matrix("image", best).alias("image"),
-                times_matrix(both, trials).alias("vec"),
-            )
-            width = trials.shape[1]
-            size = best.shape[1] + width
-    raise RuntimeError(f"the axes did not settle in {MAX_ITERATIONS} iterations")
+        start = _random_start(space.books, axes + EXTRA_VECTORS, next(seeds))
+        found, values = _solve(space, partial(_beyond, space, None, 0), start, axes, None, tolerance)
+        while 0 < len(values) < axes:
+            missing, remainder = axes - len(values), partial(_beyond, space, found, len(values))
+            width = missing + EXTRA_VECTORS
+            start = _random_start(space.books, width, next(seeds))
+            lengths = np.sqrt(gram_matrix(remainder(start, width), F.col("vec"), width).diagonal())
+            if lengths.max() <= _RANK_TOLERANCE * values[0]:
+                break
+            weaker, more = _solve(space, remainder, start, missing, values[0], tolerance)
+            found, values = _append_axes(found, weaker, len(more)), values + more
+        order = sorted(range(len(values)), key=values.__getitem__, reverse=True)
+        in_order = F.array(*(F.col("vec")[axis] for axis in order)).cast("array<double>")
+        vectors = materialize(space.name_words(found.withColumn("vec", in_order)))
+        return vectors, sorted(values, reverse=True)
 
 
 def loadings(vectors: DataFrame, singular_values: list[float]) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.plans.lineage import materialize
@@ -11,14 +11,20 @@ from corpus_stats.plans.lookup import Lookup
 from corpus_stats.sources.filesystem import escape_glob, require_new
 from corpus_stats.sources.tables import write_table
 
-# Every book is scored for every genre, with the list of genres held by each task. A column with
-# more labels than this is not a genre, and is refused.
-MAX_GENRES = 10_000
+# Scores that agree to so many decimals are tied, so that their last bits never decide a genre.
+SCORE_DECIMALS = 6
 
 _GENRES = "genre STRING, log_prior DOUBLE, log_unseen DOUBLE"
 _WORDS = "word STRING, genre STRING, total_count BIGINT"
 
 
+def _ranked(genre: Column, gain: Column | float = 0.0) -> Column:
+    """A book's score for a genre, in a struct whose smallest value is the prediction."""
+    score = genre.log_prior + F.col("known_tokens") * genre.log_unseen + gain
+    rank = (-F.round(score, SCORE_DECIMALS)).alias("rank")
+    return F.struct(rank, genre.genre.alias("predicted_genre"), score.alias("log_score"))
+
+
 @dataclass(frozen=True)
 class GenreModel:
     """A model with add-one smoothing, kept sparse: ``words`` has only the pairs seen in training.
@@ -63,15 +69,29 @@ class GenreModel:
             spark.read.schema(_WORDS).parquet(f"{escape_glob(path)}/words"),
         )
 
+    def _fallbacks(self) -> Column:
+        """The genres that can win a book without sharing a word with it.
+
+        Among genres with equally many books those are the ones with the fewest tokens, and the
+        first by name. B training books have under sqrt(2B) such sizes, however many genres.
+        """
+        peers, unseen = Window.partitionBy("log_prior"), F.col("log_unseen")
+        nearly_best = unseen >= F.max(unseen).over(peers) - 2 * 10**-SCORE_DECIMALS
+        can_win = nearly_best | (F.col("genre") == F.min("genre").over(peers))
+        distinct = self.genres.groupBy("log_prior", unseen).agg(F.min("genre").alias("genre"))
+        winners = distinct.withColumn("can_win", can_win).where("can_win")
+        return winners.agg(F.collect_list(F.struct("genre", "log_prior", unseen))).scalar()
+
     def predict(self, book_words: DataFrame) -> DataFrame:
-        """Each book's ``predicted_genre`` and its ``log_score``. Unknown words are skipped."""
-        if self.genres.count() > MAX_GENRES:
-            raise ValueError(f"a model may have at most {MAX_GENRES} genres")
+        """Each book's ``predicted_genre`` and its ``log_score``. Unknown words are skipped.
+
+        A book is scored for the genres with which it shares a word, and for a few fallbacks.
+        """
         # A score starts from log_unseen for every known word; seen pairs add ln(1 + count) to it.
         gain = F.struct("genre", F.log1p("total_count").alias("gain"))
         gains = Lookup(self.words.groupBy("word").agg(F.collect_list(gain).alias("gains")), "word")
-        count, genre = F.col("total_count"), F.col("genre")
-        per_book = (
+        count = F.col("total_count")
+        pairs = materialize(
             gains.join(book_words, "left")
             .select("book_id", count, F.posexplode_outer("gains").alias("pos", "pair"))
             .groupBy("book_id", "pair.genre")
@@ -79,22 +99,14 @@ class GenreModel:
                 F.sum(count * F.col("pair.gain")).alias("gain"),
                 F.sum(F.when(F.col("pos") == 0, count).otherwise(0)).alias("known_tokens"),
             )
-            .groupBy("book_id")
-            .agg(
-                F.sum("known_tokens").alias("known_tokens"),
-                F.collect_list(F.when(genre.isNotNull(), F.struct(genre, "gain"))).alias("gains"),
-            )
-        )
-        all_genres = self.genres.agg(F.collect_list(F.struct("*"))).scalar()
-        score = (
-            F.col("log_prior")
-            + F.col("known_tokens") * F.col("log_unseen")
-            + F.coalesce(F.try_element_at("gains", genre), F.lit(0.0))
+            .withColumn("known_tokens", F.sum("known_tokens").over(Window.partitionBy("book_id")))
         )
-        best = F.min(F.struct(-F.round(score, 6), genre, score.alias("score")))
-        return (
-            per_book.withColumns({"gains": F.map_from_entries("gains"), "genres": all_genres})
-            .select("book_id", "known_tokens", "gains", F.inline("genres"))
-            .groupBy("book_id")
-            .agg(best.genre.alias("predicted_genre"), best.score.alias("log_score"))
+        own_genre = F.struct("genre", "log_prior", "log_unseen")
+        shared = Lookup(self.genres, "genre").join(pairs)
+        books = pairs.select("book_id", "known_tokens").distinct()
+        fallback = F.array_min(F.transform("fallbacks", lambda genre: _ranked(genre)))
+        scores = shared.select("book_id", _ranked(own_genre, F.col("gain")).alias("score")).union(
+            books.withColumn("fallbacks", self._fallbacks()).select("book_id", fallback)
         )
+        best = scores.groupBy("book_id").agg(F.min("score").alias("best")).dropna()
+        return best.select("book_id", "best.predicted_genre", "best.log_score")

@@ -4,9 +4,9 @@ A word comes either from the corpus-wide background or from one of its paragraph
 Velivelli and Yu, 2004). The background absorbs function words, so no stop list is needed. A count
 enters as 1 + ln(count), so that a line repeating one word cannot claim a topic for itself.
 
-Expectation-maximisation passes over all paragraphs in every iteration. What tells topics apart
-during those passes is a bounded list of the most widespread words, small enough for every task to
-hold. Each remaining word then gets its weights from the topics of the paragraphs it occurs in.
+Every word takes part in the fit, and the model is a table with one row per word. Paragraphs are
+packed into blocks that stay where they are cached. An iteration joins each block to the rows of its
+own words, explains its paragraphs, and adds up by word what the blocks give to each topic.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,21 +15,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
-from corpus_stats.operators.counting import count_terms
-from corpus_stats.plans.dense import sum_over_batches
-from corpus_stats.plans.lineage import materialize, materialize_and_measure
-from corpus_stats.plans.ordering import top_by_count
+from corpus_stats.plans.lineage import cached, materialize, materialize_and_measure
+from corpus_stats.plans.sparse import SparseMatrix
+from corpus_stats.session import shuffle_partitions
 
 BACKGROUND_SHARE = 0.5
-MAX_LISTED_WORDS = 1 << 16
-MAX_LISTED_WORD_BYTES = 256
+TOKENS_PER_BLOCK = 1 << 20
 
 _MIX_ITERATIONS = 5
 _SMOOTHING = 0.01
+_BLOCKS = (
+    "para_ids ARRAY<BIGINT>, lengths ARRAY<INT>, slots ARRAY<INT>, masses ARRAY<FLOAT>, "
+    "words ARRAY<STRING>, word_masses ARRAY<DOUBLE>"
+)
 
 
 class Topics(NamedTuple):
@@ -42,130 +44,139 @@ class Topics(NamedTuple):
     paragraph_mixes: DataFrame
 
 
-def _damped_counts(rows: DataFrame, terms: Column, *keep: str) -> DataFrame:
-    counts = count_terms(rows, terms, keep).where(F.col("word").isNotNull())
-    return counts.select(*keep, "word", (1 + F.ln("tf")).alias("mass"))
+class _Model(NamedTuple):
+    """Per word, ``vec`` holds its mass in the corpus and then in each topic; and their totals."""
 
+    by_word: DataFrame
+    totals: list[float]
 
-def _list_words(paragraphs: DataFrame, min_paragraphs: int) -> pa.Table:
-    eligible = (
-        _damped_counts(paragraphs, words("text"))
-        .where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.count("*").alias("doc_count"), F.sum("mass").alias("mass"))
-        .where(F.col("doc_count") >= min_paragraphs)
-    )
-    return top_by_count(eligible, "doc_count", "word", MAX_LISTED_WORDS).toArrow()
 
+def _pack(paragraphs: DataFrame, tokens_per_block: int) -> DataFrame:
+    """One row per block: a sparse matrix of damped counts, whose ``slots`` index its ``words``."""
 
-def _encode(paragraphs: DataFrame, listed: pa.Array) -> DataFrame:
-    """Per paragraph, the ``ids`` and damped ``masses`` of listed words, and its ``other_words``."""
+    def block_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        para_ids, sequences = pa.concat_batches(batches).columns
+        tokens = sequences.flatten().dictionary_encode()
+        rows = pc.list_parent_indices(sequences).to_numpy()
+        cells, counts = np.unique(rows << 32 | tokens.indices.to_numpy(), return_counts=True)
+        lengths = np.bincount(cells >> 32).astype(np.int32)
+        slots, masses = cells.astype(np.int32), np.float32(1 + np.log(counts))
+        columns = para_ids, lengths, slots, masses, tokens.dictionary, np.bincount(slots, masses)
+        lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+        return pa.record_batch(lists, [field.split()[0] for field in _BLOCKS.split(",")])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tokens = [], 0
         for batch in batches:
-            batch = batch.filter(pc.greater(pc.list_value_length(batch["words"]), 0))
-            tokens = batch["words"].flatten()
-            ids = pc.index_in(tokens, listed).fill_null(-1).to_numpy()
-            rows = pc.list_parent_indices(batch["words"]).to_numpy()
-            cells, counts = np.unique((rows << 32 | ids)[ids >= 0], return_counts=True)
-            cell_bounds, other_bounds = (
-                np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-                for owners in (cells >> 32, rows[ids < 0])
-            )
-            yield pa.record_batch(
-                {
-                    "para_id": batch["para_id"],
-                    "ids": pa.ListArray.from_arrays(cell_bounds, cells.astype(np.int32)),
-                    "masses": pa.ListArray.from_arrays(cell_bounds, np.float32(1 + np.log(counts))),
-                    "other_words": pa.ListArray.from_arrays(other_bounds, tokens.filter(ids < 0)),
-                }
-            )
-
-    schema = "para_id BIGINT, ids ARRAY<INT>, masses ARRAY<FLOAT>, other_words ARRAY<STRING>"
-    return paragraphs.select("para_id", words("text").alias("words")).mapInArrow(encode, schema)
-
-
-def _explainer(
-    background: np.ndarray, topic_masses: np.ndarray
-) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
-    """A function from a batch to its topic mixes, and the mass it gives each topic and word."""
-    smoothed = topic_masses + _SMOOTHING
-    topical = np.float32((1 - BACKGROUND_SHARE) * smoothed / smoothed.sum(axis=1, keepdims=True))
-    common = np.float32(BACKGROUND_SHARE * background)
-    topics, listed = topical.shape
-
-    def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, masses = (batch[name].flatten().to_numpy() for name in ("ids", "masses"))
-        lengths = pc.list_value_length(batch["ids"]).to_numpy()
-        starts = (lengths.cumsum() - lengths)[lengths > 0]
-        by_topic, by_background = topical.take(ids, axis=1), common[ids]
-        mixes = np.full((topics, batch.num_rows), 1 / topics, np.float32)
+            held.append(batch.filter(pc.greater(pc.list_value_length(batch["words"]), 0)))
+            tokens += len(batch["words"].flatten())
+            if tokens >= tokens_per_block:
+                yield block_of(held)
+                held, tokens = [], 0
+        if tokens:
+            yield block_of(held)
+
+    blocks = paragraphs.select("para_id", words("text").alias("words")).mapInArrow(pack, _BLOCKS)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _model_of(by_word: DataFrame, topics: int) -> _Model:
+    sums = ", ".join(f"sum(vec[{n}])" for n in range(topics + 1))
+    by_word, measured = materialize_and_measure(by_word, totals=F.expr(f"array({sums})"))
+    return _Model(by_word, measured["totals"])
+
+
+def _random_model(vocabulary: DataFrame, topics: int, seed: int) -> _Model:
+    """Topics start apart in the common words, and the rare words follow their paragraphs."""
+    spread = "mass / (mass + 5) / power(2, 63)"
+    draws = (f"mass * (1 + {spread} * xxhash64({seed}, {n}, word))" for n in range(topics))
+    vector = F.expr(f"array(mass, {', '.join(draws)})").alias("vec")
+    return _model_of(vocabulary.select("word", vector), topics)
+
+
+def _explainer(totals: list[float]) -> Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]:
+    """From a block and its words' rows in slot order, the paragraphs' mixes and the new ``vec``."""
+
+    def explain(block: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        lengths, slots, masses = (
+            pc.list_flatten(block[name]).to_numpy() for name in ("lengths", "slots", "masses")
+        )
+        vectors = pc.list_flatten(rows["vec"]).to_numpy().reshape(len(rows), -1)
+        rates = np.float32((vectors + _SMOOTHING) / np.add(totals, _SMOOTHING)).T.take(slots, axis=1)
+        by_background, by_topic = BACKGROUND_SHARE * rates[0], (1 - BACKGROUND_SHARE) * rates[1:]
+        mixes = np.full((len(by_topic), len(lengths)), 1 / len(by_topic), np.float32)
         for _ in range(_MIX_ITERATIONS):
             claims = mixes.repeat(lengths, axis=1)
             claims *= by_topic
             claims *= masses / (claims.sum(axis=0) + by_background)
-            mixes[:, lengths > 0] = np.add.reduceat(claims, starts, axis=1) + _SMOOTHING
+            mixes = np.add.reduceat(claims, lengths.cumsum() - lengths, axis=1) + _SMOOTHING
             mixes /= mixes.sum(axis=0)
-        return mixes, np.array([np.bincount(ids, claim, listed) for claim in claims])
+        return mixes.T, np.column_stack([np.bincount(slots, part) for part in (masses, *claims)])
 
     return explain
 
 
-def _improve(encoded: DataFrame, background: np.ndarray, masses: np.ndarray) -> np.ndarray:
-    explain = _explainer(background, masses)
-    rows = encoded.select("ids", "masses")
-    return sum_over_batches(rows, masses.shape, lambda batch: explain(batch)[1])
+def _per_block(
+    blocks: DataFrame, uses: SparseMatrix, model: _Model, compute: Callable, schema: str
+) -> DataFrame:
+    compact = model.by_word.select("word", F.col("vec").cast("array<float>"))
+    rows = uses.join(compact).select("block", F.col("weight").alias("slot"), "word", "vec")
+    pairs = blocks.groupBy("own_block").cogroup(rows.groupBy("block"))
+    return pairs.applyInArrow(lambda block, rows: compute(block, rows.sort_by("slot")), schema)
 
 
-def _with_mixes(encoded: DataFrame, background: np.ndarray, masses: np.ndarray) -> DataFrame:
-    explain = _explainer(background, masses)
+def _improve(blocks: DataFrame, uses: SparseMatrix, model: _Model) -> _Model:
+    explain, width = _explainer(model.totals), len(model.totals)
 
-    @F.arrow_udf("array<double>")
-    def mix(ids: pa.Array, masses: pa.Array) -> pa.Array:
-        mixes = np.float64(explain(pa.record_batch({"ids": ids, "masses": masses}))[0])
-        return pa.array(list((mixes / mixes.sum(axis=0)).T), pa.list_(pa.float64()))
+    def claims(block: pa.Table, rows: pa.Table) -> pa.Table:
+        bounds = np.arange(len(rows) + 1, dtype=np.int32) * width
+        vectors = pa.ListArray.from_arrays(bounds, np.float32(explain(block, rows)[1]).ravel())
+        return pa.table({"word": rows["word"], "vec": vectors})
 
-    return encoded.select("para_id", "other_words", mix("ids", "masses").alias("mix"))
+    sums = F.expr(f"array({', '.join(f'sum(vec[{n}])' for n in range(width))})").alias("vec")
+    partial = _per_block(blocks, uses, model, claims, "word STRING, vec ARRAY<FLOAT>")
+    return _model_of(partial.groupBy("word").agg(sums), width - 1)
 
 
-def _word_weights(mixed: DataFrame, listed: pa.Array, masses: np.ndarray) -> DataFrame:
-    topics = range(len(masses))
-    learnt = pa.table({"word": listed, "masses": pa.array(list(masses.T), pa.list_(pa.float64()))})
-    inherited = (F.expr(f"{1 - BACKGROUND_SHARE} * sum(mass * mix[{n}])") for n in topics)
-    by_word, totals = materialize_and_measure(
-        _damped_counts(mixed, F.col("other_words"), "mix")
-        .groupBy("word")
-        .agg(F.array(*inherited).alias("masses"))
-        .unionByName(mixed.sparkSession.createDataFrame(learnt)),
-        masses=F.array(*(F.expr(f"sum(masses[{n}])") for n in topics)),
-    )
-    weight = F.col("mass") / F.lit(totals["masses"])[F.col("topic_no")]
-    cells = by_word.select("word", F.posexplode("masses").alias("topic_no", "mass"))
-    return cells.select("topic_no", "word", weight.alias("weight"))
+def _mixes(blocks: DataFrame, uses: SparseMatrix, model: _Model) -> DataFrame:
+    explain = _explainer(model.totals)
+
+    def mix(block: pa.Table, rows: pa.Table) -> pa.Table:
+        mixes = np.float64(explain(block, rows)[0])
+        bounds = np.arange(len(mixes) + 1, dtype=np.int32) * mixes.shape[1]
+        shares = pa.ListArray.from_arrays(bounds, (mixes / mixes.sum(axis=1)[:, None]).ravel())
+        return pa.table({"para_id": pc.list_flatten(block["para_ids"]), "mix": shares})
+
+    mixed = materialize(_per_block(blocks, uses, model, mix, "para_id BIGINT, mix ARRAY<DOUBLE>"))
+    return mixed.select("para_id", F.posexplode("mix").alias("topic_no", "share"))
+
+
+def _word_weights(model: _Model, vocabulary_size: int) -> DataFrame:
+    totals = [(total or 0.0) + _SMOOTHING * vocabulary_size for total in model.totals[1:]]
+    by_topic = F.posexplode(F.slice("vec", 2, len(totals))).alias("topic_no", "mass")
+    weight = (F.col("mass") + _SMOOTHING) / F.lit(totals)[F.col("topic_no")]
+    return model.by_word.select("word", by_topic).select("topic_no", "word", weight.alias("weight"))
 
 
 def learn_topics(
     paragraphs: DataFrame,
     topics: int = 12,
     iterations: int = 12,
-    min_paragraphs: int = 5,
     seed: int = 0,
+    tokens_per_block: int = TOKENS_PER_BLOCK,
 ) -> Topics:
-    """Learn topics from paragraphs with a unique ``para_id``; wordless ones get no mix.
-
-    Only a word found in ``min_paragraphs`` can be listed, but every word gets weights.
-    """
-    word_list = _list_words(paragraphs, min_paragraphs)
-    listed, word_masses = word_list["word"].combine_chunks(), word_list["mass"].to_numpy()
-    encoded = materialize(_encode(paragraphs, listed))
-
-    background = word_masses / word_masses.sum()
-    masses = word_masses * np.random.default_rng(seed).gamma(4.0, size=(topics, len(listed)))
-    for _ in range(iterations):
-        masses = _improve(encoded, background, masses)
-
-    mixed = materialize(_with_mixes(encoded, background, masses))
-    return Topics(
-        word_weights=_word_weights(mixed, listed, masses),
-        paragraph_mixes=mixed.select("para_id", F.posexplode("mix").alias("topic_no", "share")),
+    """Learn topics from paragraphs with a unique ``para_id``; wordless ones get no mix."""
+    packed = _pack(paragraphs, tokens_per_block)
+    entries = packed.select("block", F.posexplode(F.arrays_zip("words", "word_masses")))
+    entries = entries.select("block", "pos", "col.*").toDF("block", "weight", "word", "mass")
+    vocabulary, measured = materialize_and_measure(
+        entries.groupBy("word").agg(F.sum("mass").alias("mass"), F.count("*").alias("cells")),
+        words=F.count("*"),
     )
+    model = _random_model(vocabulary, topics, seed)
+    matrices = packed.withColumnRenamed("block", "own_block").drop("words", "word_masses")
+    placed = matrices.repartition(shuffle_partitions(paragraphs.sparkSession), "own_block")
+    with cached(placed) as blocks, SparseMatrix(entries, "word", "block", vocabulary) as uses:
+        for _ in range(iterations):
+            model = _improve(blocks, uses, model)
+        return Topics(_word_weights(model, measured["words"]), _mixes(blocks, uses, model))

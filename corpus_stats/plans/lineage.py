@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,3 +48,15 @@ def materialize_and_measure(
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. A lost part is computed again."""
+    rows.persist()
+    try:
+        # Filled now, or every use in the first plan would start filling it at the same time.
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -156,6 +156,33 @@ def test_weak_axes_are_found_beside_a_dominant_one(spark):
     assert values == pytest.approx(exact[:10].tolist(), rel=0.02)
 
 
+@pytest.mark.parametrize("repeats", [2_000, 200_000])
+def test_two_all_but_equal_books_have_two_axes(spark, repeats):
+    matrix = np.array([[repeats, 1], [repeats + 1, 1]])
+    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), compute_uv=False)
+    vectors, values = word_vectors(books_frame(spark, ["x " * n + "y" for n, _ in matrix]))
+    axes = np.array([row.vec for row in vectors.collect()])
+    assert axes.T @ axes == pytest.approx(np.eye(2), abs=1e-9)
+    assert values == pytest.approx(exact.tolist(), rel=0.02, abs=0)
+
+
+def test_any_number_of_genres_is_scored(spark):
+    genres = 10_001
+    texts = [f"w{n} w{n}" for n in range(genres)]
+    book_words = word_totals(books_frame(spark, [*texts, "w7 unseen", "unseen"]), by=["book_id"])
+    labels = frame_of(spark, [(n, f"g{n}") for n in range(genres)], "book_id BIGINT, genre STRING")
+    predicted = GenreModel.train(book_words, labels).predict(book_words)
+    expected = {n: (f"g{n}",) for n in range(genres)} | {genres: ("g7",), genres + 1: ("g0",)}
+    assert by_key(predicted.drop("log_score")) == expected
+
+
+def test_a_small_genre_can_win_a_book_with_which_it_shares_no_word(spark):
+    book_words = word_totals(books_frame(spark, ["a " * 99 + "b", "c", "b"]), by=["book_id"])
+    labels = frame_of(spark, [(0, "long"), (1, "short")], "book_id BIGINT, genre STRING")
+    predicted = by_key(GenreModel.train(book_words, labels).predict(book_words))
+    assert predicted[2] == ("short", pytest.approx(np.log(1 / 2 * 1 / 4)))
+
+
 def test_held_out_books_get_their_genres(spark):
     texts, themes = themed_texts(60, 3)
     book_words = word_totals(books_frame(spark, [*texts, "unseen"]), by=["book_id"])
@@ -187,9 +214,28 @@ def test_topics_learnt_from_some_paragraphs_sort_held_out_ones(spark):
     assert likeliest[300:] == [topic_of_theme[theme] for theme in themes[300:]]
     assert weights["rarity"].argmax() == topic_of_theme[themes[0]]
     main_topics = dict(topics.paragraph_mixes.where("share > 0.5").drop("share").collect())
+    assert weights["spam"].max() < 0.01 and main_topics.pop(300) == weights["spam"].argmax()
     assert main_topics == {n: topic_of_theme[theme] for n, theme in enumerate(themes[:300])}
 
 
+def test_a_theme_made_only_of_rare_words_gets_its_topic(spark):
+    rng = random.Random(5)
+    texts, themes = themed_texts(200, 2)
+    rare = [" ".join(f"rare{n}" for n in rng.sample(range(400), 300)) for _ in range(4)]
+    paragraphs = texts_frame(spark, texts + rare).repartition(5)
+    mixes = learn_topics(paragraphs, topics=3, iterations=20).paragraph_mixes
+    main_topics = dict(mixes.where("share > 0.5").drop("share").collect())
+    pairs = {(theme, main_topics[n]) for n, theme in enumerate(themes + [2] * 4)}
+    assert sorted(topic for _, topic in pairs) == [0, 1, 2]
+
+
+def test_every_word_of_a_large_vocabulary_shapes_its_paragraph(spark):
+    texts = [" ".join(f"p{n}w{k}" for k in range(700)) for n in range(100)] + ["x" * 1000]
+    topics = learn_topics(texts_frame(spark, texts), topics=2, tokens_per_block=10_000)
+    assert topics.word_weights.count() == 2 * 70_001
+    assert topics.paragraph_mixes.where("share > 0.9").count() == len(texts)
+
+
 def test_topics_cover_every_word_and_paragraph(spark, data_dir, tmp_path):
     words = {row["para_id"]: plain_words(row["text"]) for row in table_rows(data_dir, "paragraphs")}
     mixes = models.topic_model(spark, data_dir, f"{tmp_path}/topics")
