@@ -8,14 +8,16 @@ in which the rows of each hot key are dealt over many tasks.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from corpus_stats.plans.lineage import materialize, materialize_and_measure
+from corpus_stats.plans.lineage import cached, materialize_and_measure
 from corpus_stats.session import cores, shuffle_partitions
+from corpus_stats.sources.tables import save_table
 
 # Higher than Spark's default, which applies to compressed or estimated sizes, not measured ones.
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -59,7 +61,8 @@ class HotKeys:
     @classmethod
     def count(cls, rows: DataFrame, key: Sequence[str]) -> Self:
         """Find hot keys by counting the rows themselves."""
-        return cls.find(materialize(rows.groupBy(*key).count()), key, "count")
+        with cached(rows.groupBy(*key).count()) as sizes:
+            return cls.find(sizes, key, "count")
 
     @property
     def join_key(self) -> list[str]:
@@ -112,7 +115,8 @@ class Lookup:
 
     ``frequency`` may name a column that is proportional to the number of rows each key will
     match, which saves counting those rows when the table is too large to broadcast. A caller that
-    has proven the table to take ``at_most_bytes`` saves measuring it when that is small enough.
+    has proven the table to take ``at_most_bytes`` saves measuring it when that is small enough. A
+    table that must outlast the checkpoint folder is stored in the new ``folder`` instead.
     """
 
     def __init__(
@@ -121,9 +125,13 @@ class Lookup:
         *key: str,
         frequency: str | None = None,
         at_most_bytes: float = math.inf,
+        folder: str | None = None,
     ) -> None:
         limit = _broadcast_limit(table.sparkSession)
-        if at_most_bytes > limit:
+        if folder:
+            table = save_table(table, folder)
+            at_most_bytes = table.agg(F.sum(bytes_per_row(table))).first()[0] or 0
+        elif at_most_bytes > limit:
             table, measured = materialize_and_measure(table, bytes=F.sum(bytes_per_row(table)))
             at_most_bytes = measured["bytes"] or 0
         self.table = table
@@ -142,3 +150,13 @@ class Lookup:
             hot = HotKeys.count(rows, self._key)
         replicated = hot.replicate(self.table).hint("merge")
         return hot.scatter(rows).join(replicated, hot.join_key, how).drop(_SALT)
+
+    def join_in_place(self, rows: DataFrame, block_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+        """An inner join for rows too many or too wide to shuffle, such as a corpus to be searched.
+
+        The table is broadcast in blocks of about ``block_bytes``, with one pass over the rows each.
+        """
+        blocks = max(1, math.ceil(self.bytes / block_bytes))
+        block_of_row = F.pmod(F.xxhash64(*self.table.columns), F.lit(blocks))
+        parts = (F.broadcast(self.table.where(block_of_row == block)) for block in range(blocks))
+        return reduce(DataFrame.union, (rows.join(part, self._key) for part in parts))

@@ -26,19 +26,6 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def top_by_count(rows: DataFrame, count: str, tie_break: str, limit: int) -> DataFrame:
-    """The ``limit`` rows with the highest ``count``, for limits in the thousands and above.
-
-    A plain sort and limit would send ``limit`` rows from every partition to one task. The
-    histogram of the counts is far smaller, and gives the lowest count that can make the list.
-    """
-    rows = materialize(rows)
-    histogram = rows.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).take(limit)
-    reached = accumulate(size for _, size in histogram)
-    cut_off = next((bar[0] for bar, total in zip(histogram, reached) if total >= limit), 0)
-    return rows.where(F.col(count) >= cut_off).orderBy(F.desc(count), tie_break).limit(limit)
-
-
 def with_running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, Column]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from corpus_stats.session import cores
+from corpus_stats.sources.filesystem import is_glob, qualify
 from corpus_stats.sources.text_files import describe_lines
 
 # A batch takes at most so much input per core, which bounds its shuffles even after an outage.
@@ -29,5 +30,10 @@ def watch_table(
 def watch_text_files(
     spark: SparkSession, folders: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the text files that land below a folder or glob, as in ``read_lines``."""
-    return describe_lines(_reader(spark, files_per_batch).text(folders))
+    """The lines of the text files that land below a folder or glob, as in ``read_lines``.
+
+    However deep a file lies, its ``folder`` is the one that the glob matches, or else the one
+    directly below the watched folder.
+    """
+    depth = sum(map(bool, qualify(spark, folders).split("/"))) + (not is_glob(folders))
+    return describe_lines(_reader(spark, files_per_batch).text(folders), depth)

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,15 +30,12 @@ FOLDERS_PER_REWRITE = 4
 class Table:
     """A table of a store. ``combine`` folds rows that share a key; without it rows accumulate.
 
-    ``combine`` must give the same rows whether it is applied once or in stages. Where it can
-    fail, ``rewrite_on_upsert`` makes it fail the load that is to blame rather than later readers,
-    at the price of rewriting the whole table for every load.
+    ``combine`` must give the same rows whether it is applied once or in stages.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: Sequence[str] = ()
-    rewrite_on_upsert: bool = False
 
 
 class _Folder(NamedTuple):
@@ -51,6 +48,7 @@ class _Manifest:
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
     folders: dict[str, list[_Folder]] = field(default_factory=dict)
+    facts: dict[str, Any] = field(default_factory=dict)
 
     def has(self, load: str, batch: int) -> bool:
         return self.applied.get(load, -1) >= batch
@@ -75,6 +73,7 @@ class TableStore:
         self.spark = spark
         self.path = path
         self._tables = tables
+        self._last_seen = 0
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last completed upsert."""
@@ -92,13 +91,22 @@ class TableStore:
         """Whether the tables contain a load, or that batch of a load that comes in batches."""
         return self._manifest().has(load, batch)
 
+    def facts(self) -> dict[str, Any]:
+        """The latest value of every fact recorded by an upsert."""
+        return self._manifest().facts
+
     def upsert(
-        self, changes: Mapping[str, DataFrame], load: str | None = None, batch: int = 0
+        self,
+        changes: Mapping[str, DataFrame],
+        load: str | None = None,
+        batch: int = 0,
+        facts: Mapping[str, Any] | None = None,
     ) -> bool:
         """Combine rows with the stored rows of their keys and insert the rest, all or nothing.
 
         ``changes`` has at most one row per key for each table. A named load is recorded, and
         replaying it changes nothing and returns False. A load's batches come in ascending order.
+        ``facts`` are small JSON values that are committed together with the rows.
         """
         manifest = self._manifest()
         if load is not None:
@@ -106,10 +114,12 @@ class TableStore:
                 return False
             manifest.applied[load] = batch
         manifest.version += 1
+        manifest.facts |= facts or {}
         for table, rows in changes.items():
             manifest.folders[table] = self._write(table, rows, manifest)
-        path = f"{self.path}/_manifests/{manifest.version:012d}.json"
+        path = self._manifest_path(manifest.version)
         filesystem.publish_small_file(self.spark, path, json.dumps(asdict(manifest)))
+        self._last_seen = manifest.version
         return True
 
     def unused_folders(self) -> list[str]:
@@ -123,12 +133,26 @@ class TableStore:
             and int(name.partition("-")[0]) <= manifest.version
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
+
+    def _newest_manifest_path(self) -> str | None:
+        """Versions are consecutive, so the folder is listed only when there is none to go on from."""
+        version = self._last_seen
+        if not filesystem.exists(self.spark, self._manifest_path(version)):
+            pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"
+            return filesystem.last_match(self.spark, pattern)
+        while filesystem.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        return self._manifest_path(version)
+
     def _manifest(self) -> _Manifest:
-        pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"
-        newest = filesystem.last_match(self.spark, pattern)
+        newest = self._newest_manifest_path()
         if newest is None:
             return _Manifest()
-        return _Manifest(**json.loads(filesystem.read_small_file(self.spark, newest)))
+        manifest = _Manifest(**json.loads(filesystem.read_small_file(self.spark, newest)))
+        self._last_seen = manifest.version
+        return manifest
 
     def _scan(self, table: str, folders: Sequence[_Folder]) -> DataFrame:
         # One scan each, because Spark cannot read several partitioned folders as one.
@@ -139,7 +163,7 @@ class TableStore:
     def _write(self, table: str, rows: DataFrame, manifest: _Manifest) -> list[_Folder]:
         """Write a load's rows, with any folders due for a rewrite, and return the live folders."""
         definition, folders = self._tables[table], manifest.folders_of(table)
-        due = folders if definition.rewrite_on_upsert else _due_for_rewrite(folders)
+        due = _due_for_rewrite(folders)
         if due:
             rows = definition.combine(self._scan(table, due).unionByName(rows))
         name = f"{manifest.version:012d}-{uuid.uuid4().hex}"

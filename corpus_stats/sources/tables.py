@@ -1,7 +1,10 @@
 """Parquet tables: the inputs in a data folder and results saved for later jobs."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 from corpus_stats import schemas
 from corpus_stats.functions.moments import STATISTICS
 from corpus_stats.session import cores
-from corpus_stats.sources.filesystem import escape_glob, parquet_layout, require_new
+from corpus_stats.sources.filesystem import escape_glob, parquet_layout, qualify, require_new
 
 # Spark splits a file neither inside a row group nor, by default, into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -49,8 +52,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write rows to a new Parquet folder."""
     require_new(rows.sparkSession, path)
     if partition_by:
-        # Ranges give every folder few files, yet share a hot folder's rows among many tasks.
-        rows = rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
+        # Gives every folder few files, yet shares a hot folder's rows among many tasks.
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
 
 
@@ -60,6 +63,41 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet folder bucketed and sorted by ``key``, which a join on that key never shuffles."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    buckets: int
+
+    @contextmanager
+    def _named(self) -> Iterator[str]:
+        """Spark uses buckets only through a catalog. Dropping the name leaves the files alone."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        location = qualify(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key}) "
+            f"SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, with the columns in the schema's order, as one more file per bucket."""
+        with self._named() as name:
+            rows.repartition(self.buckets, self.key).write.insertInto(name)
+
+    def read(self) -> DataFrame:
+        """The rows appended so far."""
+        with self._named() as name:
+            return self.spark.table(name)
+
+
 def _require_stats_schema(table: DataFrame, description: str) -> None:
     expected = StructType.fromDDL(schemas.WORD_STATS).simpleString()
     found = table.schema.simpleString()

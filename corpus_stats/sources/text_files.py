@@ -32,15 +32,18 @@ def _unquote(uri_part: Column) -> Column:
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
 
-def describe_lines(scan: DataFrame) -> DataFrame:
+def describe_lines(scan: DataFrame, folder_depth: int | None = None) -> DataFrame:
     """Name the columns of a batch or streaming text scan. Those a job does not use cost nothing.
 
-    ``line`` holds the bytes as read; in ``text`` malformed UTF-8 has become U+FFFD.
+    ``line`` holds the bytes as read; in ``text`` malformed UTF-8 has become U+FFFD. ``folder`` is
+    the file's parent or, if that lies deeper, the part of its path at ``folder_depth``.
     """
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    parts = F.array_remove(F.split(path, "/"), "")
+    folder = F.element_at(parts, F.least(F.size(parts) - 1, F.lit(folder_depth)))
     return scan.where(~is_hidden_file(name)).select(
         path.alias("file_path"),
-        _unquote(F.split_part(path, F.lit("/"), F.lit(-2))).alias("folder"),
+        _unquote(folder).alias("folder"),
         _unquote(name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),

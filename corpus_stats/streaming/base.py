@@ -1,13 +1,16 @@
 """What all streaming jobs share: exactly-once upserts and restarts."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import ClassVar
+from contextlib import ExitStack
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpus_stats.session import cores, default_settings, is_local
+from corpus_stats.plans.lineage import cached
+from corpus_stats.session import cores, default_settings, is_local, shuffle_partitions
 from corpus_stats.sources.store import Table, TableStore
 from corpus_stats.sources.text_files import listing_settings
 
@@ -29,6 +32,12 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
+def batch_partitions(spark: SparkSession) -> int:
+    """How many partitions the shuffles of a stream's batches have."""
+    with default_settings(spark, _stream_settings(spark)):
+        return shuffle_partitions(spark)
+
+
 class StreamJob(ABC):
     """A stream whose batches are upserted into the tables of a store under ``path``.
 
@@ -41,6 +50,15 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = TableStore(spark, path, self.tables)
+        self._batch_caches = ExitStack()
+
+    def standing_folder(self, name: str) -> str:
+        """A new folder for a table that all batches read. It lasts as long as the store does."""
+        return f"{self.store.path}/_standing/{name}-{uuid.uuid4().hex}"
+
+    def for_this_batch(self, rows: DataFrame) -> DataFrame:
+        """Rows that ``changes`` uses twice, computed once and released when the batch ends."""
+        return self._batch_caches.enter_context(cached(rows))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Steps on the stream itself, for those that need state across batches."""
@@ -50,6 +68,10 @@ class StreamJob(ABC):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         """The rows that one batch brings to each table."""
 
+    def check(self, changes: Mapping[str, DataFrame]) -> Mapping[str, Any]:
+        """Fail a batch that must not be committed, or return the facts to commit with it."""
+        return {}
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last committed batch."""
@@ -77,5 +99,7 @@ class StreamJob(ABC):
         if self.store.is_applied(_FEED, batch_no):
             # The tables have this batch, but the state of ``prepare`` advances only if it is read.
             batch.write.format("noop").mode("append").save()
-        else:
-            self.store.upsert(self.changes(batch), _FEED, batch_no)
+            return
+        with self._batch_caches:
+            changes = self.changes(batch)
+            self.store.upsert(changes, _FEED, batch_no, self.check(changes))

@@ -11,11 +11,11 @@ from corpus_stats.functions.outliers import has_spread, least_unusual_count, z_s
 from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms, term_counts, word_totals
 from corpus_stats.operators.summaries import add_moments, screen_summary
-from corpus_stats.plans.lineage import materialize
 from corpus_stats.plans.lookup import Lookup
 from corpus_stats.plans.ordering import top_per_group
 from corpus_stats.sources.store import Table
-from corpus_stats.streaming.base import StreamJob
+from corpus_stats.sources.tables import BucketedTable
+from corpus_stats.streaming.base import StreamJob, batch_partitions
 from corpus_stats.streaming.deliveries import first_deliveries
 
 _HOURLY_COUNTERS = ("input_documents", "output_words", "input_words", "late_rows")
@@ -69,7 +69,7 @@ class IngestCounters(StreamJob):
         hours = [row.hour_no for row in rows.select(hour_no).distinct().collect()]
         seen = self.store.read("hour_words").where(f"hour_no IN ({_sql_list(hours)})")
         is_new = F.col("word").isNotNull() & F.col("seen").isNull()
-        tallies = materialize(
+        tallies = self.for_this_batch(
             tallies.join(seen.withColumn("seen", F.lit(True)), ["hour_no", "word"], "left")
         )
         counters = tallies.withColumns(
@@ -106,7 +106,11 @@ class NewWords(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, known: DataFrame) -> None:
         super().__init__(spark, path)
-        self._known = materialize(known.select("word").distinct())
+        # Bucketed, so that a batch's words go to the vocabulary and the vocabulary stays put.
+        folder = self.standing_folder("known-words")
+        vocabulary = BucketedTable(spark, folder, "word STRING", "word", batch_partitions(spark))
+        vocabulary.append(known.select("word").distinct())
+        self._known = vocabulary.read()
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         rows = batch.withColumnRenamed("received_at", "first_seen")
@@ -180,13 +184,16 @@ class UnusualCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, summary: DataFrame) -> None:
         super().__init__(spark, path)
         usual = add_moments(screen_summary(summary).accepted).where(has_spread())
-        self._usual = Lookup(usual.withColumn("unusual_from", least_unusual_count()), "word")
+        limits = usual.withColumn("unusual_from", least_unusual_count())
+        self._usual = Lookup(limits, "word", folder=self.standing_folder("usual-counts"))
+        self._least_unusual = self._usual.table.agg(F.min("unusual_from")).first()[0] or 2**31
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        counts = self._usual.join(term_counts(batch, ["para_id"]))
+        suspects = term_counts(batch, ["para_id"]).where(F.col("tf") >= self._least_unusual)
+        counts = self._usual.join(self.for_this_batch(suspects))
         unusual = counts.where(F.col("tf") >= F.col("unusual_from"))
         return {"alerts": unusual.select("para_id", "word", "tf", z_score("tf").alias("z_score"))}
 

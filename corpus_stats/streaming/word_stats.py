@@ -75,6 +75,10 @@ def _add_lines(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("line_count").alias("line_count"), *summed_moments())
 
 
+def _largest_sum(stats: DataFrame) -> int:
+    return stats.agg(F.max(F.greatest(*MOMENTS))).first()[0] or 0
+
+
 class MasterStats(_StatsJob):
     """One table folded from the statistics lines of the runs that ``runs`` lists as finished.
 
@@ -83,18 +87,15 @@ class MasterStats(_StatsJob):
     """
 
     tables = {
-        "stats": Table(
-            f"word STRING, line_count BIGINT, {schemas.MOMENT_FIELDS}",
-            _add_lines,
-            rewrite_on_upsert=True,
-        ),
+        "stats": Table(f"word STRING, line_count BIGINT, {schemas.MOMENT_FIELDS}", _add_lines),
         "quarantine": Table(f"{schemas.STATS_LINES}, reason STRING"),
     }
 
     def __init__(self, spark: SparkSession, path: str, runs: DataFrame) -> None:
         super().__init__(spark, path)
         finished = F.col("finished_at").isNotNull().alias("is_finished")
-        self._runs = Lookup(runs.select("run_id", finished), "run_id")
+        folder = self.standing_folder("runs")
+        self._runs = Lookup(runs.select("run_id", finished), "run_id", folder=folder)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         finished = F.col("is_finished")
@@ -107,6 +108,17 @@ class MasterStats(_StatsJob):
         counted, refused = Screened.by_reason(parsed, reason)
         one_line = F.lit(1).cast("long").alias("line_count")
         return {
-            "stats": _add_lines(counted.select("word", one_line, *MOMENTS)),
+            "stats": self.for_this_batch(_add_lines(counted.select("word", one_line, *MOMENTS))),
             "quarantine": refused.select(*batch.columns, "reason"),
         }
+
+    def check(self, changes: Mapping[str, DataFrame]) -> Mapping[str, int]:
+        """Keep a ceiling over all sums, and read the stored table only if it passes 64 bits."""
+        added, before = changes["stats"], self.store.facts().get("ceiling")
+        if before is None:
+            before = _largest_sum(self.store.read("stats"))
+        ceiling = before + _largest_sum(added)
+        if ceiling >= 2**63:
+            touched = self.store.read("stats").join(added, "word", "semi")
+            ceiling = max(before, _largest_sum(_add_lines(touched.unionByName(added))))
+        return {"ceiling": ceiling}

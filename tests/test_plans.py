@@ -14,7 +14,7 @@ from corpus_stats.operators.recurrence import recurrence_gaps
 from corpus_stats.plans.gram import column_products
 from corpus_stats.plans.lineage import shared_folder
 from corpus_stats.plans.lookup import HotKeys, Lookup
-from corpus_stats.plans.ordering import top_by_count, top_per_group, with_running_totals
+from corpus_stats.plans.ordering import top_per_group, with_running_totals
 from corpus_stats.plans.sparse import SparseMatrix
 from corpus_stats.session import default_settings
 from tests.helpers import by_key, frame_of, physical_plan, rows_of, texts_frame
@@ -80,11 +80,11 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
-@pytest.mark.parametrize("limit", [1, 10, 15, 1000])
-def test_a_cut_off_from_the_histogram_keeps_the_top_rows(spark, limit):
-    rows = spark.range(100).selectExpr("id", "id % 10 AS size")
-    expected = sorted(range(100), key=lambda n: (-(n % 10), n))[:limit]
-    assert [row.id for row in top_by_count(rows, "size", "id", limit).collect()] == expected
+def test_a_join_in_place_broadcasts_blocks_and_never_shuffles(skewed, keyed, without_broadcasts):
+    joined = Lookup(keyed, "key").join_in_place(skewed, block_bytes=12_000)
+    plan = physical_plan(joined)
+    assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
+    assert rows_of(joined) == rows_of(skewed.join(keyed, "key"))
 
 
 def test_running_totals_cross_ranges_without_a_single_partition(spark):

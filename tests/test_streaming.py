@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corpus_stats import schemas
+from corpus_stats.plans.lineage import shared_folder
 from corpus_stats.sources.feeds import watch_table, watch_text_files
 from corpus_stats.streaming.monitoring import IngestCounters, NewWords, TrendingWords, UnusualCounts
 from corpus_stats.streaming.word_stats import (
@@ -13,7 +14,15 @@ from corpus_stats.streaming.word_stats import (
     MasterStats,
     RunningWordStats,
 )
-from tests.helpers import by_key, frame_of, plain_stats, rows_of, write_files
+from tests.helpers import (
+    by_key,
+    frame_of,
+    physical_plan,
+    plain_stats,
+    rows_of,
+    snapshot,
+    write_files,
+)
 from tests.odd_tables import at
 from tests.stops import stopping_after_commit, stopping_before_commit
 
@@ -140,6 +149,57 @@ def test_an_overflowing_batch_fails_and_leaves_the_master_table_readable(spark,
     assert by_key(job.store.read("stats")) == {"w": (1, 1, 1, 2**62)}
 
 
+def test_a_one_line_batch_writes_one_row_even_beside_huge_counts(spark, tmp_path):
+    log = frame_of(spark, [(1, 1, at(0), at(1))], schemas.INPUT_TABLES["stats_runs"])
+    job = MasterStats(spark, f"{tmp_path}/store", log)
+    for n, words in enumerate([range(500), ["new"]]):
+        lines = [(0, 1, 0, f"{word}\t1,1,{2**62}") for word in words]
+        frame_of(spark, lines, schemas.STATS_LINES).write.parquet(f"{tmp_path}/feed/{n}")
+        job.run(watch_table(spark, f"{tmp_path}/feed", schemas.STATS_LINES))
+    folders = sorted((tmp_path / "store" / "stats").iterdir())
+    assert [spark.read.parquet(str(folder)).count() for folder in folders] == [500, 1]
+
+
+@pytest.mark.parametrize("job_type", [IngestCounters, NewWords, UnusualCounts])
+def test_a_stream_keeps_nothing_in_the_checkpoint_folder_or_the_cache(
+    spark, tmp_path, without_broadcasts, job_type
+):
+    shared = shared_folder(spark).removeprefix("file:")
+    before = snapshot(shared).keys()
+    summary = frame_of(spark, [("a", 100, 110, 125)], schemas.WORD_MOMENTS)
+    job = job_type(spark, f"{tmp_path}/store", *[summary] * (job_type is not IngestCounters))
+    frame_of(spark, DELIVERIES[1], schemas.PARAGRAPHS).write.parquet(f"{tmp_path}/feed")
+    job.run(watch_table(spark, f"{tmp_path}/feed", schemas.PARAGRAPHS))
+    assert not job.result().isEmpty()
+    assert snapshot(shared).keys() <= before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_alerts_read_a_batch_once_without_broadcasts(spark, tmp_path, without_broadcasts):
+    summary = frame_of(spark, [("a", 100, 110, 125)], schemas.WORD_MOMENTS)
+    frame_of(spark, DELIVERIES[1], schemas.PARAGRAPHS).write.parquet(f"{tmp_path}/feed")
+    job = UnusualCounts(spark, f"{tmp_path}/store", summary)
+    query = job.start(watch_table(spark, f"{tmp_path}/feed", schemas.PARAGRAPHS))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(DELIVERIES[1])
+
+
+def test_the_known_vocabulary_is_never_shuffled(spark, tmp_path, without_broadcasts):
+    job = NewWords(spark, str(tmp_path), frame_of(spark, [("a",)], "word STRING"))
+    sightings = job.changes(frame_of(spark, DELIVERIES[1], schemas.PARAGRAPHS))["sightings"]
+    plan = physical_plan(sightings)
+    known_side = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
+    assert "Bucketed: true" in plan and not any("Exchange" in line for line in known_side)
+
+
+@pytest.mark.parametrize("pattern", ["", "/", "/*", "/{press,archive}"])
+def test_nested_files_count_for_their_top_folder(spark, tmp_path, pattern):
+    landing = write_files(tmp_path / "in", {"press/2024/x.txt": "a", "archive/2024/x.txt": "a"})
+    job = FolderWordStats(spark, f"{tmp_path}/store")
+    job.run(watch_text_files(spark, landing + pattern))
+    assert rows_of(job.result().select("folder", "doc_count")) == [("archive", 1), ("press", 1)]
+
+
 def test_an_empty_summary_raises_no_alerts(spark, tmp_path):
     summary = frame_of(spark, [], schemas.WORD_MOMENTS)
     job = run_with_stops(spark, tmp_path, lambda *place: UnusualCounts(*place, summary))
