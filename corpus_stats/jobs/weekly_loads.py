@@ -1,8 +1,11 @@
 """A statistics table that grows by weekly loads of new paragraphs."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_stats import schemas
@@ -14,6 +17,28 @@ from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.sources.store import Table, TableStore
 from corpus_stats.sources.tables import save_table
 
+WEEK = timedelta(weeks=1)
+
+
+class ChangedLoadError(ValueError):
+    """Raised when a feed holds other paragraphs for a week than those that were applied."""
+
+
+def received_in(weeks: Sequence[date]) -> Column:
+    """Whether a row arrived in one of the weeks, as ranges that a Parquet scan can skip by."""
+    midnights = sorted(datetime.combine(monday, time(), UTC) for monday in weeks)
+    starts = (start for start in midnights if start - WEEK not in midnights)
+    ends = (start + WEEK for start in midnights if start + WEEK not in midnights)
+    received_at = F.col("received_at")
+    return reduce(or_, ((received_at >= a) & (received_at < b) for a, b in zip(starts, ends)))
+
+
+def _weekly_contents(feed: DataFrame) -> dict[date, list[int]]:
+    """Per week, the number and a checksum of its distinct ids. No text is read for this."""
+    ids = feed.select(utc_week("received_at").alias("week"), "para_id").distinct()
+    totals = ids.groupBy("week").agg(F.count("*"), F.bit_xor(F.xxhash64("para_id")))
+    return {week: contents for week, *contents in totals.collect()}
+
 
 def _combine_loads(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(
@@ -27,7 +52,7 @@ class WeeklyStatsTable:
     """Word statistics with the first and last load that contained each word.
 
     A load is the paragraphs received in one UTC week and is named by that week's Monday. It is
-    applied once, whole or not at all, so hand in a week only after it has ended.
+    applied once, whole or not at all, and cannot be added to afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,25 +63,37 @@ class WeeklyStatsTable:
         """The weeks that the table contains."""
         return [date.fromisoformat(name) for name in self.store.applied_loads()]
 
-    def load(self, feed: DataFrame) -> list[date]:
+    def load(self, feed: DataFrame, closed_before: date = date.max) -> list[date]:
         """Apply the weeks of a paragraph feed that the table lacks, and return them.
 
-        The text of all those weeks is counted in one pass; that of applied weeks is not counted.
+        A week with any day from ``closed_before`` on is left for a later call, so pass today's
+        date for a feed that is still growing. If the feed has other paragraphs for an applied week
+        than it had then, nothing is applied and ``ChangedLoadError`` is raised.
+
+        The text of all new weeks is counted in one pass; that of applied weeks is skipped.
         """
-        week = F.col("week")
-        pending = feed.withColumn("week", utc_week("received_at")).where(
-            ~week.isin(self.applied_loads())
-        )
-        weeks = sorted(row.week for row in pending.select(week).distinct().collect())
+        contents, applied = _weekly_contents(feed), self.store.facts()
+        for monday, found in sorted(contents.items()):
+            recorded = applied.get(monday.isoformat(), found)
+            if recorded != found:
+                raise ChangedLoadError(
+                    f"the week of {monday} was applied with {recorded[0]} paragraphs, "
+                    f"but the feed now has a different set of {found[0]}"
+                )
+        closed = {monday for monday in contents if monday + WEEK <= closed_before}
+        weeks = sorted(closed.difference(self.applied_loads()))
         if not weeks:
             return []
+        week = F.col("week")
+        pending = feed.where(received_in(weeks)).withColumn("week", utc_week("received_at"))
         moments = word_moments(distinct_paragraphs(pending, "week"), by=["week"])
         # Sorted by week, so that each load below reads only its own pages of the files.
         by_week = moments.sortWithinPartitions(week)
         staged = save_table(by_week, scratch_path(self.store.spark, "loads"))
         for monday in weeks:
             rows = staged.where(week == monday).withColumns({"first_load": week, "last_load": week})
-            self.store.upsert({"stats": rows.drop("week")}, load=monday.isoformat())
+            name = monday.isoformat()
+            self.store.upsert({"stats": rows.drop("week")}, name, facts={name: contents[monday]})
         return weeks
 
     def read(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_stats import merge_summaries, schemas
 from corpus_stats.jobs.edits import EditableStatsTable
 from corpus_stats.jobs.shard_summaries import SourceSummaries
-from corpus_stats.jobs.weekly_loads import WeeklyStatsTable
+from corpus_stats.jobs.weekly_loads import ChangedLoadError, WeeklyStatsTable, received_in
 from corpus_stats.operators.summaries import add_moments
 from corpus_stats.sources import filesystem
 from corpus_stats.sources.store import Table, TableStore
@@ -40,6 +41,16 @@ def test_many_loads_are_folded_into_few_folders(spark, tmp_path):
     assert not any(folder in file for folder in unused for file in stats.inputFiles())
 
 
+def test_manifests_are_listed_once_and_other_writers_are_still_seen(spark, tmp_path):
+    writer, reader = (TableStore(spark, str(tmp_path), {}) for _ in range(2))
+    writer.upsert({}, "first")
+    assert reader.applied_loads() == ["first"]
+    with patch.object(filesystem, "last_match", side_effect=AssertionError):
+        writer.upsert({}, "second", facts={"size": 1})
+        writer.upsert({}, "third")
+        assert (reader.applied_loads(), reader.facts()) == (["first", "second", "third"], {"size": 1})
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     filesystem.publish_small_file(spark, f"{tmp_path}/manifest", "first")
     with pytest.raises(FileExistsError):
@@ -70,6 +81,30 @@ def test_weekly_loads_may_come_in_any_order_and_again(spark, tmp_path):
     assert by_key(table.read()) == ALL_WEEKS
 
 
+@pytest.mark.parametrize("replay", [[FEED[1], (4, "friday", at(96))], [(4, "friday", at(96))]])
+def test_an_applied_week_that_has_changed_is_refused(spark, tmp_path, replay):
+    table = WeeklyStatsTable(spark, str(tmp_path))
+    table.load(feed_frame(spark, FEED[1:3]))
+    before = snapshot(tmp_path)
+    with pytest.raises(ChangedLoadError, match="2024-03-04"):
+        table.load(feed_frame(spark, [*replay, FEED[3]]))
+    assert snapshot(tmp_path) == before
+
+
+def test_an_open_week_waits_until_it_has_ended(spark, tmp_path):
+    table, feed = WeeklyStatsTable(spark, str(tmp_path)), feed_frame(spark, FEED)
+    assert table.load(feed, closed_before=date(2024, 3, 17)) == WEEKS[:2]
+    assert table.load(feed, closed_before=date(2024, 3, 18)) == WEEKS[2:]
+    assert by_key(table.read()) == ALL_WEEKS
+
+
+def test_the_choice_of_weeks_reaches_the_scan(spark, tmp_path):
+    feed_frame(spark, FEED).write.parquet(f"{tmp_path}/feed")
+    chosen = spark.read.parquet(f"{tmp_path}/feed").where(received_in(WEEKS[::2]))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(received_at" in physical_plan(chosen)
+    assert rows_of(chosen.select("para_id")) == [(1,), (3,)]
+
+
 def test_a_stop_during_a_load_leaves_the_last_complete_table(spark, tmp_path):
     with stopping_before_commit(number=2), pytest.raises(Stopped):
         WeeklyStatsTable(spark, str(tmp_path)).load(feed_frame(spark, FEED))
