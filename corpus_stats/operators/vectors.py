@@ -44,8 +44,8 @@ def _position_sums(vectors: DataFrame, key: Sequence[str], vec: str) -> DataFram
 
 
 def screen_vectors(vectors: DataFrame, key: str = "vec_key", vec: str = "vec") -> Screened:
-    """Refuse null vectors, vectors with a null element and all vectors of a key of mixed widths."""
-    fault = vector_fault(vec)
+    """Refuse null keys, null vectors, null elements and all vectors of a key of mixed widths."""
+    fault = vector_fault(vec).when(F.col(key).isNull(), "null_key")
     mixed_keys = (
         vectors.where(fault.isNull())
         .groupBy(key)

@@ -16,6 +16,7 @@ from corpus_stats.functions.vectors import (
     vector_fault,
 )
 from corpus_stats.operators.screening import Screened
+from corpus_stats.plans.lookup import HotKeys
 from corpus_stats.sources.filesystem import escape_glob, require_new
 from corpus_stats.sources.text_files import read_keyed_lines
 
@@ -67,9 +68,20 @@ def screen_for_text(vectors: DataFrame) -> Screened:
 
 
 def write_vectors_text(vectors: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write rows of ``vec_key`` and ``vec`` that pass ``screen_for_text`` to a new folder."""
-    sorted_rows = sort_into_files(vectors, "vec_key", num_files)
-    write_sorted_lines(sorted_rows, "vec_key", format_vector("vec"), path)
+    """Write rows of ``vec_key`` and ``vec`` that pass ``screen_for_text`` to a new folder.
+
+    Vectors are formatted before the shuffle. Unless ``num_files`` is fixed, each hot key gets a
+    file to itself, which needs no sorting, so its task does nothing but write.
+    """
+    lines = vectors.select("vec_key", format_vector("vec").alias("value"))
+    hot = () if num_files else HotKeys.count(vectors, ["vec_key"]).hashes
+    if hot:
+        file_no = F.array_position(F.lit(hot).cast("array<bigint>"), F.xxhash64("vec_key"))
+        own_files = lines.where(file_no > 0).repartitionById(len(hot), file_no.cast("int"))
+        files = sort_into_files(lines.where(file_no == 0), "vec_key").union(own_files)
+    else:
+        files = sort_into_files(lines, "vec_key", num_files)
+    write_sorted_lines(files, "vec_key", F.col("value"), path)
 
 
 def read_vectors_text(spark: SparkSession, path: str, element_type: str) -> DataFrame:

@@ -5,10 +5,10 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 
-from corpus_stats.jobs.vectors import store_vector_sums
+from corpus_stats.jobs.vectors import export_vectors, store_vector_sums
 from corpus_stats.operators.screening import InvalidInputError
 from corpus_stats.operators.vectors import compare_vector_tables, sum_all_vectors, sum_vectors
-from tests.helpers import frame_of, rows_of
+from tests.helpers import frame_of, part_files, rows_of
 
 
 def vectors_frame(spark, vectors, element_type="BIGINT"):
@@ -22,6 +22,8 @@ def test_refused_rows_are_quarantined_with_their_reasons(spark, tmp_path):
         ("k", [None], "null_element"),
         ("m", [1], "mixed_lengths"),
         ("m", [], "mixed_lengths"),
+        (None, [1, 2], "null_key"),
+        (None, [1], "null_key"),
     ]
     rows = [("k", [1, 2]), ("k", [1, 3]), *(row[:2] for row in refused)]
     vectors = frame_of(spark, rows, "vec_key STRING, vec ARRAY<BIGINT>")
@@ -73,3 +75,32 @@ def test_a_whole_table_of_mixed_widths_has_no_sum(spark):
 def test_integers_never_equal_doubles(spark, after, element_type, equal):
     tables = vectors_frame(spark, [[1]]), vectors_frame(spark, [after], element_type)
     assert rows_of(compare_vector_tables(*tables)) == [("k", 1, 1, equal)]
+
+
+def test_nan_and_null_equal_nothing_and_the_two_zeros_are_equal(spark):
+    cases = {
+        "empty": ([], [], True),
+        "infinite": ([math.inf], [math.inf], True),
+        "last bit": ([1.0], [math.nextafter(1.0, 2.0)], False),
+        "longer": ([1.0], [1.0, 0.0], False),
+        "nan": ([1.0, math.nan], [1.0, math.nan], False),
+        "null element": ([None], [None], False),
+        "null vector": (None, None, False),
+        "order": ([1.0, 2.0], [2.0, 1.0], False),
+        "zeros": ([0.0, -0.0], [-0.0, 0.0], True),
+    }
+    sides = ([(key, case[side]) for key, case in cases.items()] for side in range(2))
+    tables = (frame_of(spark, rows, "vec_key STRING, vec ARRAY<DOUBLE>") for rows in sides)
+    expected = [(key, 1, 1, equal) for key, (*_, equal) in cases.items()]
+    assert rows_of(compare_vector_tables(*tables)) == expected
+
+
+def test_each_hot_key_is_exported_to_a_file_of_its_own(spark, tmp_path):
+    keys = ["hot"] * 300 + ["warm"] * 200 + [f"k{n}" for n in range(400)]
+    rows = [(key, [n]) for n, key in enumerate(keys)]
+    vectors = frame_of(spark, rows, "vec_key STRING, vec ARRAY<BIGINT>")
+    files = part_files(export_vectors(vectors, f"{tmp_path}/out"))
+    keys_by_file = [[line.partition("\t")[0] for line in lines] for lines in files]
+    assert ["hot"] * 300 in keys_by_file and ["warm"] * 200 in keys_by_file
+    assert all(keys == sorted(keys) for keys in keys_by_file)
+    assert sorted(sum(files, [])) == sorted(f"{key}\t{n}" for key, (n,) in rows)
