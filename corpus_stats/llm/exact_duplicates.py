@@ -6,9 +6,6 @@ digests move between executors, and all work is done by built-in functions.
 """
 
 import json
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +16,7 @@ from corpus_stats.plans.lookup import Lookup
 from corpus_stats.plans.ordering import top_per_group
 from corpus_stats.session import shuffle_partitions
 from corpus_stats.sources import filesystem
+from corpus_stats.sources.tables import BucketedTable
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 IGNORED_CHARACTERS = " \t\n\v\f\r"
@@ -50,32 +48,16 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self.spark = spark
-        self.path = filesystem.qualify(spark, path)
-        layout = f"{self.path}/_layout.json"
+        layout = f"{path}/_layout.json"
         if not filesystem.exists(spark, layout):
             wanted = {"buckets": buckets or shuffle_partitions(spark)}
             filesystem.publish_small_file(spark, layout, json.dumps(wanted))
         self.buckets = int(json.loads(filesystem.read_small_file(spark, layout))["buckets"])
-
-    @contextmanager
-    def _as_table(self) -> Iterator[str]:
-        """Spark uses buckets only through a catalog. Dropping the name leaves the files alone."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_ENTRY_FIELDS}) USING parquet CLUSTERED BY (digest) "
-            f"SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
+        self._table = BucketedTable(spark, path, _ENTRY_FIELDS, "digest", self.buckets)
 
     def entries(self) -> DataFrame:
         """Every entry appended so far, including those that a better document has superseded."""
-        with self._as_table() as name:
-            return self.spark.table(name)
+        return self._table.read()
 
     def keepers(self) -> DataFrame:
         """The current entry of every digest."""
@@ -83,15 +65,15 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The best row of each digest, unless the index holds one that is at least as good."""
-        new = _best_per_digest(digests).repartition(self.buckets, "digest")
+        # Stored rows have no partitioning of their own that Spark could impose on the index.
+        new = stored(_best_per_digest(digests), "load")
         known = self.entries()
         as_good = F.struct(_precedence(known)) <= F.struct(_precedence(new))
         return new.join(known.hint("merge"), (new["digest"] == known["digest"]) & as_good, "anti")
 
     def append(self, digests: DataFrame) -> None:
         """Add what is ``unseen``. Repeating a load, finished or not, adds nothing twice."""
-        with self._as_table() as name:
-            self.unseen(digests).write.insertInto(name)
+        self._table.append(self.unseen(digests))
 
 
 def digest_documents(docs: DataFrame) -> DataFrame:
@@ -133,7 +115,8 @@ def find_exact_duplicates(
         F.min(F.struct(*_precedence(digests), "row_no")).alias("best"),
     )
     is_keeper = F.struct("best.doc_order", "best.text_hash") == F.struct(*DOCUMENT_KEY)
-    verdicts = groups.join(index.keepers().hint("merge"), "digest").select(
+    with_keepers = stored(groups, "digest-groups").join(index.keepers().hint("merge"), "digest")
+    verdicts = with_keepers.select(
         "digest",
         "group_size",
         F.col("doc_id").alias("keep_id"),

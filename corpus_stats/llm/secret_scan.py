@@ -54,6 +54,16 @@ def _original_span(layers: tuple[Decoded, ...], span: Span) -> Span:
     return span
 
 
+def _outermost(found: dict[tuple[str, int, int], list[str]]) -> Iterator[tuple]:
+    """Findings by start and kind, without decoded ones that lie inside another of their kind."""
+    reach = dict.fromkeys(SECRET_KINDS, 0)
+    for kind, start, end in sorted(found, key=lambda s: (s[1], SECRET_KINDS.index(s[0]), -s[2])):
+        layers = found[kind, start, end]
+        if end > reach[kind] or not layers:
+            yield kind, start, end, layers
+        reach[kind] = max(reach[kind], end)
+
+
 def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> dict:
     """The ``findings`` of one text and whether its decoding was ``complete``."""
     allowance = decoded_chars + DECODED_CHARS_PER_CHAR * len(text)
@@ -77,8 +87,7 @@ def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> dict:
                 allowance -= len(layer.text)
                 if allowance < 0:
                     break
-    in_order = sorted(found, key=lambda span: (span[1], SECRET_KINDS.index(span[0]), span[2]))
-    return {"findings": [(*span, found[span]) for span in in_order], "complete": allowance >= 0}
+    return {"findings": list(_outermost(found)), "complete": allowance >= 0}
 
 
 def find_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFrame:

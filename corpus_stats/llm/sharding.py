@@ -116,7 +116,7 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
         hashed.withColumn("slot", _leading_bits(F.col("hash"), slot_bits)), "left"
     )
     own = F.filter("shards", lambda one: _leading_bits(F.col("hash"), one.depth) == one.prefix)
-    return placed.select("row.*", F.get(own, 0)["shard"].alias("shard"))
+    return placed.withColumn("shard", F.get(own, 0)["shard"]).select("row.*", "shard")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
