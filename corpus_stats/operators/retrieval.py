@@ -1,6 +1,10 @@
-"""Rank paragraphs for a batch of searches by BM25."""
+"""Rank paragraphs for a batch of searches by BM25, and list the places where phrases occur.
 
-from pyspark.sql import DataFrame, Window
+The searches go to the paragraphs. Each paragraph is judged in the row that holds its words, so no
+(paragraph, word) pair is ever shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
@@ -17,64 +21,95 @@ BM25_B = 0.75
 SEARCH_DECIMALS = 6
 
 
-def _sought_postings(paragraphs: DataFrame, search_words: DataFrame) -> tuple[DataFrame, int]:
-    """The BM25 ``strength`` of each sought word in each paragraph, and the paragraph count."""
-    tf, ends_paragraph, length = F.col("tf"), F.col("ends_paragraph"), F.col("paragraph_length")
-    sought = Lookup(search_words.select("word", F.lit(True).alias("is_sought")).distinct(), "word")
-    terms = sought.join(count_terms(paragraphs, words("text"), ["para_id"]), "left")
-    kept, corpus = materialize_and_measure(
-        terms.where(F.col("is_sought") | ends_paragraph),
-        paragraphs=F.count_if(ends_paragraph),
-        mean_length=F.avg(F.when(ends_paragraph, length)),
+def _strength(tf: Column, mean_length: float | None) -> Column:
+    relative_length = F.try_divide("paragraph_length", F.lit(mean_length))
+    return (BM25_K1 + 1) * tf / (tf + BM25_K1 * (1 - BM25_B + BM25_B * relative_length))
+
+
+def _word_summaries(postings: DataFrame, corpus: dict, limit: int) -> DataFrame:
+    """Each word's ``idf``, and the strength that ``limit`` of its paragraphs have ``reached``."""
+    doc_count, strength = F.col("doc_count"), F.col("strength")
+    at_least_as_strong = F.sum("count").over(Window.partitionBy("word").orderBy(strength.desc()))
+    return (
+        postings.groupBy("word", "tf", "paragraph_length")
+        .count()
+        .withColumn("strength", _strength(F.col("tf"), corpus["mean_length"]))
+        .withColumn("reached", F.when(at_least_as_strong >= limit, strength))
+        .groupBy("word")
+        .agg(F.sum("count").alias("doc_count"), F.max("reached").alias("reached"))
+        .withColumn("idf", F.ln(1 + (corpus["paragraphs"] - doc_count + 0.5) / (doc_count + 0.5)))
     )
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.try_divide(length, F.lit(corpus["mean_length"])))
-    strength = ((BM25_K1 + 1) * tf / (tf + damping)).alias("strength")
-    return kept.where("is_sought").select("para_id", "word", strength), corpus["paragraphs"]
 
 
-def _with_quotas(
-    search_words: DataFrame, postings: DataFrame, paragraph_count: int, limit: int
-) -> DataFrame:
-    """Add each search word's ``idf``, and its ``quota`` of the score that a hit must reach.
+def _with_quotas(search_words: DataFrame) -> DataFrame:
+    """Give each search word its ``quota`` of the score of a hit, and all ``terms`` of its search.
 
-    Any one word already gives ``limit`` paragraphs a certain score, so no hit scores less. That
-    score is split over the search's words, with most of it going to the commonest.
+    Any one word already gives enough paragraphs a certain score, so no hit scores less. That score
+    is split over the search's words, with most of it going to the commonest.
     """
-    doc_count, idf = F.col("doc_count"), F.col("idf")
-    strongest = top_per_group(postings, ["word"], [F.desc("strength")], limit, "place")
-    per_word = (
-        postings.groupBy("word")
-        .agg(F.count("*").alias("doc_count"))
-        .withColumn("idf", F.ln(1 + (paragraph_count - doc_count + 0.5) / (doc_count + 0.5)))
-        .join(strongest.where(F.col("place") == limit), "word", "left")
-    )
-    phrase = Window.partitionBy("search_id")
-    assured = F.coalesce(F.max(idf * F.col("strength")).over(phrase), F.lit(0.0))
+    phrase, doc_count = Window.partitionBy("search_id"), F.col("doc_count")
+    assured = F.coalesce(F.max(F.col("idf") * F.col("reached")).over(phrase), F.lit(0.0))
     quota = (assured - 2 * 10**-SEARCH_DECIMALS) * doc_count / F.sum(doc_count).over(phrase)
-    weighted = search_words.join(per_word, "word")
-    return weighted.select("search_id", "word", doc_count, idf, quota.alias("quota"))
+    terms = F.sort_array(F.collect_list(F.struct("word", "idf", "quota")).over(phrase))
+    quotas = search_words.select("search_id", "word", "idf", quota.alias("quota"))
+    return quotas.withColumn("terms", terms)
 
 
 def search(paragraphs: DataFrame, searches: DataFrame, limit: int = 10) -> DataFrame:
     """The best paragraphs for each search's ``phrase`` by BM25; ``para_id`` is unique.
 
     A paragraph in which every word stays below its quota cannot be a hit and is never scored. The
-    ranking is exact, yet a common word does not bring most of the corpus into the shuffle.
+    ranking is exact, and each task shuffles only its own best ``limit`` for a search.
     """
-    search_words = term_counts(searches, ["search_id"], "phrase")
-    postings, paragraph_count = _sought_postings(paragraphs, search_words)
-    quotas = _with_quotas(search_words, postings, paragraph_count, limit)
-    by_word = Lookup(quotas, "word", frequency="doc_count")
-    by_search = Lookup(by_word.table, "search_id", at_most_bytes=by_word.bytes)
-
-    contribution = F.col("idf") * F.col("strength")
-    promising = by_word.join(postings).where(contribution >= F.col("quota"))
-    scores = (
-        by_search.join(promising.select("search_id", "para_id").distinct())
-        .join(postings.hint("merge"), ["para_id", "word"])
-        .groupBy("search_id", "para_id")
-        .agg(F.sum(contribution).alias("score"))
+    bags, corpus = materialize_and_measure(
+        paragraphs.select("para_id", F.sort_array(words("text")).alias("bag")),
+        paragraphs=F.count("*"),
+        mean_length=F.avg(F.size("bag")),
     )
+    postings = count_terms(bags, F.col("bag"), keep=["para_id", "bag"])
+    search_words = term_counts(searches, ["search_id"], "phrase").drop("tf")
+    sought = Lookup(search_words.select("word").distinct(), "word").join_in_place(postings)
+    quotas = _with_quotas(search_words.join(_word_summaries(sought, corpus, limit), "word"))
+
+    def contribution(term: Column) -> Column:
+        tf = F.size("bag") - F.size(F.array_remove("bag", term.word))
+        return term.idf * _strength(tf, corpus["mean_length"])
+
+    def meets_quota(term: Column) -> Column:
+        return F.array_contains("bag", term.word) & (contribution(term) >= term.quota)
+
+    promising = F.col("idf") * _strength(F.col("tf"), corpus["mean_length"]) >= F.col("quota")
+    # Several words may make a paragraph a candidate. Only the first of them has it scored.
+    first = F.get(F.filter("terms", meets_quota), 0).word
+    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + contribution(term))
+    candidates = Lookup(quotas, "word").join_in_place(postings).where(promising)
+    scored_once = F.explode(F.when(first == F.col("word"), F.array(score))).alias("score")
+    scores = candidates.select("search_id", "para_id", scored_once)
     order = [F.round("score", SEARCH_DECIMALS).desc(), "para_id"]
     top = top_per_group(scores, ["search_id"], order, limit, "hit_rank")
     return top.select("search_id", "para_id", "hit_rank", "score")
+
+
+def concordance(paragraphs: DataFrame, searches: DataFrame, context: int = 5) -> DataFrame:
+    """Every place where the words of a search's ``phrase`` stand together and in order.
+
+    A hit has the ``search_id``, its paragraph's columns but ``text``, the ``pos`` of its first word
+    and up to ``context`` words on either side. Hits may overlap; a wordless phrase has none.
+    """
+    phrases = searches.select("search_id", words("phrase").alias("phrase"))
+    openings = Lookup(phrases.withColumn("word", F.get("phrase", 0)).dropna(subset="word"), "word")
+    columns = paragraphs.drop("text").columns
+    sequences = paragraphs.select(*columns, words("text").alias("sequence"))
+    # The outer form keeps Spark from splitting the text a second time to skip wordless rows.
+    tokens = sequences.select("*", F.posexplode_outer("sequence").alias("pos", "word"))
+    pos, length = F.col("pos"), F.size("phrase")
+    before = F.least(pos, F.lit(context))
+    whole_phrase = F.slice("sequence", pos + 1, length) == F.col("phrase")
+    hits = openings.join_in_place(tokens).where(whole_phrase)
+    return hits.select(
+        "search_id",
+        *columns,
+        pos,
+        F.array_join(F.slice("sequence", pos - before + 1, before), " ").alias("left_context"),
+        F.array_join(F.slice("sequence", pos + length + 1, context), " ").alias("right_context"),
+    )

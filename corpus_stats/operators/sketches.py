@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpus_stats.functions.columns import ColumnOrName
 from corpus_stats.functions.moments import STATISTICS
 from corpus_stats.functions.text import words
-from corpus_stats.operators.counting import tokenize, word_stats, word_totals
+from corpus_stats.operators.counting import term_counts, tokenize, word_stats
 from corpus_stats.plans.lineage import materialize_and_measure
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -99,7 +99,8 @@ class CountMin:
 
     def build(self, paragraphs: DataFrame) -> DataFrame:
         """The counters (``layer``, ``slot``, ``total_count``) of a corpus."""
-        return self.merge(self._slots(word_totals(paragraphs)))
+        counts = term_counts(paragraphs).withColumnRenamed("tf", "total_count")
+        return self.merge(self._slots(counts))
 
     @staticmethod
     def merge(counters: DataFrame) -> DataFrame:

@@ -48,10 +48,10 @@ INVERTED_INDEX_SQL = f"""
 def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each word's paragraphs in blocks of 1,000.
 
-    The table is sorted by word, so Parquet's statistics lead a lookup to the few pages it needs.
+    Every file is sorted by word, so Parquet's statistics lead a lookup to the few pages it needs.
     """
     paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"))
-    blocks = index.posting_blocks(paragraphs).orderBy("word", "block_no")
+    blocks = index.posting_blocks(paragraphs).sortWithinPartitions("word", "block_no")
     return save_table(blocks, output or scratch_path(spark, "index"))
 
 
@@ -80,3 +80,29 @@ def search_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best paragraphs for each saved search, by BM25."""
     paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"))
     return retrieval.search(paragraphs, read_table(spark, data_dir, "searches"))
+
+
+PHRASE_CONCORDANCE_SQL = f"""
+    WITH sought AS (
+        SELECT search_id, word, pos AS place, count(*) OVER (PARTITION BY search_id) AS length
+        FROM {sql.tokens("(SELECT search_id, phrase AS text FROM searches)")}
+    ), places AS (
+        SELECT *,
+               string_agg(word, ' ') OVER (own ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS behind,
+               string_agg(word, ' ') OVER (own ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS ahead
+        FROM {sql.tokens(sql.DISTINCT_PARAGRAPHS)} WINDOW own AS (PARTITION BY para_id ORDER BY pos)
+    )
+    SELECT search_id, para_id, min(pos) AS pos, book_id, line_no,
+           arg_min(coalesce(behind, ''), place) AS left_context,
+           arg_max(coalesce(ahead, ''), place) AS right_context
+    FROM places JOIN sought USING (word)
+    GROUP BY search_id, para_id, book_id, line_no, length, pos - place HAVING count(*) = length"""
+
+
+def phrase_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a saved phrase occurs, with the five words before and after it."""
+    paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"), "book_id", "line_no")
+    hits = retrieval.concordance(paragraphs, read_table(spark, data_dir, "searches"))
+    return hits.select(
+        "search_id", "para_id", "pos", "book_id", "line_no", "left_context", "right_context"
+    )

@@ -10,7 +10,15 @@ from corpus_stats.operators.sketches import CountMin, frequent_words, sample_row
 from corpus_stats.queries import sketches
 from corpus_stats.session import default_settings
 from tests import odd_tables
-from tests.helpers import by_key, plain_words, rows_of, table_rows, texts_frame
+from tests.helpers import (
+    by_key,
+    physical_plan,
+    plain_stats,
+    plain_words,
+    rows_of,
+    table_rows,
+    texts_frame,
+)
 
 
 def exact_totals(data_dir):
@@ -75,6 +83,12 @@ def test_count_min_sketches_have_a_fixed_size_and_merge(spark):
     assert whole.count() == 3 * 16
 
 
+def test_a_count_min_sketch_is_built_without_shuffling_words(spark):
+    plan = physical_plan(CountMin().build(texts_frame(spark, ["a b", "b", "c"])))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(layer" in exchanges[0]
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_partitions(spark):
     def sample(partitions, seed):
         return rows_of(sample_rows(spark.range(5000, numPartitions=partitions), ["id"], 0.1, seed))
@@ -91,6 +105,20 @@ def test_copies_of_a_row_are_sampled_independently(spark, tmp_path):
     assert stats == [size, 2 * size, 4 * size, 2.0, 0.0]
 
 
+def test_a_tenth_of_the_rows_previews_common_words_within_their_bound(spark, tmp_path):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(12)) for _ in range(5000)]
+    rows = [(n, 1, n, None, text, None, odd_tables.MONDAY) for n, text in enumerate(texts)]
+    data_dir = odd_tables.write(tmp_path, {"paragraphs": rows})
+    found, exact = by_key(sketches.sampled_word_stats(spark, data_dir)), plain_stats(texts)
+    within = [
+        max(abs(10 * found[word][1] - paragraphs), abs(10 * found[word][2] - total))
+        <= 12 * math.sqrt(squares)
+        for word, (paragraphs, total, squares, *_) in exact.items()
+    ]
+    assert sum(within) >= 0.95 * len(exact)
+
+
 def test_a_full_sample_counts_every_row_and_word(spark, data_dir):
     found = by_key(sketches.sampled_word_stats(spark, data_dir, fraction=1.0))
     rows = len(table_rows(data_dir, "paragraphs"))
