@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpus_stats.operators import vocabulary
+from corpus_stats.operators import spelling, vocabulary
 from corpus_stats.queries import sql
 from corpus_stats.sources.tables import read_text_table
 
@@ -111,3 +111,8 @@ PUNCTUATION_VARIANTS_SQL = rf"""
 def punctuation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words whose counts are split because punctuation stays attached, like ``dog!``."""
     return vocabulary.attached_punctuation(read_text_table(spark, data_dir, "paragraphs"))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings, each with a word ten times as frequent and at most two edits away."""
+    return spelling.suggest_spellings(read_text_table(spark, data_dir, "paragraphs"))
