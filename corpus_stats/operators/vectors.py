@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 from corpus_stats.functions.moments import or_overflow, wide
 from corpus_stats.functions.vectors import is_finite, vector_fault, vectors_equal
 from corpus_stats.operators.screening import Screened
+from corpus_stats.plans.lineage import materialize
 from corpus_stats.plans.lookup import Lookup
 
 # Doubles this large are summed apart, scaled down by this exact power of two, so that the order
@@ -24,7 +25,7 @@ _HUGE_DOUBLE = 2.0**512
 def _sum_of(element: Column, element_type: DataType) -> Column:
     """A sum that cannot overflow on the way to a total that fits, whatever the row order."""
     if isinstance(element_type, IntegralType):
-        return or_overflow(F.sum(wide(element)).try_cast("long"), "a vector position")
+        return F.sum(wide(element)).try_cast("long")
     if isinstance(element_type, DecimalType):
         return F.sum(element)
     huge = F.abs(element) >= _HUGE_DOUBLE
@@ -33,28 +34,17 @@ def _sum_of(element: Column, element_type: DataType) -> Column:
 
 
 def _position_sums(vectors: DataFrame, key: Sequence[str], vec: str) -> DataFrame:
-    """Sums per key, vector width and position. Empty vectors have a null position and total."""
+    """Sums per key, vector width and position; null for an overflow and for empty vectors."""
     total = _sum_of(F.col("element"), vectors.schema[vec].dataType.elementType)
     cells = vectors.select(
         *key, F.size(vec).alias("width"), F.posexplode_outer(vec).alias("pos", "element")
     )
-    return cells.groupBy(*key, "width", "pos").agg(
-        F.when(F.col("pos").isNotNull(), total).alias("total"), F.count("*").alias("vector_count")
-    )
+    by_position = cells.groupBy(*key, "width", "pos")
+    return by_position.agg(total.alias("total"), F.count("*").alias("vector_count"))
 
 
-def screen_vectors(vectors: DataFrame, key: str = "vec_key", vec: str = "vec") -> Screened:
-    """Refuse null keys, null vectors, null elements and all vectors of a key of mixed widths."""
-    fault = vector_fault(vec).when(F.col(key).isNull(), "null_key")
-    mixed_keys = (
-        vectors.where(fault.isNull())
-        .groupBy(key)
-        .agg((F.min(F.size(vec)) != F.max(F.size(vec))).alias("_mixed"))
-        .where("_mixed")
-    )
-    reason = F.coalesce(fault, F.when(F.col("_mixed"), "mixed_lengths"))
-    accepted, refused = Screened.by_reason(Lookup(mixed_keys, key).join(vectors, "left"), reason)
-    return Screened(accepted.drop("_mixed"), refused.drop("_mixed"))
+def _checked_total() -> Column:
+    return or_overflow(F.col("total"), "a vector position").alias("total")
 
 
 def sum_vectors(
@@ -62,14 +52,23 @@ def sum_vectors(
 ) -> Screened:
     """Sum the vectors of each key: one row of ``total`` and ``vector_count`` per key and ``pos``.
 
-    Rows that ``screen_vectors`` refuses are set aside, or fail the call if ``strict``. Integer
-    sums are exact; one that ends beyond 64 bits fails the job.
+    Null keys, null vectors, vectors with a null element and all vectors of a key of mixed widths
+    are set aside, or fail the call if ``strict``. Integer sums are exact; one that ends beyond 64
+    bits fails the job. The input is read once for the sums and once for the refused rows.
     """
-    screened = screen_vectors(vectors, key, vec)
+    fault = vector_fault(vec).when(F.col(key).isNull(), "null_key")
+    sums = materialize(_position_sums(vectors.where(fault.isNull()), [key], vec))
+    widths = sums.where("pos IS NULL OR pos = 0").groupBy(key).agg(F.count("*").alias("_widths"))
+    mixed = Lookup(widths.where("_widths > 1"), key)
+    reason = fault.when(F.col("_widths") > 1, "mixed_lengths")
+    usable = mixed.join(sums.where("pos IS NOT NULL"), "anti")
+    screened = Screened(
+        usable.select(key, "pos", _checked_total(), "vector_count"),
+        Screened.by_reason(mixed.join(vectors, "left"), reason).refused.drop("_widths"),
+    )
     if strict:
         screened.require_clean()
-    sums = _position_sums(screened.accepted, [key], vec).where(F.col("pos").isNotNull())
-    return Screened(sums.drop("width"), screened.refused)
+    return screened
 
 
 def sum_all_vectors(vectors: DataFrame, vec: str = "vec", strict: bool = False) -> Screened:
@@ -81,7 +80,7 @@ def sum_all_vectors(vectors: DataFrame, vec: str = "vec", strict: bool = False)
     screened = Screened.by_reason(vectors, vector_fault(vec))
     if strict:
         screened.require_clean()
-    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", "total"))
+    cell = F.when(F.col("pos").isNotNull(), F.struct("pos", _checked_total()))
     total = F.when(
         F.min("width") != F.max("width"), F.raise_error("cannot sum vectors of mixed_lengths")
     ).otherwise(F.sort_array(F.collect_list(cell))["total"])

@@ -43,6 +43,10 @@ def test_a_sum_beyond_64_bits_fails(spark, either_ansi_mode):
         sum_vectors(vectors_frame(spark, [[2**63 - 1], [1]])).accepted.collect()
 
 
+def test_an_overflow_under_a_refused_key_fails_nothing(spark):
+    assert sum_vectors(vectors_frame(spark, [[2**63 - 1], [1], [1, 2]])).accepted.collect() == []
+
+
 def test_row_order_cannot_overflow_a_finite_sum_of_doubles(spark):
     rows = [[1.5e308, 1.5e308], [1.5e308, 1.5e308], [-1.5e308, -math.inf]]
     total = sum_all_vectors(vectors_frame(spark, rows, "DOUBLE").coalesce(1)).accepted
