@@ -87,13 +87,10 @@ def _random_start(books: DataFrame, width: int, seed: int) -> DataFrame:
 
 
 def _beyond(
-    space: BookSpace, found: DataFrame | None, rank: int, books: DataFrame, width: int
+    space: BookSpace, found: DataFrame, rank: int, books: DataFrame, width: int
 ) -> DataFrame:
     """Mix the books by their ``vec``, and take out what lies along the ``rank`` axes ``found``."""
-    words = space.mix_books(books.select("book_id", "vec"), width)
-    if not rank:
-        return words
-    both = F.concat("axes", "vec")
+    words, both = space.mix_books(books, width), F.concat("axes", "vec")
     words = materialize(words.join(found.withColumnRenamed("vec", "axes"), "word_no"))
     # The first pass leaves rounding errors along the axes, which would outweigh a weak remainder.
     for _ in range(2):
@@ -162,7 +159,7 @@ def word_vectors(
     seeds = count(seed)
     with BookSpace(paragraphs) as space:
         start = _random_start(space.books, axes + EXTRA_VECTORS, next(seeds))
-        found, values = _solve(space, partial(_beyond, space, None, 0), start, axes, None, tolerance)
+        found, values = _solve(space, space.mix_books, start, axes, None, tolerance)
         while 0 < len(values) < axes:
             missing, remainder = axes - len(values), partial(_beyond, space, found, len(values))
             width = missing + EXTRA_VECTORS

@@ -102,7 +102,8 @@ def _explainer(totals: list[float]) -> Callable[[pa.Table, pa.Table], tuple[np.n
             pc.list_flatten(block[name]).to_numpy() for name in ("lengths", "slots", "masses")
         )
         vectors = pc.list_flatten(rows["vec"]).to_numpy().reshape(len(rows), -1)
-        rates = np.float32((vectors + _SMOOTHING) / np.add(totals, _SMOOTHING)).T.take(slots, axis=1)
+        by_word = (vectors + _SMOOTHING) / np.add(totals, _SMOOTHING)
+        rates = np.ascontiguousarray(by_word.T, np.float32).take(slots, axis=1)
         by_background, by_topic = BACKGROUND_SHARE * rates[0], (1 - BACKGROUND_SHARE) * rates[1:]
         mixes = np.full((len(by_topic), len(lengths)), 1 / len(by_topic), np.float32)
         for _ in range(_MIX_ITERATIONS):
@@ -175,7 +176,8 @@ def learn_topics(
     )
     model = _random_model(vocabulary, topics, seed)
     matrices = packed.withColumnRenamed("block", "own_block").drop("words", "word_masses")
-    placed = matrices.repartition(shuffle_partitions(paragraphs.sparkSession), "own_block")
+    partitions = min(4 * packed.count() + 1, shuffle_partitions(paragraphs.sparkSession))
+    placed = matrices.repartition(partitions, "own_block")
     with cached(placed) as blocks, SparseMatrix(entries, "word", "block", vocabulary) as uses:
         for _ in range(iterations):
             model = _improve(blocks, uses, model)

@@ -19,7 +19,7 @@ _PARTS = MAX_EDITS + 1
 
 
 def _deletion_keys(words: DataFrame, deletions: Column) -> DataFrame:
-    """A ``key`` for every way of deleting up to so many characters, each to the right of the last."""
+    """A ``key`` for every way of deleting up to so many characters, from left to right."""
     variant, at = F.col("variant"), F.col("at")
     variants = words.withColumns({"variant": F.col("word"), "at": F.lit(1)})
     for done in range(MAX_EDITS):

@@ -101,7 +101,8 @@ PHRASE_CONCORDANCE_SQL = f"""
 
 def phrase_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a saved phrase occurs, with the five words before and after it."""
-    paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"), "book_id", "line_no")
+    feed = read_table(spark, data_dir, "paragraphs")
+    paragraphs = distinct_paragraphs(feed, "book_id", "line_no")
     hits = retrieval.concordance(paragraphs, read_table(spark, data_dir, "searches"))
     return hits.select(
         "search_id", "para_id", "pos", "book_id", "line_no", "left_context", "right_context"

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Text is costly per byte, so even a small partition of it is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Lets Spark release a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and batches repeat their generated code; keeping it keeps it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -137,7 +137,7 @@ class TableStore:
         return f"{self.path}/_manifests/{version:012d}.json"
 
     def _newest_manifest_path(self) -> str | None:
-        """Versions are consecutive, so the folder is listed only when there is none to go on from."""
+        """Versions are consecutive, so the folder is listed only if no earlier one is known."""
         version = self._last_seen
         if not filesystem.exists(self.spark, self._manifest_path(version)):
             pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"

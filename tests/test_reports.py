@@ -29,7 +29,8 @@ def run(spark, tmp_path):
         for n, text in enumerate(texts):
             row = {"para_id": n, "book_id": 1, "line_no": n, "corpus": "c", "text": None}
             row |= {"written_at": at(0), "received_at": at(0)}
-            paragraphs.append(tuple((row | (text if type(text) is dict else {"text": text})).values()))
+            row |= text if type(text) is dict else {"text": text}
+            paragraphs.append(tuple(row.values()))
         data_dir = odd_tables.write(tmp_path, {"paragraphs": paragraphs, **tables})
         return rows_of(query(spark, data_dir, *filter(None, [output])))
 
@@ -55,7 +56,8 @@ def test_term_moments_square_in_64_bits_and_count_a_delivery_once(run):
 
 def test_lines_of_exactly_one_key_are_one_paragraph(run):
     lines = ["k\ta a", "k\ta", "K\ta", "k \ta", "\ta\tb", "\ta", "a"]
-    found = run(counting.word_stats_by_key, keyed_lines=[(n, str(n), x) for n, x in enumerate(lines)])
+    in_several_files = [(n, str(n), line) for n, line in enumerate(lines)]
+    found = run(counting.word_stats_by_key, keyed_lines=in_several_files)
     assert found == [("a", 4, 7, 15, 1.75, 0.6875), ("b", 1, 1, 1, 1.0, 0.0)]
 
 
@@ -103,8 +105,8 @@ def test_a_link_needs_three_meetings_and_a_tenth_of_the_occurrences(run):
 
 def test_rollup_keeps_null_groups_apart_from_subtotals(run):
     rows = having("book_id", (1, "a"), (2, "a a a"), (9, "a a"))
-    found = run(distribution.word_stats_rollup, *rows, books=[(1, "", "l", "g"), (2, "", "l", None)])
-    assert found == about(
+    books = [(1, "", "l", "g"), (2, "", "l", None)]
+    assert run(distribution.word_stats_rollup, *rows, books=books) == about(
         ("genre", "l", "g", "a", 1, 1, 1, 1.0, 0.0),
         ("genre", "l", None, "a", 1, 3, 9, 3.0, 0.0),
         ("genre", None, None, "a", 1, 2, 4, 2.0, 0.0),
@@ -115,7 +117,8 @@ def test_rollup_keeps_null_groups_apart_from_subtotals(run):
 
 
 def test_rolling_week_reaches_back_six_utc_days(run):
-    rows = having("written_at", (at(0), "a"), (at(168, -1), "a a"), (at(168), "a " * 4), (None, "a"))
+    texts = {at(0): "a", at(168, -1): "a a", at(168): "a " * 4, None: "a"}
+    rows = having("written_at", *texts.items())
     assert run(distribution.rolling_word_stats, *rows) == about(
         ("a", date(2024, 3, 4), 1, 1, 1, 1.0, 0.0),
         ("a", date(2024, 3, 10), 2, 3, 5, 1.5, 0.25),
@@ -262,7 +265,8 @@ def test_audit_gives_the_first_of_five_problems(run):
     cases = [
         (None, [0, 0], None, "no_word"),
         *(("w", counts, None, "bad_counts") for counts in (None, [1, 1], [1, None, 1], [1, 0, 1])),
-        *(("w", counts, [], "impossible") for counts in ([2, 1, 1], [1, 2, 1], [2, 2, 5], [2, 4, 7])),
+        *(("w", counts, [], "impossible") for counts in ([2, 1, 1], [1, 2, 1], [2, 2, 5])),
+        ("w", [2, 4, 7], [], "impossible"),
         ("w", [big, big + 1, big + 2], None, "impossible"),
         ("w", [big, big + 1, big + 3], None, None),
         *(("w", [2, 4, 10], stats, "bad_stats") for stats in ([2.0], [2.0, None], [math.inf, 1.0])),
@@ -275,7 +279,8 @@ def test_audit_gives_the_first_of_five_problems(run):
 
 
 def test_position_stats_skip_elements_without_shifting(run):
-    rows = [(1, [1.0, math.nan, 5.0], 0), (2, [3.0, None], 0), (3, None, 0), (4, [math.inf, 2.0], None)]
+    rows = [(1, [1.0, math.nan, 5.0], 0), (2, [3.0, None], 0), (3, None, 0)]
+    rows.append((4, [math.inf, 2.0], None))
     assert run(vectors.vector_position_stats, embeddings=rows) == [
         (0, 0, 2, 2.0, 1.0),
         (0, 2, 1, 5.0, 0.0),

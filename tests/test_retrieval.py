@@ -59,7 +59,8 @@ def test_search_ranks_as_if_every_paragraph_were_scored(spark, without_broadcast
 
 def test_concordance_lists_overlapping_hits_with_five_words_around(spark, without_broadcasts):
     paragraphs = texts_frame(spark, ["1 2 3 4 5 6 La, la la 7 8 9 10 11", "la", "end la", None])
-    found = concordance(paragraphs, searches_frame(spark, ["la LA", "end la", "end--la", "?", None]))
+    searches = searches_frame(spark, ["la LA", "end la", "end--la", "?", None])
+    found = concordance(paragraphs, searches)
     assert "hashpartitioning" not in physical_plan(found)
     assert rows_of(found) == [
         (0, 0, 6, "2 3 4 5 6", "la 7 8 9 10"),

@@ -48,7 +48,8 @@ def test_manifests_are_listed_once_and_other_writers_are_still_seen(spark, tmp_p
     with patch.object(filesystem, "last_match", side_effect=AssertionError):
         writer.upsert({}, "second", facts={"size": 1})
         writer.upsert({}, "third")
-        assert (reader.applied_loads(), reader.facts()) == (["first", "second", "third"], {"size": 1})
+        assert reader.applied_loads() == ["first", "second", "third"]
+        assert reader.facts() == {"size": 1}
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
