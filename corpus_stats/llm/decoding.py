@@ -19,7 +19,7 @@ from typing import NamedTuple
 Span = tuple[int, int]
 
 _PERCENT_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
-# Backslash escapes, character references, invisible characters and full-width ASCII.
+# Backslash escapes, HTML entities, invisible characters and full-width ASCII.
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"

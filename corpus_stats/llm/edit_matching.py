@@ -168,7 +168,7 @@ class ItemIndex:
             fits = self._group_fits(text, at, piece)
             at, piece = at[fits], piece[fits]
             item, text_no = self._item[piece], np.searchsorted(offsets, at, "right") - 1
-            origin, budget = at - (self._piece_start[piece] - self._starts[item]), self._budgets[item]
+            origin, budget = at - self._piece_start[piece] + self._starts[item], self._budgets[item]
             start = np.maximum(origin - budget, offsets[text_no])
             end = np.minimum(origin + self._lengths[item] + budget, offsets[text_no + 1] - 1)
             found.append(np.stack([text_no, item, start, end]))

@@ -102,7 +102,8 @@ class LanguageModel:
         counts = np.bincount(words.text_no, minlength=len(texts))
         labels = viterbi(scores.take(words.spelling_no, axis=0), counts, penalty)
 
-        shape, cell = (len(texts), len(self.languages)), words.text_no * len(self.languages) + labels
+        shape = len(texts), len(self.languages)
+        cell = words.text_no * shape[1] + labels
         support = words.lengths * probabilities[words.spelling_no, labels]
         support = np.bincount(cell, support, shape[0] * shape[1]).reshape(shape)
         letters = np.bincount(words.text_no, words.lengths, len(texts))
@@ -127,7 +128,8 @@ def _count_features(labelled: DataFrame) -> DataFrame:
 
     def tally(texts: pa.Array) -> np.ndarray:
         words = split_words(texts, scripts)
-        spellings, uses = describe(words.spellings, scripts, _FEATURES), np.bincount(words.spelling_no)
+        spellings = describe(words.spellings, scripts, _FEATURES)
+        uses = np.bincount(words.spelling_no)
         weights = np.tile(np.repeat(uses, spellings.lengths + 1), LONGEST_NGRAM)
         letters = np.bincount(spellings.script, uses * spellings.lengths, CHARACTER_CLASSES)
         return np.append(letters, np.bincount(spellings.ngrams.ravel(), weights, _FEATURES))

@@ -120,7 +120,8 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, max_rivals: int) -> Data
         level.where("NOT copy AND NOT crowded").select("anchor", *POSITION, "content")
         for level in levels
     )
-    return reduce(DataFrame.union, copies, _match_rivals(reduce(DataFrame.union, rivals), min_bytes))
+    matched = _match_rivals(reduce(DataFrame.union, rivals), min_bytes)
+    return reduce(DataFrame.union, copies, matched)
 
 
 def _covered_spans(repeats: DataFrame, min_bytes: int) -> DataFrame:

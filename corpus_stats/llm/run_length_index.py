@@ -119,6 +119,7 @@ class RunLengthIndex:
 
     def _common_prefix(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
         offsets, at = offsets_of(limit), ranges(left, limit)
-        differs = self._text.take(at, mode="clip") != self._text[at + np.repeat(right - left, limit)]
+        expected = self._text[at + np.repeat(right - left, limit)]
+        differs = self._text.take(at, mode="clip") != expected
         stops = np.append(np.flatnonzero(differs), offsets[-1])
         return np.minimum(stops[np.searchsorted(stops, offsets[:-1])] - offsets[:-1], limit)

@@ -62,7 +62,7 @@ def test_mixed_text_is_cut_into_spans(spark, model):
 
 def test_odd_rows(spark, model):
     long = prose(random.Random(4), 60_000, ALPHABETS["oo"])
-    rows = [(1, None), (2, ""), (3, "12 \u0301 ..."), (4, "привет"), (5, "ω"), (5, "ω"), (None, long)]
+    rows = [(1, None), (2, ""), (3, "12 \u0301 ..."), (4, "привет"), *[(5, "ω")] * 2, (None, long)]
     docs = documents(spark, rows)
     found = identify_languages(docs, model).selectExpr("doc_id", "lang", "round(score)")
     assert rows_of(found) == [

@@ -108,7 +108,8 @@ def test_patchwork_of_common_lines_and_edited_copies(spark, min_bytes, max_rival
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text = prose(random.Random(3), 50)
-    docs = documents(spark, [(None, text), (4, text), (4, text)]).union(documents(spark, [(4, text)]))
+    elsewhere = documents(spark, [(4, text)])
+    docs = documents(spark, [(None, text), (4, text), (4, text)]).coalesce(1).union(elsewhere)
     whole = 4, len(text), [], text.encode()
     expected = [whole, whole, whole, (None, len(text), [(0, len(text))], b"")]
     assert rows_of(remove_repeated_passages(docs)) == in_order(expected)

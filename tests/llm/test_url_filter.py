@@ -66,7 +66,8 @@ def test_one_stump_takes_the_newton_step(spark):
     prior, stump = model = fit_trees(examples, trees=1, depth=2, learning_rate=0.75)
     assert prior.values == {1: 0.0} and stump.splits == {1: (1, 1)}
     assert (stump.values[2], stump.values[3]) == (-1.0, 1.0)
-    assert rows_of(examples.select(F.round(probability(model), 3)).distinct()) == [(0.269,), (0.731,)]
+    chances = examples.select(F.round(probability(model), 3)).distinct()
+    assert rows_of(chances) == [(0.269,), (0.731,)]
 
 
 def test_trees_learn_form_and_suffix_of_unseen_hosts(spark, without_broadcasts):
@@ -86,7 +87,8 @@ def test_trees_learn_form_and_suffix_of_unseen_hosts(spark, without_broadcasts):
             ]
         )
 
-    noisy = [(url, label != (rng.random() < 0.05)) for url, label in (example() for _ in range(900))]
+    training = (example() for _ in range(900))
+    noisy = [(url, label != (rng.random() < 0.05)) for url, label in training]
     model = train_url_model(examples_of(spark, [*noisy, (None, True)]), trees=6)
     urls, labels = zip(*(example() for _ in range(300)))
     judged = judge_urls(pages_of(spark, enumerate(urls)), [], model)
