@@ -7,6 +7,8 @@ repeats more than part of one stage. All stages but the last return their input'
 Every stage accepts nulls in any column, repeated rows, further columns and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from corpus_stats.llm.decontamination import drop_contaminated
 from corpus_stats.llm.exact_duplicates import drop_exact_duplicates
 from corpus_stats.llm.language import keep_known_languages, train_language_model
 from corpus_stats.llm.near_duplicates import drop_near_duplicates
-from corpus_stats.sources.tables import spread_over_cores
+from corpus_stats.session import build_session
+from corpus_stats.sources.filesystem import require_new
+from corpus_stats.sources.tables import spread_over_cores, write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, spread_over_cores(docs), sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    require_new(spark, args.output)
+    write_table(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
