@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = 4
 
-_REMEMBERED_PIECES = 250_000
+_REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_BLOCK = 4096
 

@@ -1,10 +1,10 @@
 """The two state machines of byte-level BPE: from bytes to tokens, and from bytes to text."""
 
+import math
 from collections.abc import Mapping
 from itertools import pairwise
-from typing import NamedTuple
 
-MAX_STATES = 100_000
+MAX_STATES = 250_000
 
 # Well-formed UTF-8 (The Unicode Standard, table 3-7): the first and last lead byte of a range,
 # how many bytes follow, and the bounds of the first that follows.
@@ -20,25 +20,16 @@ UTF8_SEQUENCES = (
 )
 
 Tokens = tuple[int, ...]
-# One way to read the input so far: the tokens not yet emitted, the bytes of the last finished
-# token and the bytes of the token being read.
-Reading = tuple[Tokens, bytes, bytes]
-
-
-class _State(NamedTuple):
-    readings: tuple[Reading, ...]
-    final_output: Tokens
-    final_token: bytes
 
 
 class BpeTransducer:
     """Byte-pair merges as a deterministic transducer whose states are built when first reached.
 
-    A token sequence is the one that merging produces exactly if every two neighbours, merged on
-    their own, stay those two tokens (Berglund and van der Merwe, 2023). That gives an automaton
-    which guesses where tokens end. It is determinised with delayed output (Mohri, 1997): a state
-    is the set of readings still possible, at most one per byte of the longest token, and a token
-    is emitted as soon as all of them agree on it. The delay depends on the vocabulary alone.
+    If merging leaves a boundary somewhere, the tokens on either side are those of merging that side
+    alone (Berglund and van der Merwe, 2023). So an automaton need only guess where the token being
+    read began, which is at most one token's length ago. It is determinised with delayed output
+    (Mohri, 1997): a state stands for all guesses still open, and a token is emitted as soon as they
+    agree on it. The delay depends on the vocabulary alone, not on the length of the input.
 
     At ``max_states`` the tables are started afresh, which bounds memory and changes no result.
     """
@@ -46,11 +37,12 @@ class BpeTransducer:
     def __init__(self, ranks: Mapping[bytes, int], max_states: int = MAX_STATES) -> None:
         self._ranks = ranks
         self._max_states = max_states
-        self._prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self._states: list[_State] = []
-        self._numbers: dict[tuple[Reading, ...], int] = {}
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._held: list[bytes] = []
+        self._states: dict[bytes, int] = {}
         self._arcs: dict[int, tuple[Tokens, int]] = {}
-        self._neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self._merged: dict[bytes, Tokens] = {}
         self._forget()
 
     def transduce(self, data: bytes, state: int = 0) -> tuple[list[int], int]:
@@ -63,7 +55,7 @@ class BpeTransducer:
 
     def finish(self, state: int) -> Tokens:
         """The tokens still held back when the input ends in ``state``."""
-        return self._states[state].final_output
+        return self._tokens_of(self._held[state])
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece. A piece that is itself a token is never split."""
@@ -73,56 +65,49 @@ class BpeTransducer:
         return [*tokens, *self.finish(state)]
 
     def _forget(self) -> None:
-        for table in (self._states, self._numbers, self._arcs, self._neighbours):
+        for table in (self._held, self._states, self._arcs, self._merged):
             table.clear()
-        self._states.append(_State((), (), b""))
+        self._state_of(b"")
+
+    def _state_of(self, held: bytes) -> int:
+        """The open guesses follow from the bytes not yet emitted, so those name the state."""
+        if held not in self._states:
+            self._states[held] = len(self._held)
+            self._held.append(held)
+        return self._states[held]
 
-    def _merge(self, data: bytes) -> list[bytes]:
+    def _merge(self, data: bytes) -> Tokens:
         """Join the neighbours of lowest rank, leftmost first, for as long as any form a token."""
-        ranks, parts = self._ranks, [data[n : n + 1] for n in range(len(data))]
-        while joins := [
-            (ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
-        ]:
-            _, n = min(joins)
-            parts[n : n + 2] = [parts[n] + parts[n + 1]]
-        return parts
-
-    def _may_follow(self, before: bytes, token: bytes) -> bool:
-        pair = before, token
-        if pair not in self._neighbours:
-            self._neighbours[pair] = self._merge(before + token) == [*filter(None, pair)]
-        return self._neighbours[pair]
-
-    def _number(self, readings: tuple[Reading, ...]) -> int:
-        if readings not in self._numbers:
-            held, token = next(
-                (held, token)
-                for held, before, token in readings
-                if token in self._ranks and self._may_follow(before, token)
-            )
-            self._numbers[readings] = len(self._states)
-            self._states.append(_State(readings, (*held, self._ranks[token]), token))
-        return self._numbers[readings]
+        rank_of, parts = self._ranks.get, [data[n : n + 1] for n in range(len(data))]
+        joins = [rank_of(a + b, math.inf) for a, b in pairwise(parts)]
+        while joins and (lowest := min(joins)) < math.inf:
+            n = joins.index(lowest)
+            parts[n] += parts.pop(n + 1)
+            del joins[n]
+            if n > 0:
+                joins[n - 1] = rank_of(parts[n - 1] + parts[n], math.inf)
+            if n < len(joins):
+                joins[n] = rank_of(parts[n] + parts[n + 1], math.inf)
+        return tuple(map(rank_of, parts))
+
+    def _tokens_of(self, data: bytes) -> Tokens:
+        if data not in self._merged:
+            self._merged[data] = self._merge(data)
+        return self._merged[data]
 
     def _add_arc(self, source: int, byte: int) -> tuple[Tokens, int]:
-        state, symbol = self._states[source], bytes([byte])
-        readings = [
-            (held, before, token + symbol)
-            for held, before, token in state.readings
-            if token + symbol in self._prefixes
-        ]
-        readings.append((state.final_output, state.final_token, symbol))
-        agreed = 0
-        for choices in zip(*(held for held, _, _ in readings)):
-            if len(set(choices)) > 1:
-                break
-            agreed += 1
-        emitted = state.final_output[:agreed]
-        target = tuple((held[agreed:], before, token) for held, before, token in readings)
-        if len(self._states) >= self._max_states:
+        held = self._held[source] + bytes([byte])
+        agreed = self._tokens_of(held)
+        for begin in range(len(held)):
+            if agreed and held[begin:] in self._unfinished:
+                before = self._tokens_of(held[:begin])
+                while agreed != before[: len(agreed)]:
+                    agreed = agreed[:-1]
+        held = held[sum(map(self._lengths.get, agreed)) :]
+        if len(self._held) >= self._max_states:
             self._forget()
-            return emitted, self._number(target)
-        arc = self._arcs[source << 8 | byte] = emitted, self._number(target)
+            return agreed, self._state_of(held)
+        arc = self._arcs[source << 8 | byte] = agreed, self._state_of(held)
         return arc
 
 
