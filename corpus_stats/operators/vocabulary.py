@@ -9,7 +9,7 @@ from corpus_stats.operators.counting import word_stats, word_totals
 from corpus_stats.operators.distribution import with_writing_day
 from corpus_stats.plans.gram import column_products
 from corpus_stats.plans.lineage import materialize, materialize_and_measure
-from corpus_stats.plans.lookup import Lookup, bytes_per_row
+from corpus_stats.plans.lookup import Lookup
 from corpus_stats.plans.ordering import top_per_group, with_running_totals
 from corpus_stats.session import shuffle_partitions
 
@@ -125,13 +125,12 @@ def overlaps(paragraphs: DataFrame, group: str = "corpus") -> DataFrame:
 
 def attached_punctuation(paragraphs: DataFrame) -> DataFrame:
     """Words such as ``dog!`` whose count is split off that of a bare word, with both counts."""
-    totals = word_totals(paragraphs).withColumn("bare_word", bare_word("word"))
-    totals, size = materialize_and_measure(totals, bytes=F.sum(bytes_per_row(totals)))
+    totals = materialize(word_totals(paragraphs).withColumn("bare_word", bare_word("word")))
     is_bare = F.col("bare_word") == F.col("word")
     variants = totals.where(~is_bare & (F.col("bare_word") != ""))
     bare = totals.where(is_bare).select("bare_word", F.col("total_count").alias("bare_count"))
     return (
-        Lookup(bare, "bare_word", at_most_bytes=size["bytes"] or 0)
+        Lookup(bare, "bare_word")
         .join(variants, "left")
         .fillna(0, ["bare_count"])
         .select("word", "bare_word", "total_count", "bare_count")

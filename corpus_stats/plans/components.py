@@ -3,36 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.plans.lineage import materialize_and_measure
-from corpus_stats.plans.lookup import Lookup, bytes_per_row
+from corpus_stats.plans.lineage import materialize
+from corpus_stats.plans.lookup import Lookup
+
+
+def _nodes(edges: DataFrame) -> Lookup:
+    """Each node's ``parent``, the lowest of itself and its neighbours, and its ``degree``."""
+    node, degree = F.col("node"), F.count("*")
+    ends = edges.select("low", F.explode(F.array("low", "high")).alias("node"))
+    nodes = ends.groupBy(node).agg(F.min("low").alias("parent"), degree.alias("degree"))
+    unsettled = F.count_if((F.col("parent") < node) & (F.col("degree") > 1))
+    return Lookup(nodes, "node", frequency="degree", measures={"unsettled": unsettled})
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges ``low < high`` so that ``low`` is the first node of the component of ``high``.
 
-    Every other node appears once as ``high``. The large-star and small-star steps of Kiveris et
-    al. (2014) alternate until nothing moves, which takes few iterations even for a very long chain.
+    Every other node appears once as ``high``. In each step a node's edge to its parent moves to its
+    grandparent, and any other edge to the parents of its ends (Liu and Tarjan, 2019). No step adds
+    an edge, and even a very long chain takes few steps.
     """
-    # No step adds an edge, so this bounds every table that is looked up below.
-    worst_case = 2 * F.count("*") * F.max(bytes_per_row(edges))
-    edges, graph = materialize_and_measure(edges, bytes=worst_case)
-    bound = graph["bytes"] or 0
-    low, high, lowest = F.col("low"), F.col("high"), F.col("lowest")
-
-    def with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-        per_node = edges.groupBy(high.alias(end)).agg(F.min(low).alias("lowest"))
-        return Lookup(per_node, end, at_most_bytes=bound).join(edges, "left")
-
-    moving = bound > 0
-    while moving:
-        large_star = with_lowest_neighbour(edges, "low").select(
-            F.coalesce(lowest, low).alias("low"), high, lowest.isNotNull().alias("moved")
-        )
-        small_star = (
-            with_lowest_neighbour(large_star, "high")
-            .groupBy(lowest.alias("low"), F.when(low == lowest, high).otherwise(low).alias("high"))
-            .agg(F.some(F.col("moved") | (low != lowest)).alias("moved"))
-        )
-        edges, step = materialize_and_measure(small_star, moved=F.some("moved"))
-        moving = step["moved"]
-    return edges.select(low, high)
+    low, high, of_low, of_high = map(F.col, ("low", "high", "low_parent", "high_parent"))
+    while True:
+        edges = materialize(edges.select(low, high).distinct())
+        nodes = _nodes(edges)
+        if not nodes.measured["unsettled"]:
+            return edges
+        for end in ("low", "high"):
+            joined = nodes.join(edges.withColumn("node", F.col(end)))
+            edges = joined.select(*edges.columns, F.col("parent").alias(f"{end}_parent"))
+        other = F.when(low == of_high, high).otherwise(of_high)
+        moved = F.least(of_low, other).alias("low"), F.greatest(of_low, other).alias("high")
+        edges = edges.where(of_low != other).select(*moved)

@@ -6,9 +6,9 @@ in which the rows of each hot key are dealt over many tasks.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +40,17 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, sizes: DataFrame, key: Sequence[str], rows: str) -> Self:
+    def find(
+        cls, sizes: DataFrame, key: Sequence[str], rows: str, spread: Sequence[int] | None = None
+    ) -> Self:
         """Find hot keys in a table that gives each key's number of ``rows``.
 
         A key is hot if it exceeds the average partition, so there are fewer hot keys than
         partitions. Only their hashes are collected; a collision merely salts one more key.
+        ``spread`` is the sum and the maximum of ``rows``, if they are known already.
         """
         spark = sizes.sparkSession
-        total, largest = (n or 0 for n in sizes.agg(F.sum(rows), F.max(rows)).first())
+        total, largest = (n or 0 for n in spread or sizes.agg(F.sum(rows), F.max(rows)).first())
         worthwhile = max(cores(spark), math.ceil(total / _MIN_ROWS_PER_PARTITION))
         partitions = min(worthwhile, shuffle_partitions(spark))
         partition_rows = total / partitions
@@ -114,9 +117,9 @@ class Lookup:
     """A table with few rows per key, computed and measured once, ready for any number of joins.
 
     ``frequency`` may name a column that is proportional to the number of rows each key will
-    match, which saves counting those rows when the table is too large to broadcast. A caller that
-    has proven the table to take ``at_most_bytes`` saves measuring it when that is small enough. A
-    table that must outlast the checkpoint folder is stored in the new ``folder`` instead.
+    match, which saves counting those rows when the table is too large to broadcast. Further
+    aggregates in ``measures`` are evaluated in the same pass, into ``measured``. A table that must
+    outlast the checkpoint folder is stored in the new ``folder`` instead.
     """
 
     def __init__(
@@ -124,30 +127,31 @@ class Lookup:
         table: DataFrame,
         *key: str,
         frequency: str | None = None,
-        at_most_bytes: float = math.inf,
+        measures: Mapping[str, Column] | None = None,
         folder: str | None = None,
     ) -> None:
-        limit = _broadcast_limit(table.sparkSession)
+        wanted = {"bytes": F.sum(bytes_per_row(table)), **(measures or {})}
+        if frequency:
+            wanted["spread"] = F.array(F.sum(frequency), F.max(frequency))
         if folder:
-            table = save_table(table, folder)
-            at_most_bytes = table.agg(F.sum(bytes_per_row(table))).first()[0] or 0
-        elif at_most_bytes > limit:
-            table, measured = materialize_and_measure(table, bytes=F.sum(bytes_per_row(table)))
-            at_most_bytes = measured["bytes"] or 0
-        self.table = table
-        self.bytes = at_most_bytes
+            self.table = save_table(table, folder)
+            self.measured = dict(zip(wanted, self.table.agg(*wanted.values()).first()))
+        else:
+            self.table, self.measured = materialize_and_measure(table, **wanted)
+        self.bytes = self.measured["bytes"] or 0
         self._key = list(key)
         self._frequency = frequency
-        self._broadcast = at_most_bytes <= limit
+        self._broadcast = self.bytes <= _broadcast_limit(table.sparkSession)
+
+    @cached_property
+    def _frequent_keys(self) -> HotKeys:
+        return HotKeys.find(self.table, self._key, self._frequency, self.measured["spread"])
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._broadcast:
             return rows.join(F.broadcast(self.table), self._key, how)
-        if self._frequency:
-            hot = HotKeys.find(self.table, self._key, self._frequency)
-        else:
-            hot = HotKeys.count(rows, self._key)
+        hot = self._frequent_keys if self._frequency else HotKeys.count(rows, self._key)
         replicated = hot.replicate(self.table).hint("merge")
         return hot.scatter(rows).join(replicated, hot.join_key, how).drop(_SALT)
 
