@@ -50,7 +50,7 @@ def _links_in_cells(members: DataFrame, alike: Comparison) -> DataFrame:
 
     contents = F.collect_list(F.struct("component", "payload")).alias("members")
     cells = members.groupBy("group", "cell").agg(contents).select("members")
-    return cells.mapInArrow(compare, "low BIGINT, high BIGINT").distinct()
+    return cells.mapInArrow(compare, "low BIGINT, high BIGINT")
 
 
 def _tile(tiles: Column, deal: int = 0) -> Column:
@@ -91,11 +91,12 @@ def link_within_groups(members: DataFrame, alike: Comparison) -> DataFrame:
         F.ceil(F.sum("share")).alias("tiles"),
         F.max(F.struct("degree", "node"))["node"].alias("hub"),
     )
-    groups = Lookup(groups, "group", frequency="size")
+    several_tiles = {"tiled": F.count_if(F.col("tiles") > 1)}
+    groups = Lookup(groups, "group", frequency="size", measures=several_tiles)
     placed = groups.join(members)
     dealt = placed.select("*", F.col("node").alias("component"), F.explode(_first_cells()))
     stars = component_stars(_links_in_cells(dealt.withColumnRenamed("col", "cell"), alike))
-    if groups.table.where("tiles > 1").isEmpty():
+    if not groups.measured["tiled"]:
         return stars.toDF("component", "node")
 
     tiled = placed.where("tiles > 1").join(stars, F.col("node") == F.col("high"), "left")

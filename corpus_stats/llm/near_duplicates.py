@@ -3,9 +3,13 @@
 Documents with equal shingle sets are one node. Nodes that share a band are compared by their
 64-byte odd sketches, which gathers them into families. Only the texts of those families are
 shuffled, and each family is divided into the groups that its exact similarities connect.
+
+A common passage crowds unrelated documents into one band. Counting the shingles of such a crowd
+proves most of it to be like none of the rest, so that it need not be compared at all.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.llm.batches import map_values
@@ -21,8 +25,36 @@ TILE_SIZE = 512
 _SHINGLES_PER_PLACE = 512
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a band: their ``bands``, and their summed sizes as ``degree``."""
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    once = top_per_group(texts, DOCUMENT_KEY, ["text"], 1, "copy_no")
+    return once.join(nodes.select("*", "first.*").hint("merge"), DOCUMENT_KEY)
+
+
+def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
+    """The nodes with so many shingles to themselves that nobody in the crowd can be like them."""
+    lists = pa.list_(pa.int64())
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view("int64") for hashes in rule.shingle_sets(texts)], lists)
+
+    size = F.col("n_shingles")
+    return (
+        crowd.select("node", size, F.explode(map_values(F.col("text"), shingles, lists)))
+        .groupBy("col")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min(size).alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(f"100 * (size - count) < {rule.percent} * size")
+        .select("node")
+    )
+
+
+def _band_members(
+    nodes: DataFrame, docs: DataFrame, rule: Resemblance, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes that share a band, and a row for each ``group`` in which to compare them."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     # Close copies share most of their bands, and one band per set of members is enough.
     shared = (
@@ -32,34 +64,38 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         .groupBy("members", "size")
         .agg(F.min("band").alias("band"))
     )
-    buckets = Lookup(stored(shared.drop("members"), "shared-bands"), "band", frequency="size")
+    shared, crowded = stored(shared.drop("members"), "shared-bands"), F.col("size") > tile_size
+    buckets = Lookup(shared, "band", frequency="size", measures={"crowded": F.count_if(crowded)})
     memberships = (
         buckets.join(entries)
         .groupBy("node")
-        .agg(F.collect_set("band").alias("bands"), F.sum("size").alias("degree"))
+        .agg(
+            F.collect_set(F.when(~crowded, F.col("band"))).alias("small_bands"),
+            F.collect_set(F.when(crowded, F.col("band"))).alias("crowded_bands"),
+            F.sum("size").alias("degree"),
+        )
     )
-    return stored(nodes.drop("bands").join(memberships, "node"), "candidates")
+    candidates = stored(nodes.drop("bands").join(memberships, "node"), "candidates")
+    members = candidates.withColumn("group", F.explode("small_bands"))
+    if buckets.measured["crowded"]:
+        crowd = candidates.where(F.size("crowded_bands") > 0)
+        loners = stored(_loners(_with_texts(crowd, docs), rule), "loners")
+        crowd = crowd.join(loners, "node", "anti")
+        members = members.unionByName(crowd.withColumn("group", F.explode("crowded_bands")))
+    return candidates, members
 
 
 def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance, tile_size: int) -> DataFrame:
-    candidates = _candidates(nodes)
-    sketches = candidates.select(
-        F.explode("bands").alias("group"),
-        "node",
-        "degree",
-        F.lit(1 / tile_size).alias("share"),
-        F.col("sketch").alias("payload"),
-    )
-    stars = link_within_groups(sketches, rule.alike_by_sketch)
+    def compared_by(members: DataFrame, payload: str, places: Column) -> DataFrame:
+        share = (places / tile_size).alias("share")
+        return members.select("group", "node", "degree", share, F.col(payload).alias("payload"))
+
+    candidates, members = _band_members(nodes, docs, rule, tile_size)
+    stars = link_within_groups(compared_by(members, "sketch", F.lit(1)), rule.alike_by_sketch)
     families = stars.union(stars.select("component", "component").distinct()).toDF("group", "node")
+    relatives = _with_texts(families.join(candidates, "node"), docs)
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    relatives = families.join(candidates, "node").select(
-        *DOCUMENT_KEY, "group", "node", "degree", (places / tile_size).alias("share")
-    )
-    texts = docs.select(*document_key(), whole_text().alias("payload"))
-    once = top_per_group(texts, DOCUMENT_KEY, ["payload"], 1, "copy_no")
-    members = once.join(relatives.hint("merge"), DOCUMENT_KEY).select(sketches.columns)
-    return link_within_groups(members, rule.alike_by_text)
+    return link_within_groups(compared_by(relatives, "text", places), rule.alike_by_text)
 
 
 def find_near_duplicates(
@@ -78,12 +114,16 @@ def find_near_duplicates(
     signature = map_values(whole_text(), rule.signatures, SIGNATURE).alias("signature")
     signed = docs.select("doc_id", *document_key(), signature)
     signed = stored(signed.select("doc_id", *DOCUMENT_KEY, "signature.*"), "signatures")
-    firsts = top_per_group(signed.where("n_shingles > 0"), ["set_digest"], DOCUMENT_KEY, 1, "node")
-    nodes = stored(firsts.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-
     own = F.struct(*DOCUMENT_KEY, "doc_id")
+    sets = (
+        signed.where("n_shingles > 0")
+        .groupBy(SIGNATURE.names)
+        .agg(F.min(own).alias("first"), F.count("*").alias("copies"))
+    )
+    nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+
     grouped = nodes.join(_components(docs, nodes, rule, tile_size), "node", "left").select(
-        "set_digest", F.coalesce("component", "node").alias("component"), own.alias("first")
+        "set_digest", "copies", "first", F.coalesce("component", "node").alias("component")
     )
     keepers = grouped.groupBy("component").agg(
         F.min("first").alias("keeper"), F.count("*").alias("size")
@@ -91,7 +131,7 @@ def find_near_duplicates(
     by_set = Lookup(keepers, "component", frequency="size").join(grouped)
     keeper = F.coalesce("keeper", own)
     return (
-        Lookup(by_set.select("set_digest", "keeper"), "set_digest")
+        Lookup(by_set.select("set_digest", "copies", "keeper"), "set_digest", frequency="copies")
         .join(signed, "left")
         .select(
             "doc_id",

@@ -3,12 +3,14 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from corpus_stats.llm import queries
+from corpus_stats.llm import near_duplicates, queries
+from corpus_stats.llm.linking import link_within_groups
 from corpus_stats.llm.minhash import Resemblance
 from corpus_stats.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.helpers import by_key, rows_of, table_rows
@@ -79,6 +81,18 @@ def test_large_loose_families_lose_no_link(spark, without_broadcasts, tile_size)
     assert by_key(found.select(REPORTED)) == by_brute_force(rows)
 
 
+def test_a_common_passage_leaves_no_crowd_to_compare(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 100)
+    rows = [(n, f"{passage} {prose(rng, 50)}") for n in range(400)]
+    rows.append((400, f"{rows[7][1]} and more"))
+    with patch.object(near_duplicates, "link_within_groups", wraps=link_within_groups) as spy:
+        found = find_near_duplicates(documents(spark, rows), tile_size=4)
+    assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(400, 7)]
+    groups = spy.call_args_list[0].args[0].groupBy("group").count()
+    assert groups.where("count > 4").isEmpty()
+
+
 def test_bands_and_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     rng, rule = random.Random(3), Resemblance()
     for _ in range(300):
@@ -98,7 +112,8 @@ def test_null_and_repeated_ids(spark):
     assert rows_of(find_near_duplicates(docs).select(REPORTED)) == in_order(expected)
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert rows_of(left.select("doc_id", "text")) == in_order([(7, text), (7, other), (None, third)])
+    survivors = [(7, text), (7, other), (None, third)]
+    assert rows_of(left.select("doc_id", "text")) == in_order(survivors)
 
 
 def test_empty_table(spark):
