@@ -70,6 +70,14 @@ def _rolling_hashes(characters: np.ndarray, longest: int) -> Iterator[tuple[int,
         yield length, hashes
 
 
+def _merge_windows(windows: np.ndarray) -> np.ndarray:
+    """Join the overlapping columns (text, item, start, end) of each text and item."""
+    by_start = windows[:3, np.lexsort(windows[[2, 1, 0]])]
+    ends = windows[3, np.lexsort(windows[[3, 1, 0]])]
+    heads = run_heads(*by_start[:2]) | (by_start[2] > np.roll(ends, 1))
+    return np.vstack([by_start[:, heads], ends[np.roll(heads, -1)]])
+
+
 def _advance(equal: Bits, plus: Bits, minus: Bits) -> tuple[Bits, Bits, Bits, Bits]:
     """The next column's vertical steps up and down, then the horizontal steps that lead to it."""
     vertical, horizontal = equal | minus, (((equal & plus) + plus) ^ plus) | equal
@@ -171,11 +179,8 @@ class ItemIndex:
             origin, budget = at - self._piece_start[piece] + self._starts[item], self._budgets[item]
             start = np.maximum(origin - budget, offsets[text_no])
             end = np.minimum(origin + self._lengths[item] + budget, offsets[text_no + 1] - 1)
-            found.append(np.stack([text_no, item, start, end]))
-        windows = np.concatenate(found, axis=1)
-        windows = windows[:, np.lexsort(windows[::-1])]
-        heads = run_heads(windows[0], windows[1]) | (windows[2] > np.roll(windows[3], 1))
-        return np.vstack([windows[:3, heads], windows[3, np.roll(heads, -1)]]).T.tolist()
+            found.append(_merge_windows(np.stack([text_no, item, start, end])))
+        return _merge_windows(np.concatenate(found, axis=1)).T.tolist()
 
     def search(self, texts: pa.Array) -> list[Match]:
         """The first closest match of each item in each text, if it is within the item's budget."""

@@ -21,7 +21,7 @@ from corpus_stats.plans.ordering import top_per_group
 
 TILE_SIZE = 512
 
-# A longer text takes the place of several in a tile, which bounds the tile's bytes.
+# A longer text takes the place of several in a tile, up to half of it.
 _SHINGLES_PER_PLACE = 512
 
 
@@ -94,7 +94,7 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance, tile_size:
     stars = link_within_groups(compared_by(members, "sketch", F.lit(1)), rule.alike_by_sketch)
     families = stars.union(stars.select("component", "component").distinct()).toDF("group", "node")
     relatives = _with_texts(families.join(candidates, "node"), docs)
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_size / 2))
     return link_within_groups(compared_by(relatives, "text", places), rule.alike_by_text)
 
 

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from corpus_stats.llm.batches import byte_lengths, flat_bytes, offsets_of, ranges, slices
 from corpus_stats.llm.corpus import DOCUMENT_KEY, document_key, stored, whole_text
 from corpus_stats.llm.run_length_index import RunLengthIndex
-from corpus_stats.llm.segments import POSITION, POSITION_FIELDS, Anchoring, shared_segments
+from corpus_stats.llm.segments import (
+    PIECE_BYTES,
+    POSITION,
+    POSITION_FIELDS,
+    Anchoring,
+    shared_segments,
+)
 
 MIN_REPEAT_BYTES = 100
 MAX_RIVALS = 16
@@ -102,9 +108,11 @@ def _match_rivals(rivals: DataFrame, min_bytes: int) -> DataFrame:
 
 def _repeated_windows(texts: DataFrame, min_bytes: int, max_rivals: int) -> DataFrame:
     first, *finer = _anchorings(min_bytes, max_rivals)
-    whole = texts.withColumn("start", F.lit(0).cast("long"))
+    starts = F.expr(f"explode(sequence(0L, octet_length(content), {PIECE_BYTES}))")
+    overlapping = F.expr(f"substring(content, start + 1, {PIECE_BYTES + min_bytes - 1})")
+    pieces = texts.withColumn("start", starts).withColumn("content", overlapping)
     # Most segments are alone with their anchor, so at first they travel without their bytes.
-    shared = stored(shared_segments(whole, first, with_content=False), "segments")
+    shared = stored(shared_segments(pieces, first, with_content=False), "segments")
     copies = [shared.where("copy").select(_REPEATS)]
     end = F.col("start") + F.col("windows") + (min_bytes - 1)
     shared = stored(_with_content(shared.where("NOT copy").withColumn("end", end), texts), "rivals")

@@ -5,7 +5,7 @@ al., 2003), so equal windows have equal anchors. Consecutive windows that share
 segment. A window can thus only recur in another segment of its anchor, called a rival.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,24 +14,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import (
-    binary_array,
-    byte_lengths,
-    flat_bytes,
-    mix,
-    offsets_of,
-    ranges,
-    run_heads,
-    slices,
-)
+from corpus_stats.llm.batches import byte_lengths, flat_bytes, mix, run_heads, slices
 from corpus_stats.llm.corpus import DOCUMENT_KEY
 
 POSITION = [*DOCUMENT_KEY, "start"]
 POSITION_FIELDS = "doc_order BIGINT, text_hash BIGINT, start BIGINT"
 
-_SEGMENT_FIELDS = f"{POSITION_FIELDS}, windows BIGINT, anchor BIGINT, digest BIGINT, weight BIGINT"
-_COMBINED_BYTES = 16 << 20
-_COMBINED_BYTES_WITH_CONTENT = 256 << 10
+# Periodic text has a segment for every period, so only this much of it is cut at a time.
+PIECE_BYTES = 256 << 10
+
+_SEGMENT_FIELDS = f"{POSITION_FIELDS}, windows BIGINT, digest BIGINT"
+_COMBINED_BYTES = 24 << 20
 _WINDOWS_PER_SLAB = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,12 +79,37 @@ def _cut(data: np.ndarray, offsets: np.ndarray, plan: Anchoring) -> tuple[np.nda
     return text, starts, windows, anchors[np.searchsorted(changes, starts, "right") - 1]
 
 
-def _combine(anchor: np.ndarray, digest: np.ndarray, max_rivals: int) -> tuple[np.ndarray, ...]:
-    """The weight of each segment of a batch, and whether it needs to go to its anchor's task.
+def _contents(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterable[bytes]:
+    return map(raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
+def _segments_of(pieces: pa.RecordBatch, plan: Anchoring, with_content: bool) -> pa.RecordBatch:
+    """One row per segment, except that consecutive copies of earlier ones share a row."""
+    pieces = pieces.filter(run_heads(*(pieces[name].to_numpy() for name in POSITION)))
+    data, offsets = flat_bytes(pieces["content"])
+    piece, at, windows, anchor = _cut(data, offsets, plan)
+    raw, ends = data.tobytes(), at + windows + plan.window_bytes - 1
+    digest = np.fromiter(map(xxhash.xxh3_64_intdigest, _contents(raw, at, ends)), np.uint64)
+    order, is_first = np.lexsort((digest, anchor)), np.empty(len(at), bool)
+    is_first[order] = run_heads(anchor[order], digest[order])
+    rows = np.flatnonzero(is_first | run_heads(is_first, piece))
+    columns = {name: pieces[name].to_numpy()[piece[rows]] for name in POSITION}
+    columns["start"] += (at - offsets[piece])[rows]
+    columns |= {"windows": np.add.reduceat(windows, rows), "digest": digest[rows].view(np.int64)}
+    if with_content:
+        needed = _contents(raw, at[rows], np.where(is_first, ends, at)[rows])
+        columns["content"] = pa.array(needed, pa.binary())
+    return pa.record_batch(columns | {"anchor": anchor[rows].view(np.int64)})
+
+
+def _combine(batches: list[pa.RecordBatch], max_rivals: int) -> pa.RecordBatch:
+    """Weigh a task's segments, and send those that it can settle alone to arbitrary tasks.
 
-    A copy weighs 0 and a segment of an anchor that is already crowded more than ``max_rivals``.
-    Those are settled, so however common an anchor is, a batch sends it at most that many rows.
+    A copy weighs 0, a segment of an anchor that is already crowded more than ``max_rivals``, and
+    any other 1. However common an anchor is, at most ``max_rivals`` of these rows go to its task.
     """
+    segments = pa.concat_batches(batches)
+    anchor, digest, *position = (segments[n].to_numpy() for n in ["anchor", "digest", *POSITION])
     order = np.lexsort((digest, anchor))
     new_anchor, distinct = run_heads(anchor[order]), run_heads(anchor[order], digest[order])
     anchor_no = np.cumsum(new_anchor) - 1
@@ -99,34 +117,10 @@ def _combine(anchor: np.ndarray, digest: np.ndarray, max_rivals: int) -> tuple[n
     weight, travels = np.empty(len(order), np.int64), np.empty(len(order), bool)
     weight[order] = distinct * (1 + max_rivals * crowded)
     travels[order] = np.where(crowded, new_anchor, distinct)
-    return weight, travels
-
-
-def _segment_batch(pieces: pa.RecordBatch, plan: Anchoring, with_content: bool) -> pa.RecordBatch:
-    pieces = pieces.filter(run_heads(*(pieces[name].to_numpy() for name in POSITION)))
-    data, offsets = flat_bytes(pieces["content"])
-    piece, at, windows, anchor = _cut(data, offsets, plan)
-    doc_order, text_hash, start = (pieces[name].to_numpy()[piece] for name in POSITION)
-    start += at - offsets[piece]
-    raw, lengths = data.tobytes(), windows + plan.window_bytes - 1
-    contents = map(raw.__getitem__, map(slice, at.tolist(), (at + lengths).tolist()))
-    digest = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(at))
-    weight, travels = _combine(anchor, digest, plan.max_rivals)
-    anywhere = mix(mix((doc_order ^ text_hash).view(np.uint64)) + start.view(np.uint64))
-    columns = {
-        "doc_order": doc_order,
-        "text_hash": text_hash,
-        "start": start,
-        "windows": windows,
-        "anchor": np.where(travels, anchor, anywhere).view(np.int64),
-        "digest": digest.view(np.int64),
-        "weight": weight,
-    }
-    if with_content:
-        needed = lengths * (weight > 0)
-        content = binary_array(data[ranges(at, needed)], offsets_of(needed))
-        columns["content"] = content.cast(pa.binary())
-    return pa.record_batch(columns)
+    doc_order, text_hash, start = (column.view(np.uint64) for column in position)
+    anywhere = mix(mix(doc_order ^ text_hash) + start).view(np.int64)
+    routed = segments.drop_columns("anchor").append_column("weight", pa.array(weight))
+    return routed.append_column("anchor", pa.array(np.where(travels, anchor, anywhere)))
 
 
 def shared_segments(pieces: DataFrame, plan: Anchoring, with_content: bool) -> DataFrame:
@@ -137,14 +131,21 @@ def shared_segments(pieces: DataFrame, plan: Anchoring, with_content: bool) -> D
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = _COMBINED_BYTES_WITH_CONTENT if with_content else _COMBINED_BYTES
+        held, held_bytes = [], 0
         for batch in batches:
-            for rows in slices(byte_lengths(batch["content"]), limit):
-                yield _segment_batch(batch[rows], plan, with_content)
-
+            for rows in slices(byte_lengths(batch["content"]), PIECE_BYTES):
+                held.append(_segments_of(batch[rows], plan, with_content))
+                held_bytes += held[-1].nbytes
+                if held_bytes >= _COMBINED_BYTES:
+                    yield _combine(held, plan.max_rivals)
+                    held, held_bytes = [], 0
+        if held:
+            yield _combine(held, plan.max_rivals)
+
+    content = "content BINARY, " if with_content else ""
     # In this order a batch meets earlier text first, and a rerun task forms the same batches.
     segments = pieces.sortWithinPartitions(POSITION).mapInArrow(
-        segment, _SEGMENT_FIELDS + (", content BINARY" if with_content else "")
+        segment, f"{_SEGMENT_FIELDS}, {content}weight BIGINT, anchor BIGINT"
     )
     in_order = Window.partitionBy("anchor").orderBy("digest", *POSITION)
     whole_anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

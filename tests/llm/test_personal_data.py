@@ -60,7 +60,7 @@ def test_contexts_of_seeds_reveal_unseen_identifiers_step_by_step(spark, without
     texts = [f"Please ring us on +1 202 555 01{n:02} today" for n in range(60)]
     local = [f"555-01{n:02}" for n in range(12)]
     texts += [f"Ring us on {number}, or fax {number}" for number in local]
-    texts += ["or fax 0555/0199", *(f"Order 555-90{n} ships on 20{n}-01-01" for n in range(10, 50))]
+    texts += ["or fax 0555/0199", *(f"Order 555-90{n} ships on 20{n}-01-01" for n in range(10, 90))]
     first_step = {(60 + n, "phone", number) for n, number in enumerate(local)}
 
     marked, patterns = discoveries(spark, texts, iterations=1)

@@ -14,6 +14,7 @@ from corpus_stats.llm import queries
 from corpus_stats.llm.batches import flat_bytes
 from corpus_stats.llm.repeated_passages import remove_repeated_passages
 from corpus_stats.llm.run_length_index import RunLengthIndex
+from corpus_stats.llm.segments import PIECE_BYTES
 from tests.helpers import by_key, rows_of, table_rows
 from tests.llm.corpora import documents, in_order, prose
 
@@ -106,6 +107,15 @@ def test_patchwork_of_common_lines_and_edited_copies(spark, min_bytes, max_rival
     assert found == by_brute_force(rows, min_bytes)
 
 
+def test_repeats_across_the_pieces_of_a_long_text(spark):
+    rng = random.Random(5)
+    text = prose(rng, 50_000)
+    astride = [text[start : start + 100] for start in (PIECE_BYTES - 1, PIECE_BYTES)]
+    rows = [(1, text[PIECE_BYTES - 99 : PIECE_BYTES + 1]), (2, text), *enumerate(astride, 3)]
+    rows.append((5, "=" * (3 * PIECE_BYTES + 50)))
+    assert by_key(remove_repeated_passages(documents(spark, rows))) == by_brute_force(rows, 100)
+
+
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text = prose(random.Random(3), 50)
     elsewhere = documents(spark, [(4, text)])
