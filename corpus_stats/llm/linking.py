@@ -94,8 +94,8 @@ def link_within_groups(members: DataFrame, alike: Comparison) -> DataFrame:
     several_tiles = {"tiled": F.count_if(F.col("tiles") > 1)}
     groups = Lookup(groups, "group", frequency="size", measures=several_tiles)
     placed = groups.join(members)
-    dealt = placed.select("*", F.col("node").alias("component"), F.explode(_first_cells()))
-    stars = component_stars(_links_in_cells(dealt.withColumnRenamed("col", "cell"), alike))
+    dealt = placed.withColumns({"component": F.col("node"), "cell": F.explode(_first_cells())})
+    stars = component_stars(_links_in_cells(dealt, alike))
     if not groups.measured["tiled"]:
         return stars.toDF("component", "node")
 

@@ -40,8 +40,8 @@ def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
 
     size = F.col("n_shingles")
     return (
-        crowd.select("node", size, F.explode(map_values(F.col("text"), shingles, lists)))
-        .groupBy("col")
+        crowd.withColumn("shingle", F.explode(map_values(F.col("text"), shingles, lists)))
+        .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min(size).alias("size"))
         .where("holders = 1")
         .groupBy("node", "size")
