@@ -8,17 +8,19 @@ import base64
 import os
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import flat_bytes, map_values
+from corpus_stats.llm.batches import all_characters, flat_bytes, map_values, run_heads
 from corpus_stats.llm.corpus import whole_text
 from corpus_stats.llm.transducers import BpeTransducer, Utf8Stream
 
@@ -30,6 +32,22 @@ ID_BYTES = 4
 _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_BLOCK = 4096
+_SYMBOL = "\N{WHITE SQUARE}"
+
+
+@cache
+def _recent_characters() -> str:
+    """An RE2 class of the letters and numbers that ``regex`` knows and Arrow does not yet.
+
+    ``regex`` adopts new Unicode versions well before Arrow and tiktoken do. To those such
+    characters are still unassigned, so they must split like symbols for the ids to agree.
+    """
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", all_characters()))
+    recent = known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()
+    points = np.array(sorted(map(ord, [_SYMBOL, *recent])))
+    heads = run_heads(points - np.arange(len(points)))
+    runs = zip(points[heads], points[np.roll(heads, -1)])
+    return "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in runs) + "]"
 
 
 class _EncodedPieces(dict):
@@ -56,6 +74,7 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
+        self._recent = _recent_characters()
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._pieces: _EncodedPieces | None = None
@@ -67,12 +86,21 @@ class ByteBpe:
         lines = (line.split() for line in file.read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    def _split(self, texts: pa.Array) -> Iterator[Iterable[str]]:
+        """The pieces of each text."""
+        masked = pc.replace_substring_regex(texts, self._recent, _SYMBOL)
+        for text, seen_as in zip(texts.to_pylist(), masked.to_pylist()):
+            if seen_as == text:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(seen_as)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._pieces is None:
             self._pieces = _EncodedPieces(self._ranks)
-        ids_of, split = self._pieces.__getitem__, self._pattern.findall
-        packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+        ids_of = self._pieces.__getitem__
+        packed = [b"".join(map(ids_of, pieces)) for pieces in self._split(texts)]
         return pa.array(packed, pa.binary())
 
     def decode_stream(self, blocks: Iterable[np.ndarray | list[int]]) -> Iterator[str]:

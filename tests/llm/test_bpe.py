@@ -57,13 +57,25 @@ AWKWARD = st.text(" \n\t\x1c\x85\xa0\u2028'stlrea1é漢😀.", max_size=40)
 
 
 @settings(max_examples=1000, deadline=None)
-@given(AWKWARD | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=40))
+@given(AWKWARD | st.text(st.characters(exclude_categories=["Cs"]), max_size=40))
 def test_any_text_gets_the_librarys_ids_and_comes_back(tokenizer, expected_ids, text):
     ids = tokenizer.encode(pa.array([text]))
     assert ids.to_pylist() == [packed(expected_ids(text))]
     assert tokenizer.decode(ids).to_pylist() == [text]
 
 
+def test_every_code_point_splits_as_in_the_library():
+    # In this vocabulary "a" and "1" merge with whatever follows them in the same piece.
+    singles = [bytes([byte]) for byte in range(256)]
+    vocabulary = singles + [first + byte for first in (b"a", b"1") for byte in singles]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    characters = [chr(n) for n in range(0x110000) if not 0xD800 <= n <= 0xDFFF]
+    blocks = (characters[n : n + 512] for n in range(0, len(characters), 512))
+    texts = ["".join(f"a{character}\n1{character}\n" for character in block) for block in blocks]
+    found, expected = ByteBpe(ranks).encode(pa.array(texts)).to_pylist(), library_encoder(ranks)
+    assert [text[1] for text, ids in zip(texts, found) if ids != packed(expected(text))] == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=25),
