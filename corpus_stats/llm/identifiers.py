@@ -4,6 +4,8 @@ import re
 import string
 from collections.abc import Iterator
 
+import xxhash
+
 KINDS = ["email", "ip", "card", "phone"]
 
 _LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -12,10 +14,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Six or more characters with a digit among them; single spaces may separate groups of digits.
+# The repeat is possessive: one that could backtrack would keep 100 bytes for every character.
 _CANDIDATE = re.compile(
-    r"(?<![\w.@/-])(?=[\w.@/-]*?[0-9])\w(?:[\w.@/-]|(?<=[0-9]) (?=[0-9])){4,}\w"
+    r"(?<![\w.@/-])(?=[\w.@/-]*?[0-9])\w(?:[\w.@/-]|(?<=[0-9]) (?=[0-9])){5,}+"
 )
+_SHORTEST_CANDIDATE = 6
 _DIGIT = re.compile(r"[0-9]")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\w+")
@@ -64,6 +67,19 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Tokens of six or more characters with a digit; single spaces may separate digit groups."""
+    for match in _CANDIDATE.finditer(text):
+        length = len(match[0].rstrip(".@/-"))
+        if length >= _SHORTEST_CANDIDATE:
+            yield match.start(), match.start() + length
+
+
+def _instance(identifier: str) -> bytes:
+    """A key of fixed size, however long the identifier is."""
+    return xxhash.xxh3_128_digest(identifier.lower().encode())
+
+
 def context_patterns(text: str, start: int, end: int) -> list[str]:
     """Up to three patterns such as ``me at *``, ``at * today`` and ``at *``."""
     before = _WORD.findall(text[max(0, start - _CONTEXT_CHARS) : start].lower())[-2:]
@@ -75,15 +91,14 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
 
 
 def find_mentions(text: str) -> list[tuple]:
-    """Kind, start, end, text and patterns of the seeds, then of other candidates, without kind."""
+    """Kind, start, end, key and patterns of the seeds, then of other candidates, without kind."""
     if not _DIGIT_OR_AT.search(text):
         return []
     spans, taken = seed_spans(text), bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
-    candidates = (match.span() for match in _CANDIDATE.finditer(text))
-    spans += [(None, *span) for span in candidates if taken.find(1, *span) < 0]
+    spans += [(None, *span) for span in candidate_spans(text) if taken.find(1, *span) < 0]
     return [
-        (kind, start, end, text[start:end].lower(), context_patterns(text, start, end))
+        (kind, start, end, _instance(text[start:end]), context_patterns(text, start, end))
         for kind, start, end in spans
     ]

@@ -30,7 +30,7 @@ _MENTIONS = pa.list_(
             "kind": pa.string(),
             "start": pa.int64(),
             "end": pa.int64(),
-            "instance": pa.string(),
+            "instance": pa.binary(),
             "patterns": pa.list_(pa.string()),
         }
     )

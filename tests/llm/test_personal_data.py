@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import tracemalloc
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus_stats.llm import queries
-from corpus_stats.llm.identifiers import KINDS, seed_spans
+from corpus_stats.llm.identifiers import KINDS, candidate_spans, find_mentions, seed_spans
 from corpus_stats.llm.personal_data import find_personal_data
 from tests.helpers import by_key, rows_of, table_rows
 from tests.llm.corpora import documents
@@ -56,6 +58,24 @@ def test_seeds_are_exactly_the_valid_leftmost_matches(text):
     assert seed_spans(text) == plain_spans(text)
 
 
+def test_candidates_have_a_digit_and_six_characters_before_trailing_punctuation():
+    text = "ab-123... ab-12... letters 12 34 56, 12  34 56 a1 b2345 -ab-123 x/y@z.9-"
+    assert [text[a:b] for a, b in candidate_spans(text)] == ["ab-123", "12 34 56", "x/y@z.9"]
+
+
+@pytest.mark.parametrize("unit", ["a1", "1 1a"])
+def test_a_huge_token_needs_little_memory_and_has_a_short_key(unit):
+    text = unit * 250_000
+    tracemalloc.start()
+    try:
+        mentions = find_mentions(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(start, end, len(key)) for _, start, end, key, _ in mentions] == [(0, len(text), 16)]
+    assert peak < 10 * len(text)
+
+
 def test_contexts_of_seeds_reveal_unseen_identifiers_step_by_step(spark, without_broadcasts):
     texts = [f"Please ring us on +1 202 555 01{n:02} today" for n in range(60)]
     local = [f"555-01{n:02}" for n in range(12)]
