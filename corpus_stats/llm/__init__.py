@@ -9,6 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need NumPy, Arrow, regex and xxhash but not this
-# package.
+# Task code travels with its job, so executors need NumPy, Arrow, regex, xxhash and zstandard but
+# not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ import binascii
 import bz2
 import html
 import lzma
+import math
 import re
 import unicodedata
 import zlib
@@ -16,6 +17,8 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
+import zstandard
+
 Span = tuple[int, int]
 
 _PERCENT_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
@@ -27,6 +30,14 @@ _UNICODE_ESCAPE = re.compile(
 )
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 
+# The same invisible and full-width characters as UTF-8 bytes.
+_UTF8_DISGUISE = re.compile(
+    r"\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
+    r"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
+)
+# 16 or more ASCII characters in UTF-16 of either byte order.
+_UTF16_RUN = re.compile(r"[\t-~](?:\x00[\t-~]){15,}+")
+
 # Both alphabets. 20 characters hold 15 bytes, fewer than any secret has. Mail and PEM wrap their
 # lines at 60 characters or more.
 _BASE64_RUN = re.compile(r"[\w+/-]{20,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*+", re.ASCII)
@@ -36,22 +47,29 @@ _LINE_BREAK = re.compile(r"\r?\n")
 # The bytes with which each compressed format starts.
 _COMPRESSED_HEADER = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])"
-    r"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
+    r"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+# Streams are fed in steps because a decompressor copies whatever follows the end of its stream.
+_STEP_BYTES = 256
 
 
 class Decoded(NamedTuple):
-    """The content under one layer. ``locate`` maps a span of it to the span that encodes it."""
+    """The content under one layer. ``locate`` maps a span of it to the span that encodes it.
+
+    ``compressed_bytes`` is how much a decompressor had to read, which may exceed the content.
+    """
 
     encoding: str
     text: str
     locate: Callable[[int, int], Span]
+    compressed_bytes: int = 0
 
 
 def _substitute(encoding: str, pattern: re.Pattern, plain: Callable, text: str) -> Decoded:
@@ -107,16 +125,48 @@ def _unwrap_base64(text: str) -> Iterator[Decoded]:
             yield Decoded("base64", content, partial(_base64_span, run.start(), digits, skipped))
 
 
+def _utf8_character(encoded: str) -> str:
+    return _unicode_character(encoded.encode("latin-1").decode())
+
+
+def _utf16_span(run_start: int, start: int, end: int) -> Span:
+    return run_start + 2 * start, run_start + 2 * end - 1
+
+
+def _decode_characters(data: str) -> Iterator[Decoded]:
+    if _UTF8_DISGUISE.search(data):
+        yield _substitute("utf8", _UTF8_DISGUISE, _utf8_character, data)
+    if "\0" in data:
+        for run in _UTF16_RUN.finditer(data):
+            yield Decoded("utf16", run[0][::2], partial(_utf16_span, run.start()))
+
+
+def _read_stream(
+    encoding: str, data: memoryview, max_bytes: int, faulty_step: float = math.inf
+) -> tuple[str, int]:
+    """What a stream holds before its end or its first fault, and how many bytes that took."""
+    stream, content, read = _DECOMPRESSORS[encoding](), bytearray(), 0
+    while read < len(data) and len(content) < max_bytes and not stream.eof:
+        some = data[read : read + (_STEP_BYTES if read < faulty_step else 1)]
+        # Zstandard takes no limit, but cannot make more than 8 MiB of one step.
+        limit = () if encoding == "zstd" else (max_bytes - len(content),)
+        try:
+            content += stream.decompress(some, *limit)
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            if read < faulty_step:
+                # A failing step loses its output, so the fault is approached byte by byte.
+                return _read_stream(encoding, data, max_bytes, read)
+            return content.decode("latin-1"), read
+        read += len(some)
+    return content.decode("latin-1"), read - len(stream.unused_data)
+
+
 def _decompress(text: str, max_bytes: int) -> Iterator[Decoded]:
     data = memoryview(text.encode("latin-1", "replace"))
     for header in _COMPRESSED_HEADER.finditer(text):
-        stream = _DECOMPRESSORS[header.lastgroup]()
-        try:
-            content = stream.decompress(data[header.start() :], max_bytes)
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        span = header.start(), len(data) - len(stream.unused_data)
-        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, span=span: span)
+        encoding, start = header.lastgroup, header.start()
+        content, read = _read_stream(encoding, data[start:], max_bytes)
+        yield Decoded(encoding, content, lambda *_, span=(start, start + read): span, read)
 
 
 def decode_once(text: str, may_be_binary: bool, max_bytes: int) -> Iterator[Decoded]:
@@ -124,4 +174,5 @@ def decode_once(text: str, may_be_binary: bool, max_bytes: int) -> Iterator[Deco
     yield from _unescape(text)
     yield from _unwrap_base64(text)
     if may_be_binary:
+        yield from _decode_characters(text)
         yield from _decompress(text, max_bytes)

@@ -84,9 +84,9 @@ def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> dict:
             if state not in seen:
                 seen.add(state)
                 worklist.append((layer.text, deeper))
-                allowance -= len(layer.text)
-                if allowance < 0:
-                    break
+            allowance -= max(len(layer.text), layer.compressed_bytes)
+            if allowance < 0:
+                break
     return {"findings": list(_outermost(found)), "complete": allowance >= 0}
 
 
@@ -94,13 +94,14 @@ def find_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFra
     """Per row: ``doc_id``, its ``findings`` by start and kind, and ``complete``.
 
     A finding has a ``kind``, a ``start`` and exclusive ``end`` in code points of the original
-    text, and the ``layers`` that hid it, outermost first: ``url``, ``unicode``, ``base64``,
-    ``gzip``, ``zlib``, ``bzip2`` or ``xz``. A span reached in several ways is given once, with the
-    fewest layers. Inside compressed data the span is that of the whole stream.
-
-    ``complete`` is false if the layers outgrow the text 64 times and by ``decoded_chars`` more;
-    such a document should be treated as hostile. Rows are scanned alone, so null and repeated ids
-    pass through, and null or empty texts have no findings.
+    text, and the ``layers`` that hid it, outermost first: ``url``, ``unicode``, ``utf8``,
+    ``utf16``, ``base64``, ``gzip``, ``zlib``, ``bzip2``, ``xz`` or ``zstd``. A span reached in
+    several ways is given once, with the fewest layers. Inside compressed data the span is that of
+    the whole stream. A stream that is damaged or cut off is read as far as it goes.
+
+    ``complete`` is false if the layers, or the bytes read to decompress them, outgrow the text 64
+    times and by ``decoded_chars`` more; such a document should be treated as hostile. Rows are
+    scanned alone, so null and repeated ids pass through, and null or empty texts have no findings.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
