@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from corpus_stats.plans.lineage import cached, materialize_and_measure
 from corpus_stats.session import cores, shuffle_partitions
-from corpus_stats.sources.tables import save_table
+from corpus_stats.sources.tables import BucketedTable, save_table
 
 # Higher than Spark's default, which applies to compressed or estimated sizes, not measured ones.
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -119,7 +119,8 @@ class Lookup:
     ``frequency`` may name a column that is proportional to the number of rows each key will
     match, which saves counting those rows when the table is too large to broadcast. Further
     aggregates in ``measures`` are evaluated in the same pass, into ``measured``. A table that must
-    outlast the checkpoint folder is stored in the new ``folder`` instead.
+    outlast the checkpoint folder is stored in the new ``folder`` instead. If it is too large to
+    broadcast it is also bucketed there, so that a join shuffles only the rows that it needs.
     """
 
     def __init__(
@@ -134,7 +135,7 @@ class Lookup:
         if frequency:
             wanted["spread"] = F.array(F.sum(frequency), F.max(frequency))
         if folder:
-            self.table = save_table(table, folder)
+            self.table = save_table(table, f"{folder}/rows")
             self.measured = dict(zip(wanted, self.table.agg(*wanted.values()).first()))
         else:
             self.table, self.measured = materialize_and_measure(table, **wanted)
@@ -142,6 +143,22 @@ class Lookup:
         self._key = list(key)
         self._frequency = frequency
         self._broadcast = self.bytes <= _broadcast_limit(table.sparkSession)
+        self._buckets = shuffle_partitions(table.sparkSession)
+        self._bucketed = self._bucket(folder) if folder and not self._broadcast else None
+
+    def _bucket(self, folder: str) -> DataFrame:
+        spark, fields = self.table.sparkSession, self.table.schema.toDDL()
+        bucketed = BucketedTable(spark, f"{folder}/buckets", fields, self._key[0], self._buckets)
+        bucketed.append(self.table)
+        return bucketed.read()
+
+    def _needed_by(self, rows: DataFrame) -> DataFrame:
+        """The table, cut down where it lies to the keys of ``rows`` if it is bucketed."""
+        if self._bucketed is None:
+            return self.table
+        key = self._key[0]
+        wanted = rows.select(key).distinct().repartition(self._buckets, key)
+        return self._bucketed.join(wanted.hint("merge"), key, "semi")
 
     @cached_property
     def _frequent_keys(self) -> HotKeys:
@@ -152,7 +169,7 @@ class Lookup:
         if self._broadcast:
             return rows.join(F.broadcast(self.table), self._key, how)
         hot = self._frequent_keys if self._frequency else HotKeys.count(rows, self._key)
-        replicated = hot.replicate(self.table).hint("merge")
+        replicated = hot.replicate(self._needed_by(rows)).hint("merge")
         return hot.scatter(rows).join(replicated, hot.join_key, how).drop(_SALT)
 
     def join_in_place(self, rows: DataFrame, block_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -40,6 +40,18 @@ def test_a_salted_join_equals_a_plain_one(skewed, keyed, without_broadcasts, how
     assert rows_of(joined) == rows_of(skewed.join(keyed, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_large_standing_table_is_cut_down_before_it_is_shuffled(
+    skewed, keyed, without_broadcasts, tmp_path, how
+):
+    rows = skewed.where("key < 100")
+    joined = Lookup(keyed, "key", folder=str(tmp_path / "standing")).join(rows, how)
+    plan = physical_plan(joined)
+    above_scan = plan[: plan.index("FileScan parquet")]
+    assert "Exchange" not in above_scan[above_scan.rindex("LeftSemi") :]
+    assert rows_of(joined) == rows_of(rows.join(keyed, "key", how))
+
+
 def test_a_table_is_broadcast_only_below_the_size_limit(spark, skewed, keyed):
     assert "BroadcastHashJoin" in physical_plan(Lookup(keyed, "key").join(skewed))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
