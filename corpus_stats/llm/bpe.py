@@ -131,9 +131,12 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = Fal
     have no tokens. Rows are encoded alone, so null and repeated ids pass through.
     """
     fields = {"token_ids": pa.binary()} | ({"decoded": pa.string()} if round_trip else {})
+    # A Python worker keeps a broadcast value between tasks, so the states that one task has built
+    # serve the next. A new worker builds them again and gives the same ids.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = tokenizer.encode(texts)
+        ids = per_worker.value.setdefault("tokenizer", tokenizer).encode(texts)
         columns = [ids, tokenizer.decode(ids)] if round_trip else [ids]
         return pa.StructArray.from_arrays(columns, list(fields))
 
