@@ -6,64 +6,25 @@ little-endian unsigned 32-bit integers. ``unpack_ids`` turns that into an array
 
 import base64
 import os
-import struct
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import all_characters, flat_bytes, map_values, run_heads
+from corpus_stats.llm.batches import binary_array, flat_bytes, map_values
 from corpus_stats.llm.corpus import whole_text
+from corpus_stats.llm.pieces import SPLIT_PATTERN, PieceSplitter
 from corpus_stats.llm.transducers import BpeTransducer, Utf8Stream
 
-# The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = 4
 
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 64
-_IDS_PER_BLOCK = 4096
-_SYMBOL = "\N{WHITE SQUARE}"
-
-
-@cache
-def _recent_characters() -> str:
-    """An RE2 class of the letters and numbers that ``regex`` knows and Arrow does not yet.
-
-    ``regex`` adopts new Unicode versions well before Arrow and tiktoken do. To those such
-    characters are still unassigned, so they must split like symbols for the ids to agree.
-    """
-    known = pa.array(regex.findall(r"[\p{L}\p{N}]", all_characters()))
-    recent = known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()
-    points = np.array(sorted(map(ord, [_SYMBOL, *recent])))
-    heads = run_heads(points - np.arange(len(points)))
-    runs = zip(points[heads], points[np.roll(heads, -1)])
-    return "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in runs) + "]"
-
-
-class _EncodedPieces(dict):
-    """The packed ids of recent pieces, so that a common word runs through the transducer once."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._transducer = BpeTransducer(ranks)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
-        return packed
+_DECODED_BYTES = 1 << 14
 
 
 class ByteBpe:
@@ -73,11 +34,10 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
-        self._recent = _recent_characters()
+        self._splitter = PieceSplitter(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-        self._pieces: _EncodedPieces | None = None
+        self._transducer: BpeTransducer | None = None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> Self:
@@ -86,41 +46,41 @@ class ByteBpe:
         lines = (line.split() for line in file.read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def _split(self, texts: pa.Array) -> Iterator[Iterable[str]]:
-        """The pieces of each text."""
-        masked = pc.replace_substring_regex(texts, self._recent, _SYMBOL)
-        for text, seen_as in zip(texts.to_pylist(), masked.to_pylist()):
-            if seen_as == text:
-                yield self._pattern.findall(text)
-            else:
-                yield [text[slice(*match.span())] for match in self._pattern.finditer(seen_as)]
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        if self._pieces is None:
-            self._pieces = _EncodedPieces(self._ranks)
-        ids_of = self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, pieces)) for pieces in self._split(texts)]
-        return pa.array(packed, pa.binary())
+        """The packed ids of each text. A piece that recurs among them is encoded only once."""
+        if self._transducer is None:
+            self._transducer = BpeTransducer(self._ranks)
+        pieces = self._splitter.split(texts)
+        distinct = pieces.values.dictionary_encode()
+        packed = self._transducer.encode_all(distinct.dictionary)
+        data, offsets = flat_bytes(packed.take(distinct.indices))
+        return binary_array(data, offsets[pieces.offsets.to_numpy()])
+
+    def _spell(self, ids: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that some ids stand for, and the offsets of the tokens in them."""
+        tokens = self._tokens.take(pa.array(ids, pa.uint32()))
+        if tokens.null_count:
+            raise IndexError("a token id is not in the vocabulary")
+        return flat_bytes(tokens)
 
     def decode_stream(self, blocks: Iterable[np.ndarray | list[int]]) -> Iterator[str]:
         """The text that each block of ids completes, and at last whatever was still held back."""
         stream = Utf8Stream()
         for ids in blocks:
-            tokens = self._tokens.take(pa.array(ids, pa.uint32()))
-            if tokens.null_count:
-                raise IndexError("a token id is not in the vocabulary")
-            yield stream.feed(flat_bytes(tokens)[0].tobytes())
+            yield stream.feed(self._spell(ids)[0].tobytes())
         yield stream.finish()
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each value of packed ids."""
-        data, offsets = flat_bytes(packed)
-        texts = []
-        for start, end in pairwise(offsets):
-            ids = data[start:end].view("<u4")
-            blocks = (ids[n : n + _IDS_PER_BLOCK] for n in range(0, len(ids), _IDS_PER_BLOCK))
-            texts.append("".join(self.decode_stream(blocks)))
+        ids, offsets = flat_bytes(packed)
+        if (offsets % ID_BYTES).any():
+            raise ValueError(f"packed ids must have {ID_BYTES} bytes each")
+        data, token_offsets = self._spell(ids.view("<u4"))
+        stream, texts = Utf8Stream(), []
+        for start, end in pairwise(token_offsets[offsets // ID_BYTES].tolist()):
+            blocks = pairwise([*range(start, end, _DECODED_BYTES), end])
+            parts = [stream.feed(data[low:high].tobytes()) for low, high in blocks]
+            texts.append("".join(parts) + stream.finish())
         return pa.array(texts, pa.string())
 
 

@@ -1,11 +1,24 @@
 """The two state machines of byte-level BPE: from bytes to tokens, and from bytes to text."""
 
 import math
+from array import array
 from collections.abc import Mapping
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from corpus_stats.llm.batches import binary_array, byte_lengths, flat_bytes, slices
+
 MAX_STATES = 250_000
 
+# A byte adds one state at most, so this is also how far the tables can overshoot their limit.
+_BLOCK_BYTES = 1 << 17
+
+# Fewer pieces than this are walked faster one by one than together.
+_MIN_LANES = 24
+
 # Well-formed UTF-8 (The Unicode Standard, table 3-7): the first and last lead byte of a range,
 # how many bytes follow, and the bounds of the first that follows.
 UTF8_SEQUENCES = (
@@ -22,6 +35,58 @@ UTF8_SEQUENCES = (
 Tokens = tuple[int, ...]
 
 
+def _view(table: array) -> np.ndarray:
+    return np.frombuffer(table, np.int32)
+
+
+class _Arcs:
+    """A transducer's numbered arcs, in flat tables that grow and that NumPy reads in place.
+
+    Arc 0 stands for a missing one. Most states lack most arcs, so a state gets the slots for
+    sixteen neighbouring bytes only when it needs one of them.
+    """
+
+    def __init__(self) -> None:
+        self._empty_block = array("i", [0] * 16)
+        self._blocks, self._slots = array("i"), array("i", self._empty_block)
+        self._outputs, self._output_offsets = array("i"), array("i", [0, 0])
+        self.targets, self.exits = array("i", [0]), array("i")
+
+    def _number(self, output: Tokens, target: int) -> int:
+        self._outputs.extend(output)
+        self._output_offsets.append(len(self._outputs))
+        self.targets.append(target)
+        return len(self.targets) - 1
+
+    def add_state(self, final_output: Tokens) -> None:
+        """Make room for the next state. Its arc in ``exits`` is taken where the input ends."""
+        self._blocks += self._empty_block
+        self.exits.append(self._number(final_output, 0))
+
+    def add(self, state: int, byte: int, output: Tokens, target: int) -> int:
+        """Store an arc and return its number."""
+        block = state << 4 | byte >> 4
+        if not self._blocks[block]:
+            self._blocks[block] = len(self._slots)
+            self._slots += self._empty_block
+        arc = self._slots[self._blocks[block] + (byte & 15)] = self._number(output, target)
+        return arc
+
+    def find(self, state: int, byte: int) -> int:
+        """The arc that leaves a state on a byte."""
+        return self._slots[self._blocks[state << 4 | byte >> 4] + (byte & 15)]
+
+    def find_all(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """``find`` for many pairs of a state and a byte."""
+        blocks = _view(self._blocks).take(states << 4 | data >> 4)
+        return _view(self._slots).take(blocks + (data & 15))
+
+    def outputs(self, arcs: np.ndarray | list[int]) -> pa.ListArray:
+        """The tokens that each of these arcs emits."""
+        by_arc = pa.ListArray.from_arrays(_view(self._output_offsets), _view(self._outputs))
+        return by_arc.take(pa.array(arcs, pa.int32()))
+
+
 class BpeTransducer:
     """Byte-pair merges as a deterministic transducer whose states are built when first reached.
 
@@ -39,18 +104,17 @@ class BpeTransducer:
         self._max_states = max_states
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._held: list[bytes] = []
-        self._states: dict[bytes, int] = {}
-        self._arcs: dict[int, tuple[Tokens, int]] = {}
-        self._merged: dict[bytes, Tokens] = {}
+        self._whole_tokens = pa.array(ranks.keys(), pa.large_binary())
+        ids = np.fromiter(ranks.values(), "<u4")
+        self._whole_ids = binary_array(ids, np.arange(len(ids) + 1))
         self._forget()
 
     def transduce(self, data: bytes, state: int = 0) -> tuple[list[int], int]:
         """The tokens that more input settles, and the state to pass to the very next call."""
-        arcs, tokens = self._arcs, []
-        for byte in data:
-            emitted, state = arcs.get(state << 8 | byte) or self._add_arc(state, byte)
-            tokens += emitted
+        tokens = []
+        for start in range(0, len(data), _BLOCK_BYTES):
+            path, state = self._walk(data[start : start + _BLOCK_BYTES], self._make_room(state))
+            tokens += self._arcs.outputs(path).values.to_numpy().tolist()
         return tokens, state
 
     def finish(self, state: int) -> Tokens:
@@ -64,9 +128,66 @@ class BpeTransducer:
         tokens, state = self.transduce(piece)
         return [*tokens, *self.finish(state)]
 
+    def encode_all(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """``encode`` for many pieces, each one's ids packed as little-endian 32-bit integers."""
+        blocks = [pa.array([], pa.large_binary())]
+        for rows in slices(byte_lengths(pieces), _BLOCK_BYTES):
+            if rows.stop - rows.start == 1:
+                ids = np.array(self.encode(pieces[rows.start].as_py()), "<u4")
+                blocks.append(pa.array([ids.tobytes()], pa.large_binary()))
+            else:
+                blocks.append(self._encode_together(pieces[rows]))
+        whole = self._whole_ids.take(pc.index_in(pieces, self._whole_tokens))
+        return pc.coalesce(whole, pa.concat_arrays(blocks))
+
+    def _encode_together(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Advance all pieces by a byte at a time, noting the arcs taken, then gather the output."""
+        data, offsets = flat_bytes(pieces)
+        states = np.full(len(pieces), self._make_room(0), np.int32)
+        path, lengths = np.empty(len(data), np.int32), np.diff(offsets)
+        lanes, step = np.flatnonzero(lengths), 0
+        while len(lanes) >= _MIN_LANES:
+            places = offsets[lanes] + step
+            path[places] = arcs = self._step(states[lanes], data[places])
+            states[lanes] = _view(self._arcs.targets).take(arcs)
+            step += 1
+            lanes = lanes[lengths[lanes] > step]
+        for lane in lanes:
+            rest = slice(offsets[lane] + step, offsets[lane + 1])
+            path[rest], states[lane] = self._walk(data[rest].tobytes(), int(states[lane]))
+        emitted = self._arcs.outputs(np.insert(path, offsets[1:], _view(self._arcs.exits)[states]))
+        edges = emitted.offsets.to_numpy()[offsets + np.arange(len(offsets))]
+        return binary_array(emitted.values.to_numpy().astype("<u4"), edges.astype(np.int64))
+
+    def _step(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The arc from each state on its byte, building those that are missing."""
+        arcs = self._arcs.find_all(states, data)
+        missing = np.flatnonzero(arcs == 0)
+        wanted, arc_no = np.unique(states[missing] << 8 | data[missing], return_inverse=True)
+        built = [self._add_arc(*divmod(pair, 256)) for pair in wanted.tolist()]
+        arcs[missing] = np.array(built, np.int32)[arc_no]
+        return arcs
+
+    def _walk(self, data: bytes, state: int) -> tuple[list[int], int]:
+        """The arcs that some bytes take from a state, and the state that they lead to."""
+        arcs, path = self._arcs, []
+        for byte in data:
+            path.append(arcs.find(state, byte) or self._add_arc(state, byte))
+            state = arcs.targets[path[-1]]
+        return path, state
+
+    def _make_room(self, state: int) -> int:
+        """Start afresh if the tables are full, and return the number that ``state`` has then."""
+        held = self._held[state]
+        if len(self._held) >= self._max_states:
+            self._forget()
+        return self._state_of(held)
+
     def _forget(self) -> None:
-        for table in (self._held, self._states, self._arcs, self._merged):
-            table.clear()
+        self._held: list[bytes] = []
+        self._states: dict[bytes, int] = {}
+        self._merged: dict[bytes, Tokens] = {}
+        self._arcs = _Arcs()
         self._state_of(b"")
 
     def _state_of(self, held: bytes) -> int:
@@ -74,6 +195,7 @@ class BpeTransducer:
         if held not in self._states:
             self._states[held] = len(self._held)
             self._held.append(held)
+            self._arcs.add_state(self._tokens_of(held))
         return self._states[held]
 
     def _merge(self, data: bytes) -> Tokens:
@@ -95,20 +217,17 @@ class BpeTransducer:
             self._merged[data] = self._merge(data)
         return self._merged[data]
 
-    def _add_arc(self, source: int, byte: int) -> tuple[Tokens, int]:
+    def _add_arc(self, source: int, byte: int) -> int:
         held = self._held[source] + bytes([byte])
-        agreed = self._tokens_of(held)
+        agreed = tokens = self._merged.get(held) or self._merge(held)
         for begin in range(len(held)):
             if agreed and held[begin:] in self._unfinished:
                 before = self._tokens_of(held[:begin])
                 while agreed != before[: len(agreed)]:
                     agreed = agreed[:-1]
         held = held[sum(map(self._lengths.get, agreed)) :]
-        if len(self._held) >= self._max_states:
-            self._forget()
-            return agreed, self._state_of(held)
-        arc = self._arcs[source << 8 | byte] = agreed, self._state_of(held)
-        return arc
+        self._merged[held] = tokens[len(agreed) :]
+        return self._arcs.add(source, byte, agreed, self._state_of(held))
 
 
 class Utf8Stream:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from corpus_stats.llm import queries
 from corpus_stats.llm.bpe import (
     MULTILINGUAL_RANKS,
-    SPLIT_PATTERN,
     ByteBpe,
     decode_documents,
     encode_documents,
     unpack_ids,
 )
+from corpus_stats.llm.pieces import SPLIT_PATTERN, PieceSplitter
 from corpus_stats.llm.transducers import BpeTransducer, Utf8Stream
 from tests.helpers import by_key, frame_of, physical_plan, rows_of, table_rows
 from tests.llm.corpora import documents, in_order, prose
@@ -44,8 +45,8 @@ def expected_ids(ranks):
     return library_encoder(ranks)
 
 
-def library_encoder(ranks):
-    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def library_encoder(ranks, pattern=SPLIT_PATTERN):
+    options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -64,6 +65,23 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(tokenizer, expected_ids,
     assert tokenizer.decode(ids).to_pylist() == [text]
 
 
+FRAGMENTS = st.lists(st.sampled_from([*"''  \n\xa0stmdrvel1.漢", "'re", "'ve", "'ll"]), max_size=8)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(FRAGMENTS.map("".join), max_size=6))
+def test_no_piece_depends_on_a_neighbouring_text(texts):
+    found = PieceSplitter().split(pa.array(["'", *texts, "s"])[1:-1])
+    matches = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert found.to_pylist() == [[piece.encode() for piece in own] for own in matches]
+
+
+def test_another_split_pattern(ranks):
+    pattern, text = r"(\p{N}{1,3})|\P{N}+", "in 1234567 it's  late"
+    found = ByteBpe(ranks, pattern).encode(pa.array([text, ""]))
+    assert found.to_pylist() == [packed(library_encoder(ranks, pattern)(text)), b""]
+
+
 def test_every_code_point_splits_as_in_the_library():
     # In this vocabulary "a" and "1" merge with whatever follows them in the same piece.
     singles = [bytes([byte]) for byte in range(256)]
@@ -89,6 +107,30 @@ def test_any_ranks_work_however_few_states_are_kept(tokens, pieces, max_states):
     assert [transducer.encode(piece.encode()) for piece in pieces] == list(map(expected, pieces))
 
 
+@pytest.mark.parametrize("max_states", [3, 1000])
+@pytest.mark.parametrize("seed", range(10))
+def test_pieces_walked_together_get_the_librarys_ids(seed, max_states):
+    chance = random.Random(seed)
+
+    def letters(most):
+        return "".join(chance.choices("abz", k=chance.randint(2, most))).encode()
+
+    vocabulary = [bytes([byte]) for byte in range(256)] + [letters(4) for _ in range(30)]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys(vocabulary))}
+    transducer, expected = BpeTransducer(ranks, max_states), library_encoder(ranks)
+    for _ in range(2):
+        pieces = [b"", *(letters(most) for most in [4, 30] * 100 + [500]), b""]
+        found = transducer.encode_all(pa.array(pieces, pa.large_binary()))
+        assert found.to_pylist() == [packed(expected(piece.decode())) for piece in pieces]
+
+
+def test_a_huge_piece_outlasts_fresh_tables():
+    vocabulary = [bytes([byte]) for byte in range(256)] + [b"ab", b"abc"]
+    transducer = BpeTransducer({token: rank for rank, token in enumerate(vocabulary)}, max_states=2)
+    found = transducer.encode_all(pa.array([b"ba", b"abc" * 100_000, b"cab"], pa.large_binary()))
+    assert found.to_pylist() == [packed([98, 97]), packed([257] * 100_000), packed([99, 256])]
+
+
 def test_tokens_are_emitted_after_a_short_lookahead(ranks, expected_ids):
     text = prose(random.Random(1), 500).replace(" ", "") + "a" * 1001
     lengths = {rank: len(token) for token, rank in ranks.items()}
@@ -119,6 +161,13 @@ def test_a_character_appears_with_its_last_byte(tokenizer, ranks):
         list(tokenizer.decode_stream([[len(ranks)]]))
 
 
+def test_damaged_ids_stay_within_their_own_value(tokenizer, ranks):
+    halves = [packed([ranks[bytes([byte])]]) for byte in "é".encode()]
+    assert tokenizer.decode(pa.array(halves)).to_pylist() == ["\ufffd", "\ufffd"]
+    with pytest.raises(ValueError):
+        tokenizer.decode(pa.array([b"\0\0", b"\0\0"]))
+
+
 def test_odd_rows(spark, tokenizer, expected_ids):
     long = prose(random.Random(2), 5_000) * 40 + "z" * 5_000
     rows = [(1, None), (2, ""), (3, "<|endoftext|>"), (3, "<|endoftext|>"), (None, long)]
