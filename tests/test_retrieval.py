@@ -116,3 +116,25 @@ def test_a_light_word_still_leads_to_the_only_other_neighbours(spark):
     assert rows_of(found.where("book_id IN (0, 4)").drop("similarity")) == [
         (0, n, n) for n in (1, 2, 3)
     ]
+
+
+@pytest.mark.parametrize("options", [{}, {"block_cells": 12_000}])
+def test_nearest_books_are_the_true_ones_despite_groups_of_copies(spark, options):
+    rng = random.Random(0)
+    words, shares = [f"w{n}" for n in range(900)], [20] * 100 + [1] * 800
+    texts = [" ".join(rng.choices(words, shares, k=120)) for _ in range(120)]
+    texts += [texts[0]] * 40 + [texts[1]] * 2 + [f"{texts[2]} {texts[2]}", "twin", "twin", "alone"]
+    bags = [Counter(text.split()) for text in texts]
+    counts = np.array([[bag[word] for bag in bags] for word in set().union(*bags)]).T
+    matrix = counts * (1 + np.log(len(bags) / (counts > 0).sum(axis=0)))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, 0)
+
+    found = defaultdict(dict)
+    rows = nearest_books(books_frame(spark, texts), **options).collect()
+    for book, neighbour, rank, similarity in sorted(rows, key=lambda row: row.neighbour_rank):
+        found[book][neighbour] = similarity
+        assert (rank, similarity) == (len(found[book]), pytest.approx(cosines[book, neighbour]))
+    for book, row in enumerate(cosines):
+        assert list(found[book].values()) == pytest.approx(sorted(row[row > 0], reverse=True)[:5])
