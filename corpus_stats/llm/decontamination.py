@@ -4,6 +4,7 @@ The benchmark is taken in blocks of bounded size. Each block is indexed, sent to
 searched for in one pass over the documents, so the search shuffles nothing but its matches.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,6 +24,8 @@ BLOCK_BYTES = 4 << 20
 
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(["distance", "item_id", "start", "end"], pa.int64())))
 
+_log = logging.getLogger(__name__)
+
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in at least one block. A block exceeds the limit by one item at most."""
@@ -37,6 +40,8 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _search(docs: DataFrame, block: pa.Table, error_percent: int, min_chars: int) -> DataFrame:
     index = ItemIndex(block["text"].combine_chunks(), folding_table(), error_percent, min_chars)
     item_ids = block["item_id"].to_pylist()
+    if empty := [item_ids[item_no] for item_no in index.empty_items]:
+        _log.warning("benchmark items without a letter, mark or digit match nothing: %s", empty)
 
     def search(texts: pa.Array) -> pa.Array:
         matches = [[] for _ in range(len(texts))]
@@ -73,8 +78,11 @@ def find_contamination(
     inserted, deleted or replaced to give a stretch of the text. A match has the ``distance``, the
     ``item_id`` and the ``start`` and ``end``, in code points, of the first closest stretch.
 
-    Items that are null or shorter than ``min_chars`` prove nothing and match nothing. Repeated
-    items count once. Null and repeated ids, of documents and of items, pass through.
+    An item shorter than ``min_chars`` is a few edits away from much unrelated text, so it matches
+    only unedited and between word boundaries. In scripts written without spaces every character
+    has these. Items that are null or have no letter, mark or digit match nothing, and their ids are
+    logged as a warning. Repeated items count once. Null and repeated ids, of documents and of
+    items, pass through.
     """
     found = _matches_by_document(docs, items, error_percent, min_chars, block_bytes)
     judged = found.join(docs.select("doc_id", *document_key()), "left")

@@ -29,6 +29,7 @@ _WORD_BITS = 64
 _LONGEST_SEED = 16
 _HITS_PER_STEP = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{lb=CJ}\p{lb=SA}]+"
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -52,6 +53,15 @@ def folding_table() -> np.ndarray:
     return table
 
 
+@cache
+def _word_ends() -> np.ndarray:
+    """Whether a word may end beside each code point: a space, or a script written without any."""
+    table = np.arange(CODE_POINTS) == _SPACE
+    for run in regex.finditer(_UNSPACED, all_characters()):
+        table[run.start() : run.end()] = True
+    return table
+
+
 def _normalise(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, ...]:
     """Folded characters with single spaces, the offsets of the texts, and both before folding."""
     characters, offsets = flat_code_points(texts)
@@ -104,7 +114,11 @@ def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """The pieces of those ``items`` that have at least ``min_chars`` characters once folded."""
+    """The pieces of ``items``.
+
+    An item of under ``min_chars`` folded characters matches only unedited and as whole words.
+    ``empty_items`` numbers those of which folding leaves nothing to search for.
+    """
 
     def __init__(
         self, items: pa.Array, folding: np.ndarray, error_percent: int, min_chars: int
@@ -112,9 +126,11 @@ class ItemIndex:
         self._folding = folding
         self._characters, offsets, *_ = _normalise(items, folding)
         self._starts, self._lengths = offsets[:-1], np.maximum(np.diff(offsets) - 1, 0)
-        self._budgets = self._lengths * error_percent // 100
+        self._is_short = self._lengths < min_chars
+        self._budgets = np.where(self._is_short, 0, self._lengths * error_percent // 100)
+        self.empty_items = np.flatnonzero(self._lengths == 0)
 
-        counts = (self._budgets + 1) * (self._lengths >= min_chars)
+        counts = (self._budgets + 1) * (self._lengths > 0)
         self._item = np.repeat(np.arange(len(items)), counts)
         number, pieces, length = ranges(0, counts), counts[self._item], self._lengths[self._item]
 
@@ -169,11 +185,25 @@ class ItemIndex:
             np.minimum(best, distance, out=best)
         return best <= budget
 
+    def _stands_whole(self, text: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each item of one piece is at its hit unedited, between word boundaries."""
+        start, length = self._piece_start[piece], self._lengths[self._item[piece]]
+        beside = text.take([[at - 1, at], [at + length - 1, at + length]], mode="wrap")
+        whole = _word_ends()[beside].any(axis=1).all(axis=0)
+        compared = length * whole
+        stretches = text.take(ranges(at, compared), mode="clip")
+        differs = stretches != self._characters[ranges(start, compared)]
+        whole[np.repeat(np.arange(len(at)), compared)[differs]] = False
+        return whole
+
     def _windows(self, text: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """Text number, item, start and end of the merged stretches where an item may be."""
         found = [np.empty((4, 0), np.int64)]
         for at, piece in self._hits(text):
-            fits = self._group_fits(text, at, piece)
+            short, fits = self._is_short[self._item[piece]], np.empty(len(at), bool)
+            for some, check in (short, self._stands_whole), (~short, self._group_fits):
+                if some.any():
+                    fits[some] = check(text, at[some], piece[some])
             at, piece = at[fits], piece[fits]
             item, text_no = self._item[piece], np.searchsorted(offsets, at, "right") - 1
             origin, budget = at - self._piece_start[piece] + self._starts[item], self._budgets[item]

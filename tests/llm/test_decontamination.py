@@ -83,15 +83,45 @@ def test_odd_rows_and_items(spark, without_broadcasts, block_bytes):
     def both(distance, start, end):
         return [(distance, None, start, end), (distance, 1, start, end)]
 
+    def day(start):
+        return 0, 3, start, start + 3
+
     docs = documents(spark, rows)
     assert rows_of(find_contamination(docs, items_of(spark, items), block_bytes=block_bytes)) == [
-        (1, both(0, 2, 45)),
+        (1, [*both(0, 2, 45), day(35)]),
         (2, both(3, 0, 39)),
-        *((n, []) for n in (3, 4, 5, 6, 7, 7)),
-        (None, both(0, len(padding), len(padding) + 39)),
+        *((n, []) for n in (3, 4)),
+        (5, [day(9)]),
+        *((n, []) for n in (6, 7, 7)),
+        (None, [*both(0, len(padding), len(padding) + 39), day(len(padding) + 29)]),
+    ]
+
+
+def test_short_items_match_exactly_where_they_stand_as_whole_words():
+    rng = random.Random(0)
+
+    def words(most):
+        return " ".join(rng.choices(["a", "š", "ab", "ba", "abab"], k=rng.randint(1, most)))
+
+    items, texts = [words(6) for _ in range(80)], [words(30) for _ in range(200)]
+    texts += [edge for item in items for edge in (item, f"b{item}", f"{item}b", f"{item[:-1]}š")]
+    found = ItemIndex(pa.array(items), folding_table(), 10, min_chars=30).search(pa.array(texts))
+    assert sorted(found) == [
+        (text_no, item_no, 0, start, start + len(item))
+        for text_no, text in enumerate(texts)
+        for item_no, item in enumerate(items)
+        if (start := f" {text} ".find(f" {item} ")) >= 0
     ]
 
 
+def test_short_items_drop_their_documents_and_empty_ones_are_reported(spark, caplog):
+    items = items_of(spark, enumerate(["Who wrote Emma?", "哪颗行星最大？", "?!", None]))
+    texts = ["Quiz: WHO wrote 'Emma'", "请问哪颗行星最大呢", "who wrote Emmanuel", "who wrote", "emma?!"]
+    left = drop_contaminated(documents(spark, enumerate(texts)), items)
+    assert rows_of(left.select("doc_id")) == [(2,), (3,), (4,)]
+    assert "match nothing: [2, 3]" in caplog.text
+
+
 def test_dropping_and_empty_tables(spark):
     docs = documents(spark, [(1, ITEM), (1, "clean"), (None, ITEM), (2, None), (2, None)])
     items = items_of(spark, [(1, ITEM)])
