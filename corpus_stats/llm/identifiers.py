@@ -14,13 +14,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# The repeat is possessive: one that could backtrack would keep 100 bytes for every character.
+# The repeats are possessive: one that could backtrack would keep 100 bytes for every character.
 _CANDIDATE = re.compile(
-    r"(?<![\w.@/-])(?=[\w.@/-]*?[0-9])\w(?:[\w.@/-]|(?<=[0-9]) (?=[0-9])){5,}+"
+    r"""(?<![\w\u0300-\u036f.@/-])
+    (?=[^\W\d_]*+(?:[\u0300-\u036f][^\W\d_]*+)*+(?:[\d_]|[.@/-]++\w|\+[\w.-]*+@))
+    @?\w(?:[\w\u0300-\u036f.@/-]|\+(?=[\w.-]*+@)|(?<=\d)\ (?=\d))*+""",
+    re.VERBOSE,
 )
 _SHORTEST_CANDIDATE = 6
 _DIGIT = re.compile(r"[0-9]")
-_DIGIT_OR_AT = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\w+")
 _CONTEXT_CHARS = 64
 
@@ -68,11 +70,15 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Tokens of six or more characters with a digit; single spaces may separate digit groups."""
+    """Tokens with an @, and those of six or more characters with a digit or inner punctuation.
+
+    Single spaces may separate digit groups. Plain words are left out, because a context such as
+    ``write to *`` is no evidence that ``them`` is an address.
+    """
     for match in _CANDIDATE.finditer(text):
-        length = len(match[0].rstrip(".@/-"))
-        if length >= _SHORTEST_CANDIDATE:
-            yield match.start(), match.start() + length
+        token = match[0].rstrip(".@/-")
+        if len(token) >= _SHORTEST_CANDIDATE or "@" in token:
+            yield match.start(), match.start() + len(token)
 
 
 def _instance(identifier: str) -> bytes:
@@ -92,8 +98,6 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
 
 def find_mentions(text: str) -> list[tuple]:
     """Kind, start, end, key and patterns of the seeds, then of other candidates, without kind."""
-    if not _DIGIT_OR_AT.search(text):
-        return []
     spans, taken = seed_spans(text), bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)

@@ -92,6 +92,15 @@ def test_contexts_of_seeds_reveal_unseen_identifiers_step_by_step(spark, without
     assert "or fax *" in patterns
 
 
+def test_trusted_patterns_reveal_identifiers_without_a_digit(spark):
+    texts = [f"write to user{n}@example.com" for n in range(40)]
+    unseen = ["jane@localhost", "jane+work@localhost", "jane@exämple.com", "jane@exa\u0308mple.org"]
+    unseen += ["@jane_doe", "@jo", "j@ne", "jane.doe", "jane_doe"]
+    texts += [f"Write to {token}." for token in [*unseen, "everybody"]]
+    expected = {(40 + n, "email", token) for n, token in enumerate(unseen)}
+    assert discoveries(spark, texts)[0] == expected
+
+
 def test_copies_vague_contexts_and_stray_uses_prove_nothing(spark):
     texts = ["host is 192.0.2.1"] * 50 + ["host is unit-42"]
     texts += [f"see 192.0.2.{n} see page-{n}0" for n in range(20)]
