@@ -63,13 +63,19 @@ _STEP_BYTES = 256
 class Decoded(NamedTuple):
     """The content under one layer. ``locate`` maps a span of it to the span that encodes it.
 
-    ``compressed_bytes`` is how much a decompressor had to read, which may exceed the content.
+    ``effort`` is how much a decompressor had to read, which may exceed the content, or the length
+    of the stretches from each escape to the end of its word. Text merely carried over is free.
     """
 
     encoding: str
     text: str
     locate: Callable[[int, int], Span]
-    compressed_bytes: int = 0
+    effort: int = 0
+
+    @property
+    def is_stream(self) -> bool:
+        """Whether the content was decompressed, the only way in which a layer can grow."""
+        return self.encoding in _DECOMPRESSORS
 
 
 def _substitute(encoding: str, pattern: re.Pattern, plain: Callable, text: str) -> Decoded:
@@ -88,6 +94,13 @@ def _substitute(encoding: str, pattern: re.Pattern, plain: Callable, text: str)
     return Decoded(encoding, pattern.sub(replace, text), lambda a, b: (source(a), source(b)))
 
 
+def _rewrite(encoding: str, pattern: re.Pattern, plain: Callable, text: str) -> Decoded:
+    """The whole text is kept, as a secret or a stream may reach any distance from its escape."""
+    stretches = re.finditer(f"(?:{pattern.pattern})[0-9A-Za-z;]*", text)
+    effort = sum(stretch.end() - stretch.start() for stretch in stretches)
+    return _substitute(encoding, pattern, plain, text)._replace(effort=effort)
+
+
 def _percent_character(escape: str) -> str:
     return chr(int(escape.lstrip("%u"), 16))
 
@@ -104,9 +117,9 @@ def _unicode_character(escape: str) -> str:
 
 def _unescape(text: str) -> Iterator[Decoded]:
     if _PERCENT_ESCAPE.search(text):
-        yield _substitute("url", _PERCENT_ESCAPE, _percent_character, text)
+        yield _rewrite("url", _PERCENT_ESCAPE, _percent_character, text)
     if _UNICODE_ESCAPE.search(text):
-        yield _substitute("unicode", _UNICODE_ESCAPE, _unicode_character, text)
+        yield _rewrite("unicode", _UNICODE_ESCAPE, _unicode_character, text)
 
 
 def _base64_span(run_start: int, digits: Decoded, skipped: int, start: int, end: int) -> Span:
@@ -135,7 +148,7 @@ def _utf16_span(run_start: int, start: int, end: int) -> Span:
 
 def _decode_characters(data: str) -> Iterator[Decoded]:
     if _UTF8_DISGUISE.search(data):
-        yield _substitute("utf8", _UTF8_DISGUISE, _utf8_character, data)
+        yield _rewrite("utf8", _UTF8_DISGUISE, _utf8_character, data)
     if "\0" in data:
         for run in _UTF16_RUN.finditer(data):
             yield Decoded("utf16", run[0][::2], partial(_utf16_span, run.start()))

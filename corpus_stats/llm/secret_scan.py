@@ -8,8 +8,10 @@ job is one pass without a shuffle.
 import re
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from corpus_stats.llm.batches import map_values
@@ -31,7 +33,7 @@ SECRET_RULES = {
 }
 SECRET_KINDS = list(SECRET_RULES)
 
-# All layers of a document may together be this long. Only a decompression bomb needs more.
+# What each compressed stream may grow to, with those inside it. It stops decompression bombs.
 DECODED_CHARS = 32 << 20
 DECODED_CHARS_PER_CHAR = 64
 
@@ -64,30 +66,69 @@ def _outermost(found: dict[tuple[str, int, int], list[str]]) -> Iterator[tuple]:
         reach[kind] = max(reach[kind], end)
 
 
+@dataclass
+class _Allowance:
+    """What is ``left`` to the text itself, to one encoded run or to one outermost stream."""
+
+    left: int
+    of_stream: bool = False
+
+
+class _Scan:
+    """The search of one text, in which no run or stream can use up the allowance of another."""
+
+    def __init__(self, limit: int) -> None:
+        self.found: dict[tuple[str, int, int], list[str]] = {}
+        self.complete = True
+        self._limit = limit
+        self._seen: set[tuple[bytes, Span]] = set()
+
+    def _record(self, content: str, layers: tuple[Decoded, ...]) -> None:
+        for kind, span in _matches(content):
+            key = kind, *_original_span(layers, span)
+            if key not in self.found or len(layers) < len(self.found[key]):
+                self.found[key] = [layer.encoding for layer in layers]
+
+    def _is_new(self, content: str, layers: tuple[Decoded, ...]) -> bool:
+        """The same content from the same place is a cycle, or two decodings in either order."""
+        digest = xxhash.xxh3_128_digest(content.encode("utf-8", "surrogatepass"))
+        known = len(self._seen)
+        self._seen.add((digest, _original_span(layers, (0, len(content)))))
+        return len(self._seen) > known
+
+    def explore(self, text: str, outer: tuple[Decoded, ...], allowance: _Allowance) -> None:
+        """Scan a text that lies under the ``outer`` layers, and all that can be decoded in it."""
+        worklist = deque([(text, outer, allowance)])
+        while worklist:
+            content, layers, allowance = worklist.popleft()
+            self._record(content, layers)
+            if allowance.left < 0:
+                self.complete = False
+                continue
+            for layer in decode_once(content, bool(layers), self._limit + 1):
+                deeper = (*layers, layer._replace(text=""))
+                if layer.text == content or not self._is_new(layer.text, deeper):
+                    continue
+                grown = len(layer.text) if layer.is_stream else 0
+                allowance.left -= max(layer.effort, grown if allowance.of_stream else 0)
+                if layer.is_stream and not allowance.of_stream:
+                    # Finished at once, so that only one stream's content is held at a time.
+                    self.explore(layer.text, deeper, _Allowance(self._limit - grown, True))
+                elif layer.effort or allowance.of_stream:
+                    worklist.append((layer.text, deeper, allowance))
+                else:
+                    worklist.append((layer.text, deeper, _Allowance(self._limit)))
+                if allowance.left < 0:
+                    self.complete = False
+                    break
+
+
 def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> dict:
     """The ``findings`` of one text and whether its decoding was ``complete``."""
-    allowance = decoded_chars + DECODED_CHARS_PER_CHAR * len(text)
-    worklist = deque([(text, ())])
-    # The same content from the same place is a cycle, or two decodings done in either order.
-    seen = {(text, (0, len(text)))}
-    found: dict[tuple[str, int, int], list[str]] = {}
-    while worklist:
-        content, layers = worklist.popleft()
-        for kind, span in _matches(content):
-            encodings = [layer.encoding for layer in layers]
-            found.setdefault((kind, *_original_span(layers, span)), encodings)
-        if allowance < 0:
-            continue
-        for layer in decode_once(content, bool(layers), allowance + 1):
-            deeper = (*layers, layer)
-            state = layer.text, _original_span(deeper, (0, len(layer.text)))
-            if state not in seen:
-                seen.add(state)
-                worklist.append((layer.text, deeper))
-            allowance -= max(len(layer.text), layer.compressed_bytes)
-            if allowance < 0:
-                break
-    return {"findings": list(_outermost(found)), "complete": allowance >= 0}
+    limit = decoded_chars + DECODED_CHARS_PER_CHAR * len(text)
+    scan = _Scan(limit)
+    scan.explore(text, (), _Allowance(limit))
+    return {"findings": list(_outermost(scan.found)), "complete": scan.complete}
 
 
 def find_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFrame:
@@ -99,9 +140,11 @@ def find_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFra
     several ways is given once, with the fewest layers. Inside compressed data the span is that of
     the whole stream. A stream that is damaged or cut off is read as far as it goes.
 
-    ``complete`` is false if the layers, or the bytes read to decompress them, outgrow the text 64
-    times and by ``decoded_chars`` more; such a document should be treated as hostile. Rows are
-    scanned alone, so null and repeated ids pass through, and null or empty texts have no findings.
+    ``complete`` is false if one stream, with those inside it, outgrows the text 64 times and by
+    ``decoded_chars`` more, or if that much is read over and over for the overlapping streams or
+    chained escapes of one layer. Only that part is given up, but such a document should be treated
+    as hostile. Rows are scanned alone, so null and repeated ids pass through, and null or empty
+    texts have no findings.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
