@@ -6,6 +6,7 @@ The results are compact reports: long values such as texts and token ids are giv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_stats.llm.alignment import align_documents, score_links
 from corpus_stats.llm.bpe import ByteBpe, encode_documents
 from corpus_stats.llm.corpus import read_documents, read_input, whole_text
 from corpus_stats.llm.decontamination import find_contamination
@@ -13,11 +14,14 @@ from corpus_stats.llm.exact_duplicates import DigestIndex, find_exact_duplicates
 from corpus_stats.llm.identifiers import KINDS
 from corpus_stats.llm.language import identify_languages, train_language_model
 from corpus_stats.llm.near_duplicates import find_near_duplicates
+from corpus_stats.llm.periodicity import find_periodic_runs
 from corpus_stats.llm.personal_data import find_personal_data
+from corpus_stats.llm.quality import assess_quality
 from corpus_stats.llm.repeated_passages import remove_repeated_passages
 from corpus_stats.llm.secret_scan import SECRET_KINDS, find_secrets
 from corpus_stats.llm.sharding import read_directory, write_shards
 from corpus_stats.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
+from corpus_stats.llm.vocabularies import load_vocabulary
 from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.plans.lookup import Lookup
 
@@ -28,6 +32,7 @@ SITE_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _span_list(spans: Column) -> Column:
@@ -165,3 +170,58 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         closest["item_id"].alias("item_id"),
         closest["distance"].alias("distance"),
     )
+
+
+def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts and verdict, then its faults and the coverage of its repeats."""
+    assessed = assess_quality(read_documents(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    faults = F.array_join("faults", ",").alias("faults")
+    return assessed.select(*leading, faults, *assessed.drop(*leading, "faults").columns)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that repeats most often, and two digests.
+
+    Of runs that repeat equally often the first is given. The digests cover a line of
+    ``start,length,period`` for each run, and the words that stay, joined by single spaces.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    strongest = F.aggregate("runs", F.get("runs", 0), stronger)
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    found = find_periodic_runs(docs).withColumn("strongest", strongest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual its links are."""
+    vocabularies = (load_vocabulary(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES)
+    digested = align_documents(read_documents(spark, data_dir), *vocabularies).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.size("cuts").cast("long").alias("n_groups"),
+        F.size("links").cast("long").alias("n_links"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    scored = score_links(digested)
+    return scored.select(*scored.drop("groups_sha256").columns, "groups_sha256")
