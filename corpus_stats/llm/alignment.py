@@ -81,7 +81,7 @@ class Aligner:
 
     def __init__(self, a: Vocabulary, b: Vocabulary, lane_tokens: int = LANE_TOKENS) -> None:
         self._encoders = Encoder(a), Encoder(b)
-        self._lengths = a.token_lengths, b.token_lengths
+        self._lengths = byte_lengths(a.tokens), byte_lengths(b.tokens)
         self._lane_tokens = lane_tokens
         self._ids = max(map(len, self._lengths))
         self._numerals = pa.array(f"{n}{end}" for end in _SEPARATORS for n in range(self._ids))

@@ -1,4 +1,4 @@
-"""Published tokenizers behind one interface: flat arrays of ids, and the bytes that each id spells.
+"""Published tokenizers behind one interface: flat arrays of ids, and the bytes that each spells.
 
 The libraries take about a microsecond for every byte. Texts are therefore cut wherever a tokenizer
 is certain to start afresh, and a fragment goes to its library only the first time that it is met.
@@ -7,24 +7,24 @@ is certain to start afresh, and a fragment goes to its library only the first ti
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Callable, Iterable
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from corpus_stats.llm.batches import binary_array, byte_lengths, flat_bytes
+from corpus_stats.llm.batches import binary_array, flat_bytes, offsets_of
 
 SPACE_MARK = "▁"
 CACHED_BYTES = 48 << 20
 
 # What a dictionary needs for an entry beyond the bytes of its key and its value.
-_ENTRY_BYTES = 120
+_ENTRY_BYTES = 110
 
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(b" \t\n\v\f\r"))
@@ -47,9 +47,8 @@ class Tokens(NamedTuple):
 class Vocabulary(ABC):
     """A tokenizer with the content of its file, so that executors need no access to the file."""
 
-    def __init__(self, token_bytes: list[bytes]) -> None:
-        self.token_bytes = token_bytes
-        self.token_lengths = byte_lengths(pa.array(token_bytes, pa.binary()))
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.tokens = pa.array(tokens, pa.large_binary())
 
     @abstractmethod
     def open(self) -> Encode:
@@ -97,15 +96,10 @@ class ByteLevelVocabulary(Vocabulary):
 
 
 class PieceVocabulary(Vocabulary):
-    """A SentencePiece model that keeps white space, and puts one more space before every text.
-
-    Here a text must come with that space.
-    """
+    """A SentencePiece model that keeps white space as it is. It adds no space of its own here."""
 
     def __init__(self, model: bytes) -> None:
         processor = SentencePieceProcessor(model_proto=model)
-        if processor.normalize("a  b ") != " a  b ".replace(" ", SPACE_MARK):
-            raise ValueError("the model must add a leading space and keep all others")
 
         def spelled(number: int) -> bytes:
             piece = processor.id_to_piece(number)
@@ -115,22 +109,28 @@ class PieceVocabulary(Vocabulary):
 
         super().__init__([spelled(number) for number in range(len(processor))])
         self._model = model
-        inner = (pair for token in self.token_bytes for pair in pairwise(token))
-        self._joins_space = np.isin(_BYTES, [byte for byte, after in inner if after == ord(" ")])
+        self._joined = np.zeros((256, 256), bool)
+        for token in self.tokens.to_pylist():
+            self._joined[list(token[:-1]), list(token[1:])] = True
+        keeps_spaces = processor.normalize("\n  ").endswith(f"\n{SPACE_MARK * 2}")
+        if not keeps_spaces or self._joined[ord("\n")].any():
+            raise ValueError("the model must keep white space and end a piece at every line feed")
+        self._joined[:, _BYTES & 0xC0 == 0x80] = True
 
     def open(self) -> Encode:
         processor = SentencePieceProcessor(model_proto=self._model)
-        lone_space = [processor.piece_to_id(SPACE_MARK)]
+        # A line feed keeps the space that the model adds away from the text.
+        lead_in = len(processor.encode("\n"))
 
         def encode(texts: list[str]) -> Iterable[list[int]]:
-            encoded = processor.encode([text[1:] for text in texts], num_threads=1)
-            return (ids or lone_space for ids in encoded)
+            encoded = processor.encode(["\n" + text for text in texts], num_threads=1)
+            return (ids[lead_in:] for ids in encoded)
 
         return encode
 
     def fresh_starts(self, data: np.ndarray) -> np.ndarray:
-        """No merge can join a space to a byte that comes before a space in no piece."""
-        return (data[1:] == ord(" ")) & ~self._joins_space[data[:-1]]
+        """No merge can join two characters whose bytes are neighbours in no piece."""
+        return ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -150,17 +150,27 @@ class Encoder:
         self._packed_ids: dict[bytes, bytes] = {}
         self._capacity = self._room = cached_bytes
 
-    def _look_up(self, fragments: list[bytes]) -> pa.Array:
+    def _learn(self, fragments: list[bytes]) -> pa.Array:
+        """Encode new fragments and remember their packed ids, or none where they are misspelled."""
+        originals = pa.array(fragments, pa.large_binary())
+        encoded = list(self._encode(list(map(bytes.decode, fragments))))
+        counts = np.fromiter(map(len, encoded), np.int64)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        spelled, token_offsets = flat_bytes(self.vocabulary.tokens.take(ids))
+        spellings = binary_array(spelled, token_offsets[offsets_of(counts)])
+        faithful = pc.equal(spellings, originals).to_numpy(zero_copy_only=False)
+        packed = binary_array(ids[np.repeat(faithful, counts)], offsets_of(counts * faithful))
+        self._packed_ids.update(zip(fragments, packed.to_numpy(zero_copy_only=False)))
+        self._room -= originals.nbytes + packed.nbytes + _ENTRY_BYTES * len(fragments)
+        return packed
+
+    def _look_up(self, fragments: np.ndarray) -> pa.Array:
         if self._room < 0:
             self._packed_ids, self._room = {}, self._capacity
-        found, spell = list(map(self._packed_ids.get, fragments)), self.vocabulary.token_bytes
-        missing = [place for place, packed in enumerate(found) if packed is None]
-        for place, ids in zip(missing, self._encode([fragments[n].decode() for n in missing])):
-            is_faithful = b"".join([spell[token] for token in ids]) == fragments[place]
-            packed = array("i", ids).tobytes() if is_faithful else b""
-            found[place] = self._packed_ids[fragments[place]] = packed
-            self._room -= len(fragments[place]) + len(packed) + _ENTRY_BYTES
-        return pa.array(found, pa.large_binary())
+        found = pa.array(list(map(self._packed_ids.get, fragments)), pa.large_binary())
+        missing = found.is_null()
+        learned = self._learn(fragments[missing.to_numpy(zero_copy_only=False)].tolist())
+        return pc.replace_with_mask(found, missing, learned)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each text. Those of a fragment are left out unless they spell it exactly.
@@ -173,7 +183,7 @@ class Encoder:
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
         fragments = binary_array(data, bounds).dictionary_encode()
-        packed = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False))
         ids, offsets = flat_bytes(packed.take(fragments.indices))
-        ids = ids.view(np.intc)
+        ids = ids.view(np.int32)
         return Tokens(ids, offsets[np.searchsorted(bounds, text_offsets)] // ids.itemsize)
