@@ -39,8 +39,7 @@ class QualityRules:
 
     min_words: int = 50
     repeat_word_percent: int = 50
-    dup_line_percent: int = 30
-    dup_line_char_percent: int = 20
+    dup_line_percent: int = 20
     symbol_percent: int = 10
     ngram_percents: Mapping[int, int] = field(default_factory=NGRAM_PERCENTS.copy)
 
@@ -58,8 +57,7 @@ class QualityRules:
     def coverage_faults(self) -> dict[str, Column]:
         """The rules on the share of a text that repeats and symbols take up."""
         return {
-            "dup_lines": _exceeds("n_dup_lines", self.dup_line_percent, "n_lines"),
-            "dup_line_chars": _exceeds("dup_line_chars", self.dup_line_char_percent, "word_chars"),
+            "dup_line_chars": _exceeds("dup_line_chars", self.dup_line_percent, "word_chars"),
             **{
                 _ngram_column(length): _exceeds(_ngram_column(length), percent, "word_chars")
                 for length, percent in sorted(self.ngram_percents.items())

@@ -52,8 +52,7 @@ def assert_equals_brute_force(result, texts):
         limits = {f"dup_{n}gram_chars": percent for n, percent in NGRAM_PERCENTS.items()}
         limits |= {"dup_line_chars": 20, "n_symbols": 10}
         within = all(100 * m[name] <= percent * m["word_chars"] for name, percent in limits.items())
-        kept = within and not base_failed and 100 * m["n_dup_lines"] <= 30 * m["n_lines"]
-        expected = m | {"base_failed": base_failed, "kept": kept}
+        expected = m | {"base_failed": base_failed, "kept": within and not base_failed}
         assert {name: row[name] for name in expected} == expected, texts[row.doc_id]
 
 
@@ -88,7 +87,7 @@ def test_each_rule_names_its_fault_and_a_text_at_the_limit_passes(spark):
         (1, False, True, []),
         (2, False, True, []),
         (3, False, False, ["dup_10gram_chars"]),
-        (4, False, False, ["dup_lines"]),
+        (4, False, True, []),
         (5, False, False, ["symbols"]),
         (6, False, False, ["dup_line_chars"]),
     ]
@@ -128,4 +127,4 @@ def test_report_on_generated_documents(spark, sample_dir):
     verdicts = by_key(report.where("NOT base_failed").select("doc_id", "kept"))
     good = [row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"]]
     kept = [verdicts[doc_id][0] for doc_id in good if doc_id in verdicts]
-    assert sum(kept) >= 0.9 * len(kept) > 0
+    assert sum(kept) >= 0.98 * len(kept) > 0
