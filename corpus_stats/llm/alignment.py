@@ -1,7 +1,7 @@
 """Which tokens of one tokenizer, A, stand for which tokens of another, B, in the same texts.
 
 This is what distilling a model into one with another vocabulary needs. Both token sequences of a
-text are merged by their byte offsets, and all texts of a batch take each step of the merge together.
+text are merged by their byte offsets, and all texts of a batch take each step together.
 Texts are never shuffled: only counts per pair of ids and sums per document are.
 """
 
@@ -22,12 +22,18 @@ from corpus_stats.llm.batches import (
 )
 from corpus_stats.llm.corpus import stored, whole_text
 from corpus_stats.llm.vocabularies import Encoder, Tokens, Vocabulary
+from corpus_stats.session import default_settings
 
 # A longer document takes several lanes, so that it does not finish the merge on its own.
 LANE_TOKENS = 512
 
+# An alignment is ten times the size of its text, so less than usual is buffered on its way.
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "parquet.block.size": str(32 << 20),
+}
 _ID_BITS = 32
-# What follows an id in the notation: inside a side, after side A, after side B, and at the very end.
+# What follows an id in the notation: inside a side, after side A, after side B, and at the end.
 _SEPARATORS = (",", "|", ";", "")
 _AFTER_A, _AFTER_B, _AT_END = 1, 2, 3
 _ALIGNMENT = pa.struct(
@@ -125,7 +131,7 @@ class Aligner:
 
 
 def align_documents(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
-    """Per row: ``doc_id``, the token counts ``n_a`` and ``n_b``, ``groups``, ``cuts`` and ``links``.
+    """Per row: ``doc_id``, token counts ``n_a`` and ``n_b``, ``groups``, ``cuts`` and ``links``.
 
     Both tokenizers read a space and then the text, as SentencePiece does by itself. The ``cuts``
     are the UTF-8 offsets in that string at which both end a token. They close the ``groups``,
@@ -164,7 +170,7 @@ def parse_groups(groups: Column) -> Column:
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """Per distinct ``link``: ``a_id``, ``b_id``, its ``count`` in all rows and whether it is ``best``.
+    """Per distinct ``link``: ``a_id``, ``b_id``, its ``count`` and whether it is ``best``.
 
     A link is best if no other of its ``b_id`` has a higher count, so tied links all are. Of two
     linked tokens one is a suffix of the other. The result therefore has about one row at most for
@@ -185,7 +191,8 @@ def score_links(aligned: DataFrame) -> DataFrame:
     numbered = aligned.select(
         F.monotonically_increasing_id().alias("row_no"), F.struct(others["*"]).alias("row"), "links"
     )
-    rows = stored(numbered, "alignments")
+    with default_settings(aligned.sparkSession, _SMALL_BUFFERS):
+        rows = stored(numbered, "alignments")
     scores = (
         rows.select("row_no", F.explode("links").alias("link"))
         .join(F.broadcast(count_links(rows)), "link")

@@ -21,11 +21,9 @@ from tokenizers import Tokenizer
 from corpus_stats.llm.batches import binary_array, flat_bytes, offsets_of
 
 SPACE_MARK = "▁"
-CACHED_BYTES = 48 << 20
-
-# What a dictionary needs for an entry beyond the bytes of its key and its value.
-_ENTRY_BYTES = 110
+CACHED_BYTES = 16 << 20
 
+_NOTHING = pa.array([], pa.large_binary())
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -147,30 +145,30 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, cached_bytes: int = CACHED_BYTES) -> None:
         self.vocabulary = vocabulary
         self._encode = vocabulary.open()
-        self._packed_ids: dict[bytes, bytes] = {}
-        self._capacity = self._room = cached_bytes
+        self._cached_bytes = cached_bytes
+        self._known = self._packed_ids = _NOTHING
 
-    def _learn(self, fragments: list[bytes]) -> pa.Array:
-        """Encode new fragments and remember their packed ids, or none where they are misspelled."""
-        originals = pa.array(fragments, pa.large_binary())
-        encoded = list(self._encode(list(map(bytes.decode, fragments))))
+    def _pack(self, fragments: pa.Array) -> pa.Array:
+        """The library's ids for each fragment as one value, which is empty if they misspell it."""
+        encoded = list(self._encode(fragments.cast(pa.large_string()).to_pylist()))
         counts = np.fromiter(map(len, encoded), np.int64)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         spelled, token_offsets = flat_bytes(self.vocabulary.tokens.take(ids))
         spellings = binary_array(spelled, token_offsets[offsets_of(counts)])
-        faithful = pc.equal(spellings, originals).to_numpy(zero_copy_only=False)
-        packed = binary_array(ids[np.repeat(faithful, counts)], offsets_of(counts * faithful))
-        self._packed_ids.update(zip(fragments, packed.to_numpy(zero_copy_only=False)))
-        self._room -= originals.nbytes + packed.nbytes + _ENTRY_BYTES * len(fragments)
-        return packed
-
-    def _look_up(self, fragments: np.ndarray) -> pa.Array:
-        if self._room < 0:
-            self._packed_ids, self._room = {}, self._capacity
-        found = pa.array(list(map(self._packed_ids.get, fragments)), pa.large_binary())
-        missing = found.is_null()
-        learned = self._learn(fragments[missing.to_numpy(zero_copy_only=False)].tolist())
-        return pc.replace_with_mask(found, missing, learned)
+        faithful = pc.equal(spellings, fragments).to_numpy(zero_copy_only=False)
+        return binary_array(ids[np.repeat(faithful, counts)], offsets_of(counts * faithful))
+
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of some distinct fragments."""
+        if self._known.nbytes + self._packed_ids.nbytes > self._cached_bytes:
+            self._known = self._packed_ids = _NOTHING
+        met, places = pc.index_in(self._known, fragments), np.full(len(fragments), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing], new = len(self._known) + np.arange(len(missing)), fragments.take(missing)
+        self._packed_ids = pa.concat_arrays([self._packed_ids, self._pack(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._packed_ids.take(places)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each text. Those of a fragment are left out unless they spell it exactly.
@@ -183,7 +181,7 @@ class Encoder:
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
         fragments = binary_array(data, bounds).dictionary_encode()
-        packed = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False))
+        packed = self._look_up(fragments.dictionary)
         ids, offsets = flat_bytes(packed.take(fragments.indices))
         ids = ids.view(np.int32)
         return Tokens(ids, offsets[np.searchsorted(bounds, text_offsets)] // ids.itemsize)

@@ -106,7 +106,8 @@ def test_the_merge_finds_the_common_ends_in_any_lanes(a_ends, b_ends, lanes):
     a_ends, b_ends = sorted(a_ends | {61}), sorted(b_ends | {61})
     starts = [0, *sorted(lane for lane in lanes if lane < len(a_ends))]
     merge = merge_in_lockstep(*map(np.array, (a_ends, b_ends, starts)))
-    assert list(zip(*merge)) == [(n, a_ends.index(n), b_ends.index(n)) for n in a_ends if n in b_ends]
+    expected = [(n, a_ends.index(n), b_ends.index(n)) for n in a_ends if n in b_ends]
+    assert list(zip(*merge)) == expected
 
 
 @settings(max_examples=500, deadline=None)
@@ -150,7 +151,8 @@ def test_groups_can_be_read_as_arrays(spark, libraries, vocabularies):
 
 def test_all_links_tied_for_the_highest_count_are_best(spark):
     pairs = [[(1, 9), (2, 9), (3, 9)], [(1, 9), (2, 9), (3, 8)], []]
-    aligned = frame_of(spark, [([a << 32 | b for a, b in row],) for row in pairs], "links ARRAY<LONG>")
+    links = [([a << 32 | b for a, b in row],) for row in pairs]
+    aligned = frame_of(spark, links, "links ARRAY<LONG>")
     assert rows_of(count_links(aligned).drop("link")) == [
         (1, 9, 2, True),
         (2, 9, 2, True),
@@ -174,7 +176,8 @@ ODD_ROWS = [
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:2], []], ids=["odd", "tokenless", "empty"])
 def test_report_on_odd_rows(spark, libraries, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(queries.token_alignment(spark, str(tmp_path))) == in_order(libraries.report(rows))
+    report = queries.token_alignment(spark, str(tmp_path))
+    assert rows_of(report) == in_order(libraries.report(rows))
 
 
 def test_report_on_generated_documents(spark, libraries, sample_dir):
