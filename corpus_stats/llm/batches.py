@@ -58,6 +58,27 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with at most ``chunk_bytes`` in a column. A larger row comes alone."""
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(byte_lengths(batch[column]), chunk_bytes))
+
+
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``least_bytes``, but for the last. None is empty."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= least_bytes:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, not copied, and the offsets of the values in them."""
     wide = texts.cast(pa.large_binary())
@@ -93,9 +114,9 @@ def map_values(
     """Apply ``compute`` to a string or binary column without nulls, ``chunk_bytes`` at a time."""
 
     @F.arrow_udf(from_arrow_type(result))
-    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(byte_lengths(batch), chunk_bytes):
                 yield compute(batch[rows]).cast(result)
 
-    return in_chunks(values)
+    return apply(values)

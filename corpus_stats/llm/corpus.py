@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_stats.llm.bloom import BloomFilter
 from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.plans.ordering import top_per_group
 from corpus_stats.session import default_settings
@@ -11,6 +12,7 @@ from corpus_stats.sources.tables import save_table, spread_over_cores
 
 # Ids may be null or shared, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ["doc_order", "text_hash"]
+KEY_FIELDS = "doc_order BIGINT, text_hash BIGINT"
 
 _LAST_ID = 2**63 - 1
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -50,9 +52,36 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return save_table(rows, scratch_path(spark, label))
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``DOCUMENT_KEY`` in ``keys``."""
-    others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
-    packed = docs.select(*document_key(), F.struct("*").alias("row"), others.alias("others"))
-    once = top_per_group(packed, DOCUMENT_KEY, ["others"], 1, "copy_no")
-    return once.join(keys.select(DOCUMENT_KEY).hint("merge"), DOCUMENT_KEY, "semi").select("row.*")
+def key_filter(keys: DataFrame) -> BloomFilter:
+    """A filter that tells most rows whose ``DOCUMENT_KEY`` is not in ``keys`` from the others."""
+    return BloomFilter(keys, F.xxhash64(*DOCUMENT_KEY))
+
+
+def _fetch(rows: DataFrame, keys: DataFrame, first: Column | str) -> DataFrame:
+    """Join ``keys`` to the ``first`` of their ``rows``. Hardly any other row is shuffled."""
+    once = top_per_group(key_filter(keys).may_hold(rows), DOCUMENT_KEY, [first], 1, "copy_no")
+    return once.drop("copy_no").join(keys.hint("merge"), DOCUMENT_KEY)
+
+
+def with_texts(keys: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each row of ``keys``, which is read twice, the ``text`` of its ``DOCUMENT_KEY``."""
+    return _fetch(docs.select(*document_key(), whole_text().alias("text")), keys, "text")
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``DOCUMENT_KEY`` that is ``kept``.
+
+    ``verdicts`` has a row for every row of ``docs``. Of rows equal in id and text, that one stays
+    whose other columns come first when written as JSON. One filter passes the rows that are neither
+    dropped nor repeated, and a second picks from the rest the few to keep. Only those are shuffled.
+    """
+    tallies = verdicts.groupBy(DOCUMENT_KEY).agg(
+        F.count("*").alias("rows"), F.bool_or("kept").alias("kept")
+    )
+    tallies = stored(tallies, "verdicts")
+    affected = key_filter(tallies.where("rows > 1 OR NOT kept"))
+    others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`"), F.isnull("text"))).alias("others")
+    packed = docs.select(*document_key(), F.struct("*").alias("row"), others)
+    doubtful, unaffected = affected.split(packed)
+    spared = _fetch(doubtful, affected.may_hold(tallies.where("kept")), "others")
+    return unaffected.select("row.*").union(spared.select("row.*"))

@@ -6,6 +6,7 @@ digests move between executors, and all work is done by built-in functions.
 """
 
 import json
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +64,26 @@ class DigestIndex:
         """The current entry of every digest."""
         return _best_per_digest(self.entries())
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The best row of each digest, unless the index holds one that is at least as good."""
+    def unseen(self, digests: DataFrame, supersede: bool = True) -> DataFrame:
+        """The best row of each new digest and, with ``supersede``, any that beats its entry."""
         # Stored rows have no partitioning of their own that Spark could impose on the index.
         new = stored(_best_per_digest(digests), "load")
         known = self.entries()
-        as_good = F.struct(_precedence(known)) <= F.struct(_precedence(new))
-        return new.join(known.hint("merge"), (new["digest"] == known["digest"]) & as_good, "anti")
+        is_known = new["digest"] == known["digest"]
+        if supersede:
+            is_known &= F.struct(_precedence(known)) <= F.struct(_precedence(new))
+        return new.join(known.hint("merge"), is_known, "anti")
 
-    def append(self, digests: DataFrame) -> None:
+    def append(self, digests: DataFrame, supersede: bool = True) -> None:
         """Add what is ``unseen``. Repeating a load, finished or not, adds nothing twice."""
-        self._table.append(self.unseen(digests))
+        self._table.append(self.unseen(digests, supersede))
+
+    def compact(self, path: str, buckets: int | None = None) -> Self:
+        """A copy in the new folder ``path``, with only the ``keepers`` and one file per bucket."""
+        filesystem.require_new(self._table.spark, path)
+        copy = type(self)(self._table.spark, path, buckets or self.buckets)
+        copy._table.append(self.keepers())
+        return copy
 
 
 def digest_documents(docs: DataFrame) -> DataFrame:
@@ -87,15 +97,16 @@ def digest_documents(docs: DataFrame) -> DataFrame:
 
 
 def find_exact_duplicates(
-    docs: DataFrame, index: DigestIndex | None = None, loads: int = 2
+    docs: DataFrame, index: DigestIndex | None = None, loads: int = 2, supersede: bool = True
 ) -> DataFrame:
     """Add documents to an index, by default a new one, and say which of them stay.
 
     Texts are equal if they differ only in ASCII white space, so null, empty and blank texts are
     one group. Of equal texts the longest stays, then the smallest id, with null ids last. Of
-    repeated rows exactly one is ``kept``. The rule holds across calls: a better document takes
-    over from the one in the index. The rows are appended in so many ``loads``, each of which is
-    kept if the job stops; the result does not depend on their number.
+    repeated rows exactly one is ``kept``. With ``supersede`` the rule holds across calls: a better
+    document takes over from the one in the index. Without it, whatever an earlier call has kept
+    stays. The rows are appended in so many ``loads``, each of which is kept if the job stops; the
+    result does not depend on their number.
 
     Returns ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with that text), ``kept``,
     ``digest`` and the ``DOCUMENT_KEY``.
@@ -106,9 +117,10 @@ def find_exact_duplicates(
     index = index or DigestIndex(spark, scratch_path(spark, "digest-index"))
     numbered = digest_documents(docs).withColumn("row_no", F.monotonically_increasing_id())
     digests = stored(numbered, "digests")
-    load_of_row = F.pmod(F.xxhash64("doc_order"), F.lit(loads))
+    # If no load can overrule another, equal texts must meet within one.
+    load_of_row = F.pmod(F.xxhash64("doc_order" if supersede else "digest"), F.lit(loads))
     for load in range(loads):
-        index.append(digests.where(load_of_row == load))
+        index.append(digests.where(load_of_row == load), supersede)
 
     groups = digests.groupBy("digest").agg(
         F.count("*").alias("group_size"),
@@ -128,5 +140,10 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
-    return keep_documents(docs, find_exact_duplicates(docs, index).where("kept"))
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns.
+
+    A text that an earlier call has returned is not returned again in another form, so the results
+    of all loads together hold no copies. A load that is replayed returns the same rows. Of rows
+    equal in id and text, that one stays whose other columns come first when written as JSON.
+    """
+    return keep_documents(docs, find_exact_duplicates(docs, index, supersede=index is None))

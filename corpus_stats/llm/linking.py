@@ -3,11 +3,12 @@
 A task compares one tile of a group as a matrix and emits a spanning forest, so there are fewer
 links than members. A group of several tiles is dealt out twice, with its hub in every tile, which
 connects a large family of copies in linear time. Whoever is then still outside the group's main
-component is compared with all other members, tile by tile, so no link is lost.
+component is a stray. Strays meet ever more tiles, and those that join the main component on the way
+drop out. The last ones meet all other members, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ from corpus_stats.plans.lookup import Lookup
 
 Comparison = Callable[[pa.Array], np.ndarray]
 
+# How many tiles each tile of strays asks to meet in the first wave, and by what factor that grows.
+_FIRST_PARTNERS = 2
+_GROWTH = 4
+
 
 def _spanning_forest(alike: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
     unvisited = np.ones(len(labels), bool)
@@ -66,24 +71,75 @@ def _first_cells() -> Column:
     )
 
 
-def _stray_cells() -> Column:
-    """Strays fill the first tiles. Each of those meets every tile; main tiles never meet."""
-    strays, mains = F.col("stray_tiles"), F.col("main_tiles")
-    is_main = F.col("component") == F.col("main")
-    own = F.when(is_main, strays + _tile(mains)).otherwise(_tile(strays))
-    partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
+def _stray_cells(deal: int) -> Column:
+    """Strays fill the first tiles of a ring, and each of those meets ``partners`` all around it."""
+    strays, mains, partners = F.col("stray_tiles"), F.col("main_tiles"), F.col("partners")
+    is_main, tiles = F.col("component") == F.col("main"), strays + mains
+    own = F.when(is_main, strays + _tile(mains, deal)).otherwise(_tile(strays, deal))
+    stride = F.floor(tiles / (partners + 1))
+    steps = F.sequence(stride, stride * partners, stride)
+    behind = F.transform(steps, lambda step: F.pmod(own - step, tiles))
+    asking = F.filter(behind, lambda other: other < strays)
+    asked = F.transform(steps, lambda step: (own + step) % tiles)
+    # Where all tiles meet, a main tile's partners are listed directly, as there may be very few.
+    of_main = F.when(partners == tiles - 1, F.sequence(F.lit(0), strays - 1)).otherwise(asking)
     return F.transform(
-        F.array_remove(partners, own),
+        F.when(is_main, of_main).otherwise(F.array_union(asked, asking)),
         lambda other: F.array(F.least(own, other), F.greatest(own, other)),
     )
 
 
-def link_within_groups(members: DataFrame, alike: Comparison) -> DataFrame:
+def _divided(members: DataFrame, stars: DataFrame) -> tuple[DataFrame, int]:
+    """The members of groups with several components, and the most tiles that strays fill in one."""
+    placed = members.join(stars, F.col("node") == F.col("high"), "left")
+    component = F.coalesce("low", "node").alias("component")
+    placed = stored(placed.select("group", "node", "share", "payload", component), "tiled")
+    main = F.max(F.struct("share", "component"))
+    groups = (
+        placed.groupBy("group", "component")
+        .agg(F.sum("share").alias("share"), F.count("*").alias("size"))
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("components"),
+            F.sum("size").alias("size"),
+            main["component"].alias("main"),
+            F.ceil(main["share"]).alias("main_tiles"),
+            F.ceil(F.sum("share") - main["share"]).alias("stray_tiles"),
+        )
+        .where("components > 1")
+    )
+    groups = Lookup(groups, "group", frequency="size", measures={"most": F.max("stray_tiles")})
+    return groups.join(placed), groups.measured["most"] or 0
+
+
+def _link_strays(divided: DataFrame, most: int, stars: DataFrame, alike: Comparison) -> DataFrame:
+    """Add all missing links to ``stars``. A wave is the last for a group with few strays left."""
+    for wave in count():
+        if not most:
+            return stars
+        partners = _FIRST_PARTNERS * _GROWTH**wave
+        is_last = F.col("stray_tiles") <= 2 * partners
+        all_others = F.col("stray_tiles") + F.col("main_tiles") - 1
+        dealt = divided.withColumn("partners", F.when(is_last, all_others).otherwise(partners))
+        links = _links_in_cells(dealt.withColumn("cell", F.explode(_stray_cells(2 + wave))), alike)
+        stars = component_stars(stars.union(links))
+        if most <= 2 * partners:
+            return stars
+        divided, most = _divided(divided.where(~is_last), stars)
+
+
+def link_within_groups(
+    members: DataFrame,
+    alike: Comparison,
+    condense: Callable[[DataFrame], tuple[DataFrame, Comparison]] | None = None,
+) -> DataFrame:
     """``node`` and ``component`` for each linked node but the smallest, which names the component.
 
     ``members`` has a row per ``group`` and ``node``, with the ``payload`` to compare, the
     ``share`` of a tile that it fills, and a ``degree`` that is highest for the likeliest hub.
-    ``alike`` turns payloads into a symmetric matrix of booleans.
+    ``alike`` turns payloads into a symmetric matrix of booleans. A payload goes to three tiles at
+    most, on average, before there are strays. Their groups are handed to ``condense``, which may
+    leave out members that are like no other, and gives smaller payloads with their comparison.
     """
     members = stored(members, "members")
     groups = members.groupBy("group").agg(
@@ -96,27 +152,10 @@ def link_within_groups(members: DataFrame, alike: Comparison) -> DataFrame:
     placed = groups.join(members)
     dealt = placed.withColumns({"component": F.col("node"), "cell": F.explode(_first_cells())})
     stars = component_stars(_links_in_cells(dealt, alike))
-    if not groups.measured["tiled"]:
-        return stars.toDF("component", "node")
-
-    tiled = placed.where("tiles > 1").join(stars, F.col("node") == F.col("high"), "left")
-    component = F.coalesce("low", "node").alias("component")
-    tiled = stored(tiled.select("group", "node", "share", "payload", component), "tiled")
-    main = F.max(F.struct("share", "component"))
-    divided = (
-        tiled.groupBy("group", "component")
-        .agg(F.sum("share").alias("share"), F.count("*").alias("size"))
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("components"),
-            F.sum("size").alias("size"),
-            main["component"].alias("main"),
-            F.ceil(main["share"]).alias("main_tiles"),
-            F.ceil(F.sum("share") - main["share"]).alias("stray_tiles"),
-        )
-    )
-    divided = Lookup(divided.where("components > 1"), "group", frequency="size")
-    if divided.bytes:
-        dealt = divided.join(tiled).withColumn("cell", F.explode(_stray_cells()))
-        stars = component_stars(stars.union(_links_in_cells(dealt, alike)))
+    if groups.measured["tiled"]:
+        divided, most = _divided(placed.where("tiles > 1"), stars)
+        if most and condense:
+            condensed, alike = condense(divided)
+            divided, most = _divided(condensed, stars)
+        stars = _link_strays(divided, most, stars, alike)
     return stars.toDF("component", "node")

@@ -29,6 +29,7 @@ _SKETCH_MARGIN = 5
 
 _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 _SHINGLES_PER_STRIP = 1024
+_ROWS_PER_STEP = 512
 
 
 def _minhash(shingles: np.ndarray) -> np.ndarray:
@@ -126,15 +127,32 @@ class Resemblance:
         """For every two texts with words, whether their full sets are alike."""
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        heads = run_heads(shingles[order])
-        recurs = ~(heads & np.append(heads[1:], True))
-        owner = np.repeat(np.arange(len(sets)), sizes)[order[recurs]]
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        return self._alike(sizes, owners, np.concatenate(sets), np.ones(len(owners), np.float32))
+
+    def alike_by_profile(self, profiles: pa.Array) -> np.ndarray:
+        """The same for sets given by their size, their shared parts and the sizes of those."""
+        sizes, parts, weights = profiles.flatten()
+        owners = np.repeat(np.arange(len(sizes)), pc.list_value_length(parts).to_numpy())
+        weights = weights.flatten().to_numpy().astype(np.float64)
+        return self._alike(sizes.to_numpy(), owners, parts.flatten().to_numpy(), weights)
+
+    def _alike(
+        self, sizes: np.ndarray, owners: np.ndarray, parts: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        order = np.argsort(parts)
+        heads = run_heads(parts[order])
+        recurs = ~(heads & np.roll(heads, -1))
+        owners, weights = owners[order[recurs]], weights[order[recurs]]
         strip_no, column = np.divmod(np.cumsum(heads[recurs]) - 1, _SHINGLES_PER_STRIP)
-        shared = np.zeros((len(sets), len(sets)))
-        for low, high in pairwise([*np.flatnonzero(run_heads(strip_no)), len(owner)]):
-            strip = np.zeros((len(sets), column[high - 1] + 1), np.float32)
-            strip[owner[low:high], column[low:high]] = 1
-            shared += strip @ strip.T
-        return 100 * shared >= self.percent * (sizes[:, None] + sizes - shared)
+        shared = np.zeros((len(sizes), len(sizes)), np.int32)
+        steps = [slice(low, low + _ROWS_PER_STEP) for low in range(0, len(sizes), _ROWS_PER_STEP)]
+        for low, high in pairwise([*np.flatnonzero(run_heads(strip_no)), len(owners)]):
+            strip = np.zeros((len(sizes), column[high - 1] + 1), weights.dtype)
+            strip[owners[low:high], column[low:high]] = weights[low:high]
+            holders = np.sign(strip).T
+            for rows in steps:
+                shared[rows] += (strip[rows] @ holders).astype(np.int32)
+        # 100 * shared >= percent * (both sizes - shared)
+        gain, cost = np.int64(100 + self.percent), self.percent * sizes.astype(np.int64)
+        return np.vstack([gain * shared[rows] >= cost[rows, None] + cost for rows in steps])

@@ -1,46 +1,96 @@
 """Groups of nearly equal documents, by MinHash bands, odd sketches and a check on the full sets.
 
 Documents with equal shingle sets are one node. Nodes that share a band are compared by their
-64-byte odd sketches, which gathers them into families. Only the texts of those families are
-shuffled, and each family is divided into the groups that its exact similarities connect.
+64-byte odd sketches, which gathers them into families. A Bloom filter picks their texts out of the
+corpus, and each family is divided into the groups that its exact similarities connect.
 
 A common passage crowds unrelated documents into one band. Counting the shingles of such a crowd
 proves most of it to be like none of the rest, so that it need not be compared at all.
+
+Pages filled into one template form a large family with few links. Such a family is condensed before
+its members meet again: all shingles that the same members hold become one weighted part.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.llm.batches import map_values
-from corpus_stats.llm.corpus import DOCUMENT_KEY, document_key, keep_documents, stored, whole_text
-from corpus_stats.llm.linking import link_within_groups
+from corpus_stats.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    keep_documents,
+    stored,
+    whole_text,
+    with_texts,
+)
+from corpus_stats.llm.linking import Comparison, link_within_groups
 from corpus_stats.llm.minhash import SIGNATURE, Resemblance
 from corpus_stats.plans.lookup import Lookup
-from corpus_stats.plans.ordering import top_per_group
 
 TILE_SIZE = 512
 
 # A longer text takes the place of several in a tile, up to half of it.
 _SHINGLES_PER_PLACE = 512
+_PROFILES_PER_PLACE = 4
 
 
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    once = top_per_group(texts, DOCUMENT_KEY, ["text"], 1, "copy_no")
-    return once.join(nodes.select("*", "first.*").hint("merge"), DOCUMENT_KEY)
+    return with_texts(stored(nodes.select("*", "first.*"), "wanted-texts"), docs)
 
 
-def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes with so many shingles to themselves that nobody in the crowd can be like them."""
+def _shingles(text: Column, rule: Resemblance) -> Column:
     lists = pa.list_(pa.int64())
 
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([hashes.view("int64") for hashes in rule.shingle_sets(texts)], lists)
 
+    return map_values(text, shingles, lists)
+
+
+def _condense(
+    rule: Resemblance, tile_size: int, members: DataFrame
+) -> tuple[DataFrame, Comparison]:
+    """Replace texts by profiles, which give the same sizes of intersections and unions in a group.
+
+    A union has at least one member's shingles and the private ones of the other. A member that
+    shares too few even for the smallest such union is left out.
+    """
+    sets = members.select("group", "node", _shingles(F.col("payload"), rule).alias("shingles"))
+    held = stored(sets, "family-shingles").select(
+        "group", "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    parts = (
+        held.groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("part"))
+        .where("holders > 1")
+        .groupBy("group", "part")
+        .agg(F.count("*").cast("int").alias("weight"), F.min("shingle").alias("shingle"))
+    )
+    profiles = (
+        Lookup(parts, "group", "shingle")
+        .join(held)
+        .groupBy("group", "node", "size")
+        .agg(F.expr("collect_list(struct(part, weight)) AS parts"), F.sum("weight").alias("shared"))
+    )
+    profiles = stored(profiles, "profiles")
+    fewest = F.min(F.col("size") - F.col("shared")).alias("private")
+    floors = profiles.groupBy("group").agg(fewest, F.count("*").alias("n"))
+    hopeful = Lookup(floors, "group", frequency="n").join(profiles)
+    hopeful = hopeful.where(f"100 * shared >= {rule.percent} * (size + private)")
+    places = F.greatest(F.size("parts") / _SHINGLES_PER_PLACE, F.lit(1 / _PROFILES_PER_PLACE))
+    share = F.least(places / tile_size, F.lit(0.5)).alias("share")
+    payload = F.struct("size", "parts.part", "parts.weight").alias("payload")
+    return hopeful.select("group", "node", share, payload), rule.alike_by_profile
+
+
+def _loners(crowd: DataFrame, rule: Resemblance) -> DataFrame:
+    """The nodes with so many shingles to themselves that nobody in the crowd can be like them."""
     size = F.col("n_shingles")
     return (
-        crowd.withColumn("shingle", F.explode(map_values(F.col("text"), shingles, lists)))
+        crowd.withColumn("shingle", F.explode(_shingles(F.col("text"), rule)))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min(size).alias("size"))
         .where("holders = 1")
@@ -95,7 +145,8 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance, tile_size:
     families = stars.union(stars.select("component", "component").distinct()).toDF("group", "node")
     relatives = _with_texts(families.join(candidates, "node"), docs)
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_size / 2))
-    return link_within_groups(compared_by(relatives, "text", places), rule.alike_by_text)
+    condense = partial(_condense, rule, tile_size)
+    return link_within_groups(compared_by(relatives, "text", places), rule.alike_by_text, condense)
 
 
 def find_near_duplicates(
@@ -144,5 +195,9 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """One row of each group that ``find_near_duplicates`` finds, with all its columns."""
-    return keep_documents(docs, find_near_duplicates(docs, rule).where("kept"))
+    """One row of each group that ``find_near_duplicates`` finds, with all its columns.
+
+    Null and wordless texts stay. Of rows equal in id and text, that one stays whose other columns
+    come first when written as JSON.
+    """
+    return keep_documents(docs, find_near_duplicates(docs, rule))

@@ -1,5 +1,10 @@
 """Exact duplicates by hand and against SQL, and the stored index across loads."""
 
+import random
+import re
+from collections import defaultdict
+from hashlib import sha256
+
 import pytest
 
 from corpus_stats.llm import queries
@@ -74,6 +79,41 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert rows_of(left.select("doc_id", "text")) == [(1, "a"), (1, "b"), (None, "c"), (None, None)]
 
 
+def test_a_later_load_never_returns_a_copy_of_what_an_earlier_one_returned(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"), buckets=2)
+
+    def load(rows):
+        return rows_of(drop_exact_duplicates(documents(spark, rows), index).select("doc_id"))
+
+    assert load([(1, "same text")]) == [(1,)]
+    for _ in range(2):
+        assert load([(2, "same  text"), (3, "new"), (4, "ne w"), (5, "n e w")]) == [(5,)]
+
+
+def test_compacting_leaves_one_file_per_bucket_and_only_the_keepers(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first, gap in (0, ""), (100, " "):
+        rows = [(first + n, f"text{gap}{n}") for n in range(20)]
+        index.append(digest_documents(documents(spark, rows)))
+    copy = index.compact(str(tmp_path / "new"))
+    assert rows_of(copy.entries().select("doc_id")) == [(n,) for n in range(100, 120)]
+    assert [len(list(tmp_path.glob(f"{name}/part-*"))) for name in ("old", "new")] == [4, 2]
+
+
+def test_report_equals_groups_built_in_plain_python(spark, tmp_path):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aé😀 \t\n\v\f\r\xa0", k=rng.randint(0, 6))) for _ in range(500)]
+    rows, groups = list(zip(rng.sample(range(10**12), 501), [*texts, None])), defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.exact_duplicates(spark, str(tmp_path))) == in_order(
+        (n, min(group)[1], len(group), n == min(group)[1], sha256(text.encode()).hexdigest())
+        for text, group in groups.items()
+        for _, n in group
+    )
+
+
 def test_report_matches_its_sql(spark, data_dir):
     report = queries.exact_duplicates(spark, data_dir)
     assert_matches_sql(report, queries.EXACT_DUPLICATES_SQL, data_dir)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corpus_stats.llm import near_duplicates, queries
+from corpus_stats.llm import linking, near_duplicates, queries
 from corpus_stats.llm.linking import link_within_groups
 from corpus_stats.llm.minhash import Resemblance
 from corpus_stats.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -81,6 +81,18 @@ def test_large_loose_families_lose_no_link(spark, without_broadcasts, tile_size)
     assert by_key(found.select(REPORTED)) == by_brute_force(rows)
 
 
+def test_a_template_sends_its_texts_to_few_tiles_and_loses_no_link(spark):
+    rng = random.Random(6)
+    template = [random_words(rng, 2 if n % 10 == 5 else 1) for n in range(200)]
+    rows = [(n, " ".join(map(rng.choice, template))) for n in range(150)]
+    with patch.object(linking, "_links_in_cells", wraps=linking._links_in_cells) as spy:
+        found = find_near_duplicates(documents(spark, rows), tile_size=4)
+    assert by_key(found.select(REPORTED)) == by_brute_force(rows)
+    passes = [(dict(call.args[0].dtypes)["payload"], call.args[0]) for call in spy.call_args_list]
+    assert sum(dealt.count() for kind, dealt in passes if kind == "string") <= 3 * len(rows)
+    assert sum(kind.startswith("struct") for kind, _ in passes) == 2
+
+
 def test_a_common_passage_leaves_no_crowd_to_compare(spark):
     rng = random.Random(5)
     passage = prose(rng, 100)
