@@ -4,10 +4,14 @@ A stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Par
 ``spark.checkpoint.dir`` and read again as the next stage's ``docs``, so losing an executor never
 repeats more than part of one stage. All stages but the last return their input's columns.
 
-Every stage accepts nulls in any column, repeated rows, further columns and an empty table.
+Every stage accepts nulls in any column, repeated rows, further columns and an empty table. Where
+one of several rows equal in id and text stays, it is that whose other columns come first as JSON.
+The rows that each stage drops are counted and logged, with a warning if they are the greater part.
 """
 
 import argparse
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +26,22 @@ from corpus_stats.session import build_session
 from corpus_stats.sources.filesystem import require_new
 from corpus_stats.sources.tables import spread_over_cores, write_table
 
+_log = logging.getLogger(__name__)
+
+
+class StageReport(NamedTuple):
+    """How many rows a stage was given, and how many of them it dropped."""
+
+    stage: str
+    rows: int
+    dropped: int
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts in a language learned from ``docs``. Null and letterless texts go."""
+    """Keep the texts that fit any of the languages learned from ``docs``, or a mix of them.
+
+    A fit under 0.3 rejects null and letterless texts, unknown scripts and random letters.
+    """
     return keep_known_languages(docs, train_language_model(docs))
 
 
@@ -39,7 +56,10 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of the ``benchmark`` table. Null texts stay."""
+    """Drop the rows that contain an item of the ``benchmark`` table. Null texts stay.
+
+    An item such as ``A``, which many texts hold by chance, is logged and drops nothing.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
@@ -63,12 +83,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the ``documents`` of a data folder and return the last result."""
-    docs = read_input(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[StageReport]]:
+    """Apply all ``STAGES`` to the ``documents`` of a data folder: the result, and the losses."""
+    docs, reports = read_input(spark, sf_dir, "documents"), []
+    rows = docs.count()
     for name, stage in STAGES:
         docs = stored(stage(spark, spread_over_cores(docs), sf_dir), name)
-    return docs
+        reports.append(report := StageReport(name, rows, rows - docs.count()))
+        level = logging.WARNING if 2 * report.dropped > rows else logging.INFO
+        _log.log(level, "%s dropped %d of %d rows", name, report.dropped, rows)
+        rows -= report.dropped
+    return docs, reports
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all ``STAGES`` to the ``documents`` of a data folder and return the last result."""
+    return run_stages(spark, sf_dir)[0]
 
 
 def main() -> None:
@@ -77,6 +107,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new Parquet folder for the token ids")
     args = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
     spark = build_session("corpus-pipeline")
     require_new(spark, args.output)
     write_table(run(spark, args.data_dir), args.output)

@@ -3,219 +3,267 @@
 The script of a word rules out the languages that are not written in it. The others are scored by
 the word's character n-grams, and a Viterbi pass that pays for every switch labels spans of words.
 Training counts n-grams in all labelled rows and shuffles only the counts; labelling has no shuffle.
+
+A language's weights depend on its own text alone, however many others there are. They are kept per
+script, in blocks of a few languages. Spark's driver holds one block at a time, and a task loads
+only the blocks of the scripts that it meets, at 384 KiB per language at most.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import byte_lengths, map_values, offsets_of, ranges, run_heads, slices
-from corpus_stats.llm.corpus import whole_text
+from corpus_stats.llm.batches import byte_lengths, map_values, offsets_of, slices
+from corpus_stats.llm.corpus import stored, whole_text
 from corpus_stats.llm.scripts import (
-    CHARACTER_CLASSES,
+    FEATURES,
     LONGEST_NGRAM,
     Words,
-    describe,
+    by_script,
     script_table,
     split_words,
 )
-from corpus_stats.plans.lineage import materialize
+from corpus_stats.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 25.0
-MIN_SCORE = 0.3
+MIN_FIT = 0.3
+
+# More pairs of language and script than the world has. Such a column holds no language labels.
+MAX_WRITTEN_LANGUAGES = 20_000
 
-# The model that tasks receive has at most this many weights. With over 32 languages, more n-grams
-# share a feature.
-MODEL_WEIGHTS = 1 << 23
+# A weight is the logarithm of 1 + _TRUST times an n-gram's rate over the mean rate, in sixteenths.
+_TRUST = 20
+_STEPS_PER_NAT = 16
+_FAMILIAR_WEIGHT = round(_STEPS_PER_NAT * np.log1p(_TRUST))
+_SCORE_PER_NAT = _STEPS_PER_NAT * LONGEST_NGRAM
+_RULED_OUT = -(1 << 29)
+# Every text is credited with so many familiar n-grams, as one odd word proves nothing.
+_BENEFIT_OF_DOUBT = 8
 
-_FEATURES = 1 << 18
-_POOLED_SHARE = 0.02
 _MIN_SCRIPT_SHARE = 0.01
-_LANGUAGES_HELD = 32
+_BLOCK_LANGUAGES = 8
+_TALLIES_HELD = 32
 _CHUNK_BYTES = 2 << 20
-_SORTED_BYTES = 32 << 20
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_LABEL = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
+_LABEL = pa.struct(
+    {"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN), "fit": pa.float64()}
+)
+
+
+class Weights(NamedTuple):
+    """A column per language, and a row for each feature that any of them has; row 0 is all zero.
+
+    ``familiar_share`` is how many of the longest n-grams in new text each language expects to know.
+    """
+
+    row_of_feature: np.ndarray
+    rows: np.ndarray
+    familiar_share: np.ndarray
 
 
-def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
-    """The best label of every row of ``scores``, which holds sequences of ``counts`` rows.
+class Block(NamedTuple):
+    """The numbers of some ``languages`` that use a ``script``, and their ``Weights``.
 
-    All sequences advance together: rows are laid out step by step, longest sequence first.
+    These are broadcast as a plain tuple, which a worker can read without this package.
     """
-    lane = np.argsort(np.argsort(-counts, kind="stable"))
-    step_no = ranges(0, counts)
-    bounds = offsets_of(np.bincount(step_no))
-    place = bounds[step_no] + np.repeat(lane, counts)
-    totals = np.empty(scores.shape[::-1], np.float32)
-    totals[:, place] = scores.T
-    steps = list(pairwise(bounds.tolist()))
-    # Totals are kept relative to the best label, from which any switch would come.
-    before = np.zeros((len(totals), len(counts)), np.float32)
-    for low, high in steps:
-        here = totals[:, low:high]
-        here += np.maximum(before[:, : high - low], -penalty)
-        here -= here.max(axis=0)
-        before = here
-    labels, columns = totals.argmax(axis=0), np.arange(len(place))
-    after = labels[:0]
-    for low, high in reversed(steps):
-        going_on = slice(low, low + len(after))
-        np.copyto(labels[going_on], after, where=totals[after, columns[going_on]] >= -penalty)
-        after = labels[low:high]
-    return labels[place]
+
+    script: int
+    languages: list[int]
+    weights: Broadcast
+
+
+class _Evidence(NamedTuple):
+    """Per spelling and language: its score, and its familiar n-grams, found and expected."""
+
+    scores: np.ndarray
+    familiar: np.ndarray
+    expected: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``languages``, commonest first; their log-probability per feature; the scripts they use."""
+    """``languages``, commonest first; their ``blocks`` of weights; every character's script."""
 
     languages: list[str]
-    weights: np.ndarray
-    uses_script: np.ndarray
+    blocks: list[Block]
     scripts: np.ndarray
 
-    def _score_spellings(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Log-scores and probabilities per language; an unknown script has neither to offer."""
-        spellings = describe(words.spellings, self.scripts, len(self.weights))
-        per_letter = sum(self.weights.take(ngrams, axis=0) for ngrams in spellings.ngrams)
-        scores = np.add.reduceat(per_letter, offsets_of(spellings.lengths + 1)[:-1]) / LONGEST_NGRAM
-        candidates = self.uses_script[spellings.script]
-        known = candidates.any(axis=1, keepdims=True)
-        scores = np.where(known, np.where(candidates, scores, -np.inf), 0)
-        scores -= scores.max(axis=1, keepdims=True)
-        odds = np.exp(scores)
-        return scores, known * odds / odds.sum(axis=1, keepdims=True)
-
-    def label(self, texts: pa.Array, penalty: float) -> pa.Array:
-        """The main language, its score and the spans of each text."""
+    def _evidence(self, words: Words) -> _Evidence:
+        shape = len(words.spellings), len(self.languages)
+        found = _Evidence(np.full(shape, _RULED_OUT), *np.zeros((2, *shape), np.float32))
+        for script, members, sizes, ngrams in by_script(words.spellings, self.scripts):
+            per_spelling = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1], dtype=np.int64)
+            for block in (block for block in self.blocks if block.script == script):
+                weights, cells = Weights(*block.weights.value), np.ix_(members, block.languages)
+                per_ngram = weights.rows.take(weights.row_of_feature.take(ngrams), axis=0)
+                found.scores[cells] = per_spelling(per_ngram.sum(axis=0, dtype=np.uint16))
+                found.familiar[cells] = per_spelling(per_ngram[-1] >= _FAMILIAR_WEIGHT)
+                found.expected[cells] = sizes[:, None] * weights.familiar_share
+        return found
+
+    def label(self, texts: pa.Array, penalty: float = SWITCH_PENALTY) -> pa.Array:
+        """For each text, what ``identify_languages`` reports."""
         words, names = split_words(texts, self.scripts), pa.array([*self.languages, UNDETERMINED])
-        scores, probabilities = self._score_spellings(words)
-        counts = np.bincount(words.text_no, minlength=len(texts))
-        labels = viterbi(scores.take(words.spelling_no, axis=0), counts, penalty)
-
-        shape = len(texts), len(self.languages)
-        cell = words.text_no * shape[1] + labels
-        support = words.lengths * probabilities[words.spelling_no, labels]
-        support = np.bincount(cell, support, shape[0] * shape[1]).reshape(shape)
-        letters = np.bincount(words.text_no, words.lengths, len(texts))
-        main = np.where(counts > 0, support.argmax(axis=1), len(self.languages))
-        score = np.minimum(support.max(axis=1) / np.maximum(letters, 1), 1)
-
-        first = np.flatnonzero(run_heads(cell))
-        last = np.append(first, len(cell))[1:] - 1
-        ends = words.starts[last] + words.lengths[last]
+        evidence = self._evidence(words)
+        best = evidence.scores.max(axis=1, keepdims=True)
+        scores, known = np.maximum(evidence.scores - best, _RULED_OUT).astype(np.int32), best >= 0
+        odds = np.exp(scores / np.float32(_SCORE_PER_NAT))
+        probabilities = known * odds / odds.sum(axis=1, keepdims=True)
+
+        per_text = partial(np.bincount, words.text_no, minlength=len(texts))
+        counts = per_text()
+        price = round(penalty * _SCORE_PER_NAT)
+        first, labels = best_spans(scores, words.spelling_no, counts, price)
+        sizes = np.diff(first, append=len(words.starts))
+        last, word_labels = first + sizes - 1, np.repeat(labels, sizes)
+        fields = [names.take(labels), words.starts[first], words.starts[last] + words.lengths[last]]
         spans = pa.LargeListArray.from_arrays(
-            np.searchsorted(words.text_no[first], np.arange(len(texts) + 1)),
-            pa.StructArray.from_arrays(
-                [names.take(labels[first]), words.starts[first], ends], _SPAN.names
-            ),
+            np.searchsorted(first, offsets_of(counts)),
+            pa.StructArray.from_arrays(fields, _SPAN.names),
         )
-        return pa.StructArray.from_arrays([names.take(main), score, spans], _LABEL.names)
+
+        languages, letters = len(self.languages), np.maximum(per_text(words.lengths), 1)
+        chosen = words.spelling_no * np.int64(languages) + word_labels
+        support = np.bincount(
+            words.text_no * languages + word_labels,
+            words.lengths * probabilities.take(chosen),
+            len(texts) * languages,
+        ).reshape(len(texts), languages)
+        main = np.where(counts > 0, support.argmax(axis=1), languages)
+        score = np.minimum(support.max(axis=1) / letters, 1)
+
+        familiar, expected = (per_text(n.take(chosen)) + _BENEFIT_OF_DOUBT for n in evidence[1:])
+        readable = per_text(words.lengths * known.take(words.spelling_no)) / letters
+        fit = readable * np.minimum(familiar / expected, 1)
+        return pa.StructArray.from_arrays([names.take(main), score, spans, fit], _LABEL.names)
 
 
 def _count_features(labelled: DataFrame) -> DataFrame:
-    """Per ``lang``, the ``count`` of each n-gram ``feature``; below zero, letters per script."""
+    """Per ``lang`` and ``script``, the ``count`` of each n-gram ``feature``."""
     scripts = script_table()
 
-    def tally(texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, scripts)
-        spellings = describe(words.spellings, scripts, _FEATURES)
-        uses = np.bincount(words.spelling_no)
-        weights = np.tile(np.repeat(uses, spellings.lengths + 1), LONGEST_NGRAM)
-        letters = np.bincount(spellings.script, uses * spellings.lengths, CHARACTER_CLASSES)
-        return np.append(letters, np.bincount(spellings.ngrams.ravel(), weights, _FEATURES))
+    def tally(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        for rows in slices(byte_lengths(texts), _CHUNK_BYTES):
+            words = split_words(texts[rows], scripts)
+            uses = np.bincount(words.spelling_no)
+            for script, members, sizes, ngrams in by_script(words.spellings, scripts):
+                times = np.tile(np.repeat(uses[members], sizes), LONGEST_NGRAM)
+                yield script, np.bincount(ngrams.ravel(), times, FEATURES)
 
-    def rows_of(lang: str, counts: np.ndarray) -> pa.RecordBatch:
+    def rows_of(key: tuple[str, int], counts: np.ndarray) -> pa.RecordBatch:
         seen = np.flatnonzero(counts)
-        columns = [pa.repeat(lang, len(seen)), seen - CHARACTER_CLASSES, counts[seen].astype(int)]
-        return pa.record_batch(columns, ["lang", "feature", "count"])
+        columns = [*(pa.repeat(part, len(seen)) for part in key), seen, counts[seen].astype(int)]
+        return pa.record_batch(columns, ["lang", "script", "feature", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for rows in slices(byte_lengths(texts), _CHUNK_BYTES):
-                    totals[lang] = totals[lang] + tally(texts[rows])
-                if len(totals) > _LANGUAGES_HELD:
-                    yield rows_of(*totals.popitem())
+                for script, counts in tally(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    totals[lang, script] += counts
+                    if len(totals) > _TALLIES_HELD:
+                        yield rows_of(*totals.popitem())
         yield from (rows_of(*item) for item in totals.items())
 
-    partial = labelled.mapInArrow(count, "lang STRING, feature BIGINT, count BIGINT")
-    return partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    tallies = labelled.mapInArrow(count, "lang STRING, script BIGINT, feature BIGINT, count BIGINT")
+    return tallies.groupBy("script", "lang", "feature").agg(F.sum("count").alias("count"))
+
+
+def _weigh(counts: DataFrame, script: int, totals: dict[str, int]) -> Weights:
+    """One block's weights, for languages with the given ``totals`` of n-grams in all scripts."""
+    slot = F.array_position(F.lit(list(totals)), F.col("lang")) - 1
+    own = counts.where((F.col("script") == script) & F.col("lang").isin(*totals))
+    cells = own.select(slot.cast("byte"), F.col("feature").cast("int"), "count").toArrow()
+    column, feature, count = (values.to_numpy() for values in cells.columns)
+    rate = count / np.array(list(totals.values()))[column]
+    weight = np.rint(_STEPS_PER_NAT * np.log1p(_TRUST * FEATURES * rate))
+
+    row_of_feature, used = np.zeros(FEATURES, np.int32), np.unique(feature[weight > 0])
+    row_of_feature[used] = 1 + np.arange(len(used))
+    rows = np.zeros((1 + len(used), len(totals)), np.uint8)
+    rows[row_of_feature[feature], column] = weight
+    # N-grams seen once stand for those that new text will bring (Good, 1953). Nearly all strange
+    # ones are of the greatest length, which has only its share of the counts.
+    is_strange = (count == 1) | (weight < _FAMILIAR_WEIGHT)
+    strange = np.bincount(column, count * is_strange) / np.bincount(column, count)
+    return Weights(row_of_feature, rows, np.maximum(1 - LONGEST_NGRAM * strange, 0))
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of every row that has a language and letters.
 
     Without any such row the model knows only ``und``, and gives it to every text with score 0.
+    Labels beyond ``MAX_WRITTEN_LANGUAGES`` raise an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    counts = materialize(_count_features(labelled))
-    sizes = counts.where("feature < 0").groupBy("lang").agg(F.sum("count").alias("letters"))
-    languages = [lang for lang, _ in sorted(sizes.collect(), key=lambda row: (-row[1], row[0]))]
-    if not languages:
-        nothing = np.zeros((1, 1), np.float32), np.zeros((CHARACTER_CLASSES, 1), bool)
-        return LanguageModel([UNDETERMINED], *nothing, script_table())
-
-    features = min(_FEATURES, max(1, MODEL_WEIGHTS >> (len(languages) - 1).bit_length()))
-    feature = F.col("feature")
-    row_no = CHARACTER_CLASSES + F.when(feature < 0, feature).otherwise(feature % features)
-    cells = counts.groupBy(row_no, "lang").agg(F.sum("count")).toArrow()
-    table = np.zeros((CHARACTER_CLASSES + features, len(languages)))
-    table[cells[0].to_numpy(), pc.index_in(cells[1], pa.array(languages)).to_numpy()] = cells[2]
-    letters, ngrams = (part / part.sum(axis=0) for part in np.split(table, [CHARACTER_CLASSES]))
-    # Mixing in the pooled rates bounds what one n-gram can prove, and makes unseen ones neutral.
-    pooled = ngrams.mean(axis=1, keepdims=True)
-    lift = np.divide(ngrams, pooled, out=np.ones_like(ngrams), where=pooled > 0)
-    weights = np.log((1 - _POOLED_SHARE) * lift + _POOLED_SHARE).astype(np.float32)
-    return LanguageModel(languages, weights, letters >= _MIN_SCRIPT_SHARE, script_table())
+    order = ["script", "lang", "feature"]
+    counts = _count_features(labelled).repartitionByRange(*order).sortWithinPartitions(order)
+    counts = stored(counts, "ngram-counts")
+    sizes = counts.groupBy("script", "lang").sum("count").limit(MAX_WRITTEN_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_WRITTEN_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_WRITTEN_LANGUAGES} values, counted once per script")
+
+    totals, users = Counter(), defaultdict(list)
+    for _, lang, size in sizes:
+        totals[lang] += size
+    languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
+    numbers = {lang: number for number, lang in enumerate(languages)}
+    for script, lang, size in sorted(sizes, key=lambda row: numbers[row.lang]):
+        if size >= _MIN_SCRIPT_SHARE * totals[lang]:
+            users[script].append(lang)
+
+    blocks, broadcast = [], docs.sparkSession.sparkContext.broadcast
+    for script, names in users.items():
+        for start in range(0, len(names), _BLOCK_LANGUAGES):
+            some = names[start : start + _BLOCK_LANGUAGES]
+            weights = tuple(_weigh(counts, script, {lang: totals[lang] for lang in some}))
+            blocks.append(Block(script, [numbers[lang] for lang in some], broadcast(weights)))
+    return LanguageModel(languages or [UNDETERMINED], blocks, script_table())
 
 
 def _language_of_text(model: LanguageModel, switch_penalty: float) -> Column:
-    chunk_bytes = min(_CHUNK_BYTES, 8 * _CHUNK_BYTES // len(model.languages))
-
-    def label(texts: pa.Array) -> pa.Array:
-        # A chunk takes as many Viterbi steps as its longest text, so like lengths go together.
-        lengths = byte_lengths(texts)
-        order = np.argsort(lengths)
-        chunks = (texts.take(order[rows]) for rows in slices(lengths[order], chunk_bytes))
-        labels = pa.concat_arrays([model.label(chunk, switch_penalty) for chunk in chunks])
-        return labels.take(np.argsort(order))
-
-    return map_values(whole_text(), label, _LABEL, _SORTED_BYTES)
+    chunk_bytes = min(_CHUNK_BYTES, 16 * _CHUNK_BYTES // len(model.languages))
+    label = partial(model.label, penalty=switch_penalty)
+    return map_values(whole_text(), label, _LABEL, chunk_bytes)
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
-    """Per row: ``doc_id``, its main ``lang``, a ``score`` and ``spans`` (lang, start, end).
+    """Per row: ``doc_id``, main ``lang``, a ``score``, ``spans`` (lang, start, end) and ``fit``.
 
     The score, from 0 to 1, is the share of letters in spans of the main language, each word
-    weighted by how surely it is of that language. Spans are in code points, end exclusive. A null
-    text or one without letters is ``und`` with score 0. Ties go to the commoner language, which a
-    text in unknown scripts therefore gets, with score 0. Null and repeated ids pass through.
+    weighted by how surely it is of that language and of no other. Similar languages lower it. They
+    do not lower the fit, also from 0 to 1: the share of letters in a learned script, times how many
+    of their four-grams the spans' languages know, relative to what these expect of their own text.
+
+    Spans are in code points, end exclusive. A null text or one without letters is ``und`` with
+    zeros. Ties go to the commoner language, which a text in unknown scripts therefore gets, with
+    zeros. Null and repeated ids pass through.
     """
     labelled = docs.select("doc_id", _language_of_text(model, switch_penalty).alias("label"))
     return labelled.select("doc_id", "label.*")
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT
 ) -> DataFrame:
-    """The rows, with all their columns, whose main language scores at least ``min_score``.
+    """The rows, with all their columns, whose ``fit`` to the learned languages reaches ``min_fit``.
 
-    A model that has learned no language has no grounds to reject a text that has letters.
+    It does not matter which of them a text is in, or how many. Null and letterless texts go, as do
+    unknown scripts and strings of random letters. A model that has learned no language has no
+    grounds to reject a text that has letters.
     """
-    if not model.uses_script.any():
+    if not model.blocks:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    return docs.where(_language_of_text(model, SWITCH_PENALTY)["score"] >= min_score)
+    return docs.where(_language_of_text(model, SWITCH_PENALTY)["fit"] >= min_fit)

@@ -1,5 +1,6 @@
 """Words as runs of letters of one script, and their hashed character n-grams."""
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -27,8 +28,8 @@ SCRIPTS = (
     "Hiragana Katakana Han"
 ).split()
 NO_LETTER, MARK, OTHER_LETTER = range(3)
-CHARACTER_CLASSES = OTHER_LETTER + 1 + len(SCRIPTS)
 LONGEST_NGRAM = 4
+FEATURES = 1 << 18
 
 
 @cache
@@ -69,18 +70,19 @@ def split_words(texts: pa.Array, scripts: np.ndarray) -> Words:
 
 
 class Spellings(NamedTuple):
-    """Each spelling's script and length, and one row of ``length + 1`` n-grams for every n."""
+    """The ``members`` of a list of spellings that are in one ``script``, and their n-grams.
 
-    script: np.ndarray
-    lengths: np.ndarray
+    ``ngrams`` has a row for every n, in which each spelling has its entry of ``sizes`` features.
+    """
+
+    script: int
+    members: np.ndarray
+    sizes: np.ndarray
     ngrams: np.ndarray
 
 
-def describe(spellings: pa.Array, scripts: np.ndarray, features: int) -> Spellings:
-    """Hash the n-grams of words, their boundaries included, to a power of two of ``features``."""
-    data, offsets = flat_bytes(spellings)
-    letters, offsets = data.view(np.uint32), offsets // 4
-    lengths = np.diff(offsets)
+def _hash_ngrams(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An n-gram starts at the space before a word and at each letter. Spaces fill it up."""
     places = offsets_of(lengths + LONGEST_NGRAM)
     padded = np.full(places[-1], ord(" "), np.uint64)
     padded[ranges(places[:-1] + 1, lengths)] = letters
@@ -88,5 +90,16 @@ def describe(spellings: pa.Array, scripts: np.ndarray, features: int) -> Spellin
     hashes, ngrams = np.zeros(len(at), np.uint64), np.empty((LONGEST_NGRAM, len(at)), np.int64)
     for n in range(LONGEST_NGRAM):
         hashes = mix(hashes + padded[at + n])
-        ngrams[n] = hashes & (features - 1)
-    return Spellings(scripts[letters[offsets[:-1]]], lengths, ngrams)
+        ngrams[n] = hashes & (FEATURES - 1)
+    return ngrams
+
+
+def by_script(spellings: pa.Array, scripts: np.ndarray) -> Iterator[Spellings]:
+    """The spellings of each script that occurs, with their n-grams hashed to ``FEATURES``."""
+    data, offsets = flat_bytes(spellings)
+    letters, offsets = data.view(np.uint32), offsets // 4
+    lengths, script_of = np.diff(offsets), scripts[letters[offsets[:-1]]]
+    for script in np.flatnonzero(np.bincount(script_of)).tolist():
+        own = script_of == script
+        ngrams = _hash_ngrams(letters[np.repeat(own, lengths)], lengths[own])
+        yield Spellings(script, np.flatnonzero(own), lengths[own] + 1, ngrams)

@@ -1,20 +1,24 @@
 """Language identification on made-up languages, and its accuracy on held-out documents."""
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise, product
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
-
-from corpus_stats.llm import queries
-from corpus_stats.llm.language import (
-    MODEL_WEIGHTS,
-    identify_languages,
-    keep_known_languages,
-    train_language_model,
-    viterbi,
-)
+import regex
+from pyspark.sql import functions as F
+
+from corpus_stats.llm import language, queries, viterbi
+from corpus_stats.llm.batches import mix
+from corpus_stats.llm.corpus import read_documents
+from corpus_stats.llm.language import identify_languages, keep_known_languages, train_language_model
+from corpus_stats.llm.scripts import FEATURES
 from tests.helpers import by_key, frame_of, rows_of, table_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -33,10 +37,29 @@ def model(spark):
     return train_language_model(labelled(spark, rows))
 
 
-@pytest.mark.parametrize("penalty", [0.0, 1.5, 100.0])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+def word_by_word(scores, penalty):
+    """The textbook Viterbi recursion over one text, with back pointers."""
+    totals, pointers = np.zeros(scores.shape[1]), []
+    for row in scores:
+        stays = totals >= totals.max() - penalty
+        pointers.append(np.where(stays, np.arange(len(row)), totals.argmax()))
+        totals = np.maximum(totals, totals.max() - penalty) + row
+    path = [totals.argmax()]
+    for before in reversed(pointers):
+        path.append(before[path[-1]])
+    return path[-2::-1]
+
+
+def labels_in_lanes(scores, counts, penalty, lane_words):
+    first, labels = viterbi.best_spans(scores, np.arange(len(scores)), counts, penalty, lane_words)
+    return np.repeat(labels, np.diff(first, append=len(scores))).tolist()
+
+
+@pytest.mark.parametrize("lane_words", [1, 2, 256])
+@pytest.mark.parametrize("penalty", [0, 1_500, 100_000])
+def test_viterbi_finds_the_best_of_all_labellings(penalty, lane_words):
     counts = np.array([3, 0, 6, 1, 6, 4])
-    scores = np.random.default_rng(2).normal(size=(counts.sum(), 3)).astype(np.float32)
+    scores = (1000 * np.random.default_rng(2).normal(size=(counts.sum(), 3))).astype(np.int32)
     expected = []
     for rows in np.split(scores, np.cumsum(counts)[:-1]):
         totals = {
@@ -45,7 +68,24 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
             for path in product(range(3), repeat=len(rows))
         }
         expected += max(totals, key=totals.get)
-    assert viterbi(scores, counts, penalty).tolist() == expected
+    assert labels_in_lanes(scores, counts, penalty, lane_words) == expected
+
+
+@pytest.mark.parametrize("penalty", [2, 30, 10**6])
+def test_lanes_change_nothing_even_where_labels_are_almost_tied(penalty):
+    counts = np.array([900, 5, 0, 1_400])
+    scores = np.random.default_rng(3).integers(-4, 1, (counts.sum(), 4), np.int32)
+    texts = np.split(scores, np.cumsum(counts)[:-1])
+    expected = [label for rows in texts for label in word_by_word(rows, penalty)]
+    assert labels_in_lanes(scores, counts, penalty, lane_words=16) == expected
+
+
+def test_one_long_text_takes_two_sweeps_of_short_lanes(model):
+    text = prose(random.Random(7), 100_000, ALPHABETS["oo"])
+    sweep = viterbi._Trellis.sweep
+    with patch.object(viterbi._Trellis, "sweep", autospec=True, side_effect=sweep) as spy:
+        assert model.label(pa.array([text]))[0]["lang"].as_py() == "oo"
+    assert sum(call.args[2].max() for call in spy.call_args_list) < 1_000
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):
@@ -57,7 +97,7 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     assert found[1][0] == "oo" and 0.55 < found[1][1] < 0.75
     assert found[1][2] == [("aa", 2, cut), ("oo", cut + 2, end), ("el", end + 2, end + 4)]
     assert found[2][2] == [("aa", 0, 2 * len(first) + 5)]
-    assert found[3] == ("hi", 1.0, [("hi", 0, 6)])
+    assert found[3] == ("hi", 1.0, [("hi", 0, 6)], 1.0)
 
 
 def test_odd_rows(spark, model):
@@ -74,27 +114,88 @@ def test_odd_rows(spark, model):
     left = keep_known_languages(docs, model)
     assert left.columns == docs.columns
     assert rows_of(left.select("doc_id")) == [(5,), (5,), (None,)]
-    assert rows_of(identify_languages(documents(spark, [(1, None)]), model)) == [(1, "und", 0, [])]
+    nothing = identify_languages(documents(spark, [(1, None)]), model)
+    assert rows_of(nothing) == [(1, "und", 0, [], 0)]
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
 def test_model_without_labels_rejects_only_letterless_texts(spark):
     model = train_language_model(labelled(spark, [(None, "text")]))
     docs = documents(spark, [(1, "text"), (2, "42")])
-    assert rows_of(identify_languages(docs, model).drop("spans")) == [(1, "und", 0), (2, "und", 0)]
+    found = identify_languages(docs, model).drop("spans")
+    assert rows_of(found) == [(1, "und", 0, 0), (2, "und", 0, 0)]
     assert rows_of(keep_known_languages(docs, model).select("doc_id")) == [(1,)]
 
 
-def test_many_languages_fit_the_same_model_size(spark):
+def weights_of(model, lang):
+    number = model.languages.index(lang)
+    [block] = [block for block in model.blocks if number in block.languages]
+    weights = language.Weights(*block.weights.value)
+    return weights.rows[weights.row_of_feature, block.languages.index(number)]
+
+
+def test_seventy_languages_of_one_alphabet_keep_the_weights_that_each_has_alone(spark):
     rng = random.Random(5)
-    letters = {f"l{n}": "".join(chr(0x4E00 + 5 * n + k) for k in range(5)) for n in range(70)}
-    rows = [(lang, prose(rng, 100, own)) for lang, own in letters.items()]
-    model = train_language_model(labelled(spark, rows))
-    assert model.weights.size <= MODEL_WEIGHTS
-    docs = documents(spark, enumerate(prose(rng, 10, own) for own in letters.values()))
+    vocabularies = [prose(rng, 300).split() for _ in range(70)]
+    rows = [(f"l{n}", " ".join(words * 2)) for n, words in enumerate(vocabularies)]
+    model, alone = (train_language_model(labelled(spark, some)) for some in (rows, rows[:1]))
+    assert np.array_equal(weights_of(model, "l0"), weights_of(alone, "l0"))
+    assert max(len(block.languages) for block in model.blocks) <= 8
+    docs = documents(spark, enumerate(" ".join(rng.sample(words, 5)) for words in vocabularies))
     assert all(row.lang == f"l{row.doc_id}" for row in identify_languages(docs, model).collect())
 
 
+def test_a_column_of_countless_labels_is_refused(spark):
+    with patch.object(language, "MAX_WRITTEN_LANGUAGES", 2), pytest.raises(ValueError):
+        train_language_model(labelled(spark, [(lang, "text") for lang in "abc"]))
+
+
+def test_similar_labels_cost_no_clean_text_while_noise_and_unknown_scripts_go(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    regional = docs.withColumn("lang", F.concat("lang", F.col("doc_id") % 4))
+    model = train_language_model(regional)
+    assert len(model.languages) == 16
+    assert keep_known_languages(regional, model).count() == docs.count()
+    by_language = {row["lang"]: row["text"][:300] for row in table_rows(sample_dir, "documents")}
+    noise = prose(random.Random(8), 300, "abcdefghijklmnopqrstuvwxyz")
+    texts = [" ".join(by_language.values()), "никто не учил этот язык", noise]
+    left = keep_known_languages(documents(spark, enumerate(texts)), model)
+    assert rows_of(left.select("doc_id")) == [(0,)]
+
+
+def test_report_equals_a_classifier_that_reads_word_by_word(spark, sample_dir):
+    @cache
+    def hashed(ngram):
+        before = hashed(ngram[:-1]) if len(ngram) > 1 else 0
+        return mix(np.array([(before + ord(ngram[-1])) % 2**64], np.uint64)).item()
+
+    @cache
+    def features(word):
+        ngrams = (f" {word}   "[at : at + n] for at in range(len(word) + 1) for n in (1, 2, 3, 4))
+        return [hashed(ngram) % FEATURES for ngram in ngrams]
+
+    rows, counts = table_rows(sample_dir, "documents"), defaultdict(Counter)
+    words = {row["doc_id"]: regex.findall(r"\p{L}+", row["text"].lower()) for row in rows}
+    for row in rows:
+        if zlib.crc32(str(row["doc_id"]).encode()) % 4 != 2:
+            counts[row["lang"]].update(n for word in words[row["doc_id"]] for n in features(word))
+    totals = dict(Counter({lang: own.total() for lang, own in counts.items()}).most_common())
+
+    @cache
+    def scores_of(word):
+        rates = ([counts[lang][n] / totals[lang] for n in features(word)] for lang in totals)
+        return [sum(round(16 * math.log1p(20 * FEATURES * r)) for r in own) for own in rates]
+
+    for row in queries.document_languages(spark, sample_dir).collect():
+        scores = np.array([scores_of(word) for word in words[row.doc_id]])
+        path, support = word_by_word(scores, 25 * 64), np.zeros(len(totals))
+        for word, label, own in zip(words[row.doc_id], path, scores):
+            support[label] += len(word) / np.exp((own - own[label]) / 64).sum()
+        assert row.lang_pred == list(totals)[support.argmax()]
+        assert row.score == pytest.approx(support.max() / sum(map(len, words[row.doc_id])))
+        assert row.n_spans == 1 + sum(a != b for a, b in pairwise(path))
+
+
 def test_held_out_accuracy_on_generated_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
