@@ -1,101 +1,206 @@
 """Documents that contain an item of a benchmark, even with small edits.
 
-The benchmark is taken in blocks of bounded size. Each block is indexed, sent to the executors and
-searched for in one pass over the documents, so the search shuffles nothing but its matches.
+The corpus is searched in one pass, whatever the size of the benchmark. A small one is indexed whole
+and sent to the tasks, so only the matches are shuffled. The pieces of a large one stay a table
+to which the hits are joined, and only the documents that survive are fetched to be verified.
 """
 
 import logging
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import map_values
-from corpus_stats.llm.corpus import DOCUMENT_KEY, document_key, stored, whole_text
-from corpus_stats.llm.edit_matching import ItemIndex, folding_table
+from corpus_stats.llm.batches import CHUNK_BYTES, in_chunks, map_values, offsets_of, slices
+from corpus_stats.llm.corpus import (
+    DOCUMENT_KEY,
+    KEY_FIELDS,
+    document_key,
+    key_filter,
+    stored,
+    whole_text,
+    with_texts,
+)
+from corpus_stats.llm.edit_matching import ItemIndex, Match, folding_table, normalise
+from corpus_stats.llm.piece_join import candidate_pairs
 from corpus_stats.plans.lookup import Lookup
-from corpus_stats.plans.ordering import with_running_totals
 
 ERROR_PERCENT = 10
-MIN_ITEM_CHARS = 30
-BLOCK_BYTES = 4 << 20
+CHANCE_PERCENT = 1.0
+INDEX_BYTES = 4 << 20
 
-_MATCHES = pa.list_(pa.struct(dict.fromkeys(["distance", "item_id", "start", "end"], pa.int64())))
+# So many chance hits make no item generic, however few documents there are.
+_SPARE_HITS = 3
+_ITEMS_LOGGED = 20
+# The code points from which UTF-8 takes one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+_MATCH_FIELDS = f"{KEY_FIELDS}, item_no BIGINT, distance BIGINT, start BIGINT, end BIGINT, size INT"
 
 _log = logging.getLogger(__name__)
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one block. A block exceeds the limit by one item at most."""
-    size = F.octet_length("text").cast("long")
+def _folded_bytes(text: Column) -> Column:
+    folding = folding_table()
+
+    def measure(texts: pa.Array) -> pa.Array:
+        characters, offsets, *_ = normalise(texts, folding)
+        so_far = offsets_of(np.searchsorted(_UTF8_STEPS, characters, "right"))
+        return pa.array(np.maximum(np.diff(so_far[offsets]) - 1, 0))
+
+    return map_values(text, measure, pa.int64())
+
+
+def _search(index: ItemIndex, item_numbers: np.ndarray, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A row of ``_MATCH_FIELDS`` for each match. ``size`` is that of the document."""
+    found = np.array(index.search(docs["text"]), np.int64).reshape(-1, len(Match._fields))
+    text_no, item, distance, start, end = found.T.copy()
+    columns = {name: docs[name].take(text_no) for name in DOCUMENT_KEY}
+    columns |= {"item_no": item_numbers[item], "distance": distance, "start": start, "end": end}
+    return pa.record_batch(columns | {"size": docs["size"].take(text_no)})
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    return texts.withColumn("size", F.octet_length("text"))
+
+
+def _match_in_place(docs: DataFrame, items: Lookup, error_percent: int) -> DataFrame:
+    table = items.table.select("item_no", "text").toArrow()
+    index = ItemIndex(table["text"].combine_chunks(), folding_table(), error_percent)
+    numbers = table["item_no"].to_numpy()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search(index, numbers, some) for some in in_chunks(batches, "text"))
+
+    return _texts(docs).mapInArrow(search, _MATCH_FIELDS)
+
+
+def _match_by_join(docs: DataFrame, items: Lookup, error_percent: int) -> DataFrame:
+    folding = folding_table()
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["size"].to_numpy() + batch["load"].to_numpy(), CHUNK_BYTES):
+                numbers, texts = batch["items"][rows].flatten().flatten()
+                numbers, first = np.unique(numbers.to_numpy(), return_index=True)
+                index = ItemIndex(texts.take(first), folding, error_percent)
+                yield _search(index, numbers, batch[rows])
+
+    pairs = stored(candidate_pairs(_texts(docs), items.table, error_percent), "candidates")
+    size = F.octet_length("text")
+    so_far = F.sum(size).over(Window.partitionBy(*DOCUMENT_KEY).orderBy("item_no"))
+    wanted = (
+        items.join(pairs)
+        .withColumn("part", F.floor(so_far / CHUNK_BYTES))
+        .groupBy(*DOCUMENT_KEY, "part")
+        .agg(F.collect_list(F.struct("item_no", "text")).alias("items"), F.sum(size).alias("load"))
+    )
+    suspects = with_texts(stored(wanted, "suspects"), docs).withColumn("size", size)
+    return suspects.mapInArrow(verify, _MATCH_FIELDS)
+
+
+def _numbered(items: DataFrame) -> Lookup:
     distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    packed = with_running_totals(distinct, ["item_id", "text"], {"so_far": size})
-    packed = packed.withColumn("block", F.floor((F.col("so_far") - size) / block_bytes))
-    for block in [row[0] for row in packed.select("block").distinct().collect()] or [0]:
-        yield packed.where(F.col("block") == block).select("item_id", "text").toArrow()
-
-
-def _search(docs: DataFrame, block: pa.Table, error_percent: int, min_chars: int) -> DataFrame:
-    index = ItemIndex(block["text"].combine_chunks(), folding_table(), error_percent, min_chars)
-    item_ids = block["item_id"].to_pylist()
-    if empty := [item_ids[item_no] for item_no in index.empty_items]:
-        _log.warning("benchmark items without a letter, mark or digit match nothing: %s", empty)
-
-    def search(texts: pa.Array) -> pa.Array:
-        matches = [[] for _ in range(len(texts))]
-        for text_no, item_no, distance, start, end in index.search(texts):
-            matches[text_no].append((distance, item_ids[item_no], start, end))
-        return pa.array(matches, _MATCHES)
-
-    match = F.explode(map_values(whole_text(), search, _MATCHES)).alias("match")
-    return stored(docs.select(*document_key(), match), "benchmark-matches")
-
-
-def _matches_by_document(
-    docs: DataFrame, items: DataFrame, error_percent: int, min_chars: int, block_bytes: int
-) -> Lookup:
-    if not 0 <= error_percent <= 50 or min_chars < 1 or block_bytes < 1:
-        raise ValueError("error_percent must be from 0 to 50, min_chars and block_bytes positive")
-    blocks = _item_blocks(items, block_bytes)
-    found = (_search(docs, block, error_percent, min_chars) for block in blocks)
-    matches = F.sort_array(F.collect_set("match")).alias("matches")
-    return Lookup(reduce(DataFrame.union, found).groupBy(DOCUMENT_KEY).agg(matches), *DOCUMENT_KEY)
-
-
-def find_contamination(
-    docs: DataFrame,
-    items: DataFrame,
-    error_percent: int = ERROR_PERCENT,
-    min_chars: int = MIN_ITEM_CHARS,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Per row: ``doc_id`` and its ``matches`` with ``items`` (item_id, text), closest first.
+    numbered = distinct.withColumns(
+        {"item_bytes": _folded_bytes(F.col("text")), "item_no": F.xxhash64("item_id", "text")}
+    )
+    return Lookup(numbered, "item_no", measures={"size": F.sum(F.octet_length("text") + 1)})
+
+
+def _hits_per_item(matches: DataFrame, items: Lookup, allowed_by_chance: float) -> DataFrame:
+    # Decimals add up the same in any order, so that no verdict depends on the partitioning.
+    chance = F.least(F.col("size") * F.pow(0.5, "item_bytes"), F.lit(1.0)).cast("decimal(7, 6)")
+    totals = (
+        items.join(matches)
+        .groupBy("item_no")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.min("distance").alias("min_distance"),
+            (F.sum(chance) > allowed_by_chance).alias("generic"),
+        )
+    )
+    hits = items.table.drop("text").join(totals, "item_no", "left")
+    return hits.fillna({"n_docs": 0, "generic": False})
+
+
+class Contamination:
+    """One search of ``docs`` for ``items`` (item_id, text), to be read by document or by item.
 
     Case is ignored, and any run of characters that are no letter, mark or digit counts as one
-    space. An item matches if at most ``error_percent`` of its characters, rounded down, must be
-    inserted, deleted or replaced to give a stretch of the text. A match has the ``distance``, the
-    ``item_id`` and the ``start`` and ``end``, in code points, of the first closest stretch.
-
-    An item shorter than ``min_chars`` is a few edits away from much unrelated text, so it matches
-    only unedited and between word boundaries. In scripts written without spaces every character
-    has these. Items that are null or have no letter, mark or digit match nothing, and their ids are
-    logged as a warning. Repeated items count once. Null and repeated ids, of documents and of
-    items, pass through.
+    space. An item of any length matches if at most ``error_percent`` of its characters, rounded
+    down, must be inserted, deleted or replaced to give a stretch of the text, wherever that starts.
+
+    Ordinary text carries about a bit per byte at the least, so a text of n bytes may hold an item
+    of m bytes by a chance of up to n / 2**m. An item is ``generic`` if, over the documents that
+    hold it, these chances add up to three documents more than ``chance_percent`` of all rows. That
+    is so for ``A`` or ``of the``, but neither for a rare short item nor for a widespread long one.
+    A generic item contaminates nothing, and is logged; ``chance_percent=100`` counts all matches.
+
+    Items that are null or have no letter, mark or digit match nothing, and are logged. Repeated
+    items count once, as do rows equal in id and text. Null and repeated ids pass through. A
+    benchmark of up to ``index_bytes`` goes to the tasks whole, which only shapes the plan.
     """
-    found = _matches_by_document(docs, items, error_percent, min_chars, block_bytes)
-    judged = found.join(docs.select("doc_id", *document_key()), "left")
-    return judged.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
-
-
-def drop_contaminated(
-    docs: DataFrame,
-    items: DataFrame,
-    error_percent: int = ERROR_PERCENT,
-    min_chars: int = MIN_ITEM_CHARS,
-) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    found = _matches_by_document(docs, items, error_percent, min_chars, BLOCK_BYTES)
-    packed = docs.select(*document_key(), F.struct("*").alias("row"))
-    return found.join(packed, "anti").select("row.*")
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        items: DataFrame,
+        error_percent: int = ERROR_PERCENT,
+        chance_percent: float = CHANCE_PERCENT,
+        index_bytes: int = INDEX_BYTES,
+    ) -> None:
+        if not 0 <= error_percent <= 50:
+            raise ValueError("error_percent must be from 0 to 50")
+        numbered = _numbered(items)
+        is_small = (numbered.measured["size"] or 0) <= index_bytes
+        matches = (_match_in_place if is_small else _match_by_join)(docs, numbered, error_percent)
+        matches = stored(matches.distinct(), "benchmark-matches")
+
+        hits = _hits_per_item(matches, numbered, _SPARE_HITS + chance_percent / 100 * docs.count())
+        odd = F.col("generic") | (F.col("item_bytes") == 0)
+        self._hits = Lookup(hits, "item_no", frequency="n_docs", measures={"odd": F.count_if(odd)})
+        self._docs, self._matches = docs, self._hits.join(matches)
+        if count := self._hits.measured["odd"]:
+            listed = self._hits.table.where(odd).orderBy(F.desc("n_docs"), "item_id")
+            first = [(row.item_id, row.n_docs) for row in listed.limit(_ITEMS_LOGGED).collect()]
+            _log.warning("%d generic or empty benchmark items (id, documents): %s", count, first)
+
+    def by_item(self) -> DataFrame:
+        """Per ``item_id``: folded ``item_bytes``, ``n_docs``, ``min_distance`` and ``generic``."""
+        return self._hits.table.drop("item_no")
+
+    def by_document(self) -> DataFrame:
+        """Per row: ``doc_id``, its ``matches`` and ``n_generic``, the generic items that it holds.
+
+        A match has the ``distance``, the ``item_id`` and the ``start`` and ``end``, in code points,
+        of the first closest stretch. The closest item comes first, then the null or smallest id.
+        """
+        match = F.struct("distance", "item_id", "start", "end")
+        found = self._matches.groupBy(DOCUMENT_KEY).agg(
+            F.sort_array(F.collect_set(F.when(~F.col("generic"), match))).alias("matches"),
+            F.count_if("generic").alias("n_generic"),
+        )
+        rows = stored(self._docs.select("doc_id", *document_key()), "document-keys")
+        judged = Lookup(found, *DOCUMENT_KEY).join(rows, "left").fillna({"n_generic": 0})
+        matches = F.coalesce("matches", F.array()).alias("matches")
+        return judged.select("doc_id", matches, "n_generic")
+
+    def clean_rows(self) -> DataFrame:
+        """The rows without a match, with all their columns. Hardly any of them is shuffled."""
+        keys = self._matches.where("NOT generic").select(DOCUMENT_KEY).distinct()
+        found = Lookup(keys, *DOCUMENT_KEY)
+        packed = self._docs.select(*document_key(), F.struct("*").alias("row"))
+        doubtful, clean = key_filter(found.table).split(packed)
+        return clean.select("row.*").union(found.join(doubtful, "anti").select("row.*"))
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
+    """Each row's matches with a benchmark; see ``Contamination`` and its ``by_document``."""
+    return Contamination(docs, items, **options).by_document()
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
+    """The rows in which ``find_contamination`` finds no match, with all their columns."""
+    return Contamination(docs, items, **options).clean_rows()

@@ -24,12 +24,12 @@ from corpus_stats.llm.batches import (
     slices,
 )
 
+WORD_BITS = 64
+LONGEST_SEED = 16
+HITS_PER_STEP = 1 << 14
+
 _SPACE = ord(" ")
-_WORD_BITS = 64
-_LONGEST_SEED = 16
-_HITS_PER_STEP = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{lb=CJ}\p{lb=SA}]+"
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -53,16 +53,7 @@ def folding_table() -> np.ndarray:
     return table
 
 
-@cache
-def _word_ends() -> np.ndarray:
-    """Whether a word may end beside each code point: a space, or a script written without any."""
-    table = np.arange(CODE_POINTS) == _SPACE
-    for run in regex.finditer(_UNSPACED, all_characters()):
-        table[run.start() : run.end()] = True
-    return table
-
-
-def _normalise(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, ...]:
+def normalise(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, ...]:
     """Folded characters with single spaces, the offsets of the texts, and both before folding."""
     characters, offsets = flat_code_points(texts)
     folded = folding.take(characters)
@@ -71,13 +62,15 @@ def _normalise(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, ...]:
     return folded[origins], np.searchsorted(origins, offsets), origins, offsets
 
 
-def _rolling_hashes(characters: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+def rolling_hashes(characters: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of some lengths, the hash of the string at every position, valid until the next."""
     hashes = np.zeros(len(characters) + 1, np.uint64)
-    for length in range(1, longest + 1):
+    for length in range(1, max(lengths, default=0) + 1):
         hashes = hashes[:-1]
         hashes += characters[length - 1 :]
         hashes *= _ODD
-        yield length, hashes
+        if length in lengths:
+            yield length, hashes
 
 
 def _merge_windows(windows: np.ndarray) -> np.ndarray:
@@ -113,116 +106,115 @@ def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-class ItemIndex:
-    """The pieces of ``items``.
+def low_bytes(characters: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of characters from each start. Keeping only their low byte just makes more equal."""
+    return characters.take(starts[:, None] + np.arange(width), mode="clip").astype(np.uint8)
+
+
+def least_edits(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """For patterns padded to ``WORD_BITS``, the fewest edits to a stretch of their window."""
+    last, minus = (lengths - 1).astype(np.uint64), np.zeros(len(lengths), np.uint64)
+    plus, distance, best = ~minus, lengths.copy(), lengths.copy()
+    for characters in np.ascontiguousarray(windows.T):
+        equal = np.packbits(patterns == characters[:, None], bitorder="little").view("<u8")
+        plus, minus, rises, falls = _advance(equal, plus, minus)
+        distance += ((rises >> last & 1) - (falls >> last & 1)).view(np.int64)
+        np.minimum(best, distance, out=best)
+    return best
 
-    An item of under ``min_chars`` folded characters matches only unedited and as whole words.
-    ``empty_items`` numbers those of which folding leaves nothing to search for.
+
+class Pieces:
+    """Some items, folded, each cut into one piece more than its budget of edits.
+
+    ``item_starts``, ``item_lengths`` and ``budgets`` have an entry per item, and the other arrays
+    one per piece. Starts are places in ``characters``. The seed of a piece is the hash of its first
+    ``LONGEST_SEED`` characters. An item of which folding leaves nothing has no pieces.
     """
 
-    def __init__(
-        self, items: pa.Array, folding: np.ndarray, error_percent: int, min_chars: int
-    ) -> None:
-        self._folding = folding
-        self._characters, offsets, *_ = _normalise(items, folding)
-        self._starts, self._lengths = offsets[:-1], np.maximum(np.diff(offsets) - 1, 0)
-        self._is_short = self._lengths < min_chars
-        self._budgets = np.where(self._is_short, 0, self._lengths * error_percent // 100)
-        self.empty_items = np.flatnonzero(self._lengths == 0)
+    def __init__(self, items: pa.Array, folding: np.ndarray, error_percent: int) -> None:
+        self.characters, offsets, *_ = normalise(items, folding)
+        self.item_starts, self.item_lengths = offsets[:-1], np.maximum(np.diff(offsets) - 1, 0)
+        self.budgets = self.item_lengths * error_percent // 100
 
-        counts = (self._budgets + 1) * (self._lengths > 0)
-        self._item = np.repeat(np.arange(len(items)), counts)
-        number, pieces, length = ranges(0, counts), counts[self._item], self._lengths[self._item]
+        counts = (self.budgets + 1) * (self.item_lengths > 0)
+        self.item, self.number = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
+        pieces, length = counts[self.item], self.item_lengths[self.item]
 
         def start_of(piece: np.ndarray) -> np.ndarray:
-            return self._starts[self._item] + length * piece // pieces
+            return self.item_starts[self.item] + length * piece // pieces
 
         longest_piece = -(-length // pieces)
-        groups = -(-pieces // np.maximum(_WORD_BITS // longest_piece, 1))
-        group = number * groups // pieces
+        groups = -(-pieces // np.maximum(WORD_BITS // longest_piece, 1))
+        group = self.number * groups // pieces
         first, after = -(-group * pieces // groups), -(-(group + 1) * pieces // groups)
-        self._piece_start, self._group_start = start_of(number), start_of(first)
-        self._group_length = np.minimum(start_of(after) - self._group_start, _WORD_BITS)
-        self._group_budget = after - first - 1
-        self._index_seeds(np.minimum(start_of(number + 1) - self._piece_start, _LONGEST_SEED))
-
-    def _index_seeds(self, lengths: np.ndarray) -> None:
-        """Sort the pieces by hash, behind a bitmap that turns most positions of a text away."""
-        self._seed_lengths = set(lengths.tolist())
-        seeds = np.empty(len(lengths), np.uint64)
-        for length, hashes in _rolling_hashes(self._characters, lengths.max(initial=0)):
-            seeds[lengths == length] = hashes[self._piece_start[lengths == length]]
-        self._by_seed = np.argsort(seeds)
-        self._seeds = seeds[self._by_seed]
-        bits = len(seeds).bit_length() + 6
+        self.start, self.group_start = start_of(self.number), start_of(first)
+        self.group_length = np.minimum(start_of(after) - self.group_start, WORD_BITS)
+        self.group_budget = after - first - 1
+
+        self.seed_length = np.minimum(start_of(self.number + 1) - self.start, LONGEST_SEED)
+        self.seed_lengths = set(np.unique(self.seed_length).tolist())
+        self.seeds = np.empty(len(self.start), np.uint64)
+        for size, hashes in rolling_hashes(self.characters, self.seed_lengths):
+            self.seeds[self.seed_length == size] = hashes[self.start[self.seed_length == size]]
+
+    def lead(self, piece: np.ndarray) -> np.ndarray:
+        """How far before a hit of each piece a match of its group may start."""
+        return self.start[piece] - self.group_start[piece] + self.group_budget[piece]
+
+
+class ItemIndex:
+    """The pieces of ``items`` by seed, behind a bitmap that turns most positions of a text away."""
+
+    def __init__(self, items: pa.Array, folding: np.ndarray, error_percent: int) -> None:
+        self._folding, self._pieces = folding, Pieces(items, folding, error_percent)
+        self._by_seed = np.argsort(self._pieces.seeds)
+        self._seeds = self._pieces.seeds[self._by_seed]
+        bits = len(self._seeds).bit_length() + 6
         self._sieve, self._sieve_shift = np.zeros(1 << bits, bool), 64 - bits
-        self._sieve[seeds >> self._sieve_shift] = True
+        self._sieve[self._seeds >> self._sieve_shift] = True
 
     def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for length, hashes in _rolling_hashes(text, max(self._seed_lengths, default=0)):
-            if length in self._seed_lengths:
-                at = np.flatnonzero(self._sieve.take((hashes >> self._sieve_shift).view(np.int64)))
-                low = np.searchsorted(self._seeds, hashes[at])
-                counts = np.searchsorted(self._seeds, hashes[at], "right") - low
-                for some in slices(counts, _HITS_PER_STEP):
-                    pieces = self._by_seed[ranges(low[some], counts[some])]
-                    yield np.repeat(at[some], counts[some]), pieces
+        for _, hashes in rolling_hashes(text, self._pieces.seed_lengths):
+            at = np.flatnonzero(self._sieve.take((hashes >> self._sieve_shift).view(np.int64)))
+            low = np.searchsorted(self._seeds, hashes[at])
+            counts = np.searchsorted(self._seeds, hashes[at], "right") - low
+            for some in slices(counts, HITS_PER_STEP):
+                pieces = self._by_seed[ranges(low[some], counts[some])]
+                yield np.repeat(at[some], counts[some]), pieces
 
     def _group_fits(self, text: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Characters are compared by their low byte, which can only let more hits pass."""
-        start, length = self._group_start[piece], self._group_length[piece]
-        budget, last = self._group_budget[piece], (length - 1).astype(np.uint64)
-        pattern = self._characters.take(start[:, None] + np.arange(_WORD_BITS), mode="clip")
-        origin = at - (self._piece_start[piece] - start) - budget
-        steps = np.arange((length + 2 * budget).max(initial=0))
-        pattern, windows = pattern.astype(np.uint8), text.take(steps[:, None] + origin, mode="clip")
-        minus = np.zeros(len(at), np.uint64)
-        plus, distance, best = ~minus, length.copy(), length.copy()
-        for characters in windows.astype(np.uint8):
-            equal = np.packbits(pattern == characters[:, None], bitorder="little").view("<u8")
-            plus, minus, rises, falls = _advance(equal, plus, minus)
-            distance += ((rises >> last & 1) - (falls >> last & 1)).view(np.int64)
-            np.minimum(best, distance, out=best)
-        return best <= budget
-
-    def _stands_whole(self, text: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Whether each item of one piece is at its hit unedited, between word boundaries."""
-        start, length = self._piece_start[piece], self._lengths[self._item[piece]]
-        beside = text.take([[at - 1, at], [at + length - 1, at + length]], mode="wrap")
-        whole = _word_ends()[beside].any(axis=1).all(axis=0)
-        compared = length * whole
-        stretches = text.take(ranges(at, compared), mode="clip")
-        differs = stretches != self._characters[ranges(start, compared)]
-        whole[np.repeat(np.arange(len(at)), compared)[differs]] = False
-        return whole
+        pieces = self._pieces
+        length, budget = pieces.group_length[piece], pieces.group_budget[piece]
+        patterns = low_bytes(pieces.characters, pieces.group_start[piece], WORD_BITS)
+        windows = low_bytes(text, at - pieces.lead(piece), (length + 2 * budget).max(initial=0))
+        return least_edits(patterns, length, windows) <= budget
 
     def _windows(self, text: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """Text number, item, start and end of the merged stretches where an item may be."""
-        found = [np.empty((4, 0), np.int64)]
+        pieces, found = self._pieces, [np.empty((4, 0), np.int64)]
         for at, piece in self._hits(text):
-            short, fits = self._is_short[self._item[piece]], np.empty(len(at), bool)
-            for some, check in (short, self._stands_whole), (~short, self._group_fits):
-                if some.any():
-                    fits[some] = check(text, at[some], piece[some])
+            fits = pieces.budgets[pieces.item[piece]] == 0
+            fits[~fits] = self._group_fits(text, at[~fits], piece[~fits])
             at, piece = at[fits], piece[fits]
-            item, text_no = self._item[piece], np.searchsorted(offsets, at, "right") - 1
-            origin, budget = at - self._piece_start[piece] + self._starts[item], self._budgets[item]
+            item, text_no = pieces.item[piece], np.searchsorted(offsets, at, "right") - 1
+            origin = at - pieces.start[piece] + pieces.item_starts[item]
+            budget = pieces.budgets[item]
             start = np.maximum(origin - budget, offsets[text_no])
-            end = np.minimum(origin + self._lengths[item] + budget, offsets[text_no + 1] - 1)
+            end = np.minimum(origin + pieces.item_lengths[item] + budget, offsets[text_no + 1] - 1)
             found.append(_merge_windows(np.stack([text_no, item, start, end])))
         return _merge_windows(np.concatenate(found, axis=1)).T.tolist()
 
     def search(self, texts: pa.Array) -> list[Match]:
         """The first closest match of each item in each text, if it is within the item's budget."""
-        text, offsets, origins, text_starts = _normalise(texts, self._folding)
-        best: dict[tuple[int, int], Match] = {}
+        text, offsets, origins, text_starts = normalise(texts, self._folding)
+        pieces, best = self._pieces, {}
         for text_no, item, low, high in self._windows(text, offsets):
             earlier = best.get((text_no, item))
-            allowed = earlier.distance - 1 if earlier else self._budgets[item]
+            allowed = earlier.distance - 1 if earlier else pieces.budgets[item]
             if allowed < 0:
                 continue
-            pattern = self._characters[self._starts[item] :][: self._lengths[item]].tolist()
-            window = text[low:high].tolist()
+            pattern = pieces.characters[pieces.item_starts[item] :][: pieces.item_lengths[item]]
+            pattern, window = pattern.tolist(), text[low:high].tolist()
             distance, end = closest_end(pattern, window)
             if distance <= allowed:
                 start = end - closest_end(pattern[::-1], window[:end][::-1])[1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_stats.llm.alignment import align_documents, score_links
 from corpus_stats.llm.bpe import ByteBpe, encode_documents
 from corpus_stats.llm.corpus import read_documents, read_input, whole_text
-from corpus_stats.llm.decontamination import find_contamination
+from corpus_stats.llm.decontamination import Contamination, find_contamination
 from corpus_stats.llm.exact_duplicates import DigestIndex, find_exact_duplicates
 from corpus_stats.llm.identifiers import KINDS
 from corpus_stats.llm.language import identify_languages, train_language_model
@@ -80,6 +80,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lang").alias("lang_pred"),
         "score",
         F.size("spans").cast("long").alias("n_spans"),
+        "fit",
     )
 
 
@@ -160,7 +161,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and which comes closest."""
+    """Whether each document contains benchmark items, how many, and which comes closest.
+
+    Of equally close items that with the smallest id is given. Generic items are only counted.
+    """
     items = read_input(spark, data_dir, "benchmark")
     closest = F.get("matches", 0)
     return find_contamination(read_documents(spark, data_dir), items).select(
@@ -169,9 +173,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         closest["item_id"].alias("item_id"),
         closest["distance"].alias("distance"),
+        "n_generic",
     )
 
 
+def benchmark_item_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many documents each benchmark item has leaked, and whether that may be chance."""
+    items = read_input(spark, data_dir, "benchmark")
+    return Contamination(read_documents(spark, data_dir), items).by_item()
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts and verdict, then its faults and the coverage of its repeats."""
     assessed = assess_quality(read_documents(spark, data_dir))

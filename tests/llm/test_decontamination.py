@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from corpus_stats.llm import queries
-from corpus_stats.llm.decontamination import drop_contaminated, find_contamination
+from corpus_stats.llm.decontamination import Contamination, drop_contaminated, find_contamination
 from corpus_stats.llm.edit_matching import ItemIndex, folding_table
 from tests.helpers import by_key, frame_of, rows_of, table_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -55,7 +55,7 @@ def test_search_finds_exactly_the_items_within_their_budget(error_percent):
         for text_no, text in enumerate(texts)
         for item_no, item in enumerate(items)
     }
-    index = ItemIndex(pa.array(items), folding_table(), error_percent, min_chars=1)
+    index = ItemIndex(pa.array(items), folding_table(), error_percent)
     found = index.search(pa.array(texts))
     assert {match[:2]: match.distance for match in found} == {
         pair: distance
@@ -65,8 +65,8 @@ def test_search_finds_exactly_the_items_within_their_budget(error_percent):
     assert len(found) > 20
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 30])
-def test_odd_rows_and_items(spark, without_broadcasts, block_bytes):
+@pytest.mark.parametrize("index_bytes", [10**6, 30])
+def test_odd_rows_and_items(spark, without_broadcasts, index_bytes):
     items = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "day"), (4, "unrelated " * 9)]
     padding = "filler " * 200_000
     rows = [
@@ -87,39 +87,91 @@ def test_odd_rows_and_items(spark, without_broadcasts, block_bytes):
         return 0, 3, start, start + 3
 
     docs = documents(spark, rows)
-    assert rows_of(find_contamination(docs, items_of(spark, items), block_bytes=block_bytes)) == [
+    options = {"chance_percent": 100, "index_bytes": index_bytes}
+    found = find_contamination(docs, items_of(spark, items), **options)
+    assert rows_of(found.drop("n_generic")) == [
         (1, [*both(0, 2, 45), day(35)]),
-        (2, both(3, 0, 39)),
-        *((n, []) for n in (3, 4)),
+        (2, [day(28), *both(3, 0, 39)]),
+        (3, [day(28)]),
+        (4, []),
         (5, [day(9)]),
         *((n, []) for n in (6, 7, 7)),
         (None, [*both(0, len(padding), len(padding) + 39), day(len(padding) + 29)]),
     ]
 
 
-def test_short_items_match_exactly_where_they_stand_as_whole_words():
-    rng = random.Random(0)
+def edit_table(items, texts, error_percent=10):
+    """The distance of every text and item that match."""
+    return {
+        (text_no, item_no): distance
+        for text_no, text in enumerate(map(folded, texts))
+        for item_no, item in enumerate(map(folded, items))
+        if (distance := least_edits(item, text)) <= len(item) * error_percent // 100
+    }
 
-    def words(most):
-        return " ".join(rng.choices(["a", "š", "ab", "ba", "abab"], k=rng.randint(1, most)))
 
-    items, texts = [words(6) for _ in range(80)], [words(30) for _ in range(200)]
-    texts += [edge for item in items for edge in (item, f"b{item}", f"{item}b", f"{item[:-1]}š")]
-    found = ItemIndex(pa.array(items), folding_table(), 10, min_chars=30).search(pa.array(texts))
-    assert sorted(found) == [
-        (text_no, item_no, 0, start, start + len(item))
-        for text_no, text in enumerate(texts)
-        for item_no, item in enumerate(items)
-        if (start := f" {text} ".find(f" {item} ")) >= 0
+def distances_of(found):
+    return {(row.doc_id, m.item_id): m.distance for row in found.collect() for m in row.matches}
+
+
+@pytest.fixture(scope="module")
+def all_lengths():
+    rng = random.Random(0)
+    items = ["".join(rng.choices("abcdš", k=length)) for length in range(1, 61)]
+    texts = [
+        rng.choice(["", "ab", "c "]) + damaged(rng, item, edits) + rng.choice(["", "d", " a"])
+        for item in items
+        for edits in (len(item) // 10, len(item) // 10 + 1)
     ]
+    return items, texts, edit_table(items, texts)
+
+
+@pytest.mark.parametrize("index_bytes", [10**6, 0])
+def test_one_rule_holds_for_items_of_1_to_60_characters(spark, all_lengths, index_bytes):
+    items, texts, expected = all_lengths
+    tables = documents(spark, enumerate(texts)), items_of(spark, enumerate(items))
+    found = find_contamination(*tables, chance_percent=100, index_bytes=index_bytes)
+    assert distances_of(found) == expected
+
+
+@pytest.mark.parametrize("error_percent", [10, 25])
+def test_no_placement_of_edits_escapes_the_joined_index(spark, error_percent):
+    item = "abcdefghijklmnopqrstuvwxy0123"[: 299 // error_percent]
+
+    def edited(text):
+        changes = [(at, new) for at in range(len(text)) for new in ("", "z", f"z{text[at]}")]
+        return {text[:at] + new + text[at + 1 :] for at, new in changes}
+
+    texts = sorted({f"9 {twice} 9" for once in edited(item) for twice in edited(once)})
+    tables = documents(spark, enumerate(texts)), items_of(spark, [(0, item)])
+    found = distances_of(find_contamination(*tables, error_percent=error_percent, index_bytes=0))
+    assert found == edit_table([item], texts, error_percent) and len(found) == len(texts)
 
 
 def test_short_items_drop_their_documents_and_empty_ones_are_reported(spark, caplog):
     items = items_of(spark, enumerate(["Who wrote Emma?", "哪颗行星最大？", "?!", None]))
-    texts = ["Quiz: WHO wrote 'Emma'", "请问哪颗行星最大呢", "who wrote Emmanuel", "who wrote", "emma?!"]
+    texts = ["Quiz: WHO wrote 'Emma'", "请问哪颗行星最大呢", "who wrote Ema", "who wrote", "emma?!"]
     left = drop_contaminated(documents(spark, enumerate(texts)), items)
-    assert rows_of(left.select("doc_id")) == [(2,), (3,), (4,)]
-    assert "match nothing: [2, 3]" in caplog.text
+    assert rows_of(left.select("doc_id")) == [(3,), (4,)]
+    assert "[(2, 0), (3, 0)]" in caplog.text
+
+
+def test_a_generic_item_is_reported_with_its_hits_and_a_widespread_leak_still_goes(spark, caplog):
+    rng = random.Random(1)
+    texts = [prose(rng, 300) + (f" {ITEM}" if n % 3 == 0 else "") for n in range(300)]
+    texts[1] += " Zyx"
+    items = items_of(spark, enumerate(["A", ITEM, "zyx", "never written"]))
+    found = Contamination(documents(spark, enumerate(texts)), items)
+    assert rows_of(found.by_item()) == [
+        (0, 1, 300, 0, True),
+        (1, 39, 100, 0, False),
+        (2, 3, 1, 0, False),
+        (3, 13, 0, None, False),
+    ]
+    assert "[(0, 300)]" in caplog.text
+    assert found.by_document().where("n_generic = 1").count() == 300
+    left = found.clean_rows()
+    assert {row.doc_id for row in left.collect()} == {n for n in range(2, 300) if n % 3}
 
 
 def test_dropping_and_empty_tables(spark):
@@ -141,3 +193,25 @@ def test_report_on_generated_documents(spark, sample_dir):
     }
     assert {n: row[:2] for n, row in found.items()} == {n: (k > 0, k) for n, k in counts.items()}
     assert any(counts.values())
+
+
+def test_reports_on_edited_items_equal_the_edit_table(spark, tmp_path):
+    rng = random.Random(2)
+    items = [prose(rng, count) for count in (5, 9, 14, 20)]
+    items.append(items[1])
+    texts = [
+        f"{prose(rng, 3)} {damaged(rng, item, edits).upper()}. {rng.choice(['', items[0]])}"
+        for item in items
+        for edits in range(1, len(item) // 6, 2)
+    ]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    items_of(spark, enumerate(items)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    table = edit_table(items, texts)
+    assert max(table.values()) > 5
+
+    for doc_id, row in by_key(queries.benchmark_contamination(spark, str(tmp_path))).items():
+        own = [(distance, item) for (text, item), distance in table.items() if text == doc_id]
+        assert row == (bool(own), len(own), *min(own, default=(None, None))[::-1], 0)
+    for item_id, row in by_key(queries.benchmark_item_hits(spark, str(tmp_path))).items():
+        own = [distance for (_, item), distance in table.items() if item == item_id]
+        assert row == (len(items[item_id]), len(own), min(own), False)
