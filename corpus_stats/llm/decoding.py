@@ -6,43 +6,37 @@ same offsets serve text and binary layers.
 
 import binascii
 import bz2
-import html
 import lzma
 import math
 import re
-import unicodedata
 import zlib
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import zstandard
 
-Span = tuple[int, int]
+from corpus_stats.llm.escapes import ALL_KINDS, Edits, Span, stretches, unescape
 
-_PERCENT_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
-# Backslash escapes, HTML entities, invisible characters and full-width ASCII.
-_UNICODE_ESCAPE = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
-    r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"
-    r"|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
-)
-_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+# No secret is shorter than this, and no base64 run that holds one has fewer digits.
+_SHORTEST_SECRET = 16
+_FEWEST_DIGITS = 20
 
-# The same invisible and full-width characters as UTF-8 bytes.
-_UTF8_DISGUISE = re.compile(
-    r"\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
-    r"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
-)
 # 16 or more ASCII characters in UTF-16 of either byte order.
 _UTF16_RUN = re.compile(r"[\t-~](?:\x00[\t-~]){15,}+")
 
-# Both alphabets. 20 characters hold 15 bytes, fewer than any secret has. Mail and PEM wrap their
-# lines at 60 characters or more.
-_BASE64_RUN = re.compile(r"[\w+/-]{20,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*+", re.ASCII)
+# Both alphabets of base64.
+_DIGIT = r"[A-Za-z0-9_+/-]"
 _URL_SAFE_DIGITS = str.maketrans("-_", "+/")
-_LINE_BREAK = re.compile(r"\r?\n")
+# A line break at any width, with what mail, YAML, comments and strings put around it. Spaces
+# alone also wrap a run, unless what they follow is short enough to be a word.
+_LINE_END = r"""[ \t"'`,;\\=]*+(?:(?<=[ "'`])\+ *+)?+"""
+_LINE_START = r"""[ \t>#*|]*+(?:(?://|--|\+|-) ++(?![\r\n]))?+(?:b?["'`])?+"""
+_WRAPPING = re.compile(rf"{_LINE_END}[\r\n]++{_LINE_START}|[ \t](?<={_DIGIT}{{20}}.)[ \t]*+")
+_BASE64_RUN = re.compile(
+    rf"(?<!{_DIGIT}){_DIGIT}++(?:(?<={_DIGIT}{{20}})|(?! {_DIGIT}{{2}})(?={_WRAPPING.pattern}))"
+    rf"(?:(?:{_WRAPPING.pattern}){_DIGIT}++)*+"
+)
 
 # The bytes with which each compressed format starts.
 _COMPRESSED_HEADER = re.compile(
@@ -61,97 +55,67 @@ _STEP_BYTES = 256
 
 
 class Decoded(NamedTuple):
-    """The content under one layer. ``locate`` maps a span of it to the span that encodes it.
+    """The content under one layer.
 
-    ``effort`` is how much a decompressor had to read, which may exceed the content, or the length
-    of the stretches from each escape to the end of its word. Text merely carried over is free.
+    For a span of it, ``locate`` gives the span that encodes it and ``encodings`` their names.
+    ``escapes`` is the kind that is still to be undone in it. ``bytes_read`` is set only for
+    decompressed content, which alone can grow; a faulty stream may take more than it gives.
     """
 
-    encoding: str
     text: str
     locate: Callable[[int, int], Span]
-    effort: int = 0
-
-    @property
-    def is_stream(self) -> bool:
-        """Whether the content was decompressed, the only way in which a layer can grow."""
-        return self.encoding in _DECOMPRESSORS
-
-
-def _substitute(encoding: str, pattern: re.Pattern, plain: Callable, text: str) -> Decoded:
-    """Replace matches in place, recording from where on offsets are shifted by how much."""
-    steps, shifts = [0], [0]
-
-    def replace(match: re.Match) -> str:
-        replacement = plain(match[0])
-        steps.append(match.start() - shifts[-1] + len(replacement))
-        shifts.append(match.end() - steps[-1])
-        return replacement
+    encodings: Callable[[int, int], list[str]]
+    escapes: str = ALL_KINDS
+    bytes_read: int | None = None
 
-    def source(offset: int) -> int:
-        return offset + shifts[bisect_right(steps, offset) - 1]
 
-    return Decoded(encoding, pattern.sub(replace, text), lambda a, b: (source(a), source(b)))
+def _named(encoding: str) -> Callable[[int, int], list[str]]:
+    return lambda *_: [encoding]
 
 
-def _rewrite(encoding: str, pattern: re.Pattern, plain: Callable, text: str) -> Decoded:
-    """The whole text is kept, as a secret or a stream may reach any distance from its escape."""
-    stretches = re.finditer(f"(?:{pattern.pattern})[0-9A-Za-z;]*", text)
-    effort = sum(stretch.end() - stretch.start() for stretch in stretches)
-    return _substitute(encoding, pattern, plain, text)._replace(effort=effort)
+def _undo_escapes(text: str, kind: str) -> Iterator[Decoded]:
+    """Mixed kinds are undone together and each on its own, as one may only look like an escape."""
+    for (start, end), present in stretches(text, kind):
+        if end - start >= _SHORTEST_SECRET:
+            for chosen in [kind, *(sorted(present) if len(present) > 1 else [])]:
+                plain, edits = unescape(text[start:end], start, chosen)
+                if plain != text[start:end]:
+                    yield Decoded(plain, edits.locate, edits.kinds, chosen)
 
 
-def _percent_character(escape: str) -> str:
-    return chr(int(escape.lstrip("%u"), 16))
+def _without_wrapping(run: re.Match) -> tuple[str, Edits]:
+    edits, removed = Edits(run.start()), 0
+    for wrapping in _WRAPPING.finditer(run[0]):
+        edits.add(wrapping.start() - removed, wrapping.start() - removed, wrapping.end())
+        removed += len(wrapping[0])
+    return _WRAPPING.sub("", run[0]) if removed else run[0], edits
 
 
-def _unicode_character(escape: str) -> str:
-    if len(escape) == 1:
-        return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
-    if escape[0] == "&":
-        return html.unescape(escape)
-    if len(escape) == 2:
-        return _CONTROL_ESCAPES.get(escape[1], escape[1])
-    return chr(int(escape[2:].strip("{}"), 16))
-
-
-def _unescape(text: str) -> Iterator[Decoded]:
-    if _PERCENT_ESCAPE.search(text):
-        yield _rewrite("url", _PERCENT_ESCAPE, _percent_character, text)
-    if _UNICODE_ESCAPE.search(text):
-        yield _rewrite("unicode", _UNICODE_ESCAPE, _unicode_character, text)
-
-
-def _base64_span(run_start: int, digits: Decoded, skipped: int, start: int, end: int) -> Span:
-    first, last = digits.locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
-    return run_start + first, run_start + last
+def _base64_span(edits: Edits, skipped: int, start: int, end: int) -> Span:
+    return edits.locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
 def _unwrap_base64(text: str) -> Iterator[Decoded]:
     """A run may begin with unrelated characters, such as a path, so all alignments are tried."""
     for run in _BASE64_RUN.finditer(text):
-        digits = _substitute("", _LINE_BREAK, lambda _: "", run[0].translate(_URL_SAFE_DIGITS))
-        for skipped in range(4):
-            aligned = digits.text[skipped:]
+        if run.end() - run.start() < _FEWEST_DIGITS:
+            continue
+        digits, edits = _without_wrapping(run)
+        for skipped in range(4 if len(digits) >= _FEWEST_DIGITS else 0):
+            aligned = digits[skipped:].translate(_URL_SAFE_DIGITS)
             whole_bytes = aligned[:-1] if len(aligned) % 4 == 1 else aligned
             content = binascii.a2b_base64(whole_bytes + "==").decode("latin-1")
-            yield Decoded("base64", content, partial(_base64_span, run.start(), digits, skipped))
-
-
-def _utf8_character(encoded: str) -> str:
-    return _unicode_character(encoded.encode("latin-1").decode())
+            yield Decoded(content, partial(_base64_span, edits, skipped), _named("base64"))
 
 
 def _utf16_span(run_start: int, start: int, end: int) -> Span:
     return run_start + 2 * start, run_start + 2 * end - 1
 
 
-def _decode_characters(data: str) -> Iterator[Decoded]:
-    if _UTF8_DISGUISE.search(data):
-        yield _rewrite("utf8", _UTF8_DISGUISE, _utf8_character, data)
+def _read_utf16(data: str) -> Iterator[Decoded]:
     if "\0" in data:
         for run in _UTF16_RUN.finditer(data):
-            yield Decoded("utf16", run[0][::2], partial(_utf16_span, run.start()))
+            yield Decoded(run[0][::2], partial(_utf16_span, run.start()), _named("utf16"))
 
 
 def _read_stream(
@@ -179,13 +143,14 @@ def _decompress(text: str, max_bytes: int) -> Iterator[Decoded]:
     for header in _COMPRESSED_HEADER.finditer(text):
         encoding, start = header.lastgroup, header.start()
         content, read = _read_stream(encoding, data[start:], max_bytes)
-        yield Decoded(encoding, content, lambda *_, span=(start, start + read): span, read)
+        span = start, start + read
+        yield Decoded(content, lambda *_, span=span: span, _named(encoding), bytes_read=read)
 
 
-def decode_once(text: str, may_be_binary: bool, max_bytes: int) -> Iterator[Decoded]:
-    """Every way to take one layer off part of ``text``. Decompression stops at ``max_bytes``."""
-    yield from _unescape(text)
+def decode_once(text: str, outer: Decoded | None, max_bytes: int) -> Iterator[Decoded]:
+    """Every way to take a layer off part of ``text``. Decompression stops at ``max_bytes``."""
     yield from _unwrap_base64(text)
-    if may_be_binary:
-        yield from _decode_characters(text)
+    yield from _undo_escapes(text, outer.escapes if outer else ALL_KINDS)
+    if outer:
+        yield from _read_utf16(text)
         yield from _decompress(text, max_bytes)

@@ -1,8 +1,8 @@
 """Credentials in documents, also where they lie under layers of encoding.
 
-Each text starts a worklist. A layer is scanned, and whatever can be decoded in it joins the list,
-until nothing new appears. Findings are mapped back through their layers to the original text. The
-job is one pass without a shuffle.
+Each text starts a worklist. A layer is scanned, and every stretch that can be decoded in it joins
+the list, until nothing new appears. Findings are mapped back through their layers to the original
+text. The job is one pass without a shuffle.
 """
 
 import re
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from corpus_stats.llm.batches import map_values
 from corpus_stats.llm.corpus import whole_text
-from corpus_stats.llm.decoding import Decoded, Span, decode_once
+from corpus_stats.llm.decoding import Decoded, decode_once
+from corpus_stats.llm.escapes import Span
 
 # Per kind: its pattern, and how many characters the group ``value`` needs for a match to count.
 SECRET_RULES = {
@@ -42,6 +43,8 @@ _FINDING = pa.struct(
 )
 _SCAN = pa.struct({"findings": pa.list_(_FINDING), "complete": pa.bool_()})
 
+Layers = tuple[Decoded, ...]
+
 
 def _matches(text: str) -> Iterator[tuple[str, Span]]:
     for kind, (pattern, shortest) in SECRET_RULES.items():
@@ -50,25 +53,32 @@ def _matches(text: str) -> Iterator[tuple[str, Span]]:
                 yield kind, match.span()
 
 
-def _original_span(layers: tuple[Decoded, ...], span: Span) -> Span:
+def _original_span(layers: Layers, span: Span) -> Span:
     for layer in reversed(layers):
         span = layer.locate(*span)
     return span
 
 
-def _outermost(found: dict[tuple[str, int, int], list[str]]) -> Iterator[tuple]:
+def _encodings(layers: Layers, span: Span) -> list[str]:
+    names = []
+    for layer in reversed(layers):
+        names, span = layer.encodings(*span) + names, layer.locate(*span)
+    return names
+
+
+def _outermost(found: dict[tuple[str, int, int], tuple[Layers, Span]]) -> Iterator[tuple]:
     """Findings by start and kind, without decoded ones that lie inside another of their kind."""
     reach = dict.fromkeys(SECRET_KINDS, 0)
     for kind, start, end in sorted(found, key=lambda s: (s[1], SECRET_KINDS.index(s[0]), -s[2])):
-        layers = found[kind, start, end]
+        layers, span = found[kind, start, end]
         if end > reach[kind] or not layers:
-            yield kind, start, end, layers
+            yield kind, start, end, _encodings(layers, span)
         reach[kind] = max(reach[kind], end)
 
 
 @dataclass
 class _Allowance:
-    """What is ``left`` to the text itself, to one encoded run or to one outermost stream."""
+    """How much more the streams in one layer may read, or those in one stream may grow."""
 
     left: int
     of_stream: bool = False
@@ -78,25 +88,25 @@ class _Scan:
     """The search of one text, in which no run or stream can use up the allowance of another."""
 
     def __init__(self, limit: int) -> None:
-        self.found: dict[tuple[str, int, int], list[str]] = {}
+        self.found: dict[tuple[str, int, int], tuple[Layers, Span]] = {}
         self.complete = True
         self._limit = limit
-        self._seen: set[tuple[bytes, Span]] = set()
+        self._seen: set[tuple[bytes, str, Span]] = set()
 
-    def _record(self, content: str, layers: tuple[Decoded, ...]) -> None:
+    def _record(self, content: str, layers: Layers) -> None:
         for kind, span in _matches(content):
             key = kind, *_original_span(layers, span)
-            if key not in self.found or len(layers) < len(self.found[key]):
-                self.found[key] = [layer.encoding for layer in layers]
+            if key not in self.found or len(layers) < len(self.found[key][0]):
+                self.found[key] = layers, span
 
-    def _is_new(self, content: str, layers: tuple[Decoded, ...]) -> bool:
+    def _is_new(self, content: str, layers: Layers) -> bool:
         """The same content from the same place is a cycle, or two decodings in either order."""
         digest = xxhash.xxh3_128_digest(content.encode("utf-8", "surrogatepass"))
         known = len(self._seen)
-        self._seen.add((digest, _original_span(layers, (0, len(content)))))
+        self._seen.add((digest, layers[-1].escapes, _original_span(layers, (0, len(content)))))
         return len(self._seen) > known
 
-    def explore(self, text: str, outer: tuple[Decoded, ...], allowance: _Allowance) -> None:
+    def explore(self, text: str, outer: Layers, allowance: _Allowance) -> None:
         """Scan a text that lies under the ``outer`` layers, and all that can be decoded in it."""
         worklist = deque([(text, outer, allowance)])
         while worklist:
@@ -105,19 +115,21 @@ class _Scan:
             if allowance.left < 0:
                 self.complete = False
                 continue
-            for layer in decode_once(content, bool(layers), self._limit + 1):
+            for layer in decode_once(content, layers[-1] if layers else None, self._limit + 1):
                 deeper = (*layers, layer._replace(text=""))
                 if layer.text == content or not self._is_new(layer.text, deeper):
                     continue
-                grown = len(layer.text) if layer.is_stream else 0
-                allowance.left -= max(layer.effort, grown if allowance.of_stream else 0)
-                if layer.is_stream and not allowance.of_stream:
-                    # Finished at once, so that only one stream's content is held at a time.
-                    self.explore(layer.text, deeper, _Allowance(self._limit - grown, True))
-                elif layer.effort or allowance.of_stream:
+                if layer.bytes_read is None:
+                    own = allowance if allowance.of_stream else _Allowance(self._limit)
+                    worklist.append((layer.text, deeper, own))
+                elif allowance.of_stream:
+                    allowance.left -= max(layer.bytes_read, len(layer.text))
                     worklist.append((layer.text, deeper, allowance))
                 else:
-                    worklist.append((layer.text, deeper, _Allowance(self._limit)))
+                    allowance.left -= layer.bytes_read
+                    # Finished at once, so that only one stream's content is held at a time.
+                    own = _Allowance(self._limit - len(layer.text), of_stream=True)
+                    self.explore(layer.text, deeper, own)
                 if allowance.left < 0:
                     self.complete = False
                     break
@@ -140,11 +152,11 @@ def find_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFra
     several ways is given once, with the fewest layers. Inside compressed data the span is that of
     the whole stream. A stream that is damaged or cut off is read as far as it goes.
 
-    ``complete`` is false if one stream, with those inside it, outgrows the text 64 times and by
-    ``decoded_chars`` more, or if that much is read over and over for the overlapping streams or
-    chained escapes of one layer. Only that part is given up, but such a document should be treated
-    as hostile. Rows are scanned alone, so null and repeated ids pass through, and null or empty
-    texts have no findings.
+    Escapes and base64 are undone to any depth, and base64 may be wrapped at any width. Only
+    decompression has a limit: ``complete`` is false if one stream, with those inside it, outgrows
+    the text 64 times and by ``decoded_chars`` more, or if overlapping streams read that much. Only
+    that part is given up, but such a document should be treated as hostile. Rows are scanned alone,
+    so null and repeated ids pass through, and null or empty texts have no findings.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
