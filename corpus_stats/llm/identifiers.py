@@ -16,12 +16,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # The repeats are possessive: one that could backtrack would keep 100 bytes for every character.
 _CANDIDATE = re.compile(
-    r"""(?<![\w\u0300-\u036f.@/-])
+    r"""(?<![\w\u0300-\u036f.@/-])[./-]*+
     (?=[^\W\d_]*+(?:[\u0300-\u036f][^\W\d_]*+)*+(?:[\d_]|[.@/-]++\w|\+[\w.-]*+@))
-    @?\w(?:[\w\u0300-\u036f.@/-]|\+(?=[\w.-]*+@)|(?<=\d)\ (?=\d))*+""",
+    (?P<token>@?\w(?:[\w\u0300-\u036f.@/-]|\+(?=[\w.-]*+@)|(?<=\d)\ (?=\d))*+)""",
     re.VERBOSE,
 )
-_SHORTEST_CANDIDATE = 6
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\w+")
 _CONTEXT_CHARS = 64
@@ -70,15 +69,14 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Tokens with an @, and those of six or more characters with a digit or inner punctuation.
+    """Tokens of any length that have a digit, an @ or inner punctuation.
 
     Single spaces may separate digit groups. Plain words are left out, because a context such as
     ``write to *`` is no evidence that ``them`` is an address.
     """
     for match in _CANDIDATE.finditer(text):
-        token = match[0].rstrip(".@/-")
-        if len(token) >= _SHORTEST_CANDIDATE or "@" in token:
-            yield match.start(), match.start() + len(token)
+        start = match.start("token")
+        yield start, start + len(match["token"].rstrip(".@/-"))
 
 
 def _instance(identifier: str) -> bytes:

@@ -3,9 +3,10 @@
 One pass finds mentions of seeds and of other identifier-like tokens. They form a graph between
 distinct identifiers and the patterns of words around them. As in Snowball (Agichtein and Gravano,
 2000), a pattern is trusted when most of its identifiers are of one kind, an identifier is trusted
-when it usually stands in a trusted pattern, and the two are scored in turn.
+when it usually stands in a trusted pattern, and the two are scored in turn until nothing is new.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,11 +16,9 @@ from pyspark.sql import functions as F
 from corpus_stats.llm.batches import map_values
 from corpus_stats.llm.corpus import stored, whole_text
 from corpus_stats.llm.identifiers import find_mentions
-from corpus_stats.plans.lineage import materialize_and_measure
 from corpus_stats.plans.lookup import Lookup
 
 MIN_CONFIDENCE = 0.6
-ITERATIONS = 4
 
 # Every pattern starts with this many identifiers against it, so that a few seeds prove nothing.
 _PRIOR_MISSES = 2
@@ -38,10 +37,15 @@ _MENTIONS = pa.list_(
 
 
 class PersonalData(NamedTuple):
-    """The spans per document, and the trusted ``patterns`` with their kind and confidence."""
+    """The spans per document, and the trusted ``patterns`` with their kind and confidence.
+
+    ``converged`` says that the last of the ``iterations`` found nothing new, so no more would.
+    """
 
     documents: DataFrame
     patterns: DataFrame
+    iterations: int
+    converged: bool
 
 
 def _pattern_graph(mentions: DataFrame) -> DataFrame:
@@ -57,15 +61,14 @@ def _pattern_graph(mentions: DataFrame) -> DataFrame:
     return stored(edges.select("instance", "pattern", "seed_kind", usual), "pattern-graph")
 
 
-def _score_patterns(edges: DataFrame, found: DataFrame) -> DataFrame:
+def _score_patterns(edges: DataFrame, found: Lookup) -> DataFrame:
     """A pattern's confidence is the summed confidence of its best kind per distinct identifier."""
     confidence = F.when(F.col("seed_kind").isNotNull(), 1.0).otherwise(F.col("confidence"))
     # Decimals add up the same in any order, so that no verdict depends on the partitioning.
     support = F.sum(confidence.cast("decimal(7, 6)")).cast("double").alias("support")
     best = F.max(F.struct("support", "kind"))
     return (
-        Lookup(found, "instance")
-        .join(edges, "left")
+        found.join(edges, "left")
         .groupBy("pattern", F.coalesce("seed_kind", "kind").alias("kind"))
         .agg(F.count("*").alias("instances"), support)
         .groupBy("pattern")
@@ -78,41 +81,46 @@ def _score_patterns(edges: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _bootstrap(
-    edges: DataFrame, min_confidence: float, iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """The identifiers found beyond the seeds, and the patterns that vouch for them."""
-    unknown = edges.where("usual AND seed_kind IS NULL")
-    found = unknown.selectExpr("instance", "seed_kind AS kind", "0D AS confidence").limit(0)
-    best, known = F.max(F.struct("confidence", "kind")).alias("best"), 0
-    for _ in range(iterations):
+    edges: DataFrame, min_confidence: float, max_iterations: int | None
+) -> tuple[Lookup, DataFrame, int, bool]:
+    """The identifiers found beyond the seeds, their patterns, the iterations, and if that is all.
+
+    An identifier keeps the kind and confidence with which it was found. It thus never vouches for
+    itself, and an iteration that adds no identifier leaves every score as it is.
+    """
+    unknown, known = edges.where("usual AND seed_kind IS NULL"), 0
+    nothing = unknown.selectExpr("instance", "0 AS age", "0D AS confidence", "seed_kind AS kind")
+    found = Lookup(nothing.limit(0), "instance")
+    best = F.max(F.struct("age", "confidence", "kind")).alias("best")
+    for iteration in count(1):
         scored = _score_patterns(edges, found).where(F.col("confidence") >= min_confidence)
         trusted = Lookup(scored, "pattern", frequency="instances")
-        found, measured = materialize_and_measure(
-            trusted.join(unknown).groupBy("instance").agg(best).select("instance", "best.*"),
-            instances=F.count("*"),
-        )
-        if measured["instances"] == known:
-            break
-        known = measured["instances"]
-    return found, trusted.table
+        proposed = trusted.join(unknown).withColumn("age", F.lit(-iteration))
+        merged = found.table.union(proposed.select(found.table.columns))
+        earliest = merged.groupBy("instance").agg(best).select("instance", "best.*")
+        found = Lookup(earliest, "instance", measures={"n": F.count("*")})
+        converged, known = found.measured["n"] == known, found.measured["n"]
+        if converged or iteration == max_iterations:
+            return found, trusted.table, iteration, converged
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, iterations: int = ITERATIONS
+    docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_iterations: int | None = None
 ) -> PersonalData:
     """Per row: ``doc_id``, the ``seeds`` and the ``discovered`` spans; and the patterns learned.
 
     Seeds are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check and
     international phone numbers, in that order and then by start. A span has a ``kind``, a ``start``
     and an exclusive ``end`` in code points, and a discovered one also a ``confidence``. Every
-    mention of a discovered identifier is marked. Scoring stops when it finds nothing new, or after
-    ``iterations``, which keeps chains of weak evidence from drifting away from the seeds.
+    mention of a discovered identifier is marked. A short number is judged like any other token,
+    and its many other uses clear it. Scoring goes on until it finds nothing new, or for at most
+    ``max_iterations``; confidence falls with every step away from the seeds, which ends any drift.
 
     Evidence is counted in distinct identifiers, so copies of a text add none. Of equally supported
     kinds the last in the alphabet wins. Null and repeated ids pass through.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
+    if max_iterations is not None and max_iterations < 1:
+        raise ValueError("max_iterations must be at least 1")
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_mentions(text) for text in texts.to_pylist()], _MENTIONS)
@@ -120,12 +128,11 @@ def find_personal_data(
     scanned = docs.select("doc_id", map_values(whole_text(), scan, _MENTIONS).alias("mentions"))
     scanned = stored(scanned.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
     mentions = scanned.select("row_no", F.inline("mentions"))
-    found, patterns = _bootstrap(_pattern_graph(mentions), min_confidence, iterations)
+    found, *outcome = _bootstrap(_pattern_graph(mentions), min_confidence, max_iterations)
 
     span = F.struct("start", "end", "kind", "confidence")
     discovered = (
-        Lookup(found, "instance")
-        .join(mentions.drop("kind"))
+        found.join(mentions.drop("kind"))
         .groupBy("row_no")
         .agg(F.sort_array(F.collect_list(span)).alias("discovered"))
     )
@@ -136,4 +143,4 @@ def find_personal_data(
     documents = scanned.join(discovered, "row_no", "left").select(
         "doc_id", seeds.alias("seeds"), F.coalesce("discovered", F.array()).alias("discovered")
     )
-    return PersonalData(documents, patterns)
+    return PersonalData(documents, *outcome)

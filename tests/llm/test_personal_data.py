@@ -3,6 +3,7 @@
 import hashlib
 import re
 import tracemalloc
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -58,9 +59,10 @@ def test_seeds_are_exactly_the_valid_leftmost_matches(text):
     assert seed_spans(text) == plain_spans(text)
 
 
-def test_candidates_have_a_digit_and_six_characters_before_trailing_punctuation():
-    text = "ab-123... ab-12... letters 12 34 56, 12  34 56 a1 b2345 -ab-123 x/y@z.9-"
-    assert [text[a:b] for a, b in candidate_spans(text)] == ["ab-123", "12 34 56", "x/y@z.9"]
+def test_candidates_of_any_length_leave_out_the_punctuation_around_them():
+    text = "ab-123... ab-12... letters 12 34 56, 12  34 56 a1 7 -ab-123 -word x/y@z.9-"
+    expected = ["ab-123", "ab-12", "12 34 56", "12", "34 56", "a1 7", "ab-123", "x/y@z.9"]
+    assert [text[a:b] for a, b in candidate_spans(text)] == expected
 
 
 @pytest.mark.parametrize("unit", ["a1", "1 1a"])
@@ -83,7 +85,7 @@ def test_contexts_of_seeds_reveal_unseen_identifiers_step_by_step(spark, without
     texts += ["or fax 0555/0199", *(f"Order 555-90{n} ships on 20{n}-01-01" for n in range(10, 90))]
     first_step = {(60 + n, "phone", number) for n, number in enumerate(local)}
 
-    marked, patterns = discoveries(spark, texts, iterations=1)
+    marked, patterns = discoveries(spark, texts, max_iterations=1)
     assert marked == first_step
     assert patterns["us on *"] == ("phone", 60 / 74, 72) and "or fax *" not in patterns
 
@@ -109,6 +111,37 @@ def test_copies_vague_contexts_and_stray_uses_prove_nothing(spark):
     assert discoveries(spark, texts)[0] == set()
 
 
+def test_a_chain_of_contexts_is_followed_to_its_end_or_reported_as_unfinished(spark):
+    texts = [f"alpha +1 202 555 0{n}" for n in range(100, 160)]
+    for step, (old, new) in enumerate(pairwise("alpha bravo carl delta echo fox golf".split())):
+        texts += [f"{word} {step}-{n}" for n in range(60) for word in (old, new)]
+    docs = documents(spark, enumerate(texts))
+    for limit, outcome in (2, (2, False, 240)), (None, (7, True, 720)):
+        found = find_personal_data(docs, min_confidence=0.01, max_iterations=limit)
+        marked = found.documents.where("size(discovered) > 0").count()
+        assert (found.iterations, found.converged, marked) == outcome
+
+
+def test_of_equally_supported_kinds_the_last_in_the_alphabet_wins(spark):
+    texts = [text for n in range(9) for text in (f"at 192.0.2.{n}", f"at user{n}@example.com")]
+    marked, patterns = discoveries(spark, [*texts, "at x-1"], min_confidence=0.4)
+    assert marked == {(18, "ip", "x-1")}
+    assert patterns == {"at *": ("ip", pytest.approx((9 + 9 / 21) / 21), 19)}
+
+
+def test_report_adds_short_identifiers_unless_their_other_uses_clear_them(spark, tmp_path):
+    texts = ["Ring us on 55012", "Ring us on 7", "Take 7", "Add 7", "ID 55012 is a@example.com"]
+    texts += [f"Ring us on +1 202 555 01{n:02}" for n in range(20)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.personal_data_spans(spark, str(tmp_path)).where("doc_id <= 5")
+    assert rows_of(report.select("doc_id", "n_phone", "n_discovered", "spans")) == [
+        (0, 0, 1, "phone:11:16"),
+        *((n, 0, 0, "") for n in (1, 2, 3)),
+        (4, 0, 1, "email:12:25,phone:3:8"),
+        (5, 1, 0, "phone:11:26"),
+    ]
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + " " + "1" * 300_000 + ".1.1.1 me@example.com"
     rows = [(1, None), (2, ""), (3, CARD), (3, CARD), (None, long)]
