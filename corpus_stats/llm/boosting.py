@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,10 @@ def probability(trees: Sequence[Tree]) -> Column:
 
 
 def _bin_ends(rows: DataFrame) -> list[list[int]]:
-    """Per feature, the levels at which about equally full bins end."""
+    """Per feature, the levels at which about equally full bins end.
+
+    A bin ends halfway to the next, so a level that training never saw goes with the nearer one.
+    """
     counts = defaultdict(list)
     histogram = rows.select(F.posexplode("levels")).groupBy("pos", "col").count()
     for feature, level, count in sorted(histogram.collect()):
@@ -61,7 +64,8 @@ def _bin_ends(rows: DataFrame) -> list[list[int]]:
     for bars in counts.values():
         so_far = list(accumulate(count for _, count in bars))
         marks = [0, *(_BINS * seen // so_far[-1] for seen in so_far)]
-        ends.append([level for (level, _), a, b in zip(bars, marks, marks[1:]) if a < b])
+        halfway = [(low + high) // 2 for (low, _), (high, _) in pairwise([*bars, bars[-1]])]
+        ends.append([level for level, (a, b) in zip(halfway, pairwise(marks)) if a < b])
     return ends
 
 

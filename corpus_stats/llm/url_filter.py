@@ -1,7 +1,7 @@
 """Allowing or blocking pages by their URL: explicit rules first, then boosted trees on its form.
 
 Parsing, features, training and scoring are all built-in functions. Scoring needs a shuffle only if
-the table of suffixes is too large to broadcast.
+the table of block rates is too large to broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,9 @@ from corpus_stats.plans.lookup import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# A suffix's block rate is drawn towards the overall rate as if by this many more URLs. A suffix
+# An affix's block rate is drawn towards the overall rate as if by this many more URLs. An affix
 # with fewer is treated as unseen, since its rate would mostly repeat the labels being learned.
-_SUFFIX_PRIOR_URLS = 10
+_AFFIX_PRIOR_URLS = 10
 
 
 class Rule(NamedTuple):
@@ -30,10 +30,10 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The trees, the block rate of each known suffix, and the rate for all others."""
+    """The trees, the block rate of each known affix, and the rate for all others."""
 
     trees: list[Tree]
-    suffixes: Lookup
+    affixes: Lookup
     overall_rate: float
 
 
@@ -58,12 +58,15 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*cases, chosen)
 
 
-def _suffixes() -> dict[str, Column]:
-    """The last label and last two labels of the host, and the extension of the path."""
+def _affixes() -> dict[str, Column]:
+    """The last one, two and three labels of the host; the path's extension and first folders."""
     patterns = {
         "top_level": ("host", r"(?:^|\.)([^.]*+)\z"),
         "domain": ("host", r"(?:^|\.)([^.]*+\.[^.]*+)\z"),
+        "site": ("host", r"(?:^|\.)([^.]*+\.[^.]*+\.[^.]*+)\z"),
         "extension": ("path", r"\.([^./]*+)\z"),
+        "section": ("path", r"^(/[^/]*+/)"),
+        "subsection": ("path", r"^(/[^/]*+/[^/]*+/)"),
     }
     return {
         name: F.xxhash64(F.lit(name), F.regexp_extract(part, pattern, 1))
@@ -82,7 +85,7 @@ def character_entropy(text: Column) -> Column:
 
 
 def lexical_features() -> dict[str, Column]:
-    """What the trees see of a row's ``url``, ``host`` and ``path``, besides its suffixes."""
+    """What the trees see of a row's ``url``, ``host`` and ``path``, besides its affixes."""
     url, host = F.col("url"), F.col("host")
 
     def count(text: Column | str, pattern: str) -> Column:
@@ -101,13 +104,13 @@ def lexical_features() -> dict[str, Column]:
     }
 
 
-def _with_levels(parsed: DataFrame, suffixes: Lookup, overall_rate: float) -> DataFrame:
+def _with_levels(parsed: DataFrame, affixes: Lookup, overall_rate: float) -> DataFrame:
     described = parsed
-    for name, suffix in _suffixes().items():
-        joined = suffixes.join(described.withColumn("suffix", suffix), "left")
+    for name, affix in _affixes().items():
+        joined = affixes.join(described.withColumn("affix", affix), "left")
         rate = F.coalesce("rate", F.lit(overall_rate)).alias(name)
         described = joined.select(*described.columns, rate)
-    features = [*lexical_features().values(), *map(F.col, _suffixes())]
+    features = [*lexical_features().values(), *map(F.col, _affixes())]
     return described.select(*parsed.columns, feature_levels(features).alias("levels"))
 
 
@@ -119,17 +122,32 @@ def train_url_model(
     examples = stored(_parse(examples), "labelled-urls")
     overall_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
     urls = F.count("*")
-    rate = (F.count_if("label") + _SUFFIX_PRIOR_URLS * overall_rate) / (urls + _SUFFIX_PRIOR_URLS)
+    rate = (F.count_if("label") + _AFFIX_PRIOR_URLS * overall_rate) / (urls + _AFFIX_PRIOR_URLS)
     statistics = (
-        examples.select("label", F.explode(F.array(*_suffixes().values())).alias("suffix"))
-        .groupBy("suffix")
+        examples.select("label", F.explode(F.array(*_affixes().values())).alias("affix"))
+        .groupBy("affix")
         .agg(urls.alias("urls"), rate.alias("rate"))
-        .where(F.col("urls") >= _SUFFIX_PRIOR_URLS)
+        .where(F.col("urls") >= _AFFIX_PRIOR_URLS)
     )
-    suffixes = Lookup(statistics, "suffix", frequency="urls")
-    rows = _with_levels(examples, suffixes, overall_rate).select("levels", "label")
+    affixes = Lookup(statistics, "affix", frequency="urls")
+    rows = _with_levels(examples, affixes, overall_rate).select("levels", "label")
     fitted = fit_trees(stored(rows, "url-features"), trees, depth, learning_rate)
-    return UrlModel(fitted, suffixes, overall_rate)
+    return UrlModel(fitted, affixes, overall_rate)
+
+
+def validate_url_model(labelled: DataFrame, folds: int = 4, **options: float) -> DataFrame:
+    """How well trees learn these labels: train without one of ``folds`` parts, and judge that part.
+
+    Gives, per value of ``blocked`` in it, the held-out ``urls``, how many are ``right`` and the
+    ``accuracy``. URLs are dealt by their hash, so copies of one never stand on both sides.
+    """
+    examples = labelled.select("url", "blocked").dropna(subset="blocked")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(folds)) == 0
+    model = train_url_model(examples.where(~held_out), **options)
+    scored = _with_levels(_parse(examples.where(held_out)), model.affixes, model.overall_rate)
+    right = F.count_if((probability(model.trees) > 0.5) == F.col("blocked"))
+    tallies = scored.groupBy("blocked").agg(F.count("*").alias("urls"), right.alias("right"))
+    return tallies.withColumn("accuracy", F.col("right") / F.col("urls"))
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -149,7 +167,7 @@ def judge_urls(
     so a model trained on nothing allows it. Null and repeated ids pass through.
     """
     parsed = _parse(pages.select("page_id", "url"))
-    scored = _with_levels(parsed, model.suffixes, model.overall_rate).withColumns(
+    scored = _with_levels(parsed, model.affixes, model.overall_rate).withColumns(
         {"ruled": _longest_rule(rules), "block_probability": probability(model.trees)}
     )
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)

@@ -1,13 +1,23 @@
 """URL rules by hand, and the boosted trees by held-out accuracy. All URLs are made up."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_stats.llm import queries
 from corpus_stats.llm.boosting import fit_trees, probability
-from corpus_stats.llm.url_filter import Rule, character_entropy, judge_urls, train_url_model
+from corpus_stats.llm.corpus import read_input
+from corpus_stats.llm.url_filter import (
+    Rule,
+    character_entropy,
+    judge_urls,
+    label_by_rules,
+    train_url_model,
+    validate_url_model,
+)
 from tests.helpers import by_key, frame_of, physical_plan, rows_of, table_rows
 from tests.llm.corpora import in_order, random_words, with_clashing_columns
 
@@ -96,11 +106,35 @@ def test_trees_learn_form_and_suffix_of_unseen_hosts(spark, without_broadcasts):
     assert "Python" not in physical_plan(judged)
 
 
-def test_report_on_generated_pages(spark, sample_dir):
-    judged = by_key(queries.url_verdicts(spark, sample_dir))
-    for page in table_rows(sample_dir, "pages"):
-        host, path, rule, verdict, chance = judged.pop(page["page_id"])
-        assert f"://{host}{path}" in page["url"]
-        ruled = {host + path: verdict for verdict, host, path in queries.SITE_RULES}
-        assert verdict == ruled.get(rule, "block" if chance > 0.5 else "allow")
+@pytest.fixture(scope="module")
+def pages_dir(sample_dir):
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
+def test_held_out_ruled_pages_are_judged_right_in_both_classes(spark, pages_dir):
+    labelled = label_by_rules(read_input(spark, pages_dir, "pages"), queries.SITE_RULES)
+    classes = validate_url_model(labelled).collect()
+    assert len(classes) == 2 and all(row.urls > 50 and row.accuracy >= 0.95 for row in classes)
+
+
+def ruled_in_plain_python(url):
+    host, path = re.match(r"([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        (len(site + folder), site + folder, verdict)
+        for verdict, site, folder in queries.SITE_RULES
+        if (host == site or host.endswith(f".{site}")) and path.startswith(folder)
+    ]
+    return host, path, *max(fitting, default=(0, None, None))[1:]
+
+
+def test_report_on_generated_pages(spark, pages_dir):
+    judged, learned = by_key(queries.url_verdicts(spark, pages_dir)), set()
+    for page in table_rows(pages_dir, "pages"):
+        *found, chance = judged.pop(page["page_id"])
+        host, path, rule, verdict = ruled_in_plain_python(page["url"])
+        by_trees = "block" if chance > 0.5 else "allow"
+        assert found == [host, path, rule, verdict or by_trees]
+        learned.add((verdict, by_trees))
+    assert learned == {("allow", "allow"), ("block", "block"), (None, "allow"), (None, "block")}
     assert not judged
