@@ -1,148 +1,62 @@
 """Removing every long string that has already occurred in the corpus.
 
-One suffix array of a large corpus fits nowhere, so the corpus is cut into segments such that equal
-strings share an anchor. As when a run-length index is built from a prefix-free parse, identical
-segments are indexed once. The distinct segments of an anchor are then streamed through a run-length
-index of the earlier ones, and their matching statistics mark the repeats. An anchor with too many
-segments for one task is cut again with longer anchors, so no occurrence is ever left out.
+One suffix array of a large corpus fits nowhere, so the corpus is dealt into buckets such that equal
+strings share a bucket. Each bucket is streamed through run-length indexes of its earlier text, and
+the matching statistics mark the repeats. Hashes only deal out the work and never decide a match. A
+bucket with too much for one task is dealt again more finely, so no occurrence is ever left out.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, repeat
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import byte_lengths, flat_bytes, offsets_of, ranges, slices
-from corpus_stats.llm.corpus import DOCUMENT_KEY, document_key, stored, whole_text
-from corpus_stats.llm.run_length_index import RunLengthIndex
-from corpus_stats.llm.segments import (
-    PIECE_BYTES,
-    POSITION,
-    POSITION_FIELDS,
-    Anchoring,
-    shared_segments,
+from corpus_stats.llm.buckets import DEFERRED, REPEATED, match_buckets
+from corpus_stats.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    key_filter,
+    stored,
+    whole_text,
+    with_texts,
 )
+from corpus_stats.llm.segments import PIECE_BYTES, POSITION, Anchoring, shared_windows
+from corpus_stats.plans.lookup import Lookup
 
 MIN_REPEAT_BYTES = 100
 MAX_RIVALS = 16
 
-_REPEATS = [*POSITION, "windows"]
 _ANCHOR_SHARES = (0.32, 0.72)
-_INDEXED_BYTES = 1 << 20
 
 
-def _anchorings(min_bytes: int, max_rivals: int) -> list[Anchoring]:
-    """Ever longer anchors. The last is the whole window, so only hash collisions are rivals."""
-    lengths = [max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES]
-    partial = [Anchoring(min_bytes, length, max_rivals) for length in lengths]
-    return [*partial, Anchoring(min_bytes, min_bytes, max_rivals=2**31)]
+def _anchorings(min_bytes: int) -> Iterator[Anchoring]:
+    """Ever longer anchors, and in the end the whole window, of which a bucket holds only copies."""
+    for share in chain(_ANCHOR_SHARES, repeat(1)):
+        yield Anchoring(min_bytes, max(1, round(share * min_bytes)))
 
 
-def _with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the bytes of each segment, from its ``start`` to its ``end``, reading a text once."""
-
-    @F.arrow_udf("array<binary>")
-    def extract(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(contents.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        parts = [[content[a:b] for a, b in zip(*bounds)] for content, *bounds in rows]
-        return pa.array(parts, pa.list_(pa.binary()))
-
-    details = F.struct(segments.drop(*DOCUMENT_KEY).columns)
-    wanted = segments.groupBy(DOCUMENT_KEY).agg(F.collect_set(details).alias("segment"))
-    return (
-        texts.join(stored(wanted, "wanted-segments").hint("merge"), DOCUMENT_KEY)
-        .withColumn("content", extract("content", "segment.start", "segment.end"))
-        .select(*DOCUMENT_KEY, F.inline(F.arrays_zip("segment", "content")))
-        .select(*DOCUMENT_KEY, "segment.*", "content")
-    )
-
-
-def _repeated_starts(contents: pa.Array, group_sizes: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each byte of some groups of segments, whether a window from an earlier one starts there.
-
-    Groups are halved again and again, and each later half is streamed through an index of the
-    earlier half. Every two segments are on opposite sides exactly once.
-    """
-    data, offsets = flat_bytes(contents)
-    lengths, repeated = np.diff(offsets), np.zeros(len(data), bool)
-    rank, size = ranges(0, group_sizes), np.repeat(group_sizes, group_sizes)
-    half = 1
-    while half < size.max():
-        in_block = rank % (2 * half)
-        block, later = np.arange(len(rank)) - in_block, in_block >= half
-        earlier = ~later & (rank - in_block + half < size)
-        index = RunLengthIndex(data[np.repeat(earlier, lengths)], lengths[earlier], block[earlier])
-        streamed = np.repeat(later, lengths)
-        matched = index.matching_statistics(data[streamed], lengths[later], block[later], min_bytes)
-        repeated[streamed] |= matched == min_bytes
-        half *= 2
-    return repeated
-
-
-def _match_rivals(rivals: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of windows that also occur in an earlier segment of the same anchor."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch[0]).to_numpy().astype(np.int64)
-            lengths = byte_lengths(batch[0].flatten().field("content"))
-            for rows in slices(np.add.reduceat(lengths, offsets_of(sizes)[:-1]), _INDEXED_BYTES):
-                *key, start, content = batch[0][rows].flatten().flatten()
-                repeated = _repeated_starts(content, sizes[rows], min_bytes)
-                edges = np.flatnonzero(np.diff(repeated, prepend=False))
-                first, stop, offsets = edges[::2], edges[1::2], offsets_of(byte_lengths(content))
-                owner = np.searchsorted(offsets, first, "right") - 1
-                starts = start.to_numpy()[owner] + first - offsets[owner]
-                keys = [part.take(owner) for part in key]
-                yield pa.record_batch([*keys, starts, stop - first], _REPEATS)
-
-    in_order = F.sort_array(F.collect_list(F.struct(*POSITION, "content")))
-    once = F.array_distinct(in_order).alias("segments")
-    groups = rivals.groupBy("anchor").agg(once).select("segments")
-    return groups.mapInArrow(match, f"{POSITION_FIELDS}, windows BIGINT")
-
-
-def _repeated_windows(texts: DataFrame, min_bytes: int, max_rivals: int) -> DataFrame:
-    first, *finer = _anchorings(min_bytes, max_rivals)
-    starts = F.expr(f"explode(sequence(0L, octet_length(content), {PIECE_BYTES}))")
-    overlapping = F.expr(f"substring(content, start + 1, {PIECE_BYTES + min_bytes - 1})")
-    pieces = texts.withColumn("start", starts).withColumn("content", overlapping)
-    # Most segments are alone with their anchor, so at first they travel without their bytes.
-    shared = stored(shared_segments(pieces, first, with_content=False), "segments")
-    copies = [shared.where("copy").select(_REPEATS)]
-    end = F.col("start") + F.col("windows") + (min_bytes - 1)
-    shared = stored(_with_content(shared.where("NOT copy").withColumn("end", end), texts), "rivals")
-    levels = [shared]
-    for plan in finer:
-        crowded = shared.where("crowded").select(*POSITION, "content")
-        if crowded.isEmpty():
-            break
-        shared = stored(shared_segments(crowded, plan, with_content=True), "segments")
-        copies.append(shared.where("copy").select(_REPEATS))
-        levels.append(shared)
-    rivals = (
-        level.where("NOT copy AND NOT crowded").select("anchor", *POSITION, "content")
-        for level in levels
-    )
-    matched = _match_rivals(reduce(DataFrame.union, rivals), min_bytes)
-    return reduce(DataFrame.union, copies, matched)
+def _in_pieces(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut each ``content`` into overlapping pieces, so that every window is in exactly one."""
+    offsets = F.expr(f"explode(sequence(0L, octet_length(content), {PIECE_BYTES}))")
+    content = f"substring(content, offset + 1, {PIECE_BYTES + min_bytes - 1}) AS content"
+    placed = stretches.withColumn("offset", offsets)
+    return placed.selectExpr(*DOCUMENT_KEY, "start + offset AS start", content)
 
 
-def _covered_spans(repeats: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the maximal runs of bytes in its repeats."""
+def _merged(runs: DataFrame, overhang: int) -> DataFrame:
+    """Per document, the ``starts`` and ``ends`` of the union of its runs, plus an overhang."""
     starts, ends = F.col("all_starts"), F.col("all_ends")
-    end = F.col("start") + F.col("windows") + (min_bytes - 1)
+    span = F.struct("start", (F.col("start") + F.col("windows") + overhang).alias("end"))
 
     def gap_before(n: Column) -> Column:
         return F.coalesce(F.get(starts, n) > F.get(ends, n - 1), F.lit(True))
 
-    bounds = repeats.groupBy(DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("all_starts"),
-        F.sort_array(F.collect_list(end)).alias("all_ends"),
+    bounds = runs.groupBy(DOCUMENT_KEY).agg(
+        F.sort_array(F.collect_set(span)["start"]).alias("all_starts"),
+        F.sort_array(F.collect_set(span)["end"]).alias("all_ends"),
     )
     return bounds.select(
         *DOCUMENT_KEY,
@@ -151,6 +65,38 @@ def _covered_spans(repeats: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _shared_stretches(docs: DataFrame, plan: Anchoring) -> DataFrame:
+    """``POSITION`` and ``content`` of the text that is not alone in its bucket."""
+
+    @F.arrow_udf("array<binary>")
+    def extract(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        def parts(content: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
+            return [content[a : b + plan.window_bytes - 1] for a, b in zip(starts, ends)]
+
+        texts, lists = (content.as_py() for content in contents), pa.list_(pa.binary())
+        return pa.array(map(parts, texts, starts.to_pylist(), ends.to_pylist()), lists)
+
+    content = whole_text().cast("binary").alias("content")
+    texts = docs.select(*document_key(), F.lit(0).alias("start"), content)
+    shared = _merged(shared_windows(_in_pieces(texts, plan.window_bytes), plan), 0)
+    parts = extract(F.col("text").cast("binary"), "starts", "ends").alias("content")
+    fetched = with_texts(stored(shared, "shared-windows"), docs).select("*", parts)
+    return fetched.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("starts", "content"))).toDF(
+        *POSITION, "content"
+    )
+
+
+def _repeated_windows(docs: DataFrame, min_bytes: int, max_rivals: int) -> DataFrame:
+    pieces = _in_pieces(_shared_stretches(docs, next(_anchorings(min_bytes))), min_bytes)
+    found = []
+    for plan in _anchorings(min_bytes):
+        matched = stored(match_buckets(pieces, plan, max_rivals).drop("anchor"), "matched-segments")
+        found.append(matched.where(F.col("state") == REPEATED).select(*POSITION, "windows"))
+        pieces = matched.where(F.col("state") == DEFERRED).select(*POSITION, "content")
+        if pieces.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_rivals: int = MAX_RIVALS
 ) -> DataFrame:
@@ -174,14 +120,17 @@ def remove_repeated_passages(
         texts = (content.as_py() for content in contents)
         return pa.array(map(remainder, texts, starts.to_pylist(), ends.to_pylist()), pa.binary())
 
+    repeats = _repeated_windows(docs, min_bytes, max_rivals)
+    spans = Lookup(_merged(repeats, min_bytes - 1), *DOCUMENT_KEY)
     texts = docs.select("doc_id", *document_key(), whole_text().cast("binary").alias("content"))
-    repeats = _repeated_windows(texts.drop("doc_id"), min_bytes, max_rivals)
-    spans = stored(_covered_spans(repeats, min_bytes), "repeated-spans")
+    doubtful, whole = key_filter(spans.table).split(texts)
     none = F.array().cast("array<bigint>")
     starts, ends = F.coalesce("starts", none), F.coalesce("ends", none)
-    return texts.join(spans.hint("merge"), DOCUMENT_KEY, "left").select(
+    n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+    shortened = spans.join(doubtful, "left").select(
         "doc_id",
-        F.octet_length("content").cast("long").alias("n_bytes"),
+        n_bytes,
         F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"),
         without_spans("content", starts, ends).alias("kept"),
     )
+    return shortened.union(whole.select("doc_id", n_bytes, F.array(), "content"))

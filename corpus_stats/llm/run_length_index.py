@@ -57,7 +57,8 @@ class RunLengthIndex:
         suffixes = _suffix_array(self._text, remaining, collection)
 
         transform = collection[suffixes] * _SYMBOLS + self._text[suffixes - 1]
-        first_rows = np.flatnonzero(run_heads(transform))
+        heads = run_heads(transform)
+        first_rows = np.flatnonzero(heads)
         last_rows = np.append(first_rows[1:], self._size) - 1
         keys = transform[first_rows] * self._size + first_rows
         by_symbol = np.argsort(keys)
@@ -69,6 +70,13 @@ class RunLengthIndex:
         run_lengths = self._last_rows - self._first_rows + 1
         self._last_to_first = offsets_of(run_lengths)[:-1] - self._first_rows
 
+        # One bit per row marks the heads of the runs, so counting bits finds the run of a row.
+        self._head_bits = np.packbits(np.pad(heads, (0, -self._size % 64)), bitorder="little")
+        self._head_bits = self._head_bits.view("<u8")
+        self._heads_before = offsets_of(np.bitwise_count(self._head_bits)) - 1
+        self._run_of_head = np.empty_like(by_symbol)
+        self._run_of_head[by_symbol] = np.arange(len(by_symbol))
+
     @property
     def runs(self) -> int:
         """The number of runs, which hardly grows when text is repeated."""
@@ -95,13 +103,21 @@ class RunLengthIndex:
             statistics[at] = state[2]
         return statistics
 
+    def _run_at(self, row: np.ndarray) -> np.ndarray:
+        word, later_bits = row >> 6, (~row & 63).view(np.uint64)
+        heads = np.bitwise_count(self._head_bits[word] << later_bits)
+        return self._run_of_head[self._heads_before[word] + heads]
+
     def _prepend(
         self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, matched: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Put a symbol before each match, moving to a row that has it if this one does not."""
-        run = np.searchsorted(self._keys, symbol * self._size + row, "right") - 1
-        missed = np.flatnonzero((self._symbols[run] != symbol) | (row > self._last_rows[run]))
-        above, wanted, here, so_far = run[missed], symbol[missed], position[missed], matched[missed]
+        run = self._run_at(row)
+        missed = np.flatnonzero(self._symbols[run] != symbol)
+        if not len(missed):
+            return row + self._last_to_first[run], position - 1, matched + 1
+        wanted, here, so_far = symbol[missed], position[missed], matched[missed]
+        above = np.searchsorted(self._keys, wanted * self._size + row[missed], "right") - 1
         below = np.minimum(above + 1, self.runs - 1)
         matched[missed] = -1
         for runs, rows, samples in (

@@ -5,36 +5,34 @@ al., 2003), so equal windows have equal anchors. Consecutive windows that share
 segment. A window can thus only recur in another segment of its anchor, called a rival.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import byte_lengths, flat_bytes, mix, run_heads, slices
-from corpus_stats.llm.corpus import DOCUMENT_KEY
+from corpus_stats.llm.batches import flat_bytes, gathered, in_chunks, mix, run_heads
+from corpus_stats.llm.corpus import DOCUMENT_KEY, KEY_FIELDS
 
 POSITION = [*DOCUMENT_KEY, "start"]
-POSITION_FIELDS = "doc_order BIGINT, text_hash BIGINT, start BIGINT"
+SEGMENT_FIELDS = f"{KEY_FIELDS}, start BIGINT, windows BIGINT, anchor BIGINT"
 
 # Periodic text has a segment for every period, so only this much of it is cut at a time.
 PIECE_BYTES = 256 << 10
 
-_SEGMENT_FIELDS = f"{POSITION_FIELDS}, windows BIGINT, digest BIGINT"
 _COMBINED_BYTES = 24 << 20
 _WINDOWS_PER_SLAB = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Anchoring(NamedTuple):
-    """How long windows and anchors are, and how many distinct segments one anchor may have."""
+    """How long windows and their anchors are."""
 
     window_bytes: int
     anchor_bytes: int
-    max_rivals: int
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -79,85 +77,74 @@ def _cut(data: np.ndarray, offsets: np.ndarray, plan: Anchoring) -> tuple[np.nda
     return text, starts, windows, anchors[np.searchsorted(changes, starts, "right") - 1]
 
 
-def _contents(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterable[bytes]:
-    return map(raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+def _contents(raw: bytes, starts: np.ndarray, windows: np.ndarray, plan: Anchoring) -> pa.Array:
+    bounds = map(slice, starts.tolist(), (starts + windows + plan.window_bytes - 1).tolist())
+    return pa.array(map(raw.__getitem__, bounds), pa.binary())
 
 
-def _segments_of(pieces: pa.RecordBatch, plan: Anchoring, with_content: bool) -> pa.RecordBatch:
-    """One row per segment, except that consecutive copies of earlier ones share a row."""
-    pieces = pieces.filter(run_heads(*(pieces[name].to_numpy() for name in POSITION)))
+def _without_echoes(raw: bytes, plan: Anchoring, *segments: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join neighbours that each equal the segment before them, as periodic text has many.
+
+    All their windows are also in the first of the row, which stays as it is, so no repeat is lost.
+    """
+    piece, at, windows, anchor = segments
+    alike, is_echo = np.flatnonzero(~run_heads(piece, windows, anchor)), np.zeros(len(at), bool)
+    pairs = (_contents(raw, at[rows], windows[rows], plan) for rows in (alike, alike - 1))
+    is_echo[alike] = pc.equal(*pairs)
+    rows = np.flatnonzero(~is_echo | run_heads(is_echo, at // plan.window_bytes))
+    return piece[rows], at[rows], np.add.reduceat(windows, rows), anchor[rows]
+
+
+def cut_pieces(pieces: pa.RecordBatch, plan: Anchoring, with_content: bool) -> pa.RecordBatch:
+    """A row of ``SEGMENT_FIELDS`` for each segment of some pieces (``POSITION``, ``content``)."""
     data, offsets = flat_bytes(pieces["content"])
-    piece, at, windows, anchor = _cut(data, offsets, plan)
-    raw, ends = data.tobytes(), at + windows + plan.window_bytes - 1
-    digest = np.fromiter(map(xxhash.xxh3_64_intdigest, _contents(raw, at, ends)), np.uint64)
-    order, is_first = np.lexsort((digest, anchor)), np.empty(len(at), bool)
-    is_first[order] = run_heads(anchor[order], digest[order])
-    rows = np.flatnonzero(is_first | run_heads(is_first, piece))
-    columns = {name: pieces[name].to_numpy()[piece[rows]] for name in POSITION}
-    columns["start"] += (at - offsets[piece])[rows]
-    columns |= {"windows": np.add.reduceat(windows, rows), "digest": digest[rows].view(np.int64)}
+    raw, segments = data.tobytes(), _cut(data, offsets, plan)
+    piece, at, windows, anchor = _without_echoes(raw, plan, *segments) if with_content else segments
+    columns = {name: pieces[name].to_numpy()[piece] for name in POSITION}
+    columns["start"] += at - offsets[piece]
+    columns |= {"windows": windows, "anchor": anchor.view(np.int64)}
     if with_content:
-        needed = _contents(raw, at[rows], np.where(is_first, ends, at)[rows])
-        columns["content"] = pa.array(needed, pa.binary())
-    return pa.record_batch(columns | {"anchor": anchor[rows].view(np.int64)})
+        columns["content"] = _contents(raw, at, windows, plan)
+    return pa.record_batch(columns)
 
 
-def _combine(batches: list[pa.RecordBatch], max_rivals: int) -> pa.RecordBatch:
-    """Weigh a task's segments, and send those that it can settle alone to arbitrary tasks.
+def with_values(segments: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """The same rows with new values in some columns."""
+    return pa.record_batch(dict(zip(segments.column_names, segments.columns)) | columns)
 
-    A copy weighs 0, a segment of an anchor that is already crowded more than ``max_rivals``, and
-    any other 1. However common an anchor is, at most ``max_rivals`` of these rows go to its task.
-    """
-    segments = pa.concat_batches(batches)
-    anchor, digest, *position = (segments[n].to_numpy() for n in ["anchor", "digest", *POSITION])
-    order = np.lexsort((digest, anchor))
-    new_anchor, distinct = run_heads(anchor[order]), run_heads(anchor[order], digest[order])
-    anchor_no = np.cumsum(new_anchor) - 1
-    crowded = np.bincount(anchor_no[distinct])[anchor_no] > max_rivals
-    weight, travels = np.empty(len(order), np.int64), np.empty(len(order), bool)
-    weight[order] = distinct * (1 + max_rivals * crowded)
-    travels[order] = np.where(crowded, new_anchor, distinct)
-    doc_order, text_hash, start = (column.view(np.uint64) for column in position)
+
+def scattered(segments: pa.RecordBatch, travels: np.ndarray | bool) -> pa.RecordBatch:
+    """Give the rows that need not travel to their anchor's task an anchor that no other has."""
+    doc_order, text_hash, start = (segments[name].to_numpy().view(np.uint64) for name in POSITION)
     anywhere = mix(mix(doc_order ^ text_hash) + start).view(np.int64)
-    routed = segments.drop_columns("anchor").append_column("weight", pa.array(weight))
-    return routed.append_column("anchor", pa.array(np.where(travels, anchor, anywhere)))
+    return with_values(segments, anchor=np.where(travels, segments["anchor"], anywhere))
 
 
-def shared_segments(pieces: DataFrame, plan: Anchoring, with_content: bool) -> DataFrame:
-    """Those segments of some pieces (``POSITION``, ``content``) that may hold a repeated window.
+def _combine(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the anchors that are ``shared`` within a task, which sends one row of each to its place.
 
-    A segment is a ``copy`` if an earlier one has the same anchor and digest. The others are given
-    if they have rivals, and are ``crowded`` if they have too many. Repeated pieces count once.
+    Other segments of those anchors go anywhere, and share a row if they are consecutive.
     """
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for batch in batches:
-            for rows in slices(byte_lengths(batch["content"]), PIECE_BYTES):
-                held.append(_segments_of(batch[rows], plan, with_content))
-                held_bytes += held[-1].nbytes
-                if held_bytes >= _COMBINED_BYTES:
-                    yield _combine(held, plan.max_rivals)
-                    held, held_bytes = [], 0
-        if held:
-            yield _combine(held, plan.max_rivals)
-
-    content = "content BINARY, " if with_content else ""
-    # In this order a batch meets earlier text first, and a rerun task forms the same batches.
-    segments = pieces.sortWithinPartitions(POSITION).mapInArrow(
-        segment, f"{_SEGMENT_FIELDS}, {content}weight BIGINT, anchor BIGINT"
-    )
-    in_order = Window.partitionBy("anchor").orderBy("digest", *POSITION)
-    whole_anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight, copy, place = F.col("weight"), F.col("copy"), F.struct(*POSITION)
-    same_bytes = F.lag("digest").over(in_order).eqNullSafe(F.col("digest"))
-    same_place = F.lag(place).over(in_order).eqNullSafe(place)
-    return (
-        segments.withColumn("alone", (F.count("*").over(whole_anchor) == 1) & (weight == 1))
-        .where("NOT alone")
-        .withColumns({"copy": (weight == 0) | same_bytes, "seen": same_place})
-        .withColumn("rivals", F.sum(F.when(~copy | (weight > 1), weight)).over(whole_anchor))
-        .where("NOT seen AND (copy OR rivals > 1)")
-        .withColumn("crowded", ~copy & (F.col("rivals") > plan.max_rivals))
-        .drop("digest", "weight", "alone", "seen", "rivals")
-    )
+    doc_order, text_hash, start, windows, anchor = map(np.asarray, segments.columns)
+    order = np.argsort(anchor)
+    heads, (travels, shared) = run_heads(anchor[order]), np.empty((2, len(order)), bool)
+    travels[order], shared[order] = heads, ~(heads & np.roll(heads, -1))
+    follows = start == np.roll(start + windows, 1)
+    rows = np.flatnonzero(travels | ~follows | run_heads(travels, doc_order, text_hash))
+    merged = with_values(segments.take(rows), windows=np.add.reduceat(windows, rows))
+    return with_values(scattered(merged, travels[rows]), shared=shared[rows])
+
+
+def shared_windows(pieces: DataFrame, plan: Anchoring) -> DataFrame:
+    """The runs of ``windows``, by ``POSITION``, whose anchor has other segments. No text moves."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = in_chunks(batches, "content", PIECE_BYTES)
+        segments = (cut_pieces(chunk, plan, with_content=False) for chunk in chunks)
+        return map(_combine, gathered(segments, _COMBINED_BYTES))
+
+    # In this order a rerun task forms the same batches.
+    ordered = pieces.sortWithinPartitions(POSITION)
+    segments = ordered.mapInArrow(fingerprint, f"{SEGMENT_FIELDS}, shared BOOLEAN")
+    counted = segments.withColumn("rows", F.count("*").over(Window.partitionBy("anchor")))
+    return counted.where("shared OR rows > 1").select(*POSITION, "windows")

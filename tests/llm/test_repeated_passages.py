@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from corpus_stats.llm import queries
+from corpus_stats.llm import buckets, queries
 from corpus_stats.llm.batches import flat_bytes
 from corpus_stats.llm.repeated_passages import remove_repeated_passages
 from corpus_stats.llm.run_length_index import RunLengthIndex
@@ -131,6 +132,26 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_their_passage(spark):
     assert sorted(len(row.kept) for row in found.collect()) == [1, len(passage) + 1]
 
 
+def test_a_bucket_too_large_to_hold_is_matched_in_parts(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 19)
+    rows = [(n, f"{prose(rng, n % 2)}{passage}") for n in range(400)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        with patch.object(buckets, "_HELD_BYTES", 3_000):
+            found = by_key(remove_repeated_passages(documents(spark, rows)))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == by_brute_force(rows, 100)
+
+
+def test_only_the_index_removes_anything(spark):
+    docs = documents(spark, enumerate([prose(random.Random(7), 300)] * 5))
+    with patch.object(RunLengthIndex, "matching_statistics", lambda _, data, *rest: 0 * data):
+        found = remove_repeated_passages(docs).collect()
+    assert [row.spans for row in found] == [[]] * 5
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
