@@ -1,7 +1,5 @@
 """Cutting texts into the pieces that byte-level BPE encodes separately."""
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +24,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point.
 

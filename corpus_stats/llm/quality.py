@@ -73,7 +73,7 @@ def _exceeds(part: str, percent: int, whole: str) -> Column:
 def _duplicated_ngrams(
     words: SpacedWords, longest: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per length, where the n-grams start that a text has twice or more: all, and all but the first.
+    """Per length, where the n-grams start that a text has twice or more: all, and the later ones.
 
     A hash starts from the number of its text and rolls in one word per length. An n-gram can recur
     only if its beginning does, so each length sorts just what the one before it has left.

@@ -28,6 +28,8 @@ from corpus_stats.llm.transducers import BpeTransducer, Utf8Stream
 from tests.helpers import by_key, frame_of, physical_plan, rows_of, table_rows
 from tests.llm.corpora import documents, in_order, prose
 
+SPLITTER = PieceSplitter()
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -71,7 +73,7 @@ FRAGMENTS = st.lists(st.sampled_from([*"''  \n\xa0stmdrvel1.漢", "'re", "'ve",
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(FRAGMENTS.map("".join), max_size=6))
 def test_no_piece_depends_on_a_neighbouring_text(texts):
-    found = PieceSplitter().split(pa.array(["'", *texts, "s"])[1:-1])
+    found = SPLITTER.split(pa.array(["'", *texts, "s"])[1:-1])
     matches = [regex.findall(SPLIT_PATTERN, text) for text in texts]
     assert found.to_pylist() == [[piece.encode() for piece in own] for own in matches]
 

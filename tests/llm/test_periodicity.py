@@ -8,7 +8,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,7 +44,7 @@ def report_by_brute_force(words):
     best = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
     strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
     kept = kept_words(words, runs)
-    listings = "".join(f"{start},{length},{period}\n" for start, length, period in runs), " ".join(kept)
+    listings = "".join("{},{},{}\n".format(*run) for run in runs), " ".join(kept)
     digests = (hashlib.sha256(listing.encode()).hexdigest() for listing in listings)
     return len(runs), *strongest, *digests, len(words), len(words) - len(kept)
 
@@ -138,5 +137,6 @@ def test_report_on_nested_overlapping_and_tied_runs(spark):
     ]
     docs = documents(spark, enumerate(" \r\n".join(["", *words, ""]) for words in texts))
     report = by_key(periodic_run_report(docs))
-    assert report[2][:5] == (2, 0, 27, 9, 3_000) and report[3][:5] == (2, 3_007, 3_004, 1_001, 3_000)
+    assert report[2][:5] == (2, 0, 27, 9, 3_000)
+    assert report[3][:5] == (2, 3_007, 3_004, 1_001, 3_000)
     assert report == dict(enumerate(map(report_by_brute_force, texts)))
