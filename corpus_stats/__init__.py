@@ -5,7 +5,14 @@ mean and population variance of its count in those paragraphs. The three counts
 any split of the text, so results can be stored, merged, corrected and streamed exactly.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from corpus_stats.operators.counting import document_word_stats, term_counts, word_stats
 from corpus_stats.operators.summaries import merge_summaries
 
 __all__ = ["document_word_stats", "merge_summaries", "term_counts", "word_stats"]
+
+# Task code travels with its job, so executors need the package's dependencies but not the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

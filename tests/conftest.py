@@ -18,7 +18,10 @@ JVM_OPTIONS = (
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session whose time zone and locale would expose any result that depends on them."""
+    """A session whose time zone and locale would expose any result that depends on them.
+
+    Its workers do not look in the current folder, so task code that needs the package fails.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -28,6 +31,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
