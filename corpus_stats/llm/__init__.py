@@ -4,11 +4,3 @@ Operators read ``doc_id`` and ``text`` and ignore other columns, whatever their
 docstring says otherwise, an operator returns one row for every input row, takes a null text as
 empty, reads texts of any length to their end and gives an empty result for an empty table.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need NumPy, Arrow, regex, xxhash and zstandard but
-# not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
