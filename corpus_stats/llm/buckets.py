@@ -38,7 +38,7 @@ OPEN, REPEATED, DEFERRED = range(3)
 _FIELDS = f"{SEGMENT_FIELDS}, content BINARY, state BIGINT"
 _ORDER = ["anchor", *POSITION]
 _HELD_BYTES = 16 << 20
-_INDEXED_BYTES = 1 << 20
+_INDEXED_BYTES = 768 << 10
 
 
 def _bucket_sizes(segments: pa.RecordBatch) -> np.ndarray:
@@ -57,7 +57,8 @@ def _long_matches(
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """The runs of windows that the segments' collections hold, and the segments with no other."""
     data, offsets = flat_bytes(segments["content"])
-    matched = index.matching_statistics(data, np.diff(offsets), collections, window_bytes)
+    lengths = np.diff(offsets)
+    matched = index.matching_statistics(data, lengths, collections, window_bytes, window_bytes)
     first, stop = np.flatnonzero(np.diff(matched == window_bytes, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, first, "right") - 1
     runs = with_values(

@@ -81,9 +81,9 @@ def _shared_stretches(docs: DataFrame, plan: Anchoring) -> DataFrame:
     shared = _merged(shared_windows(_in_pieces(texts, plan.window_bytes), plan), 0)
     parts = extract(F.col("text").cast("binary"), "starts", "ends").alias("content")
     fetched = with_texts(stored(shared, "shared-windows"), docs).select("*", parts)
-    return fetched.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("starts", "content"))).toDF(
-        *POSITION, "content"
-    )
+    stretches = fetched.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("starts", "content")))
+    # Stored, as a task with two Python steps would keep two workers.
+    return stored(stretches.toDF(*POSITION, "content"), "shared-text")
 
 
 def _repeated_windows(docs: DataFrame, min_bytes: int, max_rivals: int) -> DataFrame:

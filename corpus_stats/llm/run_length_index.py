@@ -6,6 +6,8 @@ samples of the nearest runs (Boucher et al., 2021). Thousands of short patterns
 one array element each.
 """
 
+from itertools import count
+
 import numpy as np
 
 from corpus_stats.llm.batches import offsets_of, ranges, run_heads
@@ -13,6 +15,20 @@ from corpus_stats.llm.batches import offsets_of, ranges, run_heads
 # Symbol 0 ends a string and byte b is symbol b + 1.
 _SYMBOLS = 257
 _SYMBOL_BITS = 9
+_BLOCK = 64
+# After so many steps a match is tested for reaching to the start of its pattern.
+_STEPS_BEFORE_TEST = (8, 32)
+
+
+def _blocks(symbols: np.ndarray) -> np.ndarray:
+    """A view whose row n is the block of symbols that ends before position n."""
+    return np.lib.stride_tricks.sliding_window_view(np.pad(symbols, _BLOCK), _BLOCK)
+
+
+def _leading_equal(ours: np.ndarray, theirs: np.ndarray, step: int = 1) -> np.ndarray:
+    differs = (ours != theirs)[:, ::step]
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, _BLOCK)
 
 
 def _suffix_array(text: np.ndarray, remaining: np.ndarray, collection: np.ndarray) -> np.ndarray:
@@ -53,6 +69,7 @@ class RunLengthIndex:
         remaining = np.repeat(offsets[1:] - 1, lengths + 1) - np.arange(self._size)
         self._text = np.zeros(self._size, np.uint16)
         self._text[remaining > 0] = data.astype(np.uint16) + 1
+        self._blocks = _blocks(self._text)
         collection = np.repeat(collections, lengths + 1)
         suffixes = _suffix_array(self._text, remaining, collection)
 
@@ -83,25 +100,43 @@ class RunLengthIndex:
         return len(self._keys)
 
     def matching_statistics(
-        self, data: np.ndarray, lengths: np.ndarray, collections: np.ndarray, longest: int
+        self,
+        data: np.ndarray,
+        lengths: np.ndarray,
+        collections: np.ndarray,
+        longest: int,
+        shortest: int = 0,
     ) -> np.ndarray:
         """For each byte of some patterns, how much from there on occurs in its collection.
 
-        Patterns are laid out like the indexed strings. Matches are followed up to ``longest``.
+        Patterns are laid out like the indexed strings. Matches are followed up to ``longest``. A
+        pattern is given up, leaving zeros, once no more of its matches can reach ``shortest``.
         """
-        statistics = np.zeros(len(data), np.int64)
-        lanes = np.argsort(-lengths, kind="stable")
-        ends, alphabet = offsets_of(lengths)[1:][lanes], collections[lanes] * _SYMBOLS
+        statistics = np.zeros(len(data), np.min_scalar_type(longest))
+        alphabet = collections * _SYMBOLS
         first_run = np.searchsorted(self._keys, alphabet * self._size)
-        state = self._first_rows[first_run], self._first_samples[first_run], np.zeros_like(ends)
-        unfinished = np.searchsorted(-lengths[lanes], -np.arange(lengths.max(initial=0)))
-        for back, live in enumerate(unfinished, 1):
-            at = ends[:live] - back
-            row, position, matched = (values[:live] for values in state)
-            symbol = alphabet[:live] + data[at] + 1
+        state = self._first_rows[first_run], self._first_samples[first_run], np.zeros_like(lengths)
+        lanes = offsets_of(lengths)[:-1], lengths, alphabet + 1, *state
+        patterns = _blocks(data.astype(np.uint16) + 1)
+        for steps in count(1):
+            unread, matched = lanes[1], lanes[-1]
+            going = np.flatnonzero((unread > 0) & (unread + matched >= shortest))
+            if not len(going):
+                return statistics
+            if len(going) < len(unread):
+                lanes = [values.take(going) for values in lanes]
+            start, unread, first_symbol, row, position, matched = lanes
+            at = start + unread - 1
+            symbol = first_symbol + data.take(at)
             state = self._prepend(symbol, row, position, np.minimum(matched, longest - 1))
             statistics[at] = state[2]
-        return statistics
+            lanes = start, (unread := unread - 1), first_symbol, *state
+            if steps in _STEPS_BEFORE_TEST:
+                # Every further step of such a match would only add one to its length.
+                done = np.flatnonzero(self._match_to_start(patterns, at, state[1], unread))
+                places = ranges(start[done], unread[done])
+                ends = np.repeat((at + state[2])[done], unread[done])
+                statistics[places], unread[done] = np.minimum(ends - places, longest), 0
 
     def _run_at(self, row: np.ndarray) -> np.ndarray:
         word, later_bits = row >> 6, (~row & 63).view(np.uint64)
@@ -134,8 +169,24 @@ class RunLengthIndex:
         return row + self._last_to_first[run] * occurs, position - occurs, matched + 1
 
     def _common_prefix(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        offsets, at = offsets_of(limit), ranges(left, limit)
-        expected = self._text[at + np.repeat(right - left, limit)]
-        differs = self._text.take(at, mode="clip") != expected
-        stops = np.append(np.flatnonzero(differs), offsets[-1])
-        return np.minimum(stops[np.searchsorted(stops, offsets[:-1])] - offsets[:-1], limit)
+        """Most suffixes differ at once, so only the others are compared further."""
+        shared = np.zeros(len(limit), np.int64)
+        going = np.flatnonzero((self._text.take(left) == self._text.take(right)) & (limit > 0))
+        while len(going):
+            ours, theirs = (self._blocks[(side + shared)[going] + _BLOCK] for side in (left, right))
+            equal = _leading_equal(ours, theirs)
+            shared[going] += equal
+            going = going[(equal == _BLOCK) & (shared[going] < limit[going])]
+        return np.minimum(shared, limit)
+
+    def _match_to_start(
+        self, patterns: np.ndarray, at: np.ndarray, position: np.ndarray, unread: np.ndarray
+    ) -> np.ndarray:
+        """Whether all ``unread`` symbols before ``at`` also precede ``position`` in the text."""
+        shared, going = np.zeros(len(at), np.int64), np.flatnonzero(position >= unread)
+        while len(going):
+            ours, theirs = patterns[(at - shared)[going]], self._blocks[(position - shared)[going]]
+            equal = _leading_equal(ours, theirs, step=-1)
+            shared[going] += equal
+            going = going[(equal == _BLOCK) & (shared[going] < unread[going])]
+        return shared >= unread
