@@ -1,17 +1,22 @@
 """Arrow batches of text as flat NumPy arrays, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 CHUNK_BYTES = 1 << 20
 CODE_POINTS = 0x110000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 # The multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -58,12 +63,29 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few chunks at a time, unless the session has a limit of its own.
+
+    Each batch is held several times outside the heap, and by default it has up to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand what a task has freed back to the system, as its worker lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def in_chunks(
     batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with at most ``chunk_bytes`` in a column. A larger row comes alone."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(byte_lengths(batch[column]), chunk_bytes))
+    release_memory()
 
 
 def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -112,11 +134,14 @@ def map_values(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Apply ``compute`` to a string or binary column without nulls, ``chunk_bytes`` at a time."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result))
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for rows in slices(byte_lengths(batch), chunk_bytes):
                 yield compute(batch[rows]).cast(result)
+        release_memory()
 
     return apply(values)

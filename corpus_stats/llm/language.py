@@ -22,7 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.llm.batches import byte_lengths, map_values, offsets_of, slices
+from corpus_stats.llm.batches import (
+    CHUNK_BYTES,
+    byte_lengths,
+    limit_batches,
+    map_values,
+    offsets_of,
+    release_memory,
+    slices,
+)
 from corpus_stats.llm.corpus import stored, whole_text
 from corpus_stats.llm.scripts import (
     FEATURES,
@@ -53,7 +61,6 @@ _BENEFIT_OF_DOUBT = 8
 _MIN_SCRIPT_SHARE = 0.01
 _BLOCK_LANGUAGES = 8
 _TALLIES_HELD = 32
-_CHUNK_BYTES = 2 << 20
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _LABEL = pa.struct(
     {"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN), "fit": pa.float64()}
@@ -153,7 +160,7 @@ def _count_features(labelled: DataFrame) -> DataFrame:
     scripts = script_table()
 
     def tally(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        for rows in slices(byte_lengths(texts), _CHUNK_BYTES):
+        for rows in slices(byte_lengths(texts), CHUNK_BYTES):
             words = split_words(texts[rows], scripts)
             uses = np.bincount(words.spelling_no)
             for script, members, sizes, ngrams in by_script(words.spellings, scripts):
@@ -174,7 +181,9 @@ def _count_features(labelled: DataFrame) -> DataFrame:
                     if len(totals) > _TALLIES_HELD:
                         yield rows_of(*totals.popitem())
         yield from (rows_of(*item) for item in totals.items())
+        release_memory()
 
+    limit_batches(labelled.sparkSession)
     tallies = labelled.mapInArrow(count, "lang STRING, script BIGINT, feature BIGINT, count BIGINT")
     return tallies.groupBy("script", "lang", "feature").agg(F.sum("count").alias("count"))
 
@@ -232,7 +241,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def _language_of_text(model: LanguageModel, switch_penalty: float) -> Column:
-    chunk_bytes = min(_CHUNK_BYTES, 16 * _CHUNK_BYTES // len(model.languages))
+    chunk_bytes = min(CHUNK_BYTES, 16 * CHUNK_BYTES // len(model.languages))
     label = partial(model.label, penalty=switch_penalty)
     return map_values(whole_text(), label, _LABEL, chunk_bytes)
 
