@@ -19,7 +19,7 @@ from corpus_stats.llm.personal_data import find_personal_data
 from corpus_stats.llm.quality import assess_quality
 from corpus_stats.llm.repeated_passages import remove_repeated_passages
 from corpus_stats.llm.secret_scan import SECRET_KINDS, find_secrets
-from corpus_stats.llm.sharding import read_directory, write_shards
+from corpus_stats.llm.sharding import SHARD_BYTES, read_directory, write_shards
 from corpus_stats.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
 from corpus_stats.llm.vocabularies import load_vocabulary
 from corpus_stats.plans.lineage import scratch_path
@@ -84,10 +84,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hash_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hash_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Write the documents as shards of bounded size, and list where each one was stored."""
     path = output or scratch_path(spark, "shards")
-    sharded = write_shards(read_input(spark, data_dir, "documents"), path)
+    sharded = write_shards(read_input(spark, data_dir, "documents"), path, max_bytes)
     shards = read_directory(spark, path).withColumnsRenamed(
         {"n_docs": "shard_docs", "n_bytes": "shard_bytes"}
     )

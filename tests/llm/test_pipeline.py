@@ -57,9 +57,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path,
     }
 
 
-def test_run_encodes_what_is_left_without_loss(spark, tmp_path, corpus):
+def test_run_reports_what_it_drops_and_encodes_the_rest_without_loss(spark, tmp_path, corpus):
     write_inputs(spark, tmp_path, *corpus)
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    encoded, reports = corpus_pipeline.run_stages(spark, str(tmp_path))
+    assert [report[1:] for report in reports] == [(12, 3), (9, 2), (7, 1), (6, 1), (5, 0)]
     assert by_key(encoded.select("doc_id", "decoded_sha256")) == {
         doc_id: (hashlib.sha256(text.encode()).hexdigest(),)
         for doc_id, text, *_ in corpus[0]

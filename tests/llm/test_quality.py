@@ -93,7 +93,7 @@ def test_each_rule_names_its_fault_and_a_text_at_the_limit_passes(spark):
     ]
     lenient = QualityRules(min_words=1, ngram_percents={10: 11})
     judged_again = judge_measures(assessed, lenient).where("kept")
-    assert rows_of(judged_again.select("doc_id")) == [(0,), (1,), (2,), (3,)]
+    assert rows_of(judged_again.select("doc_id")) == [(n,) for n in range(5)]
 
 
 def test_other_lengths_can_be_measured(spark):

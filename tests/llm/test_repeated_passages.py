@@ -65,6 +65,23 @@ def test_matching_statistics_are_the_longest_matches_in_the_own_collection(pairs
     assert index.matching_statistics(*laid_out(streamed), longest).tolist() == expected
 
 
+@pytest.mark.parametrize("shortest", [0, 100])
+def test_matches_longer_than_a_block_are_measured_exactly(shortest):
+    text = prose(random.Random(8), 70, "ab").encode()
+    strings = [text[:300] + b"x", b"y" + text[100:]]
+    patterns = [text, text[20:290], text[:150] + b"!" + text[150:], b"y" + text[100:299]]
+    expected = np.array(
+        [
+            sum(any(rest[:n] in string for string in strings) for n in range(1, len(rest) + 1))
+            for pattern in patterns
+            for rest in (pattern[start : start + 250] for start in range(len(pattern)))
+        ]
+    )
+    index = RunLengthIndex(*laid_out([strings]))
+    found = index.matching_statistics(*laid_out([patterns]), 250, shortest)
+    assert (found == expected)[expected >= shortest].all() and (found <= expected).all()
+
+
 def test_copies_add_no_runs_to_the_index():
     text = prose(random.Random(1), 40).encode()
     assert RunLengthIndex(*laid_out([[text] * 50])).runs == RunLengthIndex(*laid_out([[text]])).runs
