@@ -29,9 +29,10 @@ LANE_TOKENS = 512
 
 # An alignment is ten times the size of its text, so less than usual is buffered on its way.
 _SMALL_BUFFERS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "parquet.block.size": str(32 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
+_CHUNK_BYTES = 768 << 10
 _ID_BITS = 32
 # What follows an id in the notation: inside a side, after side A, after side B, and at the end.
 _SEPARATORS = (",", "|", ";", "")
@@ -149,8 +150,8 @@ def align_documents(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
         return per_worker.value["aligner"].align(texts)
 
     spaced = F.when(whole_text() != "", F.concat(F.lit(" "), whole_text())).otherwise("")
-    aligned = docs.select("doc_id", map_values(spaced, align, _ALIGNMENT).alias("alignment"))
-    return aligned.select("doc_id", "alignment.*")
+    alignment = map_values(spaced, align, _ALIGNMENT, _CHUNK_BYTES).alias("alignment")
+    return docs.select("doc_id", alignment).select("doc_id", "alignment.*")
 
 
 def link_ids(link: Column) -> list[Column]:
@@ -193,11 +194,14 @@ def score_links(aligned: DataFrame) -> DataFrame:
     )
     with default_settings(aligned.sparkSession, _SMALL_BUFFERS):
         rows = stored(numbered, "alignments")
-    scores = (
-        rows.select("row_no", F.explode("links").alias("link"))
-        .join(F.broadcast(count_links(rows)), "link")
-        .groupBy("row_no")
-        .agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
-    )
+        # Counted beforehand, as Spark gives a broadcast only a few minutes to be computed.
+        counts = stored(count_links(rows), "link-counts")
+        scores = stored(
+            rows.select("row_no", F.explode("links").alias("link"))
+            .join(F.broadcast(counts), "link")
+            .groupBy("row_no")
+            .agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")),
+            "link-scores",
+        )
     sums = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum"))
     return rows.join(scores.hint("merge"), "row_no", "left").select("row.*", *sums)
