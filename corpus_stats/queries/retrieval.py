@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpus_stats.operators import index, retrieval, weights
+from corpus_stats.operators import index, retrieval, sections, weights
 from corpus_stats.operators.paragraphs import distinct_paragraphs
 from corpus_stats.plans.lineage import scratch_path
 from corpus_stats.queries import sql
@@ -37,6 +37,46 @@ def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.keywords(read_text_table(spark, data_dir, "paragraphs"))
 
 
+BOOK_SECTIONS_SQL = f"""
+    WITH counts AS MATERIALIZED {sql.term_counts(sql.DISTINCT_PARAGRAPHS)},
+    placed AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY line_no, para_id) AS place,
+               count(*) OVER (PARTITION BY book_id) AS places
+        FROM (SELECT DISTINCT para_id, book_id, line_no FROM counts)
+    ), cells AS (
+        SELECT placed.book_id, place, places, word, tf * (1 + ln(
+                   (SELECT count(*) FROM placed) / count(*) OVER (PARTITION BY word))) AS weight
+        FROM counts JOIN placed USING (para_id)
+    ), blocks AS (
+        SELECT book_id, gap, sum(if(place < gap, weight, 0)) AS a,
+               sum(if(place < gap, 0, weight)) AS b
+        FROM (SELECT *, place + unnest(generate_series(-4, 5)) AS gap FROM cells)
+        WHERE gap BETWEEN 6 AND places - 4 GROUP BY book_id, gap, word
+    ), gaps AS (
+        SELECT book_id, gap AS place, sum(a * b) / sqrt(sum(a * a) * sum(b * b)) AS cohesion,
+               round(cohesion, 9) AS level
+        FROM blocks GROUP BY book_id, gap
+    ), cuts AS (
+        SELECT book_id, place, cohesion FROM gaps
+        WINDOW book AS (PARTITION BY book_id ORDER BY place)
+        QUALIFY level < round(avg(cohesion) OVER (PARTITION BY book_id), 9)
+            AND level < coalesce(min(level) OVER (book ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 2)
+            AND level = min(level) OVER (book ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+    )
+    SELECT book_id, section_no, min(line_no) AS first_line, max(line_no) AS last_line,
+           count(*) AS paragraph_count, max(cohesion) AS cohesion
+    FROM (SELECT *, 1 + count(cohesion) OVER (PARTITION BY book_id ORDER BY place) AS section_no
+          FROM placed LEFT JOIN cuts USING (book_id, place))
+    GROUP BY book_id, section_no"""
+
+
+def book_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book divided into sections at the places where its vocabulary changes most."""
+    feed = read_table(spark, data_dir, "paragraphs")
+    labelled = sections.label_sections(distinct_paragraphs(feed, "book_id", "line_no"))
+    return sections.list_sections(labelled)
+
+
 INVERTED_INDEX_SQL = f"""
     SELECT word, block_no, list(para_id ORDER BY para_id) AS para_ids,
            list(tf ORDER BY para_id) AS tfs
