@@ -1,10 +1,11 @@
-"""Which words go together. Every row is one paragraph."""
+"""Which words go together. Every row is one paragraph, unless a query says otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpus_stats.operators import associations, graph
+from corpus_stats.operators import associations, graph, word_sets
+from corpus_stats.operators.paragraphs import distinct_paragraphs
 from corpus_stats.queries import sql
-from corpus_stats.sources.tables import read_text_table
+from corpus_stats.sources.tables import read_table, read_text_table
 
 _NEARBY_PAIRS = """(
     SELECT least(a.word, b.word) AS word_a, greatest(a.word, b.word) AS word_b,
@@ -114,3 +115,9 @@ WORD_ASSOCIATION_GROUPS_SQL = f"""
 def word_association_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words grouped by chains of strong adjacency, which reveals set phrases."""
     return graph.phrase_groups(read_text_table(spark, data_dir, "paragraphs"))
+
+
+def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed sets of words that share at least ten distinct paragraphs, and one in 200."""
+    paragraphs = distinct_paragraphs(read_table(spark, data_dir, "paragraphs"))
+    return word_sets.closed_word_sets(paragraphs)
