@@ -7,7 +7,10 @@ decimal would silently lose digits, so the decimal point is moved in the text in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_COUNT = r"\A[1-9][0-9]{0,17}\z"
+# Digits that are a positive 64-bit count whatever their value.
+PLAIN_DIGITS = "[1-9][0-9]{0,17}"
+
+_PLAIN_COUNT = rf"\A{PLAIN_DIGITS}\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?(E[0-9]+)?\z"
 _TRAILING_ZEROS = r"(?<!0)0++\z"
 _MOST_TRAILING_ZEROS = 18

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_stats.functions.counts import count_or_fault, fault_name
+from corpus_stats.functions.counts import PLAIN_DIGITS, count_or_fault, fault_name
 from corpus_stats.functions.moments import (
     DERIVED,
     MOMENTS,
@@ -24,6 +24,9 @@ from corpus_stats.operators.screening import Screened
 # How far a stored mean or variance may be from its counts, relative to the mean square.
 STALE_TOLERANCE = 1e-9
 
+# The form in which this library writes a line. Every such line is valid.
+_PLAIN_LINE = rf"\A[^\t]++\t{PLAIN_DIGITS},{PLAIN_DIGITS},{PLAIN_DIGITS}(,[^,]*+,[^,]*+)?\z"
+
 
 def add_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up the moments of each group and word. A sum beyond 64 bits fails the job."""
@@ -87,8 +90,13 @@ def parse_stats_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def screen_stats_lines(lines: DataFrame, line: str = "line") -> Screened:
-    """Split statistics lines into parsed valid ones and unchanged invalid ones."""
-    valid, invalid = Screened.by_reason(parse_stats_lines(lines, line), F.col("reason"))
+    """Split statistics lines into parsed valid ones and unchanged invalid ones.
+
+    Each side reads the lines, but the search for invalid ones parses only those of an unusual form.
+    """
+    unusual = lines.where(~F.col(line).rlike(_PLAIN_LINE).eqNullSafe(True))
+    valid = Screened.by_reason(parse_stats_lines(lines, line), F.col("reason")).accepted
+    invalid = Screened.by_reason(parse_stats_lines(unusual, line), F.col("reason")).refused
     return Screened(valid, invalid.select(*lines.columns, "reason"))
 
 
