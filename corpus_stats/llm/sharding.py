@@ -119,6 +119,12 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     return placed.withColumn("shard", F.get(own, 0)["shard"]).select("row.*", "shard")
 
 
+def _dealt_to_writers(sharded: DataFrame, shards: int) -> DataFrame:
+    """As many tasks as shards. Those of one depth have consecutive numbers, so few share a task."""
+    tasks = max(shards, 1)
+    return sharded.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``<path>/shards/shard=<n>``, one file each, and return the stored documents.
 
@@ -128,7 +134,8 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     require_new(spark, path)
     directory = build_directory(docs, max_bytes)
     sharded = assign_shards(docs, directory)
-    sharded.repartition("shard").write.parquet(f"{path}/shards", partitionBy="shard")
+    dealt = _dealt_to_writers(sharded, directory.count())
+    dealt.write.parquet(f"{path}/shards", partitionBy="shard")
     write_table(directory, f"{path}/directory")
     return spark.read.schema(sharded.schema).parquet(f"{escape_glob(path)}/shards")
 
