@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.llm.batches import offsets_of
+from corpus_stats.llm.contraction import LINK_FIELDS, contracted_stars
 from corpus_stats.llm.corpus import stored
-from corpus_stats.plans.components import component_stars
 from corpus_stats.plans.lookup import Lookup
 
 Comparison = Callable[[pa.Array], np.ndarray]
@@ -55,7 +55,7 @@ def _links_in_cells(members: DataFrame, alike: Comparison) -> DataFrame:
 
     contents = F.collect_list(F.struct("component", "payload")).alias("members")
     cells = members.groupBy("group", "cell").agg(contents).select("members")
-    return cells.mapInArrow(compare, "low BIGINT, high BIGINT")
+    return cells.mapInArrow(compare, LINK_FIELDS)
 
 
 def _tile(tiles: Column, deal: int = 0) -> Column:
@@ -122,7 +122,7 @@ def _link_strays(divided: DataFrame, most: int, stars: DataFrame, alike: Compari
         all_others = F.col("stray_tiles") + F.col("main_tiles") - 1
         dealt = divided.withColumn("partners", F.when(is_last, all_others).otherwise(partners))
         links = _links_in_cells(dealt.withColumn("cell", F.explode(_stray_cells(2 + wave))), alike)
-        stars = component_stars(stars.union(links))
+        stars = contracted_stars(stars.union(links))
         if most <= 2 * partners:
             return stars
         divided, most = _divided(divided.where(~is_last), stars)
@@ -151,7 +151,7 @@ def link_within_groups(
     groups = Lookup(groups, "group", frequency="size", measures=several_tiles)
     placed = groups.join(members)
     dealt = placed.withColumns({"component": F.col("node"), "cell": F.explode(_first_cells())})
-    stars = component_stars(_links_in_cells(dealt, alike))
+    stars = contracted_stars(_links_in_cells(dealt, alike))
     if groups.measured["tiled"]:
         divided, most = _divided(placed.where("tiles > 1"), stars)
         if most and condense:
