@@ -4,12 +4,13 @@ A word comes either from the corpus-wide background or from one of its paragraph
 Velivelli and Yu, 2004). The background absorbs function words, so no stop list is needed. A count
 enters as 1 + ln(count), so that a line repeating one word cannot claim a topic for itself.
 
-Every word takes part in the fit, and the model is a table with one row per word. Paragraphs are
-packed into blocks that stay where they are cached. An iteration joins each block to the rows of its
-own words, explains its paragraphs, and adds up by word what the blocks give to each topic.
+Every word takes part in the fit. Paragraphs are packed into groups of blocks that stay where they
+are cached, and the model is cut into shards by word. In an iteration each group explains its
+paragraphs and sends every shard one packed piece: what it gives to each topic, for that shard's
+words. A shard adds the pieces up, and answers each group with the sums for that group's words.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,18 +21,19 @@ from pyspark.sql import functions as F
 
 from corpus_stats.functions.text import words
 from corpus_stats.plans.lineage import cached, materialize, materialize_and_measure
-from corpus_stats.plans.sparse import SparseMatrix
-from corpus_stats.session import shuffle_partitions
+from corpus_stats.plans.packing import pack, positions_by_part, union_of, unpack
+from corpus_stats.plans.placement import meet, place
+from corpus_stats.plans.word_blocks import TOKENS_PER_BLOCK, WordBlocks, as_one_list
 
 BACKGROUND_SHARE = 0.5
-TOKENS_PER_BLOCK = 1 << 20
 
 _MIX_ITERATIONS = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 _SMOOTHING = 0.01
-_BLOCKS = (
-    "para_ids ARRAY<BIGINT>, lengths ARRAY<INT>, slots ARRAY<INT>, masses ARRAY<FLOAT>, "
-    "words ARRAY<STRING>, word_masses ARRAY<DOUBLE>"
-)
+_BLOCKS = "para_ids ARRAY<BIGINT>, lengths BINARY, slots BINARY, masses BINARY"
+# ``vectors`` has a column per word: its mass in the corpus and then in each topic.
+_CLAIMS = "group INT, shard INT, word_nos BINARY, vectors BINARY"
+_ANSWERS = f"{_CLAIMS}, totals BINARY"
 
 
 class Topics(NamedTuple):
@@ -44,66 +46,91 @@ class Topics(NamedTuple):
     paragraph_mixes: DataFrame
 
 
-class _Model(NamedTuple):
-    """Per word, ``vec`` holds its mass in the corpus and then in each topic; and their totals."""
-
-    by_word: DataFrame
-    totals: list[float]
-
-
-def _pack(paragraphs: DataFrame, tokens_per_block: int) -> DataFrame:
-    """One row per block: a sparse matrix of damped counts, whose ``slots`` index its ``words``."""
+def _encode(rows: pa.RecordBatch, tokens: np.ndarray) -> tuple[dict, np.ndarray]:
+    """A block as a sparse matrix of damped counts, and each of its words' mass."""
+    paragraphs = pc.list_parent_indices(rows["words"]).to_numpy()
+    cells, counts = np.unique(paragraphs << 32 | tokens, return_counts=True)
+    slots, masses = cells.astype(np.int32), (1 + np.log(counts)).astype(np.float32)
+    matrix = {"lengths": np.bincount(cells >> 32), "slots": slots, "masses": masses}
+    packed = {name: [pack(array)] for name, array in matrix.items()}
+    return {"para_ids": as_one_list(rows["para_id"]), **packed}, np.bincount(slots, masses)
+
+
+def _claims(blocks: pa.Table, word_nos: np.ndarray, vectors: np.ndarray, shards: int) -> pa.Table:
+    """A group's piece for every shard. Even an empty one is sent, to be answered with totals."""
+    dealt = positions_by_part(word_nos % shards, shards)
+    return pa.table(
+        {
+            "group": pa.repeat(blocks["group"][0], shards),
+            "shard": np.arange(shards, dtype=np.int32),
+            "word_nos": [pack(word_nos[own]) for own in dealt],
+            "vectors": [pack(vectors.take(own, axis=1).astype(np.float32)) for own in dealt],
+        }
+    )
 
-    def block_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        para_ids, sequences = pa.concat_batches(batches).columns
-        tokens = sequences.flatten().dictionary_encode()
-        rows = pc.list_parent_indices(sequences).to_numpy()
-        cells, counts = np.unique(rows << 32 | tokens.indices.to_numpy(), return_counts=True)
-        lengths = np.bincount(cells >> 32).astype(np.int32)
-        slots, masses = cells.astype(np.int32), np.float32(1 + np.log(counts))
-        columns = para_ids, lengths, slots, masses, tokens.dictionary, np.bincount(slots, masses)
-        lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
-        return pa.record_batch(lists, [field.split()[0] for field in _BLOCKS.split(",")])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tokens = [], 0
-        for batch in batches:
-            held.append(batch.filter(pc.greater(pc.list_value_length(batch["words"]), 0)))
-            tokens += len(batch["words"].flatten())
-            if tokens >= tokens_per_block:
-                yield block_of(held)
-                held, tokens = [], 0
-        if tokens:
-            yield block_of(held)
+def _answers(claims: pa.Table, word_nos: np.ndarray, vectors: np.ndarray, last: bool) -> pa.Table:
+    """A shard's piece for every group. The ``last`` time, one for no group holds all of it."""
+    compact, groups = vectors.astype(np.float32), claims["group"].to_pylist()
+    asked = (np.searchsorted(word_nos, unpack(own)) for own in claims["word_nos"])
+    pieces = [pack(compact.take(own, axis=1)) for own in asked]
+    their_words = claims["word_nos"].to_pylist()
+    if last:
+        groups.append(None)
+        their_words.append(pack(word_nos))
+        pieces.append(pack(vectors))
+    return pa.table(
+        {
+            "group": pa.array(groups, pa.int32()),
+            "shard": pa.repeat(claims["shard"][0], len(groups)),
+            "word_nos": their_words,
+            "vectors": pieces,
+            "totals": [pack(vectors.sum(axis=1))] * len(groups),
+        }
+    )
 
-    blocks = paragraphs.select("para_id", words("text").alias("words")).mapInArrow(pack, _BLOCKS)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
+def _random_model(
+    blocks: DataFrame, text: WordBlocks, topics: int, seed: int, last: bool
+) -> DataFrame:
+    """Topics start apart in the common words, and the rare words follow their paragraphs."""
+    shards = text.groups
 
-def _model_of(by_word: DataFrame, topics: int) -> _Model:
-    sums = ", ".join(f"sum(vec[{n}])" for n in range(topics + 1))
-    by_word, measured = materialize_and_measure(by_word, totals=F.expr(f"array({sums})"))
-    return _Model(by_word, measured["totals"])
+    def ask(group: pa.Table) -> pa.Table:
+        word_nos = union_of(map(unpack, group["word_nos"]))
+        return _claims(group, word_nos, np.zeros((0, len(word_nos))), shards)
 
+    def answer(claims: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word_no")
+        vectors = pc.list_flatten(rows["vec"]).to_numpy().reshape(len(rows), topics + 1)
+        return _answers(claims, rows["word_no"].to_numpy(), vectors.T.copy(), last)
 
-def _random_model(vocabulary: DataFrame, topics: int, seed: int) -> _Model:
-    """Topics start apart in the common words, and the rare words follow their paragraphs."""
-    spread = "mass / (mass + 5) / power(2, 63)"
-    draws = (f"mass * (1 + {spread} * xxhash64({seed}, {n}, word))" for n in range(topics))
-    vector = F.expr(f"array(mass, {', '.join(draws)})").alias("vec")
-    return _model_of(vocabulary.select("word", vector), topics)
-
-
-def _explainer(totals: list[float]) -> Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]:
-    """From a block and its words' rows in slot order, the paragraphs' mixes and the new ``vec``."""
-
-    def explain(block: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        lengths, slots, masses = (
-            pc.list_flatten(block[name]).to_numpy() for name in ("lengths", "slots", "masses")
-        )
-        vectors = pc.list_flatten(rows["vec"]).to_numpy().reshape(len(rows), -1)
-        by_word = (vectors + _SMOOTHING) / np.add(totals, _SMOOTHING)
-        rates = np.ascontiguousarray(by_word.T, np.float32).take(slots, axis=1)
+    spread = "amount / (amount + 5) / power(2, 63)"
+    draws = (f"amount * (1 + {spread} * xxhash64({seed}, {n}, word))" for n in range(topics))
+    rows = text.vocabulary.selectExpr(
+        f"int(word_no % {shards}) AS shard", "word_no", f"array(amount, {', '.join(draws)}) AS vec"
+    )
+    asked = blocks.select("group", "word_nos").groupBy("group").applyInArrow(ask, _CLAIMS)
+    return meet(place(asked, "shard", shards), rows, ["shard"], shards, answer, _ANSWERS)
+
+
+def _rates(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A group's words in order, and their rates in the background and in each topic."""
+    totals = sum(map(unpack, answers.select(["shard", "totals"]).sort_by("shard")["totals"]))
+    word_nos = union_of(map(unpack, answers["word_nos"]))
+    rates = np.empty((len(totals), len(word_nos)), np.float32)
+    for own, vectors in zip(answers["word_nos"], answers["vectors"]):
+        masses = unpack(vectors).reshape(len(totals), -1) + _SMOOTHING
+        rates[:, np.searchsorted(word_nos, unpack(own))] = masses / (totals[:, None] + _SMOOTHING)
+    return word_nos, rates
+
+
+def _explain(group: pa.Table, word_nos: np.ndarray, by_word: np.ndarray) -> Iterator[tuple]:
+    """Per block, its paragraphs' mixes, its words' places in ``word_nos``, and their masses."""
+    for block in zip(*group.select(["word_nos", "lengths", "slots", "masses"]).columns):
+        own, lengths, slots, masses = map(unpack, block)
+        places = np.searchsorted(word_nos, own)
+        rates = by_word.take(places, axis=1).take(slots, axis=1)
         by_background, by_topic = BACKGROUND_SHARE * rates[0], (1 - BACKGROUND_SHARE) * rates[1:]
         mixes = np.full((len(by_topic), len(lengths)), 1 / len(by_topic), np.float32)
         for _ in range(_MIX_ITERATIONS):
@@ -112,51 +139,64 @@ def _explainer(totals: list[float]) -> Callable[[pa.Table, pa.Table], tuple[np.n
             claims *= masses / (claims.sum(axis=0) + by_background)
             mixes = np.add.reduceat(claims, lengths.cumsum() - lengths, axis=1) + _SMOOTHING
             mixes /= mixes.sum(axis=0)
-        return mixes.T, np.column_stack([np.bincount(slots, part) for part in (masses, *claims)])
+        yield mixes.T, places, [np.bincount(slots, part) for part in (masses, *claims)]
 
-    return explain
 
-
-def _per_block(
-    blocks: DataFrame, uses: SparseMatrix, model: _Model, compute: Callable, schema: str
+def _improve(
+    blocks: DataFrame, model: DataFrame, groups: int, topics: int, last: bool
 ) -> DataFrame:
-    compact = model.by_word.select("word", F.col("vec").cast("array<float>"))
-    rows = uses.join(compact).select("block", F.col("weight").alias("slot"), "word", "vec")
-    pairs = blocks.groupBy("own_block").cogroup(rows.groupBy("block"))
-    return pairs.applyInArrow(lambda block, rows: compute(block, rows.sort_by("slot")), schema)
-
-
-def _improve(blocks: DataFrame, uses: SparseMatrix, model: _Model) -> _Model:
-    explain, width = _explainer(model.totals), len(model.totals)
-
-    def claims(block: pa.Table, rows: pa.Table) -> pa.Table:
-        bounds = np.arange(len(rows) + 1, dtype=np.int32) * width
-        vectors = pa.ListArray.from_arrays(bounds, np.float32(explain(block, rows)[1]).ravel())
-        return pa.table({"word": rows["word"], "vec": vectors})
-
-    sums = F.expr(f"array({', '.join(f'sum(vec[{n}])' for n in range(width))})").alias("vec")
-    partial = _per_block(blocks, uses, model, claims, "word STRING, vec ARRAY<FLOAT>")
-    return _model_of(partial.groupBy("word").agg(sums), width - 1)
-
-
-def _mixes(blocks: DataFrame, uses: SparseMatrix, model: _Model) -> DataFrame:
-    explain = _explainer(model.totals)
-
-    def mix(block: pa.Table, rows: pa.Table) -> pa.Table:
-        mixes = np.float64(explain(block, rows)[0])
-        bounds = np.arange(len(mixes) + 1, dtype=np.int32) * mixes.shape[1]
-        shares = pa.ListArray.from_arrays(bounds, (mixes / mixes.sum(axis=1)[:, None]).ravel())
-        return pa.table({"para_id": pc.list_flatten(block["para_ids"]), "mix": shares})
-
-    mixed = materialize(_per_block(blocks, uses, model, mix, "para_id BIGINT, mix ARRAY<DOUBLE>"))
+    def claim(group: pa.Table, answers: pa.Table) -> pa.Table:
+        word_nos, rates = _rates(answers)
+        vectors = np.zeros(rates.shape)
+        for _, places, masses in _explain(group, word_nos, rates):
+            for total, part in zip(vectors, masses):
+                total[places] += part
+        return _claims(group, word_nos, vectors, groups)
+
+    def add_up(claims: pa.Table) -> pa.Table:
+        word_nos = union_of(map(unpack, claims["word_nos"]))
+        vectors = np.zeros((topics + 1, len(word_nos)))
+        for own, masses in zip(claims["word_nos"], claims["vectors"]):
+            places = np.searchsorted(word_nos, unpack(own))
+            vectors[:, places] += unpack(masses).reshape(topics + 1, -1)
+        return _answers(claims, word_nos, vectors, last)
+
+    claims = meet(blocks, model, ["group"], groups, claim, _CLAIMS)
+    return place(claims, "shard", groups).groupBy("shard").applyInArrow(add_up, _ANSWERS)
+
+
+def _mixes(blocks: DataFrame, model: DataFrame, groups: int) -> DataFrame:
+    def mix(group: pa.Table, answers: pa.Table) -> pa.Table:
+        tables = []
+        for para_ids, (mixes, _, _) in zip(group["para_ids"], _explain(group, *_rates(answers))):
+            mixes = mixes.astype(np.float64)
+            bounds = np.arange(len(mixes) + 1, dtype=np.int32) * mixes.shape[1]
+            shares = pa.ListArray.from_arrays(bounds, (mixes / mixes.sum(axis=1)[:, None]).ravel())
+            tables.append(pa.table({"para_id": para_ids.values, "mix": shares}))
+        return pa.concat_tables(tables)
+
+    answers, schema = model.where("group IS NOT NULL"), "para_id BIGINT, mix ARRAY<DOUBLE>"
+    mixed = materialize(meet(blocks, answers, ["group"], groups, mix, schema))
     return mixed.select("para_id", F.posexplode("mix").alias("topic_no", "share"))
 
 
-def _word_weights(model: _Model, vocabulary_size: int) -> DataFrame:
-    totals = [(total or 0.0) + _SMOOTHING * vocabulary_size for total in model.totals[1:]]
-    by_topic = F.posexplode(F.slice("vec", 2, len(totals))).alias("topic_no", "mass")
+def _word_weights(model: DataFrame, text: WordBlocks, topics: int) -> DataFrame:
+    def name(shard: pa.Table, names: pa.Table) -> pa.Table:
+        by_topic = unpack(shard["vectors"][0]).reshape(topics + 1, -1)[1:]
+        bounds = np.arange(len(names) + 1, dtype=np.int32) * topics
+        vectors = pa.ListArray.from_arrays(bounds, by_topic.T.ravel())
+        return pa.table({"word": names.sort_by("word_no")["word"], "vec": vectors})
+
+    shards = place(model.where("group IS NULL"), "shard", text.groups)
+    names = text.vocabulary.selectExpr(f"int(word_no % {text.groups}) AS shard", "word_no", "word")
+    by_word, measured = materialize_and_measure(
+        meet(shards, names, ["shard"], text.groups, name, "word STRING, vec ARRAY<DOUBLE>"),
+        totals=F.expr(f"array({', '.join(f'sum(vec[{n}])' for n in range(topics))})"),
+    )
+    totals = [(total or 0.0) + _SMOOTHING * text.vocabulary_size for total in measured["totals"]]
+    by_topic = F.posexplode("vec").alias("topic_no", "mass")
     weight = (F.col("mass") + _SMOOTHING) / F.lit(totals)[F.col("topic_no")]
-    return model.by_word.select("word", by_topic).select("topic_no", "word", weight.alias("weight"))
+    return by_word.select("word", by_topic).select("topic_no", "word", weight.alias("weight"))
 
 
 def learn_topics(
@@ -167,18 +207,12 @@ def learn_topics(
     tokens_per_block: int = TOKENS_PER_BLOCK,
 ) -> Topics:
     """Learn topics from paragraphs with a unique ``para_id``; wordless ones get no mix."""
-    packed = _pack(paragraphs, tokens_per_block)
-    entries = packed.select("block", F.posexplode(F.arrays_zip("words", "word_masses")))
-    entries = entries.select("block", "pos", "col.*").toDF("block", "weight", "word", "mass")
-    vocabulary, measured = materialize_and_measure(
-        entries.groupBy("word").agg(F.sum("mass").alias("mass"), F.count("*").alias("cells")),
-        words=F.count("*"),
-    )
-    model = _random_model(vocabulary, topics, seed)
-    matrices = packed.withColumnRenamed("block", "own_block").drop("words", "word_masses")
-    partitions = min(4 * packed.count() + 1, shuffle_partitions(paragraphs.sparkSession))
-    placed = matrices.repartition(partitions, "own_block")
-    with cached(placed) as blocks, SparseMatrix(entries, "word", "block", vocabulary) as uses:
-        for _ in range(iterations):
-            model = _improve(blocks, uses, model)
-        return Topics(_word_weights(model, measured["words"]), _mixes(blocks, uses, model))
+    sequences = paragraphs.select("para_id", words("text").alias("words"))
+    text = WordBlocks(sequences, _encode, _BLOCKS, tokens_per_block)
+    with cached(place(text.blocks, "group", text.groups)) as blocks:
+        model = materialize(_random_model(blocks, text, topics, seed, last=iterations < 1))
+        for iteration in range(1, iterations + 1):
+            model = _improve(blocks, model, text.groups, topics, last=iteration == iterations)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                model = materialize(model)
+        return Topics(_word_weights(model, text, topics), _mixes(blocks, model, text.groups))
