@@ -113,9 +113,13 @@ def _solve(
     size = width = axes + EXTRA_VECTORS
     history = []
     while True:
-        products = space.score_books(to_words(books, width), width).toDF("book_id", "product")
+        if first_value is None:
+            # Nothing is projected out yet, so the vectors of the words need not leave their tiles.
+            products = space.to_words_and_back(books, width)
+        else:
+            products = space.score_books(to_words(books, width), width)
         books = materialize(
-            books.join(products, "book_id").select(
+            books.join(products.toDF("book_id", "product"), "book_id").select(
                 "book_id",
                 F.concat("basis", "vec").alias("basis"),
                 F.concat("image", "product").alias("image"),
