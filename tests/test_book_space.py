@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from corpus_stats.models.book_clusters import group_books
 from corpus_stats.models.book_space import BookSpace
 from corpus_stats.models.latent_axes import word_vectors
 from corpus_stats.sources.tables import read_table
@@ -32,3 +33,10 @@ def test_finding_axes_does_not_shuffle_the_words_in_every_iteration(spark, tmp_p
         _, values = word_vectors(books_frame(spark, WORDY_BOOKS))
     assert len(values) == 10
     assert 0 < shuffled.rows < 6 * WORDS
+
+
+def test_clustering_shuffles_the_centres_only_to_name_their_words(spark, tmp_path):
+    with shuffles(spark, tmp_path / "log") as shuffled:
+        assignments, _ = group_books(books_frame(spark, WORDY_BOOKS))
+    assert {row.cluster_no for row in assignments.collect()} == set(range(8))
+    assert 0 < shuffled.rows < 6 * WORDS
