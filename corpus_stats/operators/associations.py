@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from corpus_stats.functions.moments import STATISTICS, moments_of, wide
 from corpus_stats.functions.text import words
 from corpus_stats.operators.counting import count_terms, with_mean_and_variance, word_moments
+from corpus_stats.operators.word_pairs import WordPairs
 from corpus_stats.plans.gram import term_products
-from corpus_stats.plans.lineage import materialize, materialize_and_measure
+from corpus_stats.plans.lineage import materialize
 from corpus_stats.plans.lookup import Lookup
 
 
@@ -33,23 +34,9 @@ def consecutive_pair_stats(paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def nearby_pairs(paragraphs: DataFrame, reach: int) -> DataFrame:
-    """``pair_count``: how often two different words ``word_a < word_b`` stand within ``reach``.
-
-    A word is paired only with the ``reach`` words after it, so the work is linear in the text.
-    """
-    sequence, word, neighbour = F.col("words"), F.col("word"), F.col("neighbour")
-    shifted = {f"next_{n}": F.slice(sequence, n + 1, F.size(sequence)) for n in range(1, reach + 1)}
-    return (
-        paragraphs.select(words("text").alias("words"))
-        .select(F.inline(F.arrays_zip(sequence, *shifted.values())).alias("word", *shifted))
-        .select(word, F.explode(F.array(*shifted)).alias("neighbour"))
-        .where(word != neighbour)
-        .groupBy(
-            F.least(word, neighbour).alias("word_a"), F.greatest(word, neighbour).alias("word_b")
-        )
-        .agg(F.count("*").alias("pair_count"))
-    )
+def nearby_pairs(paragraphs: DataFrame, reach: int, min_count: int = 1) -> DataFrame:
+    """``pair_count``: how often two different words ``word_a < word_b`` stand within ``reach``."""
+    return WordPairs(paragraphs, reach).table(min_count).select("word_a", "word_b", "pair_count")
 
 
 def with_word_values(
@@ -65,19 +52,10 @@ def with_word_values(
 
 def cooccurrence_lift(paragraphs: DataFrame, reach: int = 5, min_meetings: int = 5) -> DataFrame:
     """Pairs of words that meet often, and by what factor that exceeds chance."""
-    pairs, corpus = materialize_and_measure(
-        nearby_pairs(paragraphs, reach), pair_ends=2 * F.sum("pair_count")
-    )
-    per_word = (
-        pairs.select(F.explode(F.array("word_a", "word_b")).alias("word"), "pair_count")
-        .groupBy("word")
-        .agg(F.sum("pair_count").alias("meetings"))
-        .where(F.col("meetings") >= min_meetings)
-    )
-    expected = F.col("meetings_a").cast("double") * F.col("meetings_b") / corpus["pair_ends"]
-    frequent = pairs.where(F.col("pair_count") >= min_meetings)
+    pairs = WordPairs(paragraphs, reach)
+    expected = F.col("meetings_a").cast("double") * F.col("meetings_b") / pairs.pair_ends
     lift = (F.col("pair_count") / expected).alias("lift")
-    return with_word_values(frequent, per_word, "meetings").select(*frequent.columns, lift)
+    return pairs.table(min_meetings).select("word_a", "word_b", "pair_count", lift)
 
 
 def count_correlations(paragraphs: DataFrame, word_limit: int = 200) -> DataFrame:

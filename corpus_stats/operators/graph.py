@@ -61,7 +61,7 @@ def phrase_groups(paragraphs: DataFrame, min_count: int = 3, rarity: int = 10) -
     every ``rarity`` occurrences of the two together.
     """
     count = F.col("pair_count")
-    pairs = nearby_pairs(paragraphs, reach=1).where(count >= min_count)
+    pairs = nearby_pairs(paragraphs, reach=1, min_count=min_count)
     # An occurrence has two neighbours, so a rarer word cannot be in any of these pairs.
     totals = word_totals(paragraphs).where(2 * F.col("total_count") >= min_count)
     strong = rarity * count >= F.col("total_count_a") + F.col("total_count_b")
