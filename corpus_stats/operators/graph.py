@@ -1,47 +1,119 @@
 """The graph in which two words are linked when they stand next to each other."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_stats.operators.associations import nearby_pairs, with_word_values
 from corpus_stats.operators.counting import word_totals
+from corpus_stats.operators.word_pairs import WordPairs, unpack_pairs
 from corpus_stats.plans.components import component_stars
-from corpus_stats.plans.lineage import materialize, materialize_and_measure
+from corpus_stats.plans.lineage import cached, materialize, materialize_and_measure
 from corpus_stats.plans.lookup import Lookup
-from corpus_stats.plans.sparse import SparseMatrix
+from corpus_stats.plans.packing import pack, positions_by_part, unpack
+from corpus_stats.plans.placement import count_parts, every_part, meet, place
+
+LINKS_PER_TILE = 1 << 23
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def centrality(paragraphs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of every linked word: its ``strength`` of links and its ``score``."""
-    links = materialize(nearby_pairs(paragraphs, reach=1).withColumnRenamed("pair_count", "weight"))
-    weight, strength = F.col("weight"), F.sum("weight").alias("strength")
-    # Words are numbered once, so that the iterations hash and shuffle integers.
-    nodes, size = materialize_and_measure(
-        links.select(F.explode(F.array("word_a", "word_b")).alias("word"), weight)
-        .groupBy("word")
-        .agg(strength, F.count("*").alias("cells"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        words=F.count("*"),
-    )
-    arcs = with_word_values(links, nodes, "node", frequency="cells").select(
-        F.stack(F.lit(2), "node_a", "node_b", "node_b", "node_a").alias("node", "neighbour"), weight
-    )
-
-    even_share = 1 / max(size["words"], 1)
-    scores = nodes.select("node", "strength", F.lit(even_share).alias("score"))
-    outflow = (F.col("score") / F.col("strength")).alias("outflow")
-    score = (1 - damping) * even_share + damping * F.sum(weight * F.col("outflow"))
-    with SparseMatrix(arcs, "node", "neighbour", sources=nodes) as matrix:
+def _tile_count(parts: int | np.ndarray) -> int | np.ndarray:
+    """The tiles among so many parts. Parts low <= high share tile ``_tile_count(high) + low``."""
+    return parts * (parts + 1) // 2
+
+
+def _tiles(links: DataFrame, parts: int) -> DataFrame:
+    """The links by tile, with their ends as positions in its ``lower`` and its ``higher`` part."""
+    tiles = _tile_count(parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, second, weights in unpack_pairs(batches):
+            ends = np.where(first % parts <= second % parts, [first, second], [second, first])
+            (lower, higher), (low, high) = np.divmod(ends, parts)
+            dealt = positions_by_part(_tile_count(high) + low, tiles)
+            arrays = lower.astype(np.uint32), higher.astype(np.uint32), weights
+            packed = ([pack(array[own]) for own in dealt] for array in arrays)
+            columns = [np.arange(tiles, dtype=np.int32), *packed]
+            yield pa.record_batch(columns, ["tile", "lower", "higher", "weights"])
+
+    chunks = links.mapInArrow(deal, "tile INT, lower BINARY, higher BINARY, weights BINARY")
+    return place(chunks, "tile", tiles)
+
+
+def _inflows(tiles: DataFrame, scores: DataFrame, parts: int) -> DataFrame:
+    """What the links of each tile carry to the words of its two parts."""
+
+    def carry(chunks: pa.Table, sides: pa.Table) -> pa.Table:
+        sides = sides.sort_by("part")
+        outflows = [unpack(side) for side in sides["outflows"]]
+        inflows = [np.zeros_like(side) for side in outflows]
+        for chunk in zip(chunks["lower"], chunks["higher"], chunks["weights"]):
+            lower, higher, weights = (unpack(array).astype(np.int64) for array in chunk)
+            if len(weights):
+                np.add.at(inflows[0], lower, outflows[-1][higher] * weights)
+                np.add.at(inflows[-1], higher, outflows[0][lower] * weights)
+        packed = pa.array(map(pack, inflows), pa.binary())
+        return pa.table({"part": sides["part"], "inflows": packed})
+
+    tile = "int(greatest(part, other) * (greatest(part, other) + 1) DIV 2) + least(part, other)"
+    sent = scores.withColumn("other", every_part(parts))
+    sent = sent.selectExpr(f"{tile} AS tile", "part", "outflows")
+    return meet(tiles, sent, ["tile"], _tile_count(parts), carry, "part INT, inflows BINARY")
+
+
+def centrality(
+    paragraphs: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    links_per_tile: int = LINKS_PER_TILE,
+) -> DataFrame:
+    """Weighted PageRank of every linked word: its ``strength`` of links and its ``score``.
+
+    Words are dealt into parts, and the links between two parts form a tile that stays cached. An
+    iteration moves only the parts' packed scores. ``links_per_tile`` does not change the result.
+    """
+    pairs = WordPairs(paragraphs, reach=1)
+    links, size = materialize_and_measure(pairs.packed(), links=F.sum("pairs"))
+    wanted_tiles = count_parts(paragraphs.sparkSession, size["links"], links_per_tile)
+    parts = round(math.sqrt(2 * wanted_tiles))
+    nodes = pairs.words.withColumn("part", (F.col("word_no") % parts).cast("int"))
+    even_share = 1 / max(nodes.where("meetings > 0").count(), 1)
+
+    def gather(part: pa.Table) -> pa.Table:
+        packed = pack(part.sort_by("word_no")["meetings"].to_numpy())
+        return pa.table({"part": part["part"][:1], "strengths": [packed]})
+
+    def scored(part: pa.Table, scores: np.ndarray | float) -> pa.Table:
+        strengths = unpack(part["strengths"][0])
+        scores = np.full(len(strengths), scores)
+        outflows = pack(scores / np.maximum(strengths, 1))
+        return pa.table({"part": part["part"], "scores": [pack(scores)], "outflows": [outflows]})
+
+    def update(part: pa.Table, arriving: pa.Table) -> pa.Table:
+        inflow = sum(map(unpack, arriving["inflows"]))
+        return scored(part, (1 - damping) * even_share + damping * inflow)
+
+    def name(part: pa.Table, words: pa.Table) -> pa.Table:
+        words, scores = words.sort_by("word_no"), unpack(part["scores"][0])
+        return pa.table({"word": words["word"], "strength": words["meetings"], "score": scores})
+
+    by_part = place(nodes.drop("word"), "part", parts).groupBy("part")
+    gathered = by_part.applyInArrow(gather, "part INT, strengths BINARY")
+    schema = "part INT, scores BINARY, outflows BINARY"
+    with cached(_tiles(links, parts)) as tiles, cached(place(gathered, "part", parts)) as placed:
+        scores = placed.groupBy("part").applyInArrow(lambda part: scored(part, even_share), schema)
         for iteration in range(1, iterations + 1):
-            # Links are symmetric, so the weights arriving at a word add up to its own strength.
-            inflows = matrix.join(scores.select("node", outflow))
-            by_node = inflows.groupBy(F.col("neighbour").alias("node"))
-            scores = by_node.agg(strength, score.alias("score"))
+            scores = meet(placed, _inflows(tiles, scores, parts), ["part"], parts, update, schema)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return nodes.select("node", "word").join(scores.hint("shuffle_hash"), "node").drop("node")
+    result = "word STRING, strength BIGINT, score DOUBLE"
+    named = meet(place(scores, "part", parts), nodes, ["part"], parts, name, result)
+    return named.where("strength > 0")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
