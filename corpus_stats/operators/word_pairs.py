@@ -1,7 +1,7 @@
 """Exact counts of words that stand near each other, kept as sorted arrays of word numbers.
 
-A word is paired only with the ``reach`` words after it, so the work is linear in the text. Each block
-counts its own pairs and deals them into buckets of bounded size, where the counts are added up.
+A word is paired only with the ``reach`` words after it, so the work is linear in the text. Each
+block counts its own pairs and deals them into buckets of bounded size, where they are added up.
 """
 
 from collections.abc import Iterator
