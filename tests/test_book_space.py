@@ -5,6 +5,7 @@ import pytest
 
 from corpus_stats.models.book_clusters import group_books
 from corpus_stats.models.book_space import BookSpace
+from corpus_stats.models.book_weights import BookWeights
 from corpus_stats.models.latent_axes import word_vectors
 from corpus_stats.sources.tables import read_table
 from tests.helpers import frame_of
@@ -40,3 +41,26 @@ def test_clustering_shuffles_the_centres_only_to_name_their_words(spark, tmp_pat
         assignments, _ = group_books(books_frame(spark, WORDY_BOOKS))
     assert {row.cluster_no for row in assignments.collect()} == set(range(8))
     assert 0 < shuffled.rows < 6 * WORDS
+
+
+def test_clustering_shuffles_no_row_per_book_and_word(spark, tmp_path, without_broadcasts):
+    texts = [" ".join(f"w{n}" for n in range(book, book + 1000)) for book in range(200)]
+    cells = 200 * 1000
+    with shuffles(spark, tmp_path / "log") as shuffled:
+        assignments, _ = group_books(books_frame(spark, texts), clusters=2)
+    assert assignments.count() == 200
+    assert 0 < shuffled.rows < cells / 2
+    assert shuffled.bytes < 15 * cells
+
+
+@pytest.mark.parametrize("patch_cells", [1 << 22, 2])
+def test_weights_are_the_same_however_the_counts_are_cut(spark, patch_cells):
+    rows = [(1, "a b a"), (2, "a c"), (1, "a b a"), (3, "..."), (4, None), (None, "c d"), (1, "é")]
+    paragraphs = frame_of(spark, rows, "book_id BIGINT, text STRING").repartition(3)
+    weights = BookWeights(paragraphs, patch_cells)
+    cells = weights.cells.join(weights.words, "word_no").collect()
+    rare = 1 + np.log(2)
+    expected = {(1, "a"): 4, (1, "b"): 2 * rare, (1, "é"): rare, (2, "a"): 1, (2, "c"): 1}
+    assert len(cells) == len(expected) and weights.shape == (2, 4, 5)
+    assert {(row.book_id, row.word): row.weight for row in cells} == pytest.approx(expected)
+    assert {row.book_id for row in weights.book_ids.collect()} == {1, 2, None}
